@@ -6,3 +6,33 @@ write to a fresh scratch folder, and returns what the job stored there.
 A constant named `..._SQL` states the result of the query beside it in plain DuckDB SQL, over views
 named like the input tables. It shares no code with the query, and the tests compare the two.
 """
+
+import importlib
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+_MODULES = (
+    "hourly_runs",
+    "ingestion",
+    "detection",
+    "tables",
+    "publishing",
+    "reports",
+    "diagnostics",
+    "streams",
+    "estimates",
+    "learning",
+)
+
+
+def find_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Return all ready-made queries by name, for the command line to choose from."""
+    modules = (importlib.import_module(f"{__name__}.{name}") for name in _MODULES)
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -1,14 +1,16 @@
 """Storing the readings as tables, declaring these in the catalog, and reporting from them."""
 
 import uuid
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetgauge.hours import Hour
+from fleetgauge.hours import Hour, count_by_hour
 from fleetgauge.plans.curation import store_curated, store_tables
+from fleetgauge.plans.distinct_readings import DistinctReadings
 from fleetgauge.plans.report_script import run_reports
-from fleetgauge.queries.inputs import DAY, EARLIER_DAY, LOGICAL_TIME, new_store, readings
+from fleetgauge.queries.inputs import DAY, EARLIER_DAY, LOGICAL_TIME, curated, new_store, readings
 from fleetgauge.queries.sql_fragments import ANOMALIES, CURATED
 from fleetgauge.schema import READINGS
 from fleetgauge.scratch import checkpoint
@@ -37,6 +39,21 @@ def write_curated(spark: SparkSession, data_dir: str) -> DataFrame:
 WRITE_CURATED_SQL = f"SELECT * FROM {CURATED}"
 
 
+def merge_distinct_readings(spark: SparkSession, data_dir: str, loads: int = 3) -> DataFrame:
+    """Merge the curated rows, in a few loads of whole days, into a table with each reading once."""
+    rows, table = curated(spark, data_dir), DistinctReadings(spark, f"{new_store(spark).root}/once")
+    days = sorted({hour.dt for hour in count_by_hour(rows)})
+    for start, end in pairwise(sorted({len(days) * step // loads for step in range(loads + 1)})):
+        table.load(rows.where(F.col("dt").between(days[start], days[end - 1])))
+    return table.read()
+
+
+MERGE_DISTINCT_READINGS_SQL = f"""
+    SELECT * EXCLUDE (dt, hour), min(dt) AS dt, min(dt || hour)[11:] AS hour, count(*) AS copies
+    FROM {CURATED} GROUP BY ALL
+"""
+
+
 def catalog_setup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Declare both tables in the default database, over fresh folders, and describe them."""
     catalog = _stored_tables(spark, data_dir, DEFAULT_DATABASE)
