@@ -25,7 +25,7 @@ from fleetgauge.sources.store import Store
 from fleetgauge.streaming.curation import HourlyAlerts, StreamCuration
 from fleetgauge.streaming.detection import WindowDetection
 from fleetgauge.streaming.device_state import DeviceState
-from fleetgauge.streaming.file_refresh import FileRefresh
+from fleetgauge.streaming.file_refresh import FileRefresh, announced_files, polled_files
 from fleetgauge.streaming.history import HistoryScoring
 from fleetgauge.streaming.job import StreamJob
 from fleetgauge.streaming.panel import SensorPanel
@@ -65,6 +65,7 @@ _OPTIONS = {
     "--earlier-day": {"type": date.fromisoformat, "help": "by default the day before"},
     "--threshold": {"type": float, "default": DEFAULT_THRESHOLD, "help": "least score to flag"},
     "--ledger": {"help": "folder that records finished hours, so that a restart can resume"},
+    "--landing-log": {"help": "folder of Parquet files with the paths of new raw files"},
     "--database": {"default": DEFAULT_DATABASE},
     "--every": {"type": float, "help": "seconds between batches; by default catch up and stop"},
     "--notify": {"type": pkgutil.resolve_name, "help": "module:function that sends an alert"},
@@ -94,7 +95,7 @@ def _parser() -> argparse.ArgumentParser:
 
     add("run-hour", _run_hour, "--time", "--raw", "--out", "--threshold", "--notify")
     add("backfill", _backfill, "--first", "--last", "--raw", "--out", "--threshold", "--ledger")
-    add("watch", _watch, "--raw", "--out", "--threshold", "--notify", "--every")
+    add("watch", _watch, "--raw", "--out", "--threshold", "--notify", "--landing-log", "--every")
     add("compact", _compact, "--first", "--last", "--raw", "--to")
     add("reports", _reports, "--out", "--to", "--day", "--earlier-day", "--database")
     add("publish", _publish, "--input", "--sender")
@@ -123,7 +124,8 @@ def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Refresh every hour in which raw files have landed since the last time."""
     zone = RawZone(spark, args.raw)
     job = FileRefresh(spark, args.out, zone, args.threshold, args.notify)
-    _run_stream(job, zone.new_files(), args.every)
+    files = announced_files(spark, args.landing_log) if args.landing_log else polled_files(zone)
+    _run_stream(job, files, args.every)
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -54,10 +54,19 @@ def hour_partition(instant: Column | str) -> dict[str, Column]:
     hours = (F.unix_seconds(floor_to(instant, HOUR)) / HOUR.seconds).cast("long")
     return {
         "dt": F.date_from_unix_date(F.floor(hours / 24).cast("int")).cast("string"),
-        "hour": F.lpad(F.pmod(hours, 24).cast("string"), 2, "0"),
+        "hour": hour_text(F.pmod(hours, 24)),
     }
 
 
+def hour_text(hour_of_day: Column) -> Column:
+    """Spell an hour of the day with two digits.
+
+    The least or greatest `hour` is best found as a number and spelled afterwards: on text, Spark
+    would sort all rows to aggregate them.
+    """
+    return F.lpad(hour_of_day.cast("string"), 2, "0")
+
+
 def hour_number() -> Column:
     """Count the hours from the epoch to a row's `dt` and `hour`."""
     return F.unix_date(F.col("dt").cast("date")).cast("long") * 24 + F.col("hour").cast("int")

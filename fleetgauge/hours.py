@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetgauge.functions.quoting import sql_literal
 from fleetgauge.schema import HOUR_KEYS
 
 
@@ -47,22 +48,23 @@ class Hour(NamedTuple):
 
 def in_hours(hours: Iterable[Hour]) -> Column:
     """Tell whether a row's `dt` and `hour` are among `hours`. Partitions are pruned by this."""
-    folder = F.concat(F.lit("dt="), "dt", F.lit("/hour="), "hour")
-    return folder.isin([hour.folder for hour in hours])
+    folders = ", ".join(sql_literal(hour.folder) for hour in hours)
+    return F.expr(f"concat('dt=', dt, '/hour=', hour) IN ({folders})" if folders else "false")
 
 
-def hour_table(
-    spark: SparkSession, hours: Iterable[Hour], **values: Mapping[Hour, float]
-) -> DataFrame:
-    """Make a table of `dt` and `hour`, with one more column for each mapping in `values`."""
-    hours = list(hours)
-    columns = {
-        "dt": pa.array([hour.dt for hour in hours], pa.string()),
-        "hour": pa.array([hour.hour for hour in hours], pa.string()),
-    }
-    for name, by_hour in values.items():
-        columns[name] = pa.array([by_hour[hour] for hour in hours], pa.float64())
-    return spark.createDataFrame(pa.table(columns))
+def hour_table(spark: SparkSession, hours: Iterable[Hour]) -> DataFrame:
+    """Make a table of `dt` and `hour`."""
+    return spark.createDataFrame(_as_arrow(hours))
+
+
+def with_hourly(rows: DataFrame, name: str, values: Mapping[Hour, object]) -> DataFrame:
+    """Give each row the value of its hour as a new column, and drop the rows of other hours.
+
+    The values are broadcast, which the calendar makes safe: ten years of hours take a few MB.
+    """
+    column = pa.array(values.values()) if values else pa.array([], pa.int64())
+    per_hour = rows.sparkSession.createDataFrame(_as_arrow(values).append_column(name, column))
+    return rows.join(F.broadcast(per_hour), list(HOUR_KEYS))
 
 
 def count_by_hour(rows: DataFrame, condition: Column | None = None) -> dict[Hour, int]:
@@ -70,3 +72,8 @@ def count_by_hour(rows: DataFrame, condition: Column | None = None) -> dict[Hour
     counted = F.count("*") if condition is None else F.count_if(condition)
     counts = rows.groupBy(*HOUR_KEYS).agg(counted).collect()
     return {Hour(dt, hour): count for dt, hour, count in counts}
+
+
+def _as_arrow(hours: Iterable[Hour]) -> pa.Table:
+    schema = pa.schema([(key, pa.string()) for key in HOUR_KEYS])
+    return pa.Table.from_pylist([hour._asdict() for hour in hours], schema)

@@ -16,6 +16,7 @@ PATTERNS = 3
 CENTER_COLUMNS = ("center_a", "center_b", "center_c")
 
 _TOLERANCE = 1e-3
+_MAX_PASSES = 500
 _SEED = 7
 
 Point = Sequence[float]
@@ -47,7 +48,7 @@ def settle(points: DataFrame, centers: Sequence[Point], k: int) -> list[Point]:
     limit or leave a cluster empty; then the largest cluster with two distinct points is split.
     """
     point = F.array(*DELTAS)
-    while True:
+    for _ in range(_MAX_PASSES):
         summary = points.groupBy(_nearest(centers).alias("cluster")).agg(
             F.count("*").alias("size"),
             F.array(*map(F.avg, DELTAS)).alias("mean"),
@@ -62,6 +63,7 @@ def settle(points: DataFrame, centers: Sequence[Point], k: int) -> list[Point]:
             return [centers[found.cluster] for found in clusters]
         else:
             centers = [found.mean for found in clusters]
+    raise ArithmeticError("The centres do not settle, as happens when distances overflow")
 
 
 def _nearest(centers: Sequence[Point]) -> Column:
@@ -69,7 +71,7 @@ def _nearest(centers: Sequence[Point]) -> Column:
         " + ".join(f"pow({name} - double('{value!r}'), 2)" for name, value in zip(DELTAS, center))
         for center in centers
     )
-    ranked = (f"struct({distance} AS gap, {index} AS id)" for index, distance in enumerate(distances))
+    ranked = (f"struct({gap} AS gap, {index} AS id)" for index, gap in enumerate(distances))
     return F.expr(f"array_min(array({', '.join(ranked)})).id")
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from fleetgauge.models.features import DELTAS, deviations
 from fleetgauge.models.gaussian import fit_gaussians, is_invertible, squared_distance
+from fleetgauge.operators.skew import broadcast_if_small
 from fleetgauge.schema import DEVICE_HOUR
 
 MIN_TRAINING_ROWS = 30
@@ -25,13 +26,10 @@ def fit_device_models(readings: DataFrame) -> DataFrame:
 def unlikely_readings(
     readings: DataFrame, models: DataFrame, max_distance_sq: float = MAX_DISTANCE_SQ
 ) -> DataFrame:
-    """Keep the readings that lie far from their device's model. Others have no model or are near.
-
-    There is a model per device, so Spark decides from their stored size whether to broadcast them.
-    """
+    """Keep the readings that lie far from their device's model, given the stored `models`."""
     return (
         deviations(readings)
-        .join(models, "device_id")
+        .join(broadcast_if_small(models), "device_id")
         .withColumn("distance_sq", squared_distance(DELTAS))
         .where(F.col("distance_sq") > max_distance_sq)
         .select(*DEVICE_HOUR, "timestamp", *DELTAS, "distance_sq", "training_rows")

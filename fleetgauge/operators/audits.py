@@ -1,5 +1,7 @@
 """Checks on the way that data arrives: its fields, its lateness, and the runs that saw it."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,10 +12,11 @@ from fleetgauge.functions.clock import (
     hour_partition,
     hour_start,
     seconds_between,
+    shifted,
 )
 from fleetgauge.functions.coerce import to_instant
 from fleetgauge.functions.robust import DEFAULT_THRESHOLD
-from fleetgauge.operators.cleaning import hour_census
+from fleetgauge.operators.cleaning import drop_null_keys, hour_census
 from fleetgauge.operators.detection import flag_values
 from fleetgauge.schema import DEVICE_HOUR, HOUR_KEYS, REQUIRED_FIELDS, SENSORS
 
@@ -87,15 +90,14 @@ def hour_status(
 
 def late_readings(curated: DataFrame) -> DataFrame:
     """Count per folder hour the readings that belong to another hour by their own clock."""
-    offset = F.unix_micros("timestamp") - F.unix_micros(hour_start())
-    micros_per_hour = HOUR.seconds * 1_000_000
+    taken, arrived = F.col("taken"), F.col("arrived")
     counts = (
-        curated.withColumn("offset", offset)
+        curated.withColumns({"taken": floor_to("timestamp", HOUR), "arrived": hour_start()})
         .groupBy(*HOUR_KEYS)
         .agg(
-            F.count_if(F.col("offset").between(0, micros_per_hour - 1)).alias("on_time"),
-            F.count_if(F.col("offset") < 0).alias("late"),
-            F.count_if(F.col("offset") >= micros_per_hour).alias("early"),
+            F.count_if(taken == arrived).alias("on_time"),
+            F.count_if(taken < arrived).alias("late"),
+            F.count_if(taken > arrived).alias("early"),
             F.count_if(F.isnull("timestamp")).alias("undated"),
             F.min("timestamp").alias("oldest"),
         )
@@ -104,6 +106,47 @@ def late_readings(curated: DataFrame) -> DataFrame:
     return counts.withColumn("max_late_seconds", worst).drop("oldest")
 
 
+def clock_faults(curated: DataFrame, reset_age: timedelta = timedelta(days=365)) -> DataFrame:
+    """Find the devices whose clocks cannot be right, with the evidence for each.
+
+    A reading is `ahead` if it is dated after the hour in which it arrived. It comes from a clock
+    that was `reset` if it is older than `reset_age`, which no delay in transit explains.
+    """
+    hour_end = shifted("arrived", HOUR)
+    is_ahead = F.col("timestamp") >= hour_end
+    is_reset = F.col("timestamp") < shifted("arrived", -reset_age)
+    known = drop_null_keys(curated, ["device_id"]).withColumn("arrived", hour_start())
+    evidence = known.groupBy("device_id").agg(
+        F.count("*").alias("readings"),
+        F.count_if(is_ahead).alias("ahead"),
+        F.count_if(is_reset).alias("reset"),
+        F.max(F.when(is_ahead, seconds_between(hour_end, "timestamp"))).alias("max_ahead_seconds"),
+        F.max(F.when(is_ahead | is_reset, F.col("arrived"))).alias("last_faulty_hour"),
+    )
+    return evidence.where("last_faulty_hour IS NOT NULL")
+
+
+def reporting_gaps(curated: DataFrame) -> DataFrame:
+    """List each run of hours in which a device sent nothing, between two in which it did.
+
+    The window sees one row per device and hour, so it is bounded by the calendar.
+    """
+    active = drop_null_keys(curated, ["device_id"]).select(*DEVICE_HOUR).distinct()
+    number, resumed = F.col("number"), F.col("resumed")
+    in_order = Window.partitionBy("device_id").orderBy(number)
+    return (
+        active.withColumn("number", hour_number())
+        .withColumn("resumed", F.lead(number).over(in_order))
+        .where(resumed > number + 1)
+        .select(
+            "device_id",
+            hour_start(number + 1).alias("first_silent_hour"),
+            hour_start(resumed).alias("resumed_hour"),
+            (resumed - number - 1).alias("silent_hours"),
+        )
+    )
+
+
 def locate_runs(runs: DataFrame) -> DataFrame:
     """Add `hour_start`, `dt` and `hour` of the UTC hour that holds each run's logical time."""
     started = runs.withColumn("hour_start", floor_to(to_instant(F.col("logical_ts")), HOUR))
@@ -139,7 +182,7 @@ def files_seen_by_runs(runs: DataFrame, files: DataFrame) -> DataFrame:
         .agg(*(F.sum(name).alias(name) for name in measures))
         .select(
             *second,
-            *((F.sum(name).over(earlier) - F.col(name)).alias(f"{name}_before") for name in measures),
+            *((F.sum(one).over(earlier) - F.col(one)).alias(f"{one}_before") for one in measures),
         )
     )
     within = Window.partitionBy(*second).orderBy("at")
@@ -159,8 +202,9 @@ def files_seen_by_runs(runs: DataFrame, files: DataFrame) -> DataFrame:
 def missed_files(files: DataFrame, runs: DataFrame) -> DataFrame:
     """List the files that landed after the last run of their hour, or whose hour had no run."""
     last_runs = locate_runs(runs).groupBy(*HOUR_KEYS).agg(F.max("started_at").alias("last_run_at"))
+    # One row per hour, so the calendar bounds the broadcast, and a busy hour is not shuffled.
     return (
-        files.join(last_runs, list(HOUR_KEYS), "left")
+        files.join(F.broadcast(last_runs), list(HOUR_KEYS), "left")
         .where("last_run_at IS NULL OR landed_at > last_run_at")
         .select("path", *HOUR_KEYS, "landed_at", "last_run_at")
         .withColumn("late_seconds", seconds_between("last_run_at", "landed_at"))

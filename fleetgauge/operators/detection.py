@@ -32,7 +32,9 @@ def sensor_score(metric: str) -> Column:
     return robust_z(F.col(metric), F.col(f"{metric}_median"), F.col(f"{metric}_mad"))
 
 
-def any_flagged(threshold: float = DEFAULT_THRESHOLD, metrics: Sequence[str] = SENSORS) -> Column:
+def any_flagged(
+    threshold: Column | float = DEFAULT_THRESHOLD, metrics: Sequence[str] = SENSORS
+) -> Column:
     """Tell whether a row that came from `with_baselines` is flagged on at least one sensor."""
     return reduce(or_, (is_flagged(sensor_score(metric), threshold) for metric in metrics))
 
@@ -44,10 +46,37 @@ def unpivot_scores(baselined: DataFrame, metrics: Sequence[str] = SENSORS) -> Da
         "*", f"stack({len(metrics)}, {cells}) AS (metric, value, median, mad)"
     )
     value, median, mad = F.col("value"), F.col("median"), F.col("mad")
-    scored = stacked.withColumns({"mad": nonzero_mad(mad), "robust_z": robust_z(value, median, mad)})
+    score = robust_z(value, median, mad)
+    scored = stacked.withColumns({"mad": nonzero_mad(mad), "robust_z": score})
     return scored.drop(*(f"{name}_{part}" for name in metrics for part in ("median", "mad")))
 
 
+def unpivot_flagged(
+    baselined: DataFrame,
+    threshold: Column | float = DEFAULT_THRESHOLD,
+    metrics: Sequence[str] = SENSORS,
+) -> DataFrame:
+    """Give the flagged rows of `unpivot_scores`. Calm readings are dropped before they multiply."""
+    suspects = baselined.where(any_flagged(threshold, metrics))
+    return unpivot_scores(suspects, metrics).where(is_flagged(F.col("robust_z"), threshold))
+
+
+def summarize_series(baselined: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+    """Reduce rows with baselines to `n`, `median`, `mad` and `anomaly_count` per series."""
+    per_sensor = (
+        F.struct(
+            F.lit(sensor).alias("metric"),
+            F.count("*").alias("n"),
+            F.max(f"{sensor}_median").alias("median"),
+            F.max(f"{sensor}_mad").alias("mad"),
+            F.count_if(is_flagged(sensor_score(sensor), threshold)).alias("anomaly_count"),
+        )
+        for sensor in SENSORS
+    )
+    groups = baselined.groupBy(*DEVICE_HOUR).agg(F.array(*per_sensor).alias("series"))
+    return groups.select(*DEVICE_HOUR, F.inline("series"))
+
+
 def score_values(
     readings: DataFrame, keys: Sequence[str] = DEVICE_HOUR, metrics: Sequence[str] = SENSORS
 ) -> DataFrame:
@@ -62,7 +91,8 @@ def flag_values(
     metrics: Sequence[str] = SENSORS,
 ) -> DataFrame:
     """Keep the rows of `score_values` whose score reaches `threshold` in either direction."""
-    return score_values(readings, keys, metrics).where(is_flagged(F.col("robust_z"), threshold))
+    baselined = with_baselines(scorable(readings, keys, metrics), keys, metrics)
+    return unpivot_flagged(baselined, threshold, metrics)
 
 
 def detect_anomalies(

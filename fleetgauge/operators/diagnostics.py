@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetgauge.functions.clock import HOUR, add_days, hour_number, hour_start, periods
+from fleetgauge.functions.clock import HOUR, add_days, hour_number, hour_start, hour_text, periods
 from fleetgauge.functions.robust import DEFAULT_THRESHOLD, is_flagged, robust_z
 from fleetgauge.operators.baselines import attach_baselines, series_baselines, with_baselines
 from fleetgauge.operators.cleaning import drop_null_keys, finite_device_readings
@@ -14,11 +14,12 @@ from fleetgauge.operators.detection import (
     flag_values,
     scorable,
     sensor_score,
+    summarize_series,
     unpivot_scores,
 )
 from fleetgauge.operators.reports import on_day, percent
 from fleetgauge.operators.skew import split_by_size
-from fleetgauge.schema import DEVICE_HOUR, HOUR_KEYS, SENSORS
+from fleetgauge.schema import DEVICE_HOUR, HOUR_KEYS, LOCATION_HOUR, SENSORS
 
 SWEEP_THRESHOLDS = (3.0, 3.5, 4.0, 5.0, 6.0, 8.0)
 
@@ -46,7 +47,8 @@ def silent_devices_daily(curated: DataFrame) -> DataFrame:
     """List, for each day up to the last one, the devices that reported only the day before."""
     known = drop_null_keys(curated, ["device_id"])
     days = known.groupBy("device_id", "dt").agg(
-        F.count("*").alias("previous_readings"), F.max("hour").alias("last_hour")
+        F.count("*").alias("previous_readings"),
+        hour_text(F.max(F.col("hour").cast("int"))).alias("last_hour"),
     )
     next_seen = F.lead("dt").over(Window.partitionBy("device_id").orderBy("dt"))
     silent_dt = F.col("silent_dt")
@@ -92,7 +94,8 @@ def event_time_rescoring(readings: DataFrame, threshold: float = DEFAULT_THRESHO
     by_folder = with_baselines(usable).select(*usable.columns, folder_scores)
 
     keys = ("event_hour", "device_id")
-    groups = split_by_size(drop_null_keys(by_folder, keys), keys, measure=drop_null_keys(usable, keys))
+    dated = F.col("timestamp").isNotNull()
+    groups = split_by_size(by_folder.where(dated), keys, measure=usable.where(dated))
     position = F.array_position(F.lit(list(SENSORS)), F.col("metric")).cast("int")
     scores = unpivot_scores(attach_baselines(groups, keys, SENSORS)).select(
         *DEVICE_HOUR,
@@ -114,26 +117,12 @@ def stuck_sensors(readings: DataFrame, threshold: float = DEFAULT_THRESHOLD) ->
     counted as `inflated_anomalies`.
     """
     usable = finite_device_readings(readings).select(*DEVICE_HOUR, *SENSORS)
-    per_sensor = (
-        F.struct(
-            F.lit(sensor).alias("metric"),
-            (F.max(f"{sensor}_mad") == 0).alias("stuck"),
-            F.count_if(is_flagged(sensor_score(sensor), threshold)).alias("flagged"),
-        )
-        for sensor in SENSORS
-    )
-    judged = (
-        with_baselines(usable)
-        .groupBy(*DEVICE_HOUR)
-        .agg(F.count("*").alias("n"), F.array(*per_sensor).alias("series"))
-        .where(F.col("n") >= MIN_JUDGED_VALUES)
-        .select(*DEVICE_HOUR, F.inline("series"))
-    )
-    stuck = F.col("stuck")
+    judged = summarize_series(with_baselines(usable), threshold).where(f"n >= {MIN_JUDGED_VALUES}")
+    stuck = F.col("mad") == 0
     summary = judged.groupBy("device_id", "metric").agg(
         F.count("*").alias("judged_hours"),
         F.count_if(stuck).alias("stuck_hours"),
-        F.sum(F.when(stuck, F.col("flagged"))).alias("inflated_anomalies"),
+        F.sum(F.when(stuck, F.col("anomaly_count"))).alias("inflated_anomalies"),
         F.max(F.when(stuck, hour_start())).alias("last_stuck_hour"),
     )
     return summary.where("stuck_hours > 0")
@@ -181,6 +170,27 @@ def anomaly_signatures(readings: DataFrame, threshold: float = DEFAULT_THRESHOLD
     )
 
 
+def location_wide_incidents(
+    readings: DataFrame, threshold: float = DEFAULT_THRESHOLD, min_devices: int = 3
+) -> DataFrame:
+    """Find the hours in which at least half of a location's devices are flagged on one sensor.
+
+    When `min_devices` or more agree, the cause is likelier to lie in the place than in a device.
+    """
+    scored = with_baselines(scorable(readings).select(*DEVICE_HOUR, "location", *SENSORS))
+    flags = (F.bool_or(is_flagged(sensor_score(name), threshold)).alias(name) for name in SENSORS)
+    flagged_devices = F.col("flagged_devices")
+    return (
+        drop_null_keys(scored, ["location"])
+        .groupBy(*LOCATION_HOUR, "device_id")
+        .agg(*flags)
+        .unpivot(list(LOCATION_HOUR), list(SENSORS), "metric", "flagged")
+        .groupBy(*LOCATION_HOUR, "metric")
+        .agg(F.count("*").alias("devices"), F.count_if("flagged").alias("flagged_devices"))
+        .where((flagged_devices >= min_devices) & (2 * flagged_devices >= F.col("devices")))
+    )
+
+
 def baseline_shifts(readings: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """Score each hour's median against the hour before.
 
@@ -190,7 +200,8 @@ def baseline_shifts(readings: DataFrame, threshold: float = DEFAULT_THRESHOLD) -
         F.col("n") >= MIN_JUDGED_VALUES
     )
     in_order = Window.partitionBy("device_id", "metric").orderBy("number")
-    previous = {f"previous_{name}": F.lag(name).over(in_order) for name in ("number", "median", "mad")}
+    lagged = ("number", "median", "mad")
+    previous = {f"previous_{name}": F.lag(name).over(in_order) for name in lagged}
     shift = robust_z(F.col("median"), F.col("previous_median"), F.col("previous_mad"))
     return (
         judged.withColumn("number", hour_number())

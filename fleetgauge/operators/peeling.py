@@ -1,7 +1,8 @@
 """Apply the detector again and again to what it leaves.
 
 A burst of faults inflates the MAD and so masks milder outliers. Removing the flagged values and
-scoring the rest uncovers them, and ends with a baseline that no outlier has a part in.
+scoring the rest uncovers them, and ends with a baseline that no outlier has a part in. A pass
+removes only the two tails, so what remains of a series is always one range of its values.
 """
 
 from collections.abc import Sequence
@@ -54,35 +55,46 @@ def peel_outliers(
 def _peel_arrays(series: DataFrame, threshold: float) -> DataFrame:
     """Run all passes over a sorted array inside one expression, with no further shuffle.
 
-    The fold has a step for each value. That is always enough, as a pass that removes nothing is
-    the last one and some value always stays; the steps after the last pass do no work.
+    The fold has a step for each value, which is always enough; the steps after the last pass do
+    no work. Spark copies the state at every step, so it holds the bounds of the remaining slice
+    and not the values.
     """
 
-    def state(values: Column, baseline: Column, passes: Column, done: Column) -> Column:
-        fields = {"values": values, "baseline": baseline, "passes": passes, "done": done}
+    def state(**fields: Column) -> Column:
         return F.struct(*(value.alias(name) for name, value in fields.items()))
 
-    def one_pass(before: Column, baseline: Column) -> Column:
+    def one_pass(before: Column, values: Column, baseline: Column) -> Column:
         def stays(value: Column) -> Column:
-            return ~is_flagged(robust_z(value, baseline["median"], baseline["mad"]), threshold)
+            return ~is_flagged(robust_z(value, baseline.median, baseline.mad), threshold)
 
         def after(kept: Column) -> Column:
-            done = F.size(kept) == F.size(before["values"])
-            return state(kept, baseline, before["passes"] + 1, done)
+            return state(
+                start=before.start + F.array_position(values, F.get(kept, 0)).cast("int") - 1,
+                length=F.size(kept),
+                baseline=baseline,
+                passes=before.passes + 1,
+                done=F.size(kept) == before.length,
+            )
 
-        return bind(F.filter(before["values"], stays), after)
+        return bind(F.filter(values, stays), after)
 
     def step(before: Column, _: Column) -> Column:
-        advanced = bind(sorted_baseline(before["values"]), lambda found: one_pass(before, found))
-        return F.when(before["done"], before).otherwise(advanced)
-
-    unknown = F.lit(None).cast("struct<median: double, mad: double>")
-    start = state(F.col("ordered"), unknown, F.lit(0), F.lit(False))
-    return series.withColumn("last", F.aggregate("ordered", start, step)).selectExpr(
+        values = F.slice("ordered", before.start, before.length)
+        advanced = bind(bind(values, sorted_baseline), lambda it: one_pass(before, values, it))
+        return F.when(before.done, before).otherwise(advanced)
+
+    whole = state(
+        start=F.lit(1),
+        length=F.size("ordered"),
+        baseline=F.lit(None).cast("struct<median: double, mad: double>"),
+        passes=F.lit(0),
+        done=F.lit(False),
+    )
+    return series.withColumn("last", F.aggregate("ordered", whole, step)).selectExpr(
         "* EXCEPT (ordered, last)",
         "last.passes - 1 AS rounds",
-        "bigint(size(ordered) - size(last.values)) AS removed",
-        "bigint(size(last.values)) AS kept",
+        "bigint(size(ordered) - last.length) AS removed",
+        "bigint(last.length) AS kept",
         "last.baseline.*",
     )
 
@@ -90,8 +102,7 @@ def _peel_arrays(series: DataFrame, threshold: float) -> DataFrame:
 def _peel_spread(series: LargeSeries, threshold: float) -> DataFrame:
     """Run the passes as jobs over series that lie spread over many tasks.
 
-    A pass removes only the two tails, so what remains of a series is a range of values. Only that
-    range is carried from one pass to the next.
+    Only the range of values that remains of each series is carried from one pass to the next.
     """
     value = F.col("value")
     stays = ~is_flagged(robust_z(value, F.col("median"), F.col("mad")), threshold)

@@ -1,12 +1,10 @@
-"""Estimates from summaries of bounded size, for when exact answers cost more than they are worth."""
+"""Estimates from summaries of bounded size, for when exact answers are not worth their cost."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetgauge.functions.robust import DEFAULT_THRESHOLD, is_flagged
 from fleetgauge.operators.baselines import attach_baselines
 from fleetgauge.operators.cleaning import finite_device_readings, is_all_finite
-from fleetgauge.operators.detection import unpivot_scores
 from fleetgauge.operators.medians import approximate_medians
 from fleetgauge.operators.skew import max_group_rows, split_by_size
 from fleetgauge.schema import DEVICE_HOUR, HOUR_KEYS, SENSORS
@@ -23,8 +21,8 @@ _HLL_REGISTER_BITS = 14
 _MIN_SKETCHED_ROWS = 10_000
 
 
-def approximate_scores(readings: DataFrame) -> DataFrame:
-    """Like `score_values`, but long device-hours take their median and MAD from sketches.
+def with_approximate_baselines(readings: DataFrame) -> DataFrame:
+    """Like `with_baselines` on finite readings, but long device-hours get theirs from sketches.
 
     That needs two passes over them, where exact answers need four to ten. Each estimate lies
     within 0.1% of the middle by rank.
@@ -32,17 +30,7 @@ def approximate_scores(readings: DataFrame) -> DataFrame:
     usable = finite_device_readings(readings).select(*DEVICE_HOUR, "timestamp", *SENSORS)
     max_sorted = min(_MIN_SKETCHED_ROWS, max_group_rows(readings.sparkSession))
     groups = split_by_size(usable, DEVICE_HOUR, max_sorted)
-    return unpivot_scores(attach_baselines(groups, DEVICE_HOUR, SENSORS, approximate_medians))
-
-
-def summarize_series(scores: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
-    """Give the size, the baseline and the flagged values of each series of `approximate_scores`."""
-    return scores.groupBy(*DEVICE_HOUR, "metric").agg(
-        F.count("*").alias("n"),
-        F.max("median").alias("approx_median"),
-        F.max("mad").alias("approx_mad"),
-        F.count_if(is_flagged(F.col("robust_z"), threshold)).alias("anomaly_count"),
-    )
+    return attach_baselines(groups, DEVICE_HOUR, SENSORS, approximate_medians)
 
 
 def device_sketches(curated: DataFrame) -> DataFrame:

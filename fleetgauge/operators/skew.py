@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 MAX_GROUP_ROWS_SETTING = "spark.fleetgauge.maxGroupRows"
-DEFAULT_MAX_GROUP_ROWS = 100_000
+DEFAULT_MAX_GROUP_ROWS = 250_000
 
 # Large groups are remembered by hash slot rather than by key. However many there are, the list
 # that is collected and broadcast has at most this many numbers.

@@ -5,15 +5,14 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetgauge.hours import Hour
+from fleetgauge.hours import Hour, with_hourly
 from fleetgauge.operators.cleaning import coerce_fields, is_complete
-from fleetgauge.operators.skew import broadcast_if_small
 from fleetgauge.schema import HOUR_KEYS
 from fleetgauge.scratch import checkpoint
 from fleetgauge.session import cached
-from fleetgauge.sources.ingest import read_json_lines, read_records
+from fleetgauge.sources.ingest import read_records, records_as_json
 from fleetgauge.sources.raw_zone import RawZone
-from fleetgauge.sources.storage import qualified
+from fleetgauge.sources.storage import partition_writer, qualified
 
 # Before compression. A gzipped file cannot be split, so this is what one task will later parse.
 TARGET_FILE_BYTES = 32 << 20
@@ -40,7 +39,7 @@ def compact(
     if qualified(spark, source.root) == qualified(spark, target.root):
         raise ValueError("Compaction needs a root other than that of the originals")
 
-    with cached(read_json_lines(source.files(hours))) as lines:
+    with cached(records_as_json(source.files(hours))) as lines:
         originals = checkpoint(
             lines.groupBy(*HOUR_KEYS)
             .agg(
@@ -52,15 +51,12 @@ def compact(
         )
         parts = {Hour(row.dt, row.hour): row.parts for row in originals.collect()}
         tasks = max(spark.sparkContext.defaultParallelism, sum(n for n in parts.values() if n > 1))
-        (
-            lines.join(broadcast_if_small(originals), list(HOUR_KEYS))
+        dealt = (
+            with_hourly(lines, "parts", parts)
             .repartition(tasks, *HOUR_KEYS, F.pmod(F.xxhash64("path"), "parts"))
             .select("line", *HOUR_KEYS)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*HOUR_KEYS)
-            .text(target.ingest_folder, compression="gzip")
         )
+        partition_writer(dealt, *HOUR_KEYS).text(target.ingest_folder, compression="gzip")
 
     copies = (
         coerce_fields(read_records(target.files(parts)))

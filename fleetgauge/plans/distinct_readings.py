@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetgauge.functions.clock import hour_partition
+from fleetgauge.functions.clock import hour_partition, hour_text
 from fleetgauge.schema import READING_FIELDS
 from fleetgauge.sources.keyed_table import KeyedTable
 
@@ -12,7 +12,6 @@ _SCHEMA = """
     location string, arrivals array<struct<dt: string, hour: string, copies: bigint>>,
     taken_on string
 """
-_IDENTITY = (*READING_FIELDS, "taken_on")
 
 
 class DistinctReadings:
@@ -28,11 +27,11 @@ class DistinctReadings:
 
     def load(self, curated: DataFrame) -> None:
         """Insert the new readings among `curated`, and update the known ones."""
-        per_day = curated.groupBy(*READING_FIELDS, "dt").agg(
-            F.min("hour").alias("hour"), F.count("*").alias("copies")
+        taken_on = F.coalesce(hour_partition("timestamp")["dt"], F.lit("unknown")).alias("taken_on")
+        self._table.rewrite(
+            curated.select(taken_on),
+            lambda stored: _add_arrivals(stored, curated).select("*", taken_on),
         )
-        taken_on = F.coalesce(hour_partition("timestamp")["dt"], F.lit("unknown"))
-        self._table.merge(per_day.withColumn("taken_on", taken_on), _add_arrivals)
 
     def read(self) -> DataFrame:
         """Give each reading with the `dt` and `hour` of its first arrival, and its `copies`."""
@@ -44,16 +43,19 @@ class DistinctReadings:
         )
 
 
-def _add_arrivals(stored: DataFrame, loaded: DataFrame) -> DataFrame:
-    fresh = loaded.select(*_IDENTITY, F.struct("dt", "hour", "copies").alias("arrival"))
+def _add_arrivals(stored: DataFrame, curated: DataFrame) -> DataFrame:
+    """Copies are counted first, so the second step meets a reading at most once per day."""
+    first_hour = hour_text(F.min(F.col("hour").cast("int"))).alias("hour")
+    arrival = F.struct("dt", first_hour, F.count("*").alias("copies")).alias("arrival")
+    fresh = curated.groupBy(*READING_FIELDS, "dt").agg(arrival)
     both = (
         stored.unionByName(fresh, allowMissingColumns=True)
-        .repartition(*_IDENTITY)
-        .groupBy(*_IDENTITY)
+        .repartition(*READING_FIELDS)
+        .groupBy(*READING_FIELDS)
         .agg(
             F.flatten(F.collect_list("arrivals")).alias("known"),
             F.collect_list("arrival").alias("fresh"),
         )
     )
     other_days = F.filter("known", lambda arrival: ~F.array_contains("fresh.dt", arrival["dt"]))
-    return both.select(*_IDENTITY, F.concat(other_days, "fresh").alias("arrivals"))
+    return both.select(*READING_FIELDS, F.concat(other_days, "fresh").alias("arrivals"))

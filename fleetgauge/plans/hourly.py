@@ -6,7 +6,7 @@ step before has stored: after a failure, running the hours again is all the repa
 """
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from datetime import datetime
 from typing import NamedTuple
 
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.robust import DEFAULT_THRESHOLD
-from fleetgauge.hours import Hour, hour_table
+from fleetgauge.hours import Hour, with_hourly
 from fleetgauge.operators.alerts import build_alerts
 from fleetgauge.operators.cleaning import (
     MissingFieldsError,
@@ -24,7 +24,7 @@ from fleetgauge.operators.cleaning import (
     is_complete,
 )
 from fleetgauge.operators.detection import detect_anomalies
-from fleetgauge.schema import CURATED, DEVICE_HOUR, HOUR_KEYS
+from fleetgauge.schema import CURATED, DEVICE_HOUR
 from fleetgauge.session import cached
 from fleetgauge.sources.ingest import read_records
 from fleetgauge.sources.outbox import Outbox
@@ -108,6 +108,7 @@ def process_files(
     on_stored("anomalies")
     alert(store, valid, target)
     on_stored("alerts")
+    report_failures(curated.values())
     return [
         curated.get(hour, HourOutcome(hour))._replace(anomaly_rows=flagged.get(hour, 0))
         for hour in sorted(thresholds)
@@ -124,9 +125,6 @@ def curate(files: DataFrame, store: Store) -> list[HourOutcome]:
         ]
         counts = {found.hour: found.curated_rows for found in outcomes if not found.missing_fields}
         store.curated.replace(readings.where(is_complete()), counts)
-    for found in outcomes:
-        if found.missing_fields:
-            log.warning("Skipped %s: %s", found.hour.folder, MissingFieldsError(found.missing_fields))
     return outcomes
 
 
@@ -134,8 +132,8 @@ def detect(curated: DataFrame, store: Store, thresholds: Mapping[Hour, float]) -
     """Score each hour in `thresholds` at its own cut-off, store the anomalies, and count them."""
     if not thresholds:
         return {}
-    keys = (*DEVICE_HOUR, "threshold")
-    found = detect_anomalies(_with_threshold(curated, thresholds), F.col("threshold"), keys)
+    readings = with_hourly(curated, "threshold", thresholds)
+    found = detect_anomalies(readings, F.col("threshold"), keys=(*DEVICE_HOUR, "threshold"))
     return store.anomalies.write(found, thresholds)
 
 
@@ -143,10 +141,12 @@ def alert(store: Store, thresholds: Mapping[Hour, float], target: Outbox | None)
     """Bring the alerts of these hours in line with their stored anomalies, if there is a target."""
     if target is None or not thresholds:
         return
-    anomalies = _with_threshold(store.anomalies.read(thresholds), thresholds)
+    anomalies = with_hourly(store.anomalies.read(thresholds), "threshold", thresholds)
     target.emit(build_alerts(anomalies, F.col("threshold"), store.anomalies.path), thresholds)
 
 
-def _with_threshold(rows: DataFrame, thresholds: Mapping[Hour, float]) -> DataFrame:
-    per_hour = hour_table(rows.sparkSession, thresholds, threshold=thresholds)
-    return rows.join(per_hour, list(HOUR_KEYS))
+def report_failures(outcomes: Iterable[HourOutcome]) -> None:
+    """Log each hour that was not stored because it lacks required fields, and name the fields."""
+    for found in outcomes:
+        if found.missing_fields:
+            log.warning("%s has no record with %s", found.hour.folder, found.missing_fields)

@@ -8,12 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.robust import DEFAULT_THRESHOLD
-from fleetgauge.hours import Hour
-from fleetgauge.operators.audits import locate_runs
-from fleetgauge.operators.skew import broadcast_if_small
+from fleetgauge.hours import Hour, count_by_hour, in_hours, with_hourly
+from fleetgauge.operators.audits import locate_runs, missed_files
 from fleetgauge.plans.hourly import HourOutcome, process_files
 from fleetgauge.schema import HOUR_KEYS
-from fleetgauge.scratch import checkpoint
 from fleetgauge.sources.outbox import Outbox
 from fleetgauge.sources.store import Store
 
@@ -33,13 +31,26 @@ def split_first_runs(runs: DataFrame) -> tuple[DataFrame, DataFrame]:
     return runs.join(firsts, "run_id", "semi"), runs.join(firsts, "run_id", "anti")
 
 
-def apply_runs(runs: DataFrame, files: DataFrame, store: Store, target: Outbox) -> list[HourOutcome]:
+def apply_runs(
+    runs: DataFrame, files: DataFrame, store: Store, target: Outbox
+) -> list[HourOutcome]:
     """Apply runs that are newer than all those applied before. `files` needs `landed_at`.
 
     Only each hour's latest run is carried out. It sees every file that the earlier ones saw, so
     whenever one of them would have stored something, the latest replaces it.
     """
-    latest = checkpoint(latest_runs(runs))
-    thresholds = {Hour(run.dt, run.hour): run.threshold for run in latest.collect()}
-    seen = files.join(broadcast_if_small(latest), list(HOUR_KEYS)).where("landed_at <= started_at")
+    latest = latest_runs(runs).withColumn("started", F.unix_micros("started_at")).collect()
+    thresholds = {Hour(run.dt, run.hour): run.threshold for run in latest}
+    starts = {Hour(run.dt, run.hour): run.started for run in latest}
+    seen = with_hourly(files, "started", starts).where("unix_micros(landed_at) <= started")
     return process_files(seen, store, thresholds, target)
+
+
+def rerun_missed(
+    runs: DataFrame, files: DataFrame, store: Store, target: Outbox
+) -> list[HourOutcome]:
+    """Run each hour that has a file which no run saw, at the threshold of its latest run."""
+    chosen = {Hour(run.dt, run.hour): run.threshold for run in latest_runs(runs).collect()}
+    stale = count_by_hour(missed_files(files, runs))
+    thresholds = {hour: chosen.get(hour, DEFAULT_THRESHOLD) for hour in stale}
+    return process_files(files.where(in_hours(stale)), store, thresholds, target)

@@ -170,3 +170,51 @@ BASELINE_SHIFTS_SQL = f"""
         AND earlier.metric = later.metric AND earlier.opens + INTERVAL 1 HOUR = later.opens
     WHERE earlier.raw_mad != 0 AND abs(shift_z) >= 3.5
 """
+
+
+def location_wide_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find hours in which most devices of a location are flagged on the same sensor."""
+    return diagnostics.location_wide_incidents(readings(spark, data_dir))
+
+
+LOCATION_WIDE_INCIDENTS_SQL = f"""
+    SELECT dt, hour, location, metric, count(DISTINCT device_id) AS devices,
+        count(DISTINCT device_id) FILTER ({_FLAGGED}) AS flagged_devices
+    FROM {SCORES} WHERE location IS NOT NULL
+    GROUP BY ALL HAVING flagged_devices >= greatest(3, devices / 2)
+"""
+
+
+def device_clock_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the devices whose clocks run ahead or have been reset, so that they can be set."""
+    return audits.clock_faults(curated(spark, data_dir))
+
+
+DEVICE_CLOCK_FAULTS_SQL = f"""
+    WITH judged AS (
+        SELECT device_id, {HOUR_START} AS opens, epoch_us(timestamp) - epoch_us(opens) AS micros,
+            micros >= 3600e6 AS is_ahead, micros < -365 * 86400e6 AS is_reset
+        FROM {CURATED} WHERE device_id IS NOT NULL
+    )
+    SELECT device_id, count(*) AS readings, count(*) FILTER (is_ahead) AS ahead,
+        count(*) FILTER (is_reset) AS reset,
+        max(micros // 1000000 - 3600) FILTER (is_ahead) AS max_ahead_seconds,
+        max(opens) FILTER (is_ahead OR is_reset) AS last_faulty_hour
+    FROM judged GROUP BY device_id HAVING ahead + reset > 0
+"""
+
+
+def device_reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each device's pauses by the hour; the daily silence report is too coarse for them."""
+    return audits.reporting_gaps(curated(spark, data_dir))
+
+
+DEVICE_REPORTING_GAPS_SQL = f"""
+    WITH active AS (SELECT DISTINCT device_id, {HOUR_START} AS opens FROM {CURATED})
+    SELECT active.device_id, active.opens + INTERVAL 1 HOUR AS first_silent_hour,
+        later.opens AS resumed_hour,
+        (epoch(resumed_hour) - epoch(first_silent_hour))::BIGINT // 3600 AS silent_hours
+    FROM active ASOF JOIN active AS later
+        ON later.device_id = active.device_id AND active.opens < later.opens
+    WHERE silent_hours > 0
+"""

@@ -3,18 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetgauge.functions.robust import is_flagged
+from fleetgauge.functions.robust import nonzero_mad
 from fleetgauge.operators import sketches
+from fleetgauge.operators.detection import summarize_series, unpivot_flagged
 from fleetgauge.queries.inputs import curated, new_store, readings
 from fleetgauge.scratch import scratch_folder
 from fleetgauge.sources.hourly_table import HourlyTable
 
 
 def approx_detect_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Detect with sketched medians in long series, store the flagged rows, and sum up each series."""
-    scores = sketches.approximate_scores(readings(spark, data_dir))
-    new_store(spark).anomalies.write(scores.where(is_flagged(F.col("robust_z"))))
-    return sketches.summarize_series(scores)
+    """Detect with sketched medians in long series, store what is flagged, and sum up each one."""
+    baselined = sketches.with_approximate_baselines(readings(spark, data_dir))
+    new_store(spark).anomalies.write(unpivot_flagged(baselined))
+    series = summarize_series(baselined).withColumn("mad", nonzero_mad(F.col("mad")))
+    return series.withColumnsRenamed({"median": "approx_median", "mad": "approx_mad"})
 
 
 def approx_active_devices(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -53,7 +53,7 @@ def backfill_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 def curate_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Curate the whole raw zone, and return the stored rows with the names of unknown fields."""
     store = new_store(spark)
-    hourly.curate(restored_zone(spark, data_dir).files(), store)
+    hourly.report_failures(hourly.curate(restored_zone(spark, data_dir).files(), store))
     extra_fields = F.array_join(F.sort_array(F.map_keys("extra")), ",")
     return store.curated.read().select(*READINGS.names, extra_fields.alias("extra_fields"))
 
@@ -113,7 +113,8 @@ def resume_stopped_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map every run to its hour, its input and output folders, and the files that it found."""
-    seen = audits.files_seen_by_runs(load(spark, data_dir, "hour_runs"), archived_files(spark, data_dir))
+    runs = load(spark, data_dir, "hour_runs")
+    seen = audits.files_seen_by_runs(runs, archived_files(spark, data_dir))
     folders = {"raw": INGEST_FOLDER, "curated": CURATED_FOLDER, "anomaly": ANOMALY_FOLDER}
     prefixes = (
         F.format_string(f"{folder}/dt=%s/hour=%s/", *HOUR_KEYS).alias(f"{name}_prefix")
@@ -147,3 +148,10 @@ MISSED_FILES_AUDIT_SQL = f"""
     GROUP BY path, dt, hour, landed_at
     HAVING last_run_at IS NULL OR landed_at > last_run_at
 """
+
+
+def rerun_missed_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run only the hours that have files which no run saw, and count what that stores."""
+    runs, store = load(spark, data_dir, "hour_runs"), new_store(spark)
+    reruns.rerun_missed(runs, files_to_parse(spark, data_dir), store, store.outbox())
+    return stored_hours(store, store.outbox())

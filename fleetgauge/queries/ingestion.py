@@ -14,7 +14,8 @@ from fleetgauge.queries.sql_fragments import HOUR_FILES
 from fleetgauge.schema import HOUR_KEYS, READINGS
 from fleetgauge.scratch import scratch_folder, spill
 from fleetgauge.sources import ingest
-from fleetgauge.sources.datasets import load
+from fleetgauge.sources.datasets import load_spread
+from fleetgauge.sources.json_lines import read_json_lines, skipped_lines
 from fleetgauge.sources.raw_zone import RawZone
 
 log = logging.getLogger(__name__)
@@ -40,8 +41,9 @@ SCAN_RAW_FILES_SQL = f"""
 
 def decode_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inflate and decode every raw file, and report damaged archives, invalid text and lines."""
+    decoded = ingest.decode_files(files_to_parse(spark, data_dir))
     lines = F.regexp_count("text", F.lit(_NON_BLANK_LINE)).cast("long")
-    return ingest.decode_files(archived_files(spark, data_dir)).withColumn("lines", lines).drop("text")
+    return decoded.withColumn("lines", lines).drop("text")
 
 
 def _parse_named(spark: SparkSession, data_dir: str, file_format: str) -> DataFrame:
@@ -57,11 +59,11 @@ def _readings(parsed: DataFrame, *origin: str) -> DataFrame:
 
 def ingest_jsonl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the JSON Lines files, and store a table of the broken lines skipped in each."""
-    parsed = spill(_parse_named(spark, data_dir, "jsonl"), "json-lines")
+    lines = spill(read_json_lines(restored_zone(spark, data_dir)), "json-lines")
     report = f"{scratch_folder(spark, 'ingest')}/skipped_lines"
-    ingest.outcomes_of(parsed).select("path", "skipped").write.parquet(report)
+    skipped_lines(lines).write.parquet(report)
     log.info("The skipped lines of each file are counted in %s", report)
-    return _readings(parsed)
+    return lines.where("parsed").select("path", *READINGS.names)
 
 
 def ingest_json_array(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +89,8 @@ def ingest_auto(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report how each raw file parsed: format, records and skipped lines, or why it gave none."""
-    return ingest.outcomes_of(ingest.parse_files(files_to_parse(spark, data_dir))).drop("size_bytes")
+    parsed = ingest.parse_files(files_to_parse(spark, data_dir))
+    return ingest.outcomes_of(parsed).drop("size_bytes")
 
 
 def field_drift_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,7 +105,7 @@ def compact_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def coerce_text_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn sensor and time text into numbers and UTC timestamps; bad values become null."""
-    return coerce_columns(load(spark, data_dir, "text_records"))
+    return coerce_columns(load_spread(spark, data_dir, "text_records"))
 
 
 COERCE_TEXT_RECORDS_SQL = r"""
@@ -138,7 +141,7 @@ COERCE_TEXT_RECORDS_SQL = r"""
 def cleaning_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the incomplete text records, and account per hour for what was lost and why."""
     quarantine = quarantine_table(spark, scratch_folder(spark, "quarantine"))
-    return quarantine_incomplete(load(spark, data_dir, "text_records"), quarantine)
+    return quarantine_incomplete(load_spread(spark, data_dir, "text_records"), quarantine)
 
 
 CLEANING_LOSSES_SQL = f"""

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from fleetgauge.models import classifier, covariance, fleet, threshold
 from fleetgauge.models.clusters import cluster_anomalies
 from fleetgauge.models.features import split_reviews
+from fleetgauge.models.figures import load_figures, save_figures
 from fleetgauge.queries.inputs import DAY, REVIEW_CUTOFF, readings
 from fleetgauge.queries.sql_fragments import SCORES
 from fleetgauge.schema import DEVICE_HOUR, SENSORS
@@ -57,29 +58,36 @@ TUNE_THRESHOLD_SQL = f"""
 def fault_classifier(
     spark: SparkSession, data_dir: str, cutoff: datetime = REVIEW_CUTOFF
 ) -> DataFrame:
-    """Learn the kinds of fault from early verdicts, label every reading, and log how well it did."""
+    """Learn the kinds of fault from early verdicts, test on later ones, and label all readings."""
     early, later = split_reviews(load(spark, data_dir, "reading_reviews"), cutoff)
     described = spill(classifier.describe_readings(readings(spark, data_dir)), "features")
-    path = f"{scratch_folder(spark, 'classifier')}/model"
-    classifier.train(described, early).save(path)
-    predictions = classifier.predict(described, PipelineModel.load(path))
-    log.info("On the later reviews: %s", classifier.evaluate(predictions, later))
+    folder = scratch_folder(spark, "classifier")
+    classifier.train(described, early).save(f"{folder}/model")
+    predictions = classifier.predict(described, PipelineModel.load(f"{folder}/model"))
+    _report(spark, folder, classifier.evaluate(predictions, later)._asdict())
     return predictions
 
 
 def device_covariance_outliers(spark: SparkSession, data_dir: str, since: str = DAY) -> DataFrame:
     """Model each device on the days before `since`, and flag unlikely readings from then on."""
     source, is_history = readings(spark, data_dir), F.col("dt") < since
-    models = spill(covariance.fit_device_models(source.where(is_history)), "device-models")
-    return covariance.unlikely_readings(source.where(~is_history), models)
+    path = f"{scratch_folder(spark, 'covariance')}/models"
+    covariance.fit_device_models(source.where(is_history)).write.parquet(path)
+    return covariance.unlikely_readings(source.where(~is_history), spark.read.parquet(path))
 
 
 def fleet_outlier_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit one model to the whole fleet, score every reading, and log how well it tells faults."""
+    """Fit one model to the whole fleet, score every reading, and test it on the verdicts."""
     source = readings(spark, data_dir).select(*DEVICE_HOUR, "timestamp", *SENSORS)
-    path = f"{scratch_folder(spark, 'fleet')}/model"
-    fleet.save_fleet_model(spark, fleet.fit_fleet_model(source), path)
-    scored = fleet.score_readings(source, fleet.load_fleet_model(spark, path))
+    folder = scratch_folder(spark, "fleet")
+    save_figures(spark, fleet.fit_fleet_model(source), f"{folder}/model")
+    scored = fleet.score_readings(source, load_figures(spark, f"{folder}/model"))
     area = fleet.separation(scored, load(spark, data_dir, "reading_reviews"))
-    log.info("The chance that a reviewed fault outscores a normal reading: %s", area)
+    _report(spark, folder, {"area_under_roc": area})
     return scored
+
+
+def _report(spark: SparkSession, folder: str, evaluation: dict) -> None:
+    """Store a model's test results beside it, and log them."""
+    save_figures(spark, evaluation, f"{folder}/evaluation")
+    log.info("The model in %s tested as %s", folder, evaluation)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetgauge.queries.inputs import readings
 from fleetgauge.schema import HOUR_KEYS
 from fleetgauge.scratch import scratch_folder
-from fleetgauge.sources.datasets import load
+from fleetgauge.sources.datasets import load, load_spread
 from fleetgauge.sources.raw_zone import RawZone
 from fleetgauge.streaming.curation import HourlyAlerts, StreamCuration
 from fleetgauge.streaming.detection import WindowDetection
@@ -29,7 +29,7 @@ def incremental_file_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the tables current as raw files land, and return the anomalies after the last file."""
     zone = RawZone(spark, scratch_folder(spark, "raw"))
     job = FileRefresh(spark, scratch_folder(spark, FileRefresh.name), zone)
-    return replay_files(job, load(spark, data_dir, "raw_files"))
+    return replay_files(job, load_spread(spark, data_dir, "raw_files"))
 
 
 def stream_to_raw_folders(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,8 +50,9 @@ def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterato
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache `rows` inside the block. The lineage stays, so a lost executor costs only time."""
-    rows.persist()
+    was_cached = rows.is_cached
     try:
-        yield rows
+        yield rows if was_cached else rows.persist()
     finally:
-        rows.unpersist()
+        if not was_cached:
+            rows.unpersist()

@@ -3,6 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetgauge.schema import READINGS, STREAM_RECORDS
+from fleetgauge.sources.storage import stored_bytes
+
+# Spark gives a task at least 4 MB of a file, so below this more than half the cores get nothing.
+_BUSY_BYTES_PER_CORE = 2 << 20
 
 SCHEMAS = {
     "readings": READINGS,
@@ -25,6 +29,7 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def load_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table for costly work on each row. It is shuffled only if it would leave cores idle."""
+    """Read a table for costly work on each row, and shuffle it if it would leave cores idle."""
     table, cores = load(spark, data_dir, name), spark.sparkContext.defaultParallelism
-    return table.repartition(cores) if 2 * table.rdd.getNumPartitions() <= cores else table
+    is_small = stored_bytes(spark, f"{data_dir}/{name}.parquet") < cores * _BUSY_BYTES_PER_CORE
+    return table.repartition(cores) if is_small else table

@@ -34,20 +34,31 @@ class Parsed(NamedTuple):
     skipped: int = 0
 
 
-class _Number(str):
-    """A JSON number, kept as it was written."""
+class _Verbatim(str):
+    """A piece of JSON text, such as a number, that is kept as it was written."""
 
 
 def json_text(value: Any) -> str:
-    """Write a parsed value as JSON on one line, with its numbers as they were."""
-    if isinstance(value, _Number):
-        return value
-    if isinstance(value, dict):
-        members = [f"{json.dumps(name)}:{json_text(item)}" for name, item in value.items()]
-        return "{" + ",".join(members) + "}"
-    if isinstance(value, list):
-        return "[" + ",".join([json_text(item) for item in value]) + "]"
-    return json.dumps(value)
+    """Write a parsed value as one line of JSON.
+
+    The text is built from its end with a stack, so no depth of nesting can exhaust recursion.
+    """
+    pieces, pending = [], [value]
+    while pending:
+        item = pending.pop()
+        if isinstance(item, _Verbatim):
+            pieces.append(item)
+        elif item and isinstance(item, dict):
+            pieces.append("}")
+            for position, (name, member) in enumerate(item.items()):
+                pending += _Verbatim(f"{',' if position else '{'}{json.dumps(name)}:"), member
+        elif item and isinstance(item, list):
+            pieces.append("]")
+            for position, member in enumerate(item):
+                pending += _Verbatim("," if position else "["), member
+        else:
+            pieces.append(json.dumps(item))
+    return "".join(reversed(pieces))
 
 
 def inflate(archive: bytes) -> bytes | None:
@@ -76,7 +87,7 @@ def parse_file(path: str, content: bytes, formats: Sequence[str]) -> Parsed:
 
 
 def _decoder() -> json.JSONDecoder:
-    return json.JSONDecoder(parse_float=_Number, parse_int=_Number, parse_constant=_Number)
+    return json.JSONDecoder(parse_float=_Verbatim, parse_int=_Verbatim, parse_constant=_Verbatim)
 
 
 def _read_json_array(data: bytes) -> tuple[list[dict], int]:

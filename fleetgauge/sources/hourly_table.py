@@ -3,18 +3,19 @@
 import math
 from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fleetgauge.hours import Hour, count_by_hour, in_hours
+from fleetgauge.hours import Hour, count_by_hour, in_hours, with_hourly
 from fleetgauge.schema import HOUR_KEYS
 from fleetgauge.session import cached
-from fleetgauge.sources.storage import exists, read_parquet
+from fleetgauge.sources.storage import exists, partition_writer, read_parquet
 
-# An hour of up to this many rows is written by one task, as one file. A larger one is split.
-_MAX_UNSPLIT_ROWS = 250_000
+# An hour of up to this many rows is always written by one task, as one file.
+_MIN_SPLIT_ROWS = 250_000
 _MAX_ROWS_PER_FILE = 4_000_000
 
 
@@ -64,24 +65,36 @@ class HourlyTable:
         rows = rows.select(*self.schema.names)
         filled = {hour: count for hour, count in counts.items() if count}
         if filled:
-            writer = self._arranged(rows.where(in_hours(filled)), filled).write.mode("overwrite")
-            writer.option("partitionOverwriteMode", "dynamic")
-            writer.partitionBy(*HOUR_KEYS).parquet(self.path)
+            arranged = self._arranged(rows.where(in_hours(filled)), filled)
+            partition_writer(arranged, *HOUR_KEYS).parquet(self.path)
         for hour in counts.keys() - filled.keys():
             if exists(self.spark, self.location(hour)):
                 rows.drop(*HOUR_KEYS).limit(0).write.mode("overwrite").parquet(self.location(hour))
 
     def _arranged(self, rows: DataFrame, counts: Mapping[Hour, int]) -> DataFrame:
         """Spread rows over tasks so that files are few, and no task gets a huge hour whole."""
-        total = sum(counts.values())
-        pieces = sum(math.ceil(count / _MAX_UNSPLIT_ROWS) for count in counts.values())
-        cores = self.spark.sparkContext.defaultParallelism
-        tasks = max(min(pieces, cores), math.ceil(total / _MAX_ROWS_PER_FILE))
+        total, cores = sum(counts.values()), self.spark.sparkContext.defaultParallelism
+        per_file = min(max(total // cores, _MIN_SPLIT_ROWS), _MAX_ROWS_PER_FILE)
+        files = {hour: math.ceil(count / per_file) for hour, count in counts.items()}
+        tasks = min(sum(files.values()), max(cores, total // per_file))
         order = [*HOUR_KEYS, *map(F.asc_nulls_last, self.order)]
-        if pieces == len(counts):
+        if max(files.values()) == 1:
             spread = rows.repartition(tasks, *HOUR_KEYS)
         elif self.order:
             spread = rows.repartitionByRange(tasks, *order)
         else:
-            spread = rows.hint("rebalance", *HOUR_KEYS)
+            spread = _deal_out(rows, files, tasks)
         return spread.sortWithinPartitions(*order)
+
+
+def _deal_out(rows: DataFrame, files: Mapping[Hour, int], tasks: int) -> DataFrame:
+    """Salt each hour's rows over its number of files, and give the files to the tasks in turn.
+
+    The salt includes the input partition, so that even copies of one row are spread.
+    """
+    numbered = zip(files.items(), accumulate(files.values()))
+    spans = {hour: {"last": last, "count": count} for (hour, count), last in numbered}
+    salt = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), "files.count")
+    file_number = (F.col("files.last") - salt).cast("int")
+    salted = with_hourly(rows, "files", spans).withColumn("file_number", file_number)
+    return salted.repartitionById(tasks, "file_number").select(*rows.columns)

@@ -64,7 +64,7 @@ def read_records(files: DataFrame, file_format: str | None = None) -> DataFrame:
     return records_of(parse_files(files, file_format))
 
 
-def read_json_lines(files: DataFrame) -> DataFrame:
+def records_as_json(files: DataFrame) -> DataFrame:
     """Give each record of any format as `(path, dt, hour, line)`, one line of JSON."""
     parsed = _parse(files, FORMATS, json_text, pa.string())
     return parsed.select("path", *HOUR_KEYS, F.explode("records").alias("line"))
@@ -78,7 +78,7 @@ def decode_files(files: DataFrame) -> DataFrame:
     """
     is_gzip = F.col("path").endswith(".gz")
     inflated = F.arrow_udf(_inflate_all, "binary")(F.when(is_gzip, F.col("content")))
-    plain = files.select("path", F.when(is_gzip, inflated).otherwise(F.col("content")).alias("data"))
+    plain = files.withColumn("data", F.when(is_gzip, inflated).otherwise(F.col("content")))
     text = F.col("data").cast("string")
     return plain.select(
         "path",
@@ -128,7 +128,8 @@ def _parse_batches(
     chunks, held = [], 0
     for file in (file for batch in batches for file in batch.to_pylist()):
         content = file.pop("content")
-        file["status"], file["format"], records, skipped = parse_file(file["path"], content, formats)
+        status, found, records, skipped = parse_file(file["path"], content, formats)
+        file.update(status=status, format=found)
         file.update(size_bytes=len(content), total=len(records), skipped=skipped)
         for offset in range(0, len(records) or 1, _CHUNK_RECORDS):
             chunk = [render(record) for record in records[offset : offset + _CHUNK_RECORDS]]

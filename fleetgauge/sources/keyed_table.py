@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge.session import cached
-from fleetgauge.sources.storage import exists, read_parquet, touch
+from fleetgauge.sources.storage import exists, partition_writer, read_parquet, touch
 
 _BUCKETS = 4
 
@@ -44,25 +44,25 @@ class KeyedTable:
     def upsert(self, changes: DataFrame) -> None:
         """Insert new keys and overwrite known ones. `changes` has one row per key."""
 
-        def overwrite(stored: DataFrame, changed: DataFrame) -> DataFrame:
+        def overwrite(stored: DataFrame) -> DataFrame:
             same_key = [F.col(f"old.{key}").eqNullSafe(F.col(f"new.{key}")) for key in self.keys]
-            untouched = stored.alias("old").join(changed.alias("new"), same_key, "anti")
-            return untouched.unionByName(changed)
+            untouched = stored.alias("old").join(changes.alias("new"), same_key, "anti")
+            return untouched.unionByName(changes).hint("rebalance", self.partition)
 
-        self.merge(changes, overwrite)
+        with cached(changes):
+            self.rewrite(changes, overwrite)
 
-    def merge(
-        self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
-    ) -> None:
-        """Replace the partitions that `changes` touches with `combine(their rows, changes)`."""
+    def rewrite(self, changes: DataFrame, update: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the partitions that occur in `changes` with `update(their stored rows)`."""
         self.recover()
-        with cached(changes):
-            touched = [row[0] for row in changes.select(self.partition).distinct().collect()]
-            if not touched:
-                return
-            stored = self.read().where(F.col(self.partition).isin(touched))
-            merged = combine(stored, changes).hint("rebalance", self.partition)
-            merged.write.mode("overwrite").parquet(self._staged)
+        touched = [row[0] for row in changes.select(self.partition).distinct().collect()]
+        if not touched:
+            return
+        updated = update(self.read().where(F.col(self.partition).isin(touched)))
+        if not exists(self.spark, self.path):
+            self._overwrite_partitions(updated)
+            return
+        updated.write.mode("overwrite").parquet(self._staged)
         touch(self.spark, f"{self._staged}/_READY")
         self.recover()
 
@@ -70,11 +70,12 @@ class KeyedTable:
         """Copy a fully staged change into the table, unless that is already done."""
         applied = f"{self._staged}/_APPLIED"
         if exists(self.spark, f"{self._staged}/_READY") and not exists(self.spark, applied):
-            writer = read_parquet(self.spark, self._staged, self.schema).write.mode("overwrite")
-            writer.option("partitionOverwriteMode", "dynamic")
-            writer.partitionBy(self.partition).parquet(self.path)
+            self._overwrite_partitions(read_parquet(self.spark, self._staged, self.schema))
             touch(self.spark, applied)
 
+    def _overwrite_partitions(self, rows: DataFrame) -> None:
+        partition_writer(rows, self.partition).parquet(self.path)
+
     @property
     def _staged(self) -> str:
         return f"{self.path}.staged"

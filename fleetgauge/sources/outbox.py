@@ -59,7 +59,7 @@ class Outbox:
         if self.notify is None:
             return delivery
         receipt = [*HOUR_KEYS, "message"]
-        receipts = read_parquet(self.spark, self._receipts, "dt string, hour string, message string")
+        receipts = read_parquet(self.spark, self._receipts, ALERTS).select(*receipt)
         stored = self.table.read(hours)
         waiting = stored.join(receipts, receipt, "anti").select(*HOUR_KEYS, "subject", "message")
         for dt, hour, subject, message in sorted(waiting.collect()):

@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from fleetgauge.hours import Hour, hour_table
 from fleetgauge.session import shuffle_width
@@ -26,8 +27,9 @@ _HOUR_FILE = rf"\A{INGEST_FOLDER}/dt=((?!0000)\d{{4}}-\d\d-\d\d)/hour=([01]\d|2[
 # Hadoop keeps such a file beside each one that it writes to a mounted disk.
 _CHECKSUM_FILE = re.compile(r"\..+\.crc")
 
-_LISTING = pa.schema([("path", pa.string()), ("dt", pa.string()), ("hour", pa.string())])
-_FILES = _LISTING.append(pa.field("content", pa.binary()))
+_PLACE = pa.schema([("path", pa.string()), ("dt", pa.string()), ("hour", pa.string())])
+_LISTING = _PLACE.append(pa.field("size_bytes", pa.int64()))
+_FILES = _PLACE.append(pa.field("content", pa.binary()))
 _BATCH_BYTES = 16 << 20
 
 
@@ -71,41 +73,29 @@ class RawZone:
         return [hour for hour in found if hour and first <= hour <= last]
 
     def listing(self, hours: Iterable[Hour] | None = None) -> DataFrame:
-        """Give `(path, dt, hour)` of each file, at any depth, in `hours` or else in all hours."""
+        """Give `(path, dt, hour, size_bytes)` of each file, at any depth, in `hours` or in all."""
         wanted = hour_table(self.spark, self.hours() if hours is None else hours)
         list_files = partial(_list_files, qualified(self.spark, self.root))
-        return wanted.mapInArrow(list_files, "path string, dt string, hour string")
+        return wanted.mapInArrow(list_files, from_arrow_schema(_LISTING))
 
     def fetch(self, listing: DataFrame) -> DataFrame:
         """Add `content` to a listing. Files are dealt out by name, so a busy hour is spread too."""
         read_files = partial(_read_files, qualified(self.spark, self.root))
-        dealt = listing.select(*_LISTING.names).repartition(shuffle_width(self.spark), "path")
-        return dealt.mapInArrow(read_files, "path string, dt string, hour string, content binary")
+        dealt = listing.select(*_PLACE.names).repartition(shuffle_width(self.spark), "path")
+        return dealt.mapInArrow(read_files, from_arrow_schema(_FILES))
 
     def files(self, hours: Iterable[Hour] | None = None) -> DataFrame:
         """Give `(path, dt, hour, content)` of each file in `hours`, or else in all hours."""
         return self.fetch(self.listing(hours))
 
-    def new_files(self) -> DataFrame:
-        """Stream `(path, dt, hour)` of files as they appear, by polling the tree.
+    def restore(self, objects: DataFrame, landing_log: str | None = None) -> None:
+        """Write the `(path, content)` rows of an archive table into the tree.
 
-        This rests on Spark's file source, so a file whose name starts with `_` or `.` is not
-        announced. A very large zone is better served by the notifications of its object store.
+        Once all are written, their paths are appended to the Parquet folder `landing_log`, if any.
         """
-        appeared = (
-            self.spark.readStream.format("binaryFile")
-            .schema("path string, modificationTime timestamp, length long, content binary")
-            .option("recursiveFileLookup", "true")
-            .load(f"{self.ingest_folder}/dt=*")
-        )
-        below_root = len(qualified(self.spark, self.root).rstrip("/")) + 2
-        return hour_files(appeared.select(F.substr("path", F.lit(below_root)).alias("path")))
-
-    def restore(self, objects: DataFrame) -> None:
-        """Write the `(path, content)` rows of an archive table into the tree."""
         write_files = partial(_write_files, qualified(self.spark, self.root))
         written = objects.select("path", "content").mapInArrow(write_files, "path string")
-        written.write.format("noop").mode("append").save()
+        written.write.format("parquet" if landing_log else "noop").mode("append").save(landing_log)
 
 
 def _list_files(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -115,7 +105,7 @@ def _list_files(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
             folder = f"{base}/{INGEST_FOLDER}/{Hour(**hour).folder}"
             below = fs.FileSelector(folder, recursive=True, allow_not_found=True)
             files = [
-                {"path": entry.path.removeprefix(f"{base}/"), **hour}
+                {"path": entry.path.removeprefix(f"{base}/"), **hour, "size_bytes": entry.size}
                 for entry in filesystem.get_file_info(below)
                 if entry.is_file and not _CHECKSUM_FILE.fullmatch(entry.base_name)
             ]

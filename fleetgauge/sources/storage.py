@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from py4j.java_gateway import JavaObject
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -36,6 +36,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """Give the size of a file, or of all files below a folder."""
+    filesystem, location = resolve(spark, path)
+    return filesystem.getContentSummary(location).getLength()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless they are there."""
     filesystem, location = resolve(spark, path)
@@ -57,6 +63,12 @@ def subfolders(spark: SparkSession, path: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
 
+def partition_writer(rows: DataFrame, *columns: str) -> DataFrameWriter:
+    """Prepare a write that replaces the partitions that occur in `rows`, and no others."""
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    return writer.partitionBy(*columns)
+
+
 def read_parquet(
     spark: SparkSession, path: str, schema: StructType | str, below: Sequence[str] = ("",)
 ) -> DataFrame:

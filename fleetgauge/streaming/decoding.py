@@ -4,16 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.clock import hour_partition
-from fleetgauge.functions.payloads import decode_payload
+from fleetgauge.functions.payloads import payload_fields
 from fleetgauge.operators.cleaning import drop_incomplete, typed_reading
 
 
 def decode_records(records: DataFrame) -> DataFrame:
     """Add `parsed`, the reading's six columns, and `dt` and `hour` of arrival. No row is lost."""
-    # The generator makes Spark parse each payload once, however many columns use the result.
-    fields = F.explode(F.array(decode_payload(F.col("payload")))).alias("fields")
     return (
-        records.select("*", fields)
+        records.select("*", payload_fields(F.col("payload")))
         .select("*", typed_reading(F.col("fields")))
         .withColumns({"parsed": F.col("fields").isNotNull(), **hour_partition("arrived_at")})
         .drop("fields")

@@ -3,24 +3,47 @@
 from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetgauge.functions.robust import DEFAULT_THRESHOLD
 from fleetgauge.hours import count_by_hour
 from fleetgauge.plans.hourly import process_files
 from fleetgauge.sources.outbox import Notifier
-from fleetgauge.sources.raw_zone import RawZone
+from fleetgauge.sources.raw_zone import RawZone, hour_files
+from fleetgauge.sources.storage import qualified
 from fleetgauge.sources.store import Store
 from fleetgauge.streaming.job import Stage, StreamJob
 
 
+def announced_files(spark: SparkSession, landing_log: str) -> DataFrame:
+    """Stream new files from a Parquet log of their `path`s, such as an object store's events."""
+    return hour_files(spark.readStream.schema("path string").parquet(landing_log))
+
+
+def polled_files(zone: RawZone) -> DataFrame:
+    """Stream new files by polling the tree, for a small zone that has no landing log.
+
+    Spark lists the whole tree in one process for each batch, which is slow beyond some ten thousand
+    files. It also does not notice a file whose name starts with `_` or `.`.
+    """
+    appeared = (
+        zone.spark.readStream.format("binaryFile")
+        .schema("path string, modificationTime timestamp, length long, content binary")
+        .option("recursiveFileLookup", "true")
+        .load(f"{zone.ingest_folder}/dt=*")
+    )
+    below_root = len(qualified(zone.spark, zone.root).rstrip("/")) + 2
+    return hour_files(appeared.select(F.substr("path", F.lit(below_root)).alias("path")))
+
+
 @dataclass(frozen=True)
 class FileRefresh(StreamJob):
     """Runs the hourly job again for every hour in which a file lands, however late.
 
     One more reading can move a median, so an hour is always scored from all its files. The input
-    only has to tell the `dt` and `hour` of new files, as `RawZone.new_files` does. An hour that
-    lacks a required field is logged and passed over, so that it cannot stall the stream.
+    only has to tell the `dt` and `hour` of new files: see `announced_files` and `polled_files`. An
+    hour that lacks a required field is logged and passed over, so that it cannot stall the stream.
     """
 
     name = "file_refresh"

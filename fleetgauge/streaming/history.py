@@ -7,19 +7,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.clock import add_days
-from fleetgauge.functions.robust import DEFAULT_THRESHOLD, is_flagged
+from fleetgauge.functions.robust import DEFAULT_THRESHOLD
 from fleetgauge.operators.baselines import series_baselines, widen_baselines
 from fleetgauge.operators.cleaning import finite_device_readings
-from fleetgauge.operators.detection import unpivot_scores
+from fleetgauge.operators.detection import unpivot_flagged
 from fleetgauge.schema import SENSORS
 from fleetgauge.session import cached
-from fleetgauge.sources.storage import read_parquet
+from fleetgauge.sources.storage import partition_writer, read_parquet
 from fleetgauge.streaming.decoding import complete_readings
 from fleetgauge.streaming.job import Stage, StreamJob, write_batch
 
 _DEVICE_DAY = ("dt", "device_id")
 _BASELINES = ", ".join(
-    [*(f"{name}_median double, {name}_mad double" for name in SENSORS), "device_id string, dt string"]
+    [
+        *(f"{sensor}_median double, {sensor}_mad double" for sensor in SENSORS),
+        "device_id string, dt string",
+    ]
 )
 _FLAGGED = """
     sequence_number bigint, device_id string, baseline_dt string, metric string, value double,
@@ -42,13 +45,13 @@ class HistoryScoring(StreamJob):
     def store_baselines(self, readings: DataFrame) -> None:
         """Replace the daily baselines of the days in `readings`."""
         per_series = series_baselines(finite_device_readings(readings), _DEVICE_DAY)
-        writer = widen_baselines(per_series, _DEVICE_DAY).write.mode("overwrite")
-        writer.option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy("dt").parquet(self._folder("baselines"))
+        baselines = widen_baselines(per_series, _DEVICE_DAY)
+        partition_writer(baselines, "dt").parquet(self._folder("baselines"))
 
     def stages(self, records: DataFrame) -> Iterator[Stage]:
         day_before = add_days(F.col("dt"), -1).alias("dt")
-        readings = complete_readings(records).select("sequence_number", "device_id", day_before, *SENSORS)
+        columns = "sequence_number", "device_id", day_before, *SENSORS
+        readings = complete_readings(records).select(*columns)
         yield {"scores": readings.writeStream.foreachBatch(self._score)}
 
     def result(self) -> DataFrame:
@@ -68,7 +71,7 @@ class HistoryScoring(StreamJob):
             baselines = read_parquet(self.spark, self._folder("baselines"), _BASELINES, days)
             paired = readings.join(baselines, list(_DEVICE_DAY), "left")
             paired = paired.withColumnRenamed("dt", "baseline_dt")
-            flagged = unpivot_scores(paired).where(is_flagged(F.col("robust_z"), self.threshold))
+            flagged = unpivot_flagged(paired, self.threshold)
             write_batch(flagged.drop(*SENSORS), self._folder("anomalies"), batch_id)
             coverage = paired.groupBy("baseline_dt").agg(
                 F.count("*").alias("readings"),

@@ -20,9 +20,8 @@ ARRIVAL_SLACK = timedelta(seconds=30)
 
 _END_OF_TIME = datetime(9999, 1, 1, tzinfo=timezone.utc)
 
-# State lives off the heap, and sessions are merged before the shuffle so hot keys shrink first.
-_STREAM_SETTINGS = {
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+# State lives off the heap and spills to disk, and a batch uploads only its changes.
+_STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -53,6 +52,10 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """Read what the job has stored so far."""
 
+    def settings(self) -> dict[str, str]:
+        """Give the session settings that the job's queries need. They affect nothing else."""
+        return {}
+
     def start(self, records: DataFrame, every: timedelta) -> list[StreamingQuery]:
         """Run in the background until the returned queries are stopped."""
         trigger = {"processingTime": interval(every)}
@@ -74,7 +77,7 @@ class StreamJob(ABC):
         self.catch_up(records)
 
     def _start(self, stage: Stage, trigger: dict) -> list[StreamingQuery]:
-        with scoped_settings(self.spark, _STREAM_SETTINGS):
+        with scoped_settings(self.spark, {**_STATE_SETTINGS, **self.settings()}):
             return [
                 writer.option("checkpointLocation", f"{self.root}/checkpoints/{self.name}/{name}")
                 .trigger(**trigger)

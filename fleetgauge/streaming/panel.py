@@ -19,7 +19,7 @@ _PANEL = """
     avg_sensor_a double, avg_sensor_b double, avg_sensor_c double, dt string
 """
 
-# Dropping duplicates combines nothing before its shuffle, so a hot device is first spread this wide.
+# Dropping duplicates combines nothing before its shuffle, so a hot device is salted first.
 _SALTS = 256
 
 
@@ -39,6 +39,10 @@ class SensorPanel(StreamJob):
     lateness: timedelta = timedelta(minutes=60)
     lead: timedelta = timedelta(minutes=10)
 
+    def settings(self) -> dict[str, str]:
+        """Only new readings change the panel, so old state can wait for the next of them."""
+        return {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+
     def stages(self, records: DataFrame) -> Iterator[Stage]:
         is_timely = F.col("timestamp").between(
             shifted("arrived_at", -self.lateness), shifted("arrived_at", self.lead)
@@ -56,10 +60,11 @@ class SensorPanel(StreamJob):
             .withColumn("salt", F.pmod(F.xxhash64("sequence_number"), _SALTS))
             .dropDuplicates(["window_start", "device_id", "salt"])
             .dropDuplicates(["window_start", "device_id"])
+            .select("window_start", "device_id")
         )
         panel = (
             readings.select("window_start", *SENSORS)
-            .unionByName(first_sightings.select("window_start", "device_id"), allowMissingColumns=True)
+            .unionByName(first_sightings, allowMissingColumns=True)
             .groupBy("window_start")
             .agg(
                 F.count(SENSORS[0]).alias("readings"),

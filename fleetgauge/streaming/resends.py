@@ -29,6 +29,10 @@ class ResendFilter(WindowedJob):
 
     gap: timedelta = timedelta(minutes=10)
 
+    def settings(self) -> dict[str, str]:
+        """Merge sessions before the shuffle too, so that a flood of copies shrinks where it is."""
+        return {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+
     def stages(self, records: DataFrame) -> Iterator[Stage]:
         kept = (
             self.with_ticks(records)

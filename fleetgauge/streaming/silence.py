@@ -70,8 +70,8 @@ class SilenceAlarms(StreamJob):
             F.min("arrived_at").alias("first_seen"), F.max("arrived_at").alias("last_seen")
         )
         columns = ["partition_key", "first_seen", "last_seen", "alarmed"]
-        known = self._sightings.read().withColumn("first_seen", F.col("last_seen"))
-        spells = known.select(columns).union(fresh.withColumn("alarmed", F.lit(False)).select(columns))
+        known = self._sightings.read().withColumn("first_seen", F.col("last_seen")).select(columns)
+        spells = known.unionByName(fresh.withColumn("alarmed", F.lit(False)).select(columns))
         in_order = Window.partitionBy("partition_key").orderBy("last_seen", "first_seen", "alarmed")
         return spells.withColumn("resumed_at", F.lead("first_seen").over(in_order))
 

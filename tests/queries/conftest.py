@@ -13,7 +13,8 @@ def reading_rows(sql):
 
 @pytest.fixture(scope="session")
 def finite_rows(reading_rows):
-    return [row for row in reading_rows if brute_force.is_finite(row) and row["device_id"] is not None]
+    finite = filter(brute_force.is_finite, reading_rows)
+    return [row for row in finite if row["device_id"] is not None]
 
 
 @pytest.fixture(scope="session")

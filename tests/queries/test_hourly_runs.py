@@ -2,9 +2,11 @@
 
 from datetime import timedelta
 
+import pytest
+
 from fleetgauge.queries import hourly_runs
 from tests.support import brute_force
-from tests.support.compare import assert_same_rows, rows_of
+from tests.support.compare import assert_same_rows, rows_of, tuples_of
 
 
 def test_hourly_batch_run(spark, data_dir, raw_anomalies):
@@ -42,8 +44,9 @@ def test_hour_status(spark, data_dir, raw_files, raw_records):
             "anomalies": True,
         }
         status = next(name for name, applies in stages.items() if applies)
-        counts = {"records": len(records), "curated_rows": len(curated), "anomaly_rows": len(flagged)}
-        expected.append(dict(counts, dt=dt, hour=hour, status=status, missing_columns=missing or None))
+        counts = dict(records=len(records), curated_rows=len(curated), anomaly_rows=len(flagged))
+        ending = dict(status=status, missing_columns=missing or None)
+        expected.append(dict(dt=dt, hour=hour, **ending, **counts))
     assert_same_rows(hourly_runs.hour_status(spark, data_dir), expected)
 
 
@@ -63,10 +66,12 @@ def test_reruns_equal_carrying_out_every_run_in_turn(spark, data_dir, sql, raw_r
     assert_same_rows(hourly_runs.rerun_hours_replace(spark, data_dir), stored.values())
 
 
-def test_resume_stopped_backfill(spark, data_dir, raw_records, raw_anomalies):
+@pytest.fixture(scope="module")
+def full_stock(raw_records, raw_anomalies):
+    """What is stored for each hour once all its files have been processed."""
     flagged = brute_force.group_by(raw_anomalies, "dt", "hour")
     curated = brute_force.group_by(brute_force.curated(raw_records), "dt", "hour")
-    expected = [
+    return [
         {
             "dt": dt,
             "hour": hour,
@@ -77,4 +82,13 @@ def test_resume_stopped_backfill(spark, data_dir, raw_records, raw_anomalies):
         }
         for (dt, hour), rows in curated.items()
     ]
-    assert_same_rows(hourly_runs.resume_stopped_backfill(spark, data_dir), expected)
+
+
+def test_resume_stopped_backfill(spark, data_dir, full_stock):
+    assert_same_rows(hourly_runs.resume_stopped_backfill(spark, data_dir), full_stock)
+
+
+def test_rerun_missed_hours(spark, data_dir, sql, full_stock):
+    stale = set(tuples_of(sql(hourly_runs.MISSED_FILES_AUDIT_SQL), "dt", "hour"))
+    stored = hourly_runs.rerun_missed_hours(spark, data_dir).select("dt", "hour", "curated_rows")
+    assert_same_rows(stored, [row for row in full_stock if (row["dt"], row["hour"]) in stale])

@@ -82,7 +82,8 @@ def test_classifier_is_accurate_on_later_reviews(spark, data_dir, finite_rows, r
 
     later = reviewed(rows_of(result), [r for r in reviews if r["reviewed_at"] >= REVIEW_CUTOFF])
     assert accuracy(later) >= 0.85
-    assert all(accuracy(pairs) >= 0.6 for pairs in group_by(later, "verdict").values() if len(pairs) >= 30)
+    frequent = [pairs for pairs in group_by(later, "verdict").values() if len(pairs) >= 30]
+    assert all(accuracy(pairs) >= 0.6 for pairs in frequent)
 
 
 def test_fleet_scores_separate_faults_from_normal_readings(spark, data_dir, reading_rows, reviews):

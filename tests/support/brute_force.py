@@ -164,7 +164,7 @@ def records(files, file_format=None) -> list[dict]:
         data = plain_bytes(file) or b""
         name = file_format or detect_format(data)
         for number, fields in enumerate(read_as(name, data) if name else [], start=1):
-            found.append({**file, **typed(fields), "format": name, "record_no": number, "fields": fields})
+            found.append(dict(file, **typed(fields), format=name, record_no=number, fields=fields))
     return found
 
 
@@ -180,7 +180,8 @@ def curated(all_records) -> list[dict]:
 def decoded(stream_records) -> list[dict]:
     rows = []
     for record in stream_records:
-        fields, arrival = json_value(record["payload"].decode(errors="replace")), record["arrived_at"]
+        fields = json_value(record["payload"].decode(errors="replace"))
+        arrival = record["arrived_at"]
         parsed = isinstance(fields, dict)
         place = {"dt": f"{arrival:%Y-%m-%d}", "hour": f"{arrival:%H}", "parsed": parsed}
         rows.append({**record, **place, **typed(fields if parsed else {})})

@@ -28,7 +28,8 @@ def assert_same_rows(actual, expected, ordered: bool = False) -> None:
     actual, expected = rows_of(actual), rows_of(expected)
     assert len(actual) == len(expected)
     columns = list(actual[0]) if actual else []
-    left, right = ([tuple(row[name] for name in columns) for row in rows] for rows in (actual, expected))
+    left = [tuple(row[name] for name in columns) for row in actual]
+    right = [tuple(row[name] for name in columns) for row in expected]
     if not ordered:
         left, right = sorted(left, key=_sort_key), sorted(right, key=_sort_key)
     for got, wanted in zip(left, right):

@@ -43,7 +43,8 @@ def readings_frame(spark, rows):
 
 
 def anomalies_frame(spark, scores, **changes):
-    return frame(spark, [reading(metric="sensor_a", robust_z=z, **changes) for z in scores], ANOMALIES)
+    rows = [reading(metric="sensor_a", robust_z=score, **changes) for score in scores]
+    return frame(spark, rows, ANOMALIES)
 
 
 def event(sensor_a=20.0, **changes) -> str:

@@ -117,7 +117,7 @@ def test_spread_medians_of_awkward_series(spark):
     draw, size = random.Random(2), 20_000
     columns = {
         "neighbouring_doubles": [1 + index * math.ulp(1.0) for index in range(size - 1)] + [1.002],
-        "all_magnitudes": [draw.choice([-1, 1]) * 2.0 ** draw.uniform(-1074, 1023) for _ in range(size)],
+        "all_magnitudes": [(-2.0) ** draw.randrange(-1074, 1024) for _ in range(size)],
         "denormal": [draw.randrange(-50, 99) * math.ulp(0.0) for _ in range(size)],
         "two_halves": [-3.0, 8.0] * (size // 2),
         "narrow": [draw.gauss(1013, 1e-6) for _ in range(size)],

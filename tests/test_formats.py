@@ -36,7 +36,8 @@ FILES = [
 @pytest.mark.parametrize(("content", "name", "ids", "skipped"), FILES, ids=range(len(FILES)))
 def test_detection(content, name, ids, skipped):
     in_two_members = gzip.compress(content[:5]) + gzip.compress(content[5:])
-    for parsed in parse_file("f.txt", content, FORMATS), parse_file("f.gz", in_two_members, FORMATS):
+    for path, stored in {"f.txt": content, "f.gz": in_two_members}.items():
+        parsed = parse_file(path, stored, FORMATS)
         assert (parsed.status, parsed.format, parsed.skipped) == ("ok", name, skipped)
         assert "".join(record["id"] for record in parsed.records) == ids
 
@@ -69,6 +70,12 @@ def test_a_stated_format_is_the_only_one_tried():
     assert parse_file("f", A, ["json_array"]).status == "no_records"
 
 
+def test_deep_nesting_that_parses_can_also_be_written():
+    text = '{"a":' + "[" * 900 + "{},[],1e3" + "]" * 900 + "}"
+    (record,) = parse_file("f", text.encode(), FORMATS).records
+    assert json_text(record) == text
+
+
 def test_a_csv_record_has_every_name_of_its_header():
     records = parse_file("f", b'a,b\n1\n,2\n""\n', ["csv"]).records
     assert records == [{"a": "1", "b": None}, {"a": None, "b": "2"}, {"a": None, "b": None}]

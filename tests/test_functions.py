@@ -2,6 +2,7 @@
 
 import math
 from datetime import datetime, timezone
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from fleetgauge.functions.robust import severity_level
 from fleetgauge.hours import Hour
 from fleetgauge.operators.cleaning import typed_reading
 from fleetgauge.sources.publisher import keyed_records
+from tests.support import brute_force
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.samples import at, frame, reading, readings_frame
 
@@ -60,7 +62,8 @@ def test_hours_round_down_on_both_sides_of_the_epoch(spark):
     }
     for row in rows_of(located.withColumns(derived)):
         assert Hour(row["dt"], row["hour"]) == Hour.holding(row["moment"])
-        assert row["floor"] == row["start"] == row["moment"].replace(minute=0, second=0, microsecond=0)
+        start = row["moment"].replace(minute=0, second=0, microsecond=0)
+        assert row["floor"] == row["start"] == start
         assert row["seconds"] == (row["moment"] - row["floor"]).seconds
 
 
@@ -88,9 +91,25 @@ def test_a_payload_must_be_exactly_one_object(spark):
     good = [b"{}", b' {"a":\n[1, {"b": "}{"}]}\r\n', b'{"a": NaN}', b'{"a": "\xff +INF"}']
     not_objects = [b"", b"null", b"7", b'"ping"', b"[{}]", b"heartbeat"]
     malformed = [b'{"a": 1', b"{'a': 1}", b'{"a": 1,}', b'{"a": -INF}', b'{"a": +Infinity}']
-    trailing = [b"{}{}", b"{},", b"{},{}", b"{} x", b"{}]", b'{},{"device_id":"0"}]']
+    trailing = [b"{}{}", b"{},", b"{},{}", b"{} x", b"{}]"]
+    trailing += [b'{},{"device_id":"0"}]}', b'{}],"items":[{},{}']
+    malformed += [b'{"device_id": "a\t, "b": 1}', b'{"sensor_a": [1+, 2], "b": 1}']
     expected = dict.fromkeys(good, True) | dict.fromkeys(not_objects + malformed + trailing, False)
-    assert mapped(spark, lambda data: decode_payload(data).isNotNull(), expected, "binary") == expected
+    found = mapped(spark, lambda data: decode_payload(data).isNotNull(), expected, "binary")
+    assert found == expected
+
+
+def test_damaged_payloads_are_judged_as_a_strict_parser_would(spark):
+    # Made-up payloads, each damaged at one place in one way.
+    whole = b'{"x": [true, {"y": "z"}], "sensor_a": [1.5], "device_id": "d", "sensor_b": -Infinity}'
+    damage = [b"", b"NaN", b"\xe2\x82", *(bytes([sign]) for sign in b'{}[]",:\\+-.e0\t\x00')]
+    payloads = {
+        whole[:place] + piece + whole[place + cut :]
+        for place, piece, cut in product(range(len(whole) + 1), damage, (0, 1))
+    }
+    values = {data: brute_force.json_value(data.decode(errors="replace")) for data in payloads}
+    found = mapped(spark, lambda data: decode_payload(data).isNotNull(), payloads, "binary")
+    assert found == {data: isinstance(value, dict) for data, value in values.items()}
 
 
 def test_payload_fields_are_their_json_text(spark):
@@ -104,7 +123,8 @@ def test_payload_fields_are_their_json_text(spark):
         b'{"device_id": ""}': "",
         b'{"Device_ID": "a", "inner": {"device_id": "b"}}': None,
     }
-    assert mapped(spark, lambda data: decode_payload(data).device_id, expected, "binary") == expected
+    found = mapped(spark, lambda data: decode_payload(data).device_id, expected, "binary")
+    assert found == expected
 
 
 def test_readings_survive_the_wire(spark):

@@ -25,7 +25,8 @@ def raw(tmp_path):
 
 
 def stock(store):
-    return tuples_of(stored_hours(store, store.outbox()), "hour", "curated_rows", "anomaly_rows", "alerts")
+    stored = stored_hours(store, store.outbox())
+    return tuples_of(stored, "hour", "curated_rows", "anomaly_rows", "alerts")
 
 
 def data_files(store, hour):

@@ -63,6 +63,7 @@ def test_fleet_scores_stay_finite(spark):
 
 
 def test_without_examples_the_lowest_threshold_is_chosen(spark):
-    rated = rows_of(tune_threshold(readings_frame(spark, []), reviews_frame(spark, ["hot"]), at(24)))
+    reviews = reviews_frame(spark, ["hot"])
+    rated = rows_of(tune_threshold(readings_frame(spark, []), reviews, at(24)))
     assert len(rated) == 17
     assert [(row["threshold"], row["train_f1"]) for row in rated if row["chosen"]] == [(2, 0)]

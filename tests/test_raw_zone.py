@@ -6,10 +6,13 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import PythonException
+from pyspark.sql import functions as F
 
 from fleetgauge.hours import Hour
 from fleetgauge.plans.compaction import compact
+from fleetgauge.session import scoped_settings
 from fleetgauge.sources.ingest import outcomes_of, parse_files, read_records, records_of
+from fleetgauge.sources.json_lines import read_json_lines, skipped_lines
 from fleetgauge.sources.raw_zone import RawZone, hour_files
 from tests.support.compare import rows_of, tuples_of
 from tests.support.samples import DAY, event, frame, land
@@ -23,8 +26,9 @@ def zone(spark, tmp_path):
 
 
 def test_the_tree_and_the_archive_hold_the_same_hour_files(spark, zone):
-    names = ["plain", "a/b/deep.csv", "_underscore", ".dot/file", "sp ace%20*[1]:ü", "dt=1/hour=2/x"]
-    inside = [(f"{HOUR_FOLDER}/{name}", name.encode()) for name in names] + [(f"{HOUR_FOLDER}/e", b"")]
+    names = ["a/b/deep.csv", "_underscore", ".dot/file", "sp ace%20*[1]:ü", "dt=1/hour=2/x"]
+    inside = [(f"{HOUR_FOLDER}/{name}", name.encode()) for name in names]
+    inside.append((f"{HOUR_FOLDER}/empty", b""))
     outside = [
         f"{HOUR_FOLDER}/marker/",
         f"iot/ingest/dt={DAY}/hour=5/x",
@@ -32,7 +36,8 @@ def test_the_tree_and_the_archive_hold_the_same_hour_files(spark, zone):
         "iot/ingest/dt=2025-02-30/hour=05/x",
         f"iot/ingest/errors/dt={DAY}/hour=05/x",
     ]
-    archive = frame(spark, inside + [(path, b"") for path in outside], "path string, content binary")
+    objects = inside + [(path, b"") for path in outside]
+    archive = frame(spark, objects, "path string, content binary")
     zone.restore(archive)
     expected = sorted((path, DAY, "05", content) for path, content in inside)
     for files in zone.files(), hour_files(archive):
@@ -61,12 +66,29 @@ def test_a_long_file_keeps_its_record_numbers(zone):
 
 
 def test_values_become_valid_text(zone):
-    land(zone.root, 5, "odd", r'{"a": "\ud800x", "b": [1.50, null], "c": false, "d": null, "\udc00": 1}')
+    text = r'{"a": "\ud800x", "b": [1.50, null], "c": false, "d": null, "\udc00": 1}'
+    land(zone.root, 5, "odd", text)
     (record,) = rows_of(read_records(zone.files()))
     expected = {"a": "�x", "b": "[1.50,null]", "c": "false", "d": None, "�": "1"}
     assert dict(record["fields"]) == expected
 
 
+def test_a_large_json_lines_file_is_split_between_tasks(spark, zone):
+    lines = [*(event(value) + "\r" for value in range(200)), " ", "broken", event() + event()]
+    for name in "large.jsonl", "_large.jsonl":
+        land(zone.root, 5, name, *lines)
+    with scoped_settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
+        read = read_json_lines(zone, split_above=1000).withColumn("task", F.spark_partition_id())
+        per_file = read.groupBy("path", "hour").agg(
+            F.sum("sensor_a").alias("total"), (F.count_distinct("task") > 1).alias("split")
+        )
+        assert tuples_of(per_file, "path", "hour", "split", "total") == [
+            (f"{HOUR_FOLDER}/_large.jsonl", "05", False, sum(range(200))),
+            (f"{HOUR_FOLDER}/large.jsonl", "05", True, sum(range(200))),
+        ]
+    assert tuples_of(skipped_lines(read), "skipped") == [(2,), (2,)]
+
+
 def test_compaction_keeps_every_field_and_can_be_repeated(spark, zone, tmp_path):
     objects = [{"n": number, "nested": {"x": [1.5, "\n"]}, "gone": None} for number in range(20)]
     for one in objects:

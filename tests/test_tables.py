@@ -14,7 +14,6 @@ from fleetgauge.plans.curation import (
     store_tables,
 )
 from fleetgauge.plans.distinct_readings import DistinctReadings
-from fleetgauge.session import scoped_settings
 from fleetgauge.sources import keyed_table
 from fleetgauge.sources.catalog import Catalog
 from fleetgauge.sources.datasets import SCHEMAS
@@ -42,8 +41,7 @@ def test_only_a_real_hour_can_be_cleared(spark, store):
 def test_a_huge_hour_is_written_by_several_tasks(spark, tmp_path, order):
     rows = spark.range(600_000).withColumns({"dt": F.lit(DAY), "hour": F.lit("05")})
     table = HourlyTable(spark, str(tmp_path), rows.schema, order)
-    with scoped_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "1m"}):
-        table.write(rows.repartition(8))
+    table.write(rows.repartition(8))
     files = [pq.read_table(path)["id"].to_pylist() for path in sorted(tmp_path.rglob("part-*"))]
     ids = [number for file in files for number in file]
     assert len(files) > 1
@@ -108,7 +106,8 @@ def test_a_table_shows_the_partitions_that_are_registered(spark, store):
 
 def test_a_table_is_not_pointed_elsewhere_by_accident(spark, tmp_path):
     session = spark.newSession()
-    old, new = (Catalog(Store(session, str(tmp_path / name)), "moved") for name in ("it's old", "new"))
+    old = Catalog(Store(session, str(tmp_path / "it's old")), "moved")
+    new = Catalog(Store(session, str(tmp_path / "new")), "moved")
     store_curated(readings_frame(session, [reading()]), old.store)
     old.declare()
     old.repair_partitions()
