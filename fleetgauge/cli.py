@@ -4,7 +4,7 @@ import argparse
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -50,6 +50,21 @@ STREAM_JOBS = {
 
 _SHOWN_ROWS = 50
 
+
+def _function(name: str) -> Callable:
+    try:
+        return pkgutil.resolve_name(name)
+    except (ImportError, AttributeError) as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
+
+
+def _time(text: str) -> datetime:
+    try:
+        return datetime.fromisoformat(text)
+    except ValueError as error:
+        raise argparse.ArgumentTypeError(f"{text!r} is not an ISO-8601 time") from error
+
+
 _OPTIONS = {
     "job": {"choices": STREAM_JOBS},
     "name": {"choices": find_queries(), "metavar": "name", "help": "one of: %(choices)s"},
@@ -58,9 +73,9 @@ _OPTIONS = {
     "--to": {"required": True, "help": "folder for the results"},
     "--input": {"required": True, "help": "folder of Parquet files to read"},
     "--data-dir": {"required": True, "help": "folder that holds the input tables"},
-    "--time": {"required": True, "help": "any ISO-8601 time in the hour"},
-    "--first": {"default": DEFAULT_FIRST_HOUR, "help": "a time in the first hour"},
-    "--last": {"help": "a time in the last hour; by default the range has no end"},
+    "--time": {"type": _time, "required": True, "help": "any ISO-8601 time in the hour"},
+    "--first": {"type": _time, "default": DEFAULT_FIRST_HOUR, "help": "a time in the first hour"},
+    "--last": {"type": _time, "help": "a time in the last hour; by default the range has no end"},
     "--day": {"type": date.fromisoformat, "help": "by default today"},
     "--earlier-day": {"type": date.fromisoformat, "help": "by default the day before"},
     "--threshold": {"type": float, "default": DEFAULT_THRESHOLD, "help": "least score to flag"},
@@ -68,8 +83,8 @@ _OPTIONS = {
     "--landing-log": {"help": "folder of Parquet files with the paths of new raw files"},
     "--database": {"default": DEFAULT_DATABASE},
     "--every": {"type": float, "help": "seconds between batches; by default catch up and stop"},
-    "--notify": {"type": pkgutil.resolve_name, "help": "module:function that sends an alert"},
-    "--sender": {"type": pkgutil.resolve_name, "required": True, "help": "module:function"},
+    "--notify": {"type": _function, "help": "module:function that sends an alert"},
+    "--sender": {"type": _function, "required": True, "help": "module:function"},
 }
 
 Command = Callable[[SparkSession, argparse.Namespace], int | None]

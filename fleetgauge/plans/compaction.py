@@ -9,7 +9,7 @@ from fleetgauge.hours import Hour, with_hourly
 from fleetgauge.operators.cleaning import coerce_fields, is_complete
 from fleetgauge.schema import HOUR_KEYS
 from fleetgauge.scratch import checkpoint
-from fleetgauge.session import cached
+from fleetgauge.session import cached, task_count
 from fleetgauge.sources.ingest import read_records, records_as_json
 from fleetgauge.sources.raw_zone import RawZone
 from fleetgauge.sources.storage import partition_writer, qualified
@@ -49,8 +49,9 @@ def compact(
             )
             .withColumn("parts", F.least("source_files", F.ceil(F.col("bytes") / file_bytes)))
         )
-        parts = {Hour(row.dt, row.hour): row.parts for row in originals.collect()}
-        tasks = max(spark.sparkContext.defaultParallelism, sum(n for n in parts.values() if n > 1))
+        sizes = originals.collect()
+        parts = {Hour(row.dt, row.hour): row.parts for row in sizes}
+        tasks = task_count(spark, sum(parts.values()), sum(row.bytes for row in sizes) / file_bytes)
         dealt = (
             with_hourly(lines, "parts", parts)
             .repartition(tasks, *HOUR_KEYS, F.pmod(F.xxhash64("path"), "parts"))

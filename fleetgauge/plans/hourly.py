@@ -29,6 +29,7 @@ from fleetgauge.session import cached
 from fleetgauge.sources.ingest import read_records
 from fleetgauge.sources.outbox import Outbox
 from fleetgauge.sources.raw_zone import RawZone
+from fleetgauge.sources.storage import qualified
 from fleetgauge.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -142,11 +143,12 @@ def alert(store: Store, thresholds: Mapping[Hour, float], target: Outbox | None)
     if target is None or not thresholds:
         return
     anomalies = with_hourly(store.anomalies.read(thresholds), "threshold", thresholds)
-    target.emit(build_alerts(anomalies, F.col("threshold"), store.anomalies.path), thresholds)
+    table_uri = qualified(store.spark, store.anomalies.path)
+    target.emit(build_alerts(anomalies, F.col("threshold"), table_uri), thresholds)
 
 
 def report_failures(outcomes: Iterable[HourOutcome]) -> None:
     """Log each hour that was not stored because it lacks required fields, and name the fields."""
     for found in outcomes:
         if found.missing_fields:
-            log.warning("%s has no record with %s", found.hour.folder, found.missing_fields)
+            log.warning("%s lacks fields: %s", found.hour.folder, ", ".join(found.missing_fields))

@@ -1,5 +1,6 @@
 """Build a Spark session, and borrow its settings or its cache for the length of a block."""
 
+import math
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -16,6 +17,9 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# Otherwise a cached shuffle keeps all its partitions, however little is in them.
+_FIT_CACHE_TO_DATA = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
 
 def build_session(
     app_name: str = "fleetgauge", settings: Mapping[str, str] | None = None
@@ -25,10 +29,13 @@ def build_session(
     return SparkSession.builder.appName(app_name).config(map=chosen).getOrCreate()
 
 
-def shuffle_width(spark: SparkSession) -> int:
-    """Return a number of tasks that uses all cores, and no fewer than the session's shuffles do."""
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(spark.sparkContext.defaultParallelism, configured)
+def task_count(spark: SparkSession, pieces: int, full_tasks: float) -> int:
+    """Choose the tasks for work that comes in `pieces` and would fill `full_tasks` of good size.
+
+    Small work is spread over all cores, and large work gets as many tasks as it fills.
+    """
+    wanted = max(spark.sparkContext.defaultParallelism, math.ceil(full_tasks))
+    return max(1, min(pieces, wanted))
 
 
 @contextmanager
@@ -50,9 +57,12 @@ def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterato
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache `rows` inside the block. The lineage stays, so a lost executor costs only time."""
-    was_cached = rows.is_cached
+    if rows.is_cached:
+        yield rows
+        return
+    with scoped_settings(rows.sparkSession, _FIT_CACHE_TO_DATA):
+        rows.persist()
     try:
-        yield rows if was_cached else rows.persist()
+        yield rows
     finally:
-        if not was_cached:
-            rows.unpersist()
+        rows.unpersist()

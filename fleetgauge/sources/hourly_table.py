@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from fleetgauge.hours import Hour, count_by_hour, in_hours, with_hourly
 from fleetgauge.schema import HOUR_KEYS
-from fleetgauge.session import cached
+from fleetgauge.session import cached, task_count
 from fleetgauge.sources.storage import exists, partition_writer, read_parquet
 
 # An hour of up to this many rows is always written by one task, as one file.
@@ -76,7 +76,7 @@ class HourlyTable:
         total, cores = sum(counts.values()), self.spark.sparkContext.defaultParallelism
         per_file = min(max(total // cores, _MIN_SPLIT_ROWS), _MAX_ROWS_PER_FILE)
         files = {hour: math.ceil(count / per_file) for hour, count in counts.items()}
-        tasks = min(sum(files.values()), max(cores, total // per_file))
+        tasks = task_count(self.spark, sum(files.values()), total / _MAX_ROWS_PER_FILE)
         order = [*HOUR_KEYS, *map(F.asc_nulls_last, self.order)]
         if max(files.values()) == 1:
             spread = rows.repartition(tasks, *HOUR_KEYS)

@@ -9,7 +9,6 @@ from fleetgauge.functions.payloads import payload_fields
 from fleetgauge.hours import Hour
 from fleetgauge.operators.cleaning import typed_reading
 from fleetgauge.schema import HOUR_KEYS
-from fleetgauge.scratch import checkpoint
 from fleetgauge.sources.ingest import decode_files, named_as
 from fleetgauge.sources.raw_zone import INGEST_FOLDER, RawZone, hour_files
 
@@ -27,7 +26,7 @@ def read_json_lines(
     A line is parsed if it is exactly one JSON object. Plain files of more than `split_above` bytes
     are split between tasks; there are few enough of those for Spark to hold their names.
     """
-    listing = checkpoint(zone.listing(hours).where(named_as("jsonl")))
+    listing = zone.listing(hours).where(named_as("jsonl"))
     path = F.col("path")
     is_splittable = path.rlike(_ORDINARY_PATH) & ~path.endswith(".gz")
     is_split = is_splittable & (F.col("size_bytes") > split_above)

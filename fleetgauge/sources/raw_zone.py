@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from fleetgauge.hours import Hour, hour_table
-from fleetgauge.session import shuffle_width
-from fleetgauge.sources.storage import open_with_arrow, qualified, subfolders
+from fleetgauge.scratch import checkpoint
+from fleetgauge.session import task_count
+from fleetgauge.sources.storage import exists, open_with_arrow, qualified, subfolders
 
 INGEST_FOLDER = "iot/ingest"
 
@@ -32,6 +33,10 @@ _LISTING = _PLACE.append(pa.field("size_bytes", pa.int64()))
 _FILES = _PLACE.append(pa.field("content", pa.binary()))
 _BATCH_BYTES = 16 << 20
 
+# Either of these is enough work for one task.
+_TASK_BYTES = 64 << 20
+_TASK_FILES = 10_000
+
 
 def hour_files(objects: DataFrame) -> DataFrame:
     """Keep the rows whose `path` is a file below a real hour's folder, and add `dt` and `hour`."""
@@ -63,6 +68,7 @@ class RawZone:
 
     def hours(self, first: Hour | None = None, last: Hour | None = None) -> list[Hour]:
         """List the hours that have a folder, in order, from `first` through `last`."""
+        self._require_root()
         first, last = first or Hour("0001-01-01", "00"), last or Hour("9999-12-31", "23")
         found = (
             Hour.of_folder(f"{day}/{hour}")
@@ -73,15 +79,21 @@ class RawZone:
         return [hour for hour in found if hour and first <= hour <= last]
 
     def listing(self, hours: Iterable[Hour] | None = None) -> DataFrame:
-        """Give `(path, dt, hour, size_bytes)` of each file, at any depth, in `hours` or in all."""
+        """Give `(path, dt, hour, size_bytes)` of each file, at any depth, in `hours` or in all.
+
+        The listing is taken now and kept, so a task that is run again meets the same files.
+        """
+        self._require_root()
         wanted = hour_table(self.spark, self.hours() if hours is None else hours)
         list_files = partial(_list_files, qualified(self.spark, self.root))
-        return wanted.mapInArrow(list_files, from_arrow_schema(_LISTING))
+        return checkpoint(wanted.mapInArrow(list_files, from_arrow_schema(_LISTING)))
 
     def fetch(self, listing: DataFrame) -> DataFrame:
         """Add `content` to a listing. Files are dealt out by name, so a busy hour is spread too."""
+        files, size = listing.agg(F.count("*"), F.sum("size_bytes")).first()
+        tasks = task_count(self.spark, files, files / _TASK_FILES + (size or 0) / _TASK_BYTES)
+        dealt = listing.select(*_PLACE.names).repartition(tasks, "path")
         read_files = partial(_read_files, qualified(self.spark, self.root))
-        dealt = listing.select(*_PLACE.names).repartition(shuffle_width(self.spark), "path")
         return dealt.mapInArrow(read_files, from_arrow_schema(_FILES))
 
     def files(self, hours: Iterable[Hour] | None = None) -> DataFrame:
@@ -97,6 +109,11 @@ class RawZone:
         written = objects.select("path", "content").mapInArrow(write_files, "path string")
         written.write.format("parquet" if landing_log else "noop").mode("append").save(landing_log)
 
+    def _require_root(self) -> None:
+        """An hour without files is normal, but a mistyped root must not pass for one."""
+        if not exists(self.spark, self.root):
+            raise FileNotFoundError(f"There is no raw zone at {self.root}")
+
 
 def _list_files(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     filesystem, base = open_with_arrow(root)

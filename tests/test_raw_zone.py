@@ -50,6 +50,9 @@ def test_a_path_cannot_leave_the_zone(spark, zone):
 
 
 def test_only_the_hours_asked_for_are_read(zone):
+    with pytest.raises(FileNotFoundError, match="no raw zone"):
+        zone.files()
+    Path(zone.root).mkdir()
     assert zone.files().count() == 0
     for hour in (5, 23, 24, 25):
         land(zone.root, hour, "f", event())
