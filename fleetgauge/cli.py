@@ -108,9 +108,10 @@ def _parser() -> argparse.ArgumentParser:
         for option in options:
             command.add_argument(option, **_OPTIONS[option])
 
-    add("run-hour", _run_hour, "--time", "--raw", "--out", "--threshold", "--notify")
-    add("backfill", _backfill, "--first", "--last", "--raw", "--out", "--threshold", "--ledger")
-    add("watch", _watch, "--raw", "--out", "--threshold", "--notify", "--landing-log", "--every")
+    hourly_job = "--raw", "--out", "--threshold", "--notify"
+    add("run-hour", _run_hour, "--time", *hourly_job)
+    add("backfill", _backfill, "--first", "--last", *hourly_job, "--ledger")
+    add("watch", _watch, *hourly_job, "--landing-log", "--every")
     add("compact", _compact, "--first", "--last", "--raw", "--to")
     add("reports", _reports, "--out", "--to", "--day", "--earlier-day", "--database")
     add("publish", _publish, "--input", "--sender")
@@ -129,7 +130,8 @@ def _run_hour(spark: SparkSession, args: argparse.Namespace) -> None:
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> int:
     """Process a range of past hours. The exit status is 1 if any lacked a required field."""
     span_and_roots = args.first, args.last, args.raw, args.out
-    outcomes = backfill(spark, *span_and_roots, args.threshold, ledger=args.ledger)
+    target = Store(spark, args.out).outbox(args.notify)
+    outcomes = backfill(spark, *span_and_roots, args.threshold, target=target, ledger=args.ledger)
     for outcome in outcomes:
         print(outcome.hour.folder, outcome.status, *outcome.missing_fields)
     return int(any(outcome.missing_fields for outcome in outcomes))

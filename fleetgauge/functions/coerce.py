@@ -7,6 +7,8 @@ give a bare `07:41:09` today's date. Each cast here therefore sits behind a patt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from fleetgauge.schema import READING_FIELDS, SENSORS
+
 _NUMBER = r"(?i)\A *+[+-]?(?:(?:\d++\.?\d*+|\.\d++)(?:e[+-]?\d++)?|inf(?:inity)?) *+\z"
 
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
@@ -35,3 +37,14 @@ def to_instant(text: Column) -> Column:
     has_zone = text.endswith("Z") | F.substring(with_seconds, -len("+HH:MM"), 1).isin("+", "-")
     zoned = F.concat(with_seconds, F.when(has_zone, "").otherwise("Z"))
     return F.when(text.rlike(_TIME), zoned.try_cast("timestamp_ltz"))
+
+
+def typed_reading(fields: Column) -> Column:
+    """Expand a map or struct of text into the six typed columns of a reading.
+
+    Going through a generator keeps the optimizer from copying the parsing into each later filter.
+    """
+    typed = {name: fields[name] for name in READING_FIELDS}
+    typed["timestamp"] = to_instant(typed["timestamp"])
+    typed.update({sensor: to_number(typed[sensor]) for sensor in SENSORS})
+    return F.inline(F.array(F.struct(*(value.alias(name) for name, value in typed.items()))))

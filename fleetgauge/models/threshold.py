@@ -10,6 +10,7 @@ from fleetgauge.models.features import NORMAL, READING_KEYS, count_verdicts
 from fleetgauge.operators.baselines import with_baselines
 from fleetgauge.operators.detection import scorable, sensor_score
 from fleetgauge.schema import DEVICE_HOUR, SENSORS
+from fleetgauge.scratch import checkpoint
 
 CANDIDATES = tuple(halves / 2 for halves in range(4, 21))
 
@@ -25,22 +26,20 @@ def tune_threshold(
     Gives `(threshold, tp, fp, fn, train_f1, test_f1, chosen)`. The counts are those of training.
     The candidate with the highest training F1 is chosen, and of equals the lowest.
     """
-    examples = _examples(readings, reviews, cutoff)
-    tallies = [
-        f"struct({float(threshold)}D AS threshold, "
-        f"{_confusion('training', threshold)} AS train, "
-        f"{_confusion('NOT training', threshold)} AS test)"
-        for threshold in candidates
-    ]
-    tallied = examples.selectExpr(f"array({', '.join(tallies)}) AS tallies")
-    best = F.array_min(F.transform("tallies", lambda one: F.array(-_f1(one.train), one.threshold)))
-    return tallied.select(F.inline("tallies"), best[1].alias("best")).select(
-        "threshold",
-        "train.*",
-        _f1(F.col("train")).alias("train_f1"),
-        _f1(F.col("test")).alias("test_f1"),
-        (F.col("threshold") == F.col("best")).alias("chosen"),
+    threshold = F.explode(F.lit([float(value) for value in candidates])).alias("threshold")
+    # An example that weighs nothing keeps all candidates listed when there is no other.
+    weightless = readings.sparkSession.sql("SELECT 0L AS weight")
+    training = F.col("training")
+    rated = checkpoint(
+        _examples(readings, reviews, cutoff)
+        .unionByName(weightless, allowMissingColumns=True)
+        .select("*", threshold)
+        .groupBy("threshold")
+        .agg(_confusion(training).alias("train"), _confusion(~training).alias("test"))
+        .select("threshold", "train.*", _f1("train"), _f1("test"))
     )
+    best = rated.orderBy(F.desc("train_f1"), "threshold").first().threshold
+    return rated.withColumn("chosen", F.col("threshold") == best)
 
 
 def _examples(readings: DataFrame, reviews: DataFrame, cutoff: datetime) -> DataFrame:
@@ -53,24 +52,21 @@ def _examples(readings: DataFrame, reviews: DataFrame, cutoff: datetime) -> Data
         .where("score IS NOT NULL")
     )
     dated = reviews.withColumn("training", F.col("reviewed_at") < F.lit(cutoff))
-    examples = count_verdicts(dated, "training").join(scores, list(READING_KEYS))
-    return examples.withColumn("fault", F.col("verdict") != NORMAL)
+    return count_verdicts(dated, "training").join(scores, list(READING_KEYS))
 
 
-def _confusion(among: str, threshold: float) -> str:
-    flagged = f"score >= {float(threshold)}D"
-    cases = {
-        "tp": f"fault AND {flagged}",
-        "fp": f"NOT fault AND {flagged}",
-        "fn": f"fault AND NOT {flagged}",
-    }
+def _confusion(among: Column) -> Column:
+    fault, flagged = F.col("verdict") != NORMAL, F.col("score") >= F.col("threshold")
+    cases = {"tp": fault & flagged, "fp": ~fault & flagged, "fn": fault & ~flagged}
     counts = (
-        f"coalesce(sum(weight) FILTER (WHERE {among} AND {case}), 0) AS {name}"
+        F.sum(F.when(among & case, F.col("weight")).otherwise(0)).alias(name)
         for name, case in cases.items()
     )
-    return f"struct({', '.join(counts)})"
+    return F.struct(*counts)
 
 
-def _f1(counts: Column) -> Column:
+def _f1(confusion: str) -> Column:
+    counts = F.col(confusion)
     hits = 2 * counts["tp"]
-    return F.coalesce(F.try_divide(hits, hits + counts["fp"] + counts["fn"]), F.lit(0.0))
+    score = F.try_divide(hits, hits + counts["fp"] + counts["fn"])
+    return F.coalesce(score, F.lit(0.0)).alias(f"{confusion}_f1")

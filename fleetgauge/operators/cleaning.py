@@ -7,7 +7,8 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetgauge.functions.coerce import to_instant, to_number
+from fleetgauge.functions.coerce import typed_reading
+from fleetgauge.functions.quoting import sql_name
 from fleetgauge.functions.robust import is_finite
 from fleetgauge.schema import HOUR_KEYS, READING_FIELDS, REQUIRED_FIELDS, SENSORS
 
@@ -27,17 +28,6 @@ def require_columns(readings: DataFrame, names: Collection[str] = REQUIRED_FIELD
         raise MissingFieldsError(missing)
 
 
-def typed_reading(fields: Column) -> Column:
-    """Expand a map or struct of text into the six typed columns of a reading.
-
-    Going through a generator keeps the optimizer from copying the parsing into each later filter.
-    """
-    typed = {name: fields[name] for name in READING_FIELDS}
-    typed["timestamp"] = to_instant(typed["timestamp"])
-    typed.update({sensor: to_number(typed[sensor]) for sensor in SENSORS})
-    return F.inline(F.array(F.struct(*(value.alias(name) for name, value in typed.items()))))
-
-
 def coerce_columns(records: DataFrame) -> DataFrame:
     """Type a table whose reading columns are all text. Bad values become null; no row is lost."""
     others = [name for name in records.columns if name not in READING_FIELDS]
@@ -52,7 +42,8 @@ def coerce_fields(records: DataFrame) -> DataFrame:
 
 def is_complete(metrics: Sequence[str] = SENSORS) -> Column:
     """Tell whether a reading has a value for every sensor. Infinity is a value; NaN is not."""
-    return F.expr(" AND ".join(f"`{name}` IS NOT NULL AND NOT isnan(`{name}`)" for name in metrics))
+    present = (f"{name} IS NOT NULL AND NOT isnan({name})" for name in map(sql_name, metrics))
+    return F.expr(" AND ".join(present))
 
 
 def is_all_finite(metrics: Sequence[str] = SENSORS) -> Column:
@@ -67,7 +58,7 @@ def drop_incomplete(readings: DataFrame, metrics: Sequence[str] = SENSORS) -> Da
 
 def drop_null_keys(readings: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Drop rows that belong to no group; Spark would make the nulls a group of their own."""
-    return readings.where(" AND ".join(f"`{key}` IS NOT NULL" for key in keys))
+    return readings.where(" AND ".join(f"{sql_name(key)} IS NOT NULL" for key in keys))
 
 
 def finite_device_readings(readings: DataFrame) -> DataFrame:

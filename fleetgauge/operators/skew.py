@@ -37,7 +37,8 @@ def split_by_size(
     """Split `rows` so that no group on the small side has more than `max_rows` rows.
 
     Every group goes whole to one side. A small group that shares a hash slot with a large one
-    goes along with it. Finding the sizes runs one job, which reads the key columns only.
+    goes along with it. Finding the sizes runs one job, which shuffles only hashes and counts, so
+    `rows` is read more than once and should be cheap to read.
 
     Args:
         rows: The rows to split.

@@ -7,7 +7,7 @@ from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import MapType, StructType
 
 from fleetgauge.hours import Hour, count_by_hour, in_hours, with_hourly
 from fleetgauge.schema import HOUR_KEYS
@@ -94,7 +94,8 @@ def _deal_out(rows: DataFrame, files: Mapping[Hour, int], tasks: int) -> DataFra
     """
     numbered = zip(files.items(), accumulate(files.values()))
     spans = {hour: {"last": last, "count": count} for (hour, count), last in numbered}
-    salt = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), "files.count")
+    hashable = [field.name for field in rows.schema if not isinstance(field.dataType, MapType)]
+    salt = F.pmod(F.hash(*hashable, F.spark_partition_id()), "files.count")
     file_number = (F.col("files.last") - salt).cast("int")
     salted = with_hourly(rows, "files", spans).withColumn("file_number", file_number)
     return salted.repartitionById(tasks, "file_number").select(*rows.columns)

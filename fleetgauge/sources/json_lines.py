@@ -5,9 +5,9 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetgauge.functions.coerce import typed_reading
 from fleetgauge.functions.payloads import payload_fields
 from fleetgauge.hours import Hour
-from fleetgauge.operators.cleaning import typed_reading
 from fleetgauge.schema import HOUR_KEYS
 from fleetgauge.sources.ingest import decode_files, named_as
 from fleetgauge.sources.raw_zone import INGEST_FOLDER, RawZone, hour_files

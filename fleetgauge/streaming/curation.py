@@ -68,7 +68,8 @@ class StreamCuration(StreamJob):
 class HourlyAlerts(StreamCuration):
     """Curates the stream, then scores each hour that gained rows anew and updates its alert.
 
-    An alert is thus there within one trigger of a fault, and is final once its hour is over.
+    An alert is thus there within one trigger of a fault, and is final once its hour is over. A
+    notifier hears of every change to it, so give such a job a long trigger.
     """
 
     name = "hourly_alerts"

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.clock import hour_partition
+from fleetgauge.functions.coerce import typed_reading
 from fleetgauge.functions.payloads import payload_fields
-from fleetgauge.operators.cleaning import drop_incomplete, typed_reading
+from fleetgauge.operators.cleaning import drop_incomplete
 
 
 def decode_records(records: DataFrame) -> DataFrame:

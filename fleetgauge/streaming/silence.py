@@ -42,23 +42,23 @@ class SilenceAlarms(StreamJob):
     def _advance(self, arrivals: DataFrame, _batch_id: int) -> None:
         """Store the alarms before the sightings, so that a replay can only find them again."""
         self._sightings.recover()
-        now = F.timestamp_micros(F.lit(arrivals.agg(F.max(F.unix_micros("arrived_at"))).first()[0]))
-        is_silence = F.coalesce("resumed_at", now) > shifted("last_seen", self.patience)
-        is_latest, alarmed = F.isnull("resumed_at"), F.col("alarmed")
-        with cached(self._spells(arrivals).withColumn("silent", is_silence)) as spells:
-            news = spells.where(~(is_latest & alarmed))
-            day = hour_partition("last_seen")["dt"].alias("dt")
-            self._alarms.upsert(
-                news.where("silent").select("partition_key", "last_seen", "resumed_at", day)
-            )
-            self._sightings.upsert(
-                news.where(is_latest).select(
-                    "partition_key",
-                    "last_seen",
-                    F.coalesce("silent", F.lit(False)).alias("alarmed"),
-                    bucket_of("partition_key"),
-                )
-            )
+        (newest,) = arrivals.agg(F.max(F.unix_micros("arrived_at"))).first()
+        if newest is None:
+            return
+        quiet_until = F.coalesce("resumed_at", F.timestamp_micros(F.lit(newest)))
+        silent = F.col("alarmed") | (quiet_until > shifted("last_seen", self.patience))
+        derived = {
+            "silent": silent,
+            "dt": hour_partition("last_seen")["dt"],
+            "bucket": bucket_of("partition_key"),
+        }
+        # A key that has its alarm and is still away needs no write.
+        news = self._spells(arrivals).where("NOT alarmed OR resumed_at IS NOT NULL")
+        with cached(news.withColumns(derived)) as spells:
+            alarms = spells.where("silent")
+            self._alarms.upsert(alarms.select("partition_key", "last_seen", "resumed_at", "dt"))
+            latest = spells.where("resumed_at IS NULL").withColumn("alarmed", F.col("silent"))
+            self._sightings.upsert(latest.select("partition_key", "last_seen", "alarmed", "bucket"))
 
     def _spells(self, arrivals: DataFrame) -> DataFrame:
         """Give each key's spells of activity, old and new, each with the start of the next one.

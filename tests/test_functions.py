@@ -8,11 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.clock import HOUR, floor_to, hour_partition, hour_start, seconds_between
-from fleetgauge.functions.coerce import to_instant, to_number
+from fleetgauge.functions.coerce import to_instant, to_number, typed_reading
 from fleetgauge.functions.payloads import decode_payload
 from fleetgauge.functions.robust import severity_level
 from fleetgauge.hours import Hour
-from fleetgauge.operators.cleaning import typed_reading
 from fleetgauge.sources.publisher import keyed_records
 from tests.support import brute_force
 from tests.support.compare import assert_same_rows, rows_of

@@ -39,7 +39,8 @@ def test_only_a_real_hour_can_be_cleared(spark, store):
 
 @pytest.mark.parametrize("order", [(), ("id",)], ids=["unordered", "ordered"])
 def test_a_huge_hour_is_written_by_several_tasks(spark, tmp_path, order):
-    rows = spark.range(600_000).withColumns({"dt": F.lit(DAY), "hour": F.lit("05")})
+    place = {"dt": F.lit(DAY), "hour": F.lit("05")}
+    rows = spark.range(600_000).withColumns({"extra": F.create_map(F.lit("n"), "id"), **place})
     table = HourlyTable(spark, str(tmp_path), rows.schema, order)
     table.write(rows.repartition(8))
     files = [pq.read_table(path)["id"].to_pylist() for path in sorted(tmp_path.rglob("part-*"))]
