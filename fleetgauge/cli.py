@@ -19,7 +19,8 @@ from fleetgauge.queries import find_queries
 from fleetgauge.schema import STREAM_RECORDS
 from fleetgauge.session import build_session
 from fleetgauge.sources.catalog import DEFAULT_DATABASE, Catalog
-from fleetgauge.sources.publisher import keyed_records, publish
+from fleetgauge.sources.payloads import keyed_records
+from fleetgauge.sources.publisher import publish
 from fleetgauge.sources.raw_zone import RawZone
 from fleetgauge.sources.store import Store
 from fleetgauge.streaming.curation import HourlyAlerts, StreamCuration

@@ -2,7 +2,9 @@
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 
+import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -19,6 +21,10 @@ _TOLERANCE = 1e-3
 _MAX_PASSES = 500
 _SEED = 7
 
+# A broken sensor may report the largest double. Dividing by a power of two loses no precision,
+# and keeps sums of such values from overflowing.
+_HEADROOM = 2.0**64
+
 Point = Sequence[float]
 
 
@@ -30,12 +36,8 @@ def cluster_anomalies(readings: DataFrame, k: int = PATTERNS) -> DataFrame:
     """
     flagged = deviations(readings).where("flagged").select(*DEVICE_HOUR, "timestamp", *DELTAS)
     points = spill(flagged, "flagged-points")
-    if points.isEmpty():
-        centers = [[0.0] * len(DELTAS)]
-    else:
-        vectors = points.select(array_to_vector(F.array(*DELTAS)).alias("features"))
-        fitted = KMeans(k=k, seed=_SEED, tol=_TOLERANCE, maxIter=100).fit(vectors)
-        centers = settle(points, [center.tolist() for center in fitted.clusterCenters()], k)
+    origin = [0.0] * len(DELTAS)
+    centers = [origin] if points.isEmpty() else settle(points, _fit(points, k), k)
     center = F.lit([list(point) for point in centers])[F.col("cluster")]
     assigned = points.withColumn("cluster", _nearest(centers))
     return assigned.withColumns({name: center[axis] for axis, name in enumerate(CENTER_COLUMNS)})
@@ -48,10 +50,11 @@ def settle(points: DataFrame, centers: Sequence[Point], k: int) -> list[Point]:
     limit or leave a cluster empty; then the largest cluster with two distinct points is split.
     """
     point = F.array(*DELTAS)
+    mean = F.array(*(F.avg(F.col(name) / _HEADROOM) * _HEADROOM for name in DELTAS))
     for _ in range(_MAX_PASSES):
         summary = points.groupBy(_nearest(centers).alias("cluster")).agg(
             F.count("*").alias("size"),
-            F.array(*map(F.avg, DELTAS)).alias("mean"),
+            mean.alias("mean"),
             F.array_distinct(F.array(F.min(point), F.max(point))).alias("ends"),
         )
         clusters = sorted(summary.collect(), key=lambda found: (-found.size, found.mean))
@@ -63,16 +66,25 @@ def settle(points: DataFrame, centers: Sequence[Point], k: int) -> list[Point]:
             return [centers[found.cluster] for found in clusters]
         else:
             centers = [found.mean for found in clusters]
-    raise ArithmeticError("The centres do not settle, as happens when distances overflow")
+    raise ArithmeticError(f"The centres did not settle in {_MAX_PASSES} passes")
+
+
+def _fit(points: DataFrame, k: int) -> list[Point]:
+    vectors = points.select(array_to_vector(F.array(*DELTAS)).alias("features"))
+    fitted = KMeans(k=k, seed=_SEED, tol=_TOLERANCE, maxIter=100).fit(vectors)
+    return [np.nan_to_num(center).tolist() for center in fitted.clusterCenters()]
 
 
 def _nearest(centers: Sequence[Point]) -> Column:
-    distances = (
-        " + ".join(f"pow({name} - double('{value!r}'), 2)" for name, value in zip(DELTAS, center))
-        for center in centers
+    def distance(center: Point) -> Column:
+        gaps = (F.col(name) / _HEADROOM - value / _HEADROOM for name, value in zip(DELTAS, center))
+        return reduce(F.hypot, gaps)
+
+    candidates = (
+        F.struct(distance(center).alias("distance"), F.lit(number).alias("number"))
+        for number, center in enumerate(centers)
     )
-    ranked = (f"struct({gap} AS gap, {index} AS id)" for index, gap in enumerate(distances))
-    return F.expr(f"array_min(array({', '.join(ranked)})).id")
+    return F.array_min(F.array(*candidates))["number"]
 
 
 def _is_near(center: Point, mean: Point) -> bool:

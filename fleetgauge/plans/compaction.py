@@ -15,7 +15,7 @@ from fleetgauge.sources.raw_zone import RawZone
 from fleetgauge.sources.storage import partition_writer, qualified
 
 # Before compression. A gzipped file cannot be split, so this is what one task will later parse.
-TARGET_FILE_BYTES = 32 << 20
+TARGET_FILE_BYTES = 16 << 20
 
 
 class CompactionError(RuntimeError):

@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetgauge.queries.inputs import readings
 from fleetgauge.scratch import scratch_folder
 from fleetgauge.sources.datasets import load_spread
-from fleetgauge.sources.publisher import FolderSender, keyed_records, publish
+from fleetgauge.sources.payloads import keyed_records
+from fleetgauge.sources.publisher import FolderSender, publish
 
 
 def encode_keyed_json(spark: SparkSession, data_dir: str) -> DataFrame:

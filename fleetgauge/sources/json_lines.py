@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.coerce import typed_reading
-from fleetgauge.functions.payloads import payload_fields
 from fleetgauge.hours import Hour
 from fleetgauge.schema import HOUR_KEYS
 from fleetgauge.sources.ingest import decode_files, named_as
+from fleetgauge.sources.payloads import parse_payloads
 from fleetgauge.sources.raw_zone import INGEST_FOLDER, RawZone, hour_files
 
 SPLIT_ABOVE_BYTES = 128 << 20
@@ -38,12 +38,8 @@ def read_json_lines(
         pieces = zone.spark.read.text(large, lineSep="\n").select(below_root.alias("path"), "value")
         lines = lines.unionByName(hour_files(pieces))
 
-    fields = F.col("fields")
-    return (
-        lines.where(F.col("value").rlike(r"[^ \t\r]"))
-        .select("path", *HOUR_KEYS, payload_fields(F.col("value")))
-        .select("path", *HOUR_KEYS, fields.isNotNull().alias("parsed"), typed_reading(fields))
-    )
+    parsed = parse_payloads(lines.where(F.col("value").rlike(r"[^ \t\r]")), "value")
+    return parsed.select("path", *HOUR_KEYS, "parsed", typed_reading(F.col("fields")))
 
 
 def skipped_lines(lines: DataFrame) -> DataFrame:

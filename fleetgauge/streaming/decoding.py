@@ -5,16 +5,16 @@ from pyspark.sql import functions as F
 
 from fleetgauge.functions.clock import hour_partition
 from fleetgauge.functions.coerce import typed_reading
-from fleetgauge.functions.payloads import payload_fields
 from fleetgauge.operators.cleaning import drop_incomplete
+from fleetgauge.sources.payloads import parse_payloads
 
 
 def decode_records(records: DataFrame) -> DataFrame:
     """Add `parsed`, the reading's six columns, and `dt` and `hour` of arrival. No row is lost."""
     return (
-        records.select("*", payload_fields(F.col("payload")))
+        parse_payloads(records, "payload")
         .select("*", typed_reading(F.col("fields")))
-        .withColumns({"parsed": F.col("fields").isNotNull(), **hour_partition("arrived_at")})
+        .withColumns(hour_partition("arrived_at"))
         .drop("fields")
     )
 

@@ -34,10 +34,13 @@ class ResendFilter(WindowedJob):
         return {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
 
     def stages(self, records: DataFrame) -> Iterator[Stage]:
+        # The state store is ordered by key. A leading hash scatters new keys among the evicted
+        # ones, where each lookup would otherwise step over a device's whole deleted history.
+        copies = F.xxhash64("payload"), "partition_key", "payload"
         kept = (
             self.with_ticks(records)
             .withWatermark("arrived_at", interval(ARRIVAL_SLACK))
-            .groupBy("partition_key", "payload", F.session_window("arrived_at", interval(self.gap)))
+            .groupBy(*copies, F.session_window("arrived_at", interval(self.gap)))
             .agg(
                 F.min(F.struct("arrived_at", "sequence_number")).alias("first"),
                 (F.count("*") - 1).alias("resends"),

@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 
 from fleetgauge.functions.clock import HOUR, floor_to, hour_partition, hour_start, seconds_between
 from fleetgauge.functions.coerce import to_instant, to_number, typed_reading
-from fleetgauge.functions.payloads import decode_payload
 from fleetgauge.functions.robust import severity_level
 from fleetgauge.hours import Hour
-from fleetgauge.sources.publisher import keyed_records
+from fleetgauge.sources.payloads import keyed_records, parse_payloads
 from tests.support import brute_force
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.samples import at, frame, reading, readings_frame
@@ -24,6 +23,12 @@ def mapped(spark, function, inputs, data_type="string") -> dict:
     return {row["input"]: row["output"] for row in outputs}
 
 
+def parsed(spark, payloads, column) -> dict:
+    table = frame(spark, [(payload,) for payload in payloads], "payload binary")
+    outputs = parse_payloads(table, "payload").select("payload", column).collect()
+    return {bytes(payload): output for payload, output in outputs}
+
+
 def test_numbers(spark):
     good = {"1.5": 1.5, " +2 ": 2, ".5": 0.5, "5.": 5, "1E3": 1000, "-1e-2": -0.01}
     infinite = {"inf": math.inf, "+INF": math.inf, "-Infinity": -math.inf, "1e999": math.inf}
@@ -94,7 +99,7 @@ def test_a_payload_must_be_exactly_one_object(spark):
     trailing += [b'{},{"device_id":"0"}]}', b'{}],"items":[{},{}']
     malformed += [b'{"device_id": "a\t, "b": 1}', b'{"sensor_a": [1+, 2], "b": 1}']
     expected = dict.fromkeys(good, True) | dict.fromkeys(not_objects + malformed + trailing, False)
-    found = mapped(spark, lambda data: decode_payload(data).isNotNull(), expected, "binary")
+    found = parsed(spark, expected, "parsed")
     assert found == expected
 
 
@@ -107,7 +112,7 @@ def test_damaged_payloads_are_judged_as_a_strict_parser_would(spark):
         for place, piece, cut in product(range(len(whole) + 1), damage, (0, 1))
     }
     values = {data: brute_force.json_value(data.decode(errors="replace")) for data in payloads}
-    found = mapped(spark, lambda data: decode_payload(data).isNotNull(), payloads, "binary")
+    found = parsed(spark, payloads, "parsed")
     assert found == {data: isinstance(value, dict) for data, value in values.items()}
 
 
@@ -122,7 +127,7 @@ def test_payload_fields_are_their_json_text(spark):
         b'{"device_id": ""}': "",
         b'{"Device_ID": "a", "inner": {"device_id": "b"}}': None,
     }
-    found = mapped(spark, lambda data: decode_payload(data).device_id, expected, "binary")
+    found = parsed(spark, expected, "fields.device_id")
     assert found == expected
 
 
@@ -131,5 +136,5 @@ def test_readings_survive_the_wire(spark):
         reading(0.1 + 0.2, timestamp=at(5, microseconds=1), location='"}{\n', device_id="fühler "),
         reading(-math.inf, timestamp=None, device_id=None, sensor_b=None, sensor_c=5e-324),
     ]
-    records = keyed_records(readings_frame(spark, rows))
-    assert_same_rows(records.select(typed_reading(decode_payload(F.col("value")))), rows)
+    records = parse_payloads(keyed_records(readings_frame(spark, rows)), "value")
+    assert_same_rows(records.select(typed_reading(F.col("fields"))), rows)

@@ -26,6 +26,12 @@ def test_there_are_no_more_clusters_than_distinct_points(spark, outliers, expect
     assert tuples_of(clustered, "cluster", "center_a") == expected
 
 
+def test_absurd_values_get_clusters_of_their_own(spark):
+    values = [0] * 9 + [8, 9, 10, 1.7e308, 1.7e308, -1e200]
+    clustered = cluster_anomalies(readings_frame(spark, series(values)))
+    assert dict(tuples_of(clustered, "cluster", "center_a")) == {0: 9, 1: 1.7e308, 2: -1e200}
+
+
 def test_settling_fills_empty_clusters(spark):
     rows = [(value, 0, 0) for value in (0, 0, 0, 10, 10, 50)]
     points = frame(spark, rows, "delta_a double, delta_b double, delta_c double")
