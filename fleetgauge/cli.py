@@ -69,6 +69,7 @@ def _time(text: str) -> datetime:
 _OPTIONS = {
     "job": {"choices": STREAM_JOBS},
     "name": {"choices": find_queries(), "metavar": "name", "help": "one of: %(choices)s"},
+    "notifier": {"type": _function, "help": "module:function that sends an alert"},
     "--raw": {"required": True, "help": "root of the raw zone"},
     "--out": {"required": True, "help": "root of the processed tables"},
     "--to": {"required": True, "help": "folder for the results"},
@@ -113,6 +114,7 @@ def _parser() -> argparse.ArgumentParser:
     add("run-hour", _run_hour, "--time", *hourly_job)
     add("backfill", _backfill, "--first", "--last", *hourly_job, "--ledger")
     add("watch", _watch, *hourly_job, "--landing-log", "--every")
+    add("send-alerts", _send_alerts, "notifier", "--out")
     add("compact", _compact, "--first", "--last", "--raw", "--to")
     add("reports", _reports, "--out", "--to", "--day", "--earlier-day", "--database")
     add("publish", _publish, "--input", "--sender")
@@ -146,6 +148,13 @@ def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
     _run_stream(job, files, args.every)
 
 
+def _send_alerts(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Send the stored alerts that have not gone out yet. The exit status is 1 if any failed."""
+    sent, failed = Store(spark, args.out).outbox(args.notifier).deliver()
+    print(f"sent {len(sent)}, failed {len(failed)}")
+    return int(bool(failed))
+
+
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rewrite a range of raw hours as a few gzipped JSON Lines files below another root."""
     source = RawZone(spark, args.raw)

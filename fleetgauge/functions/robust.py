@@ -14,6 +14,14 @@ NORMAL_MAD = 0.6745
 # Stands in for a MAD of exactly zero, so that any departure from a constant series is flagged.
 ZERO_MAD = 1e-9
 
+# The severity bands that dashboards show, each with the score magnitudes that it spans.
+SEVERITY_BANDS = {
+    "Low (3-4)": (3, 4),
+    "Medium (4-6)": (4, 6),
+    "High (6-8)": (6, 8),
+    "Critical (>8)": (8, math.inf),
+}
+
 
 def is_finite(value: Column) -> Column:
     """Tell whether `value` is neither infinite nor NaN. Spark orders NaN above infinity."""
@@ -38,12 +46,8 @@ def is_flagged(score: Column, threshold: Column | float = DEFAULT_THRESHOLD) ->
 def severity_level(score: Column) -> Column:
     """Name the band of a score; a boundary belongs to the lower band, and below 3 is null."""
     severity = F.abs(score)
-    return (
-        F.when(severity > 8, "Critical (>8)")
-        .when(severity > 6, "High (6-8)")
-        .when(severity > 4, "Medium (4-6)")
-        .when(severity >= 3, "Low (3-4)")
-    )
+    bands = SEVERITY_BANDS.items()
+    return F.coalesce(*(F.when(severity.between(*bounds), name) for name, bounds in bands))
 
 
 def bind(value: Column, use: Callable[[Column], Column]) -> Column:

@@ -44,8 +44,9 @@ class HourlyTable:
         """Read the whole table, or only `hours`, in which case no other day is even listed."""
         if hours is None:
             return read_parquet(self.spark, self.path, self.schema)
-        days = sorted({f"dt={hour.dt}" for hour in hours})
-        return read_parquet(self.spark, self.path, self.schema, days).where(in_hours(hours))
+        # Spark lists many folders with a job of its own, so a long range is listed by the day.
+        folders = sorted({hour.folder if len(hours) <= 24 else f"dt={hour.dt}" for hour in hours})
+        return read_parquet(self.spark, self.path, self.schema, folders).where(in_hours(hours))
 
     def write(self, rows: DataFrame, hours: Iterable[Hour] = ()) -> dict[Hour, int]:
         """Replace `hours` and any other hours that occur in `rows`, and return their row counts."""

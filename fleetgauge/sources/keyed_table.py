@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge.session import cached
-from fleetgauge.sources.storage import exists, partition_writer, read_parquet, touch
+from fleetgauge.sources.storage import exists, partition_writer, read_parquet, rename, touch
 
 _BUCKETS = 4
 
@@ -63,15 +63,14 @@ class KeyedTable:
             self._overwrite_partitions(updated)
             return
         updated.write.mode("overwrite").parquet(self._staged)
-        touch(self.spark, f"{self._staged}/_READY")
+        touch(self.spark, self._ready)
         self.recover()
 
     def recover(self) -> None:
         """Copy a fully staged change into the table, unless that is already done."""
-        applied = f"{self._staged}/_APPLIED"
-        if exists(self.spark, f"{self._staged}/_READY") and not exists(self.spark, applied):
+        if exists(self.spark, self._ready):
             self._overwrite_partitions(read_parquet(self.spark, self._staged, self.schema))
-            touch(self.spark, applied)
+            rename(self.spark, self._ready, "_APPLIED")
 
     def _overwrite_partitions(self, rows: DataFrame) -> None:
         partition_writer(rows, self.partition).parquet(self.path)
@@ -79,3 +78,8 @@ class KeyedTable:
     @property
     def _staged(self) -> str:
         return f"{self.path}.staged"
+
+    @property
+    def _ready(self) -> str:
+        """The marker that exists from when a change is fully staged until it is fully applied."""
+        return f"{self._staged}/_READY"

@@ -34,7 +34,7 @@ _FILES = _PLACE.append(pa.field("content", pa.binary()))
 _BATCH_BYTES = 16 << 20
 
 # Either of these is enough work for one task.
-_TASK_BYTES = 64 << 20
+_TASK_BYTES = 128 << 20
 _TASK_FILES = 10_000
 
 
@@ -89,10 +89,10 @@ class RawZone:
         return checkpoint(wanted.mapInArrow(list_files, from_arrow_schema(_LISTING)))
 
     def fetch(self, listing: DataFrame) -> DataFrame:
-        """Add `content` to a listing. Files are dealt out by name, so a busy hour is spread too."""
+        """Add `content` to a listing. Files are dealt out in turn, so a busy hour is spread too."""
         files, size = listing.agg(F.count("*"), F.sum("size_bytes")).first()
         tasks = task_count(self.spark, files, files / _TASK_FILES + (size or 0) / _TASK_BYTES)
-        dealt = listing.select(*_PLACE.names).repartition(tasks, "path")
+        dealt = listing.select(*_PLACE.names).repartition(tasks)
         read_files = partial(_read_files, qualified(self.spark, self.root))
         return dealt.mapInArrow(read_files, from_arrow_schema(_FILES))
 

@@ -1,4 +1,4 @@
-"""Questions about folders, answered by the file system that Spark itself uses for a path."""
+"""Folders, markers and Parquet tables, on the file system that Spark itself uses for a path."""
 
 from collections.abc import Sequence
 
@@ -54,6 +54,13 @@ def touch(spark: SparkSession, path: str) -> None:
     filesystem.createNewFile(location)
 
 
+def rename(spark: SparkSession, path: str, name: str) -> None:
+    """Give a marker file another name in its folder."""
+    filesystem, location = resolve(spark, path)
+    if not filesystem.rename(location, location.getParent().suffix(f"/{name}")):
+        raise OSError(f"Could not rename {path} to {name}")
+
+
 def subfolders(spark: SparkSession, path: str) -> list[str]:
     """Name the folders directly below `path`; there are none if it does not exist."""
     filesystem, location = resolve(spark, path)

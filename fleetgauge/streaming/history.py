@@ -11,6 +11,7 @@ from fleetgauge.functions.robust import DEFAULT_THRESHOLD
 from fleetgauge.operators.baselines import series_baselines, widen_baselines
 from fleetgauge.operators.cleaning import finite_device_readings
 from fleetgauge.operators.detection import unpivot_flagged
+from fleetgauge.operators.skew import broadcast_if_small
 from fleetgauge.schema import SENSORS
 from fleetgauge.session import cached
 from fleetgauge.sources.storage import partition_writer, read_parquet
@@ -68,14 +69,21 @@ class HistoryScoring(StreamJob):
     def _score(self, readings: DataFrame, batch_id: int) -> None:
         with cached(readings):
             days = [f"dt={row.dt}" for row in readings.select("dt").distinct().collect()]
-            baselines = read_parquet(self.spark, self._folder("baselines"), _BASELINES, days)
-            paired = readings.join(baselines, list(_DEVICE_DAY), "left")
-            paired = paired.withColumnRenamed("dt", "baseline_dt")
-            flagged = unpivot_flagged(paired, self.threshold)
+            stored = read_parquet(self.spark, self._folder("baselines"), _BASELINES, days)
+            baselines = broadcast_if_small(stored)
+
+            def paired(rows: DataFrame) -> DataFrame:
+                joined = rows.join(baselines, list(_DEVICE_DAY), "left")
+                return joined.withColumnRenamed("dt", "baseline_dt")
+
+            flagged = unpivot_flagged(paired(readings), self.threshold)
             write_batch(flagged.drop(*SENSORS), self._folder("anomalies"), batch_id)
-            coverage = paired.groupBy("baseline_dt").agg(
-                F.count("*").alias("readings"),
-                F.count_if(F.isnull(f"{SENSORS[0]}_median")).alias("without_baseline"),
+
+            unscored = F.when(F.isnull(f"{SENSORS[0]}_median"), F.col("count")).otherwise(0)
+            coverage = (
+                paired(readings.groupBy(*_DEVICE_DAY).count())
+                .groupBy("baseline_dt")
+                .agg(F.sum("count").alias("readings"), F.sum(unscored).alias("without_baseline"))
             )
             write_batch(coverage, self._folder("coverage"), batch_id)
 

@@ -19,10 +19,12 @@ def test_from_raw_files_to_saved_reports(spark, tmp_path, capsys):
     assert main(["compact", "--raw", raw, "--to", packed]) == 0
     assert main(["backfill", "--raw", packed, "--out", out]) == 1
     assert main(["run-hour", "--time", f"{DAY}T07:00Z", "--raw", raw, "--out", out]) == 0
-    assert capsys.readouterr().out.splitlines()[-3:] == [
+    assert main(["send-alerts", "fleetgauge.sources.outbox:log_alert", "--out", out]) == 0
+    assert capsys.readouterr().out.splitlines()[-4:] == [
         f"dt={DAY}/hour=05 anomalies",
         f"dt={DAY}/hour=06 missing_columns device_id",
         "no_data",
+        "sent 1, failed 0",
     ]
 
     assert main(["reports", "--out", out, "--to", saved, "--day", DAY, "--database", "cli"]) == 0
