@@ -4,19 +4,25 @@ This is the one step of ingestion that Spark's own readers cannot do. They keep
 `{..}{..}`, keep the readable start of a damaged archive, bind CSV columns by position and not by
 each file's header, and need one format for a whole folder. Values stay text here; typing and
 everything after it is left to Spark.
+
+Records are made one at a time, since as Python objects they take many times their size on disk.
 """
 
+import codecs
 import csv
 import gzip
 import io
 import json
 import re
 import zlib
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import islice, tee
 from typing import Any, NamedTuple
 
 _BLANK = " \t\r\n"
-_SKIP_BLANK = re.compile(f"[{_BLANK}]*")
+_BETWEEN_VALUES = re.compile(f"[{_BLANK}]*")
+_BETWEEN_ELEMENTS = re.compile(f"[{_BLANK},]*")
+_ARRAY_OF_OBJECTS = re.compile(rf"[{_BLANK}]*\[(?=[{_BLANK}]*{{)".encode())
 _BAD_JSON = (ValueError, RecursionError)
 
 # The csv module takes a carriage return without a line feed for a broken row. It is hidden behind
@@ -24,14 +30,16 @@ _BAD_JSON = (ValueError, RecursionError)
 _LONE_RETURN = re.compile(r"\r(?!\n)")
 _HIDDEN_RETURN = "\ud800"
 
+Entries = Iterator[dict[str, Any] | None]
+"""A file's records in order, with None for each line that was skipped."""
+
 
 class Parsed(NamedTuple):
     """What a file gave: `status` is `ok`, `empty`, `bad_gzip` or `no_records`."""
 
     status: str
     format: str | None = None
-    records: Sequence[dict[str, Any]] = ()
-    skipped: int = 0
+    entries: Entries = iter(())
 
 
 class _Verbatim(str):
@@ -51,7 +59,7 @@ def json_text(value: Any) -> str:
         elif item and isinstance(item, dict):
             pieces.append("}")
             for position, (name, member) in enumerate(item.items()):
-                pending += _Verbatim(f"{',' if position else '{'}{json.dumps(name)}:"), member
+                pending += _Verbatim(("," if position else "{") + json.dumps(name) + ":"), member
         elif item and isinstance(item, list):
             pieces.append("]")
             for position, member in enumerate(item):
@@ -76,71 +84,84 @@ def parse_file(path: str, content: bytes, formats: Sequence[str]) -> Parsed:
     data = inflate(content) if path.endswith(".gz") else content
     if data is None:
         return Parsed("bad_gzip")
-    skipped = 0
     for name in formats:
-        records, skipped = _READERS[name](data)
+        entries, ahead, counted = tee(_READERS[name](data), 3)
         # A single line says nothing about line breaks, so it passes for JSON Lines only on request.
-        undecided = name == "jsonl" and len(formats) > 1 and len(records) + skipped < 2
-        if records and not undecided:
-            return Parsed("ok", name, records, skipped)
-    return Parsed("no_records", skipped=skipped)
+        undecided = name == "jsonl" and len(formats) > 1 and len(list(islice(counted, 2))) < 2
+        if not undecided and any(entry is not None for entry in ahead):
+            return Parsed("ok", name, entries)
+    return Parsed("no_records", None, entries)
 
 
 def _decoder() -> json.JSONDecoder:
     return json.JSONDecoder(parse_float=_Verbatim, parse_int=_Verbatim, parse_constant=_Verbatim)
 
 
-def _read_json_array(data: bytes) -> tuple[list[dict], int]:
-    try:
-        values = _decoder().decode(data.decode(errors="replace"))
-    except _BAD_JSON:
-        return [], 0
-    if not (isinstance(values, list) and values and isinstance(values[0], dict)):
-        return [], 0
-    return [value for value in values if isinstance(value, dict)], 0
-
-
-def _read_jsonl(data: bytes) -> tuple[list[dict], int]:
+def _objects(text: str, position: int, between: re.Pattern) -> Entries:
+    """Read JSON values up to the first thing that is none, and give those that are objects."""
     decoder = _decoder()
-    lines = [line for line in data.decode(errors="replace").split("\n") if line.strip(_BLANK)]
-    records = []
-    for line in lines:
+    while True:
         try:
-            value = decoder.decode(line)
+            value, position = decoder.raw_decode(text, between.match(text, position).end())
         except _BAD_JSON:
-            continue
+            return
         if isinstance(value, dict):
-            records.append(value)
-    return records, len(lines) - len(records)
+            yield value
 
 
-def _read_concatenated_json(data: bytes) -> tuple[list[dict], int]:
-    decoder, text = _decoder(), data.decode(errors="replace")
-    records, position = [], 0
-    while True:
+def _read_concatenated_json(data: bytes) -> Entries:
+    return _objects(data.decode(errors="replace"), 0, _BETWEEN_VALUES)
+
+
+def _read_json_array(data: bytes) -> Entries:
+    """An array counts only if all of it is valid, so a first pass checks it and keeps nothing."""
+    if opening := _ARRAY_OF_OBJECTS.match(data):
+        text = data.decode(errors="replace")
         try:
-            value, position = decoder.raw_decode(text, _SKIP_BLANK.match(text, position).end())
+            json.loads(text, object_pairs_hook=len, parse_float=len, parse_int=len)
         except _BAD_JSON:
-            return records, 0
-        if isinstance(value, dict):
-            records.append(value)
+            return
+        yield from _objects(text, opening.end(), _BETWEEN_ELEMENTS)
 
 
-def _read_csv(data: bytes) -> tuple[list[dict], int]:
-    csv.field_size_limit(max(len(data), csv.field_size_limit()))
+def _read_jsonl(data: bytes) -> Entries:
+    decoder = _decoder()
+    for line in io.BytesIO(data):
+        if text := line.decode(errors="replace").strip(_BLANK):
+            try:
+                value, end = decoder.raw_decode(text) if text[0] == "{" else (None, 0)
+            except _BAD_JSON:
+                value, end = None, 0
+            yield value if end == len(text) else None
+
+
+def _read_csv(data: bytes) -> Entries:
+    """A table counts only if all of it is valid, so a first pass checks it and keeps nothing."""
     try:
-        text, hidden = _LONE_RETURN.subn(_HIDDEN_RETURN, data.decode("utf-8-sig"))
-        rows = list(csv.reader(io.StringIO(text, newline="\n"), strict=True))
+        widest = max(map(len, _csv_rows(data)), default=0)
     except (UnicodeDecodeError, csv.Error):
-        return [], 0
-    if hidden:
-        rows = [[cell.replace(_HIDDEN_RETURN, "\r") for cell in row] for row in rows]
-    header, *body = [row for row in rows if not _is_blank_line(row)] or [[]]
-    if any(len(row) > len(header) for row in body):
-        return [], 0
-    columns = {name: header.index(name) for name in header}
-    padded = (row + [""] * (len(header) - len(row)) for row in body)
-    return [{name: row[index] or None for name, index in columns.items()} for row in padded], 0
+        return
+    rows = _csv_rows(data)
+    header = next(rows, [])
+    if widest > len(header):
+        return
+    columns = {}
+    for index, name in enumerate(header):
+        columns.setdefault(name, index)
+    for row in rows:
+        row += [""] * (len(header) - len(row))
+        yield {name: row[index] or None for name, index in columns.items()}
+
+
+def _csv_rows(data: bytes) -> Iterator[list[str]]:
+    csv.field_size_limit(max(len(data), csv.field_size_limit()))
+    lines = map(bytes.decode, io.BytesIO(data.removeprefix(codecs.BOM_UTF8)))
+    if data.count(b"\r") == data.count(b"\r\n"):
+        rows = csv.reader(lines, strict=True)
+    else:
+        hidden = csv.reader((_LONE_RETURN.sub(_HIDDEN_RETURN, line) for line in lines), strict=True)
+        rows = ([cell.replace(_HIDDEN_RETURN, "\r") for cell in row] for row in hidden)
+    return (row for row in rows if not _is_blank_line(row))
 
 
 def _is_blank_line(row: list[str]) -> bool:

@@ -7,6 +7,7 @@ pass to infer a schema. `operators.cleaning` gives the fields their types.
 import re
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
+from itertools import islice
 from typing import Any
 
 import pyarrow as pa
@@ -26,6 +27,7 @@ _NAME_PATTERNS = {
 }
 
 _FIELDS = pa.map_(pa.string(), pa.string())
+_REPLACEMENT = "\N{REPLACEMENT CHARACTER}"
 _LONE_SURROGATE = re.compile("[\ud800-\udfff]")
 
 # A file's records leave Python in chunks of this many, so that no row grows with the file.
@@ -54,8 +56,9 @@ def records_of(parsed: DataFrame) -> DataFrame:
 
 def outcomes_of(parsed: DataFrame) -> DataFrame:
     """Give one row of `(path, dt, hour, status, format, records, skipped, size_bytes)` per file."""
-    return parsed.where("offset = 0").selectExpr(
-        "path", *HOUR_KEYS, "status", "format", "total AS records", "skipped", "size_bytes"
+    records = (F.col("offset") + F.size("records")).cast("long").alias("records")
+    return parsed.where("is_last").select(
+        "path", *HOUR_KEYS, "status", "format", records, "skipped", "size_bytes"
     )
 
 
@@ -100,8 +103,8 @@ def _text_fields(record: dict[str, Any]) -> dict[str, str | None]:
         if value is not None and not isinstance(value, str):
             value = json_text(value)
         if value and not value.isascii():
-            value = _LONE_SURROGATE.sub("�", value)
-        fields[name if name.isascii() else _LONE_SURROGATE.sub("�", name)] = value
+            value = _LONE_SURROGATE.sub(_REPLACEMENT, value)
+        fields[name if name.isascii() else _LONE_SURROGATE.sub(_REPLACEMENT, name)] = value
     return fields
 
 
@@ -111,7 +114,9 @@ def _parse(
     schema = pa.schema(
         [
             *((name, pa.string()) for name in ("path", *HOUR_KEYS, "status", "format")),
-            *((name, pa.int64()) for name in ("size_bytes", "total", "skipped")),
+            ("size_bytes", pa.int64()),
+            ("skipped", pa.int64()),
+            ("is_last", pa.bool_()),
             ("offset", pa.int32()),
             ("records", pa.list_(record_type)),
         ]
@@ -124,18 +129,27 @@ def _parse(
 def _parse_batches(
     formats: Sequence[str], render: Callable, schema: pa.Schema, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Emit one row per chunk of a file's records, and one for a file that has none."""
+    files = (file for batch in batches for file in batch.to_pylist())
     chunks, held = [], 0
-    for file in (file for batch in batches for file in batch.to_pylist()):
-        content = file.pop("content")
-        status, found, records, skipped = parse_file(file["path"], content, formats)
-        file.update(status=status, format=found)
-        file.update(size_bytes=len(content), total=len(records), skipped=skipped)
-        for offset in range(0, len(records) or 1, _CHUNK_RECORDS):
-            chunk = [render(record) for record in records[offset : offset + _CHUNK_RECORDS]]
-            chunks.append({**file, "offset": offset, "records": chunk})
-            held += len(chunk) or 1
-            if held >= _CHUNK_RECORDS:
-                yield pa.RecordBatch.from_pylist(chunks, schema)
-                chunks, held = [], 0
+    for chunk in (chunk for file in files for chunk in _chunks(file, formats, render)):
+        chunks.append(chunk)
+        held += len(chunk["records"]) or 1
+        if held >= _CHUNK_RECORDS:
+            yield pa.RecordBatch.from_pylist(chunks, schema)
+            chunks, held = [], 0
     yield pa.RecordBatch.from_pylist(chunks, schema)
+
+
+def _chunks(file: dict, formats: Sequence[str], render: Callable) -> Iterator[dict]:
+    """Give a file's records in chunks. There is always a last one, which has the file's totals."""
+    content = file.pop("content")
+    status, found, entries = parse_file(file["path"], content, formats)
+    file.update(status=status, format=found, size_bytes=len(content))
+    offset, skipped, is_last = 0, 0, False
+    while not is_last:
+        taken = list(islice(entries, _CHUNK_RECORDS))
+        records = [render(entry) for entry in taken if entry is not None]
+        skipped += len(taken) - len(records)
+        is_last = len(taken) < _CHUNK_RECORDS
+        yield dict(file, offset=offset, records=records, skipped=skipped, is_last=is_last)
+        offset += len(records)

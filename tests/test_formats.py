@@ -2,6 +2,7 @@
 
 import gzip
 import json
+from collections import namedtuple
 
 import pytest
 from hypothesis import given, settings
@@ -32,12 +33,20 @@ FILES = [
     (b"id\n" + b"A" * 200_000, "csv", "A" * 200_000, 0),
 ]
 
+Outcome = namedtuple("Outcome", "status format records skipped")
+
+
+def read(path, content, formats) -> Outcome:
+    status, name, entries = parse_file(path, content, formats)
+    entries = list(entries)
+    return Outcome(status, name, [one for one in entries if one is not None], entries.count(None))
+
 
 @pytest.mark.parametrize(("content", "name", "ids", "skipped"), FILES, ids=range(len(FILES)))
 def test_detection(content, name, ids, skipped):
     in_two_members = gzip.compress(content[:5]) + gzip.compress(content[5:])
     for path, stored in {"f.txt": content, "f.gz": in_two_members}.items():
-        parsed = parse_file(path, stored, FORMATS)
+        parsed = read(path, stored, FORMATS)
         assert (parsed.status, parsed.format, parsed.skipped) == ("ok", name, skipped)
         assert "".join(record["id"] for record in parsed.records) == ids
 
@@ -53,6 +62,7 @@ def test_detection(content, name, ids, skipped):
         ("cut-array", b"[" + A + b"," + B, "no_records"),
         ("number-first", b"[7," + A + b"]", "no_records"),
         ("too-deep", b"[" * 200_000, "no_records"),
+        ("too-deep-inside", b'[{"a":' * 200_000, "no_records"),
         ("header-only", b"id,n\n", "no_records"),
         ("long-row", b"id\nA\nB,1\n", "no_records"),
         ("open-quote", b'id\nA\n"B\n', "no_records"),
@@ -61,23 +71,23 @@ def test_detection(content, name, ids, skipped):
     ids=lambda value: value if isinstance(value, str) else "",
 )
 def test_files_that_give_nothing(path, content, status):
-    assert parse_file(path, content, FORMATS) == (status, None, (), 0)
+    assert read(path, content, FORMATS) == (status, None, [], 0)
 
 
 def test_a_stated_format_is_the_only_one_tried():
-    assert parse_file("f", A, ["jsonl"]).records == [{"id": "A"}]
-    assert parse_file("f", A + B, ["jsonl"]).skipped == 1
-    assert parse_file("f", A, ["json_array"]).status == "no_records"
+    assert read("f", A, ["jsonl"]).records == [{"id": "A"}]
+    assert read("f", A + B, ["jsonl"]).skipped == 1
+    assert read("f", A, ["json_array"]).status == "no_records"
 
 
 def test_deep_nesting_that_parses_can_also_be_written():
     text = '{"a":' + "[" * 900 + "{},[],1e3" + "]" * 900 + "}"
-    (record,) = parse_file("f", text.encode(), FORMATS).records
+    (record,) = read("f", text.encode(), FORMATS).records
     assert json_text(record) == text
 
 
 def test_a_csv_record_has_every_name_of_its_header():
-    records = parse_file("f", b'a,b\n1\n,2\n""\n', ["csv"]).records
+    records = read("f", b'a,b\n1\n,2\n""\n', ["csv"]).records
     assert records == [{"a": "1", "b": None}, {"a": None, "b": "2"}, {"a": None, "b": None}]
 
 
@@ -89,5 +99,5 @@ _OBJECTS = st.dictionaries(st.text(), _SCALARS | st.lists(_SCALARS, max_size=2),
 @given(st.lists(_OBJECTS, min_size=1, max_size=4), st.sampled_from(["", " ", "\n", "\r\n", ","]))
 def test_any_objects_come_back_from_any_framing(objects, delimiter):
     text = delimiter.join(json.dumps(one, ensure_ascii=False) for one in objects)
-    parsed = parse_file("f", (f"[{text}]" if delimiter == "," else text).encode(), FORMATS)
+    parsed = read("f", (f"[{text}]" if delimiter == "," else text).encode(), FORMATS)
     assert [json.loads(json_text(record)) for record in parsed.records] == objects
