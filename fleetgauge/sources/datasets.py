@@ -30,6 +30,12 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def load_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table for costly work on each row, and shuffle it if it would leave cores idle."""
-    table, cores = load(spark, data_dir, name), spark.sparkContext.defaultParallelism
-    is_small = stored_bytes(spark, f"{data_dir}/{name}.parquet") < cores * _BUSY_BYTES_PER_CORE
+    return spread_if_small(load(spark, data_dir, name), f"{data_dir}/{name}.parquet")
+
+
+def spread_if_small(table: DataFrame, path: str) -> DataFrame:
+    """Deal a table over all cores, if the files at `path` are too small to be split that far."""
+    spark = table.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    is_small = stored_bytes(spark, path) < cores * _BUSY_BYTES_PER_CORE
     return table.repartition(cores) if is_small else table
