@@ -81,7 +81,8 @@ class BpeAutomaton:
     def has_arc(self, states: np.ndarray, tokens: np.ndarray) -> np.ndarray:
         """Tell whether each token may follow the token that names the state."""
         labels = self._labels[tokens]
-        bits = self._pages[self._rows[states] + (labels >> _PAGE_BITS)] * _PAGE + (labels & _PAGE - 1)
+        pages = self._pages[self._rows[states] + (labels >> _PAGE_BITS)]
+        bits = pages * _PAGE + (labels & _PAGE - 1)
         return self._bits[bits >> 3] >> (bits & 7) & 1 == 1
 
     def encode(self, words: Texts) -> tuple[np.ndarray, np.ndarray]:

@@ -72,8 +72,8 @@ def find_near_duplicates(
     hashes, and every link is confirmed on the full sets of the whole texts.
 
     A null or blank text has no shingle and no link. A row with a null id takes no part: it is kept,
-    with a null component. Rows that share an id are one document, and get one verdict. Other columns
-    pass through, unless they bear one of the new names.
+    with a null component. Rows that share an id are one document, and get one verdict. Other
+    columns pass through, unless they bear one of the new names.
     """
     key = row_key(id_col, text_col)
     texts = documents.select(*key, F.col(text_col).alias("text"))
@@ -87,7 +87,7 @@ def find_near_duplicates(
     copies = sketches.join(originals.select("digest", F.col("id").alias("original")), "digest")
     copies = copies.where("id != original").select("id", "original")
     components = _components(copies, _circles(originals), texts, rule)
-    rows = sketches.select("id", "text_hash", "n_shingles").join(components, "id", "left").distinct()
+    rows = sketches.select("id", "text_hash", "n_shingles").join(components, "id", "left")
 
     def verdict(found: Column) -> dict[str, Column]:
         component = F.coalesce(found["component"], found["id"])
@@ -97,7 +97,7 @@ def find_near_duplicates(
             "kept": component.eqNullSafe(found["id"]),
         }
 
-    return with_findings(documents, key, rows, verdict)
+    return with_findings(documents, key, rows.distinct(), verdict)
 
 
 def shingle_sets(texts: Texts, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -153,10 +153,11 @@ def _sketch(texts: DataFrame, rule: NearDuplicateRule) -> DataFrame:
         elements, offsets = shingle_sets(batch, rule.shingle_words)
         keys = band_keys(signatures(elements, offsets, rule.signature_size), width)
         sets = _as_bytes(elements, offsets).to_bytes()
+        band_offsets = np.arange(len(offsets)) * keys.shape[1]
         return {
             "n_shingles": np.diff(offsets),
             "digest": pa.array(map(xxhash.xxh3_128_digest, sets), pa.binary()),
-            "bands": pa.ListArray.from_arrays(np.arange(len(offsets)) * keys.shape[1], keys.ravel()),
+            "bands": pa.ListArray.from_arrays(band_offsets, keys.ravel()),
         }
 
     schema = "n_shingles long, digest binary, bands array<long>"
@@ -196,7 +197,7 @@ def _components(
         return components
 
     strays = stage(in_parts(stage(_outside_largest(crowded, components), "strays")), "strays")
-    spread = stage(strays.select("leader", F.col("parts").alias("stray_parts")).distinct(), "spread")
+    spread = stage(strays.selectExpr("leader", "parts AS stray_parts").distinct(), "spread")
     visits = strays.select("leader", each_below(F.col("circle_parts")), "part", "id")
     hosts = crowded.join(spread, "leader")
     hosts = hosts.select("leader", "part", each_below(F.col("stray_parts")).alias("guests"), "id")

@@ -152,7 +152,7 @@ def _join_blocks(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
 
 
 def _search(queries: Quantised, block: Quantised, k: int) -> list[list[tuple[float, int]]]:
-    """Keep per query a heap of its `k` best pairs of distance and id, negated: the worst is on top."""
+    """Keep per query a heap of its `k` best distances and ids, negated so the worst is on top."""
     heaps = [[] for _ in queries.ids]
     limits = np.full(len(heaps), np.inf)
     step = max(1, _RECOMPUTED_VALUES // block.vectors.shape[1])

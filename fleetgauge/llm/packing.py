@@ -91,7 +91,9 @@ def assemble(placed: DataFrame) -> DataFrame:
     parts = F.sort_array(F.collect_list(F.struct("offset", "length", "ids"))).alias("parts")
     joined = F.aggregate("parts.ids", F.lit(b""), lambda done, ids: F.concat(done, ids))
     sequences = placed.where(F.col("sequence_id").isNotNull()).groupBy("sequence_id").agg(parts)
-    return sequences.select("sequence_id", joined.alias("ids"), F.col("parts.length").alias("lengths"))
+    return sequences.select("sequence_id", joined, "parts.length").toDF(
+        "sequence_id", "ids", "lengths"
+    )
 
 
 def fill_bins(stock: Counter, capacity: int) -> Iterator[tuple[list[int], int]]:

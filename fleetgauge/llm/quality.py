@@ -141,7 +141,7 @@ def _compress(texts: Texts, bands: CompressionBands) -> dict[str, np.ndarray]:
     return {
         "n_bytes": texts.sizes,
         "compression_ratio": np.array(whole),
-        "n_chunks": np.array([len(ratios) for ratios in chunks]),
-        "n_repetitive_chunks": np.array([sum(r < lowest for r in ratios) for ratios in chunks]),
-        "n_incompressible_chunks": np.array([sum(r > highest for r in ratios) for ratios in chunks]),
+        "n_chunks": np.array([len(own) for own in chunks]),
+        "n_repetitive_chunks": np.array([sum(r < lowest for r in own) for own in chunks]),
+        "n_incompressible_chunks": np.array([sum(r > highest for r in own) for own in chunks]),
     }

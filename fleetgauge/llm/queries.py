@@ -41,7 +41,9 @@ def is_held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
 
 
-def trained_toxicity(spark: SparkSession, documents: DataFrame, data_dir: str):
+def trained_toxicity(
+    spark: SparkSession, documents: DataFrame, data_dir: str
+) -> toxicity.ToxicityModel:
     """Fit the toxicity model on the labels that are not held out."""
     return fit_toxicity(documents, load(spark, data_dir, "labels").where(~is_held_out()))
 

@@ -101,8 +101,8 @@ def remove_repeated_strings(
     that is only partly covered stays, so that the text remains valid UTF-8.
 
     Returns every row, with its text cut and `removed` added: the `start` and `end` of each removed
-    run of bytes. A null text stays null. Rows with a null id take no part, and rows that share an id
-    are not earlier than each other. Other columns pass through, unless one is named `removed`.
+    run of bytes. A null text stays null. Rows with a null id take no part, and rows that share an
+    id are not earlier than each other. Other columns pass through, unless one is named `removed`.
 
     Args:
         min_bytes: From 1 to 30,000.
@@ -130,7 +130,8 @@ def remove_repeated_strings(
         return blocks.by(mail, "bucket").applyInArrow(settle, schema)
 
     shared = blocks.shared_keys(anchors_of)
-    first = stage(settled(blocks.visit(shared, send_shared, f"bucket long, {_PARCEL_FIELDS}")), "cuts")
+    segments = blocks.visit(shared, send_shared, f"bucket long, {_PARCEL_FIELDS}")
+    first = stage(settled(segments), "cuts")
     both = first.union(settled(first.where("bucket is not null")))
     cuts = both.where("block is not null").select("block", "starts", "sizes")
     is_binary = dict(documents.dtypes)[text_col] == "binary"
@@ -148,8 +149,8 @@ def remove_repeated_strings(
 
 def first_holders(strings: Texts, ids: np.ndarray, width: int) -> np.ndarray:
     """Give for each window of each string the least of the `ids` of the strings that hold it."""
-    numbers = np.arange(len(ids))
-    shards = [transform(strings.take(numbers[part])) for part in slices(strings.sizes, _SHARD_BYTES)]
+    numbers, parts = np.arange(len(ids)), slices(strings.sizes, _SHARD_BYTES)
+    shards = [transform(strings.take(numbers[part])) for part in parts]
     merged = merge([shard.symbols for shard in shards], width)
     origins = offsets_of([len(shard.rows) for shard in shards])
     rows = np.concatenate([shard.rows + origin for shard, origin in zip(shards, origins)])
@@ -183,8 +184,8 @@ def _segment(texts: Texts, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarr
         while step := min(span, choices - span):
             least, span = np.minimum(least[:-step], least[step:]), span + step
         heads = np.append(True, least[1:] != least[:-1])
-        borders = texts.offsets[slice(*np.searchsorted(texts.offsets, [origin, origin + len(least)]))]
-        heads[borders - origin] = True
+        first, end = np.searchsorted(texts.offsets, [origin, origin + len(least)])
+        heads[texts.offsets[first:end] - origin] = True
         starts = origin + np.flatnonzero(heads)
         text_ends = texts.offsets[owners_at(texts.offsets, starts) + 1]
         ends = np.minimum(np.append(starts[1:], origin + len(least)), text_ends - width + 1)
@@ -199,10 +200,12 @@ def _excerpts(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> Texts:
     return Texts(np.concatenate([data[:0], *pieces]), offsets_of(sizes))
 
 
-def _shared_segments(block: Block, answers: pa.Table, buckets: int, width: int, hot: int) -> Segments:
+def _shared_segments(
+    block: Block, answers: pa.Table, buckets: int, width: int, hot: int
+) -> Segments:
     starts, windows, anchors = _segment(block.texts, width)
     uses = look_up(anchors, answers, buckets).uses
-    starts, windows, anchors, uses = (column[uses > 0] for column in (starts, windows, anchors, uses))
+    starts, windows, anchors, uses = (each[uses > 0] for each in (starts, windows, anchors, uses))
     # No more parts than the square root of the uses, or the second step would be the hot one.
     parts = np.ceil(np.minimum(uses / hot, np.sqrt(uses))).astype(np.uint64)
     salts = mix(starts.view(np.uint64), block.number) % parts

@@ -29,7 +29,7 @@ ODD_TEXTS = [
 def prose(seed: int, words: int) -> str:
     """Invent words. Two seeds have no run of words in common."""
     draw = random.Random(seed)
-    syllables = [first + vowel for first in "bdfgklmnprstvz" for vowel in ("a", "e", "i", "o", "é")]
+    syllables = [first + vowel for first in "bdfgklmnprstvz" for vowel in "aeioé"]
     return " ".join("".join(draw.choices(syllables, k=draw.randint(1, 4))) for _ in range(words))
 
 

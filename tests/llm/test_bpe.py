@@ -40,7 +40,8 @@ def test_odd_rows_encode_and_decode_as_in_the_library(spark, word_bpe, library,
 
 
 def test_decoding_skips_what_is_no_token(spark, word_bpe):
-    ids = spark.createDataFrame([(None,), ([],), ([-1, 0, None, 10**6, 1],)], "token_ids array<int>")
+    rows = [(None,), ([],), ([-1, 0, None, 10**6, 1],)]
+    ids = spark.createDataFrame(rows, "token_ids array<int>")
     assert [row.decoded for row in bpe.decode(ids, word_bpe).collect()] == ["", "", '! "']
 
 

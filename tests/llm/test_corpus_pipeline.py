@@ -35,8 +35,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, library_id
     for name, step in corpus_pipeline.STAGES[:-1]:
         kept = stage(step(spark, docs, str(tmp_path)), name)
         assert kept.dtypes == docs.dtypes
-        dropped[name] = {row.doc_id for row in docs.collect()} - {row.doc_id for row in kept.collect()}
-        docs = kept
+        before, after = ({row.doc_id for row in table.collect()} for table in (docs, kept))
+        docs, dropped[name] = kept, before - after
     assert dropped == {"toxicity": {1}, "line_dedup": {6}, "near_dedup": {3}, "suffix_dedup": set()}
 
     left = {2: original, 4: f"<{quoted}>", 5: f"[] {prose(3, 40)}", 7: None, 8: "", None: "no id"}

@@ -41,7 +41,8 @@ def test_rough_sketches_leave_close_calls_to_exact_counts(spark):
     lines = spark.createDataFrame([(n,) for n in spreads], "line long")
     lines = lines.select("line", F.explode(F.sequence(F.lit(1), "line")).alias("site"))
     found = widespread_lines(lines.union(lines).repartition(4), 500, sketch_bits=7).collect()
-    assert {row.line: row.is_exact for row in found} == {500: True, 501: True, 520: True, 3000: False}
+    is_exact = {row.line: row.is_exact for row in found}
+    assert is_exact == {500: True, 501: True, 520: True, 3000: False}
     assert all(row.sites == row.line for row in found if row.is_exact)
 
 

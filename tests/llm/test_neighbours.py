@@ -32,7 +32,8 @@ def test_the_query_has_full_recall(spark, data_dir):
     table = pq.read_table(f"{data_dir}/embeddings.parquet")
     vectors = dict(zip(table["vec_id"].to_pylist(), table["embedding"].to_pylist()))
     result = queries.nearest_neighbours(spark, data_dir)
-    assert result.schema.simpleString() == "struct<query_id:bigint,rank:int,vec_id:bigint,score:double>"
+    columns = "struct<query_id:bigint,rank:int,vec_id:bigint,score:double>"
+    assert result.schema.simpleString() == columns
     expected = brute_force(vectors, [vec_id for vec_id in vectors if vec_id % 100 == 0], 10)
     assert sorted(map(tuple, result.collect())) == expected
 

@@ -52,7 +52,8 @@ def test_odd_documents_can_be_read_back_from_their_sequences(spark, word_bpe, li
         read[row.doc_id] += sequences[row.sequence_id][4 * row.offset :][: 4 * row.length]
     expected = {number: as_bytes([*library_ids(text), 1]) for number, text in enumerate(texts)}
     assert read == expected | {None: 2 * as_bytes([*library_ids("twice"), 1])}
-    assert Counter(row.doc_id for row in rows).items() >= {(len(ODD_TEXTS), 1), (len(ODD_TEXTS) + 1, 2)}
+    counts = Counter(row.doc_id for row in rows)
+    assert (counts[texts.index("a " * 63)], counts[texts.index("a " * 64)]) == (1, 2)
     filled_sequences(rows, 64)
 
 

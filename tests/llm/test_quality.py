@@ -16,7 +16,7 @@ def noise(size: int) -> str:
     return " ".join(textwrap.wrap(base64.b64encode(random.Random(1).randbytes(size)).decode(), 30))
 
 
-def test_the_query_measures_exactly_and_keeps_good_text(spark, data_dir, sample_texts, sample_labels):
+def test_the_query_is_exact_and_keeps_good_text(spark, data_dir, sample_texts, sample_labels):
     rows = queries.quality_rules(spark, data_dir).collect()
     assert len(rows) == len(sample_texts)
     for row in rows:
