@@ -108,12 +108,7 @@ def flags_per_passage(flags: np.ndarray, starts: np.ndarray, length: int) -> np.
 
 
 class WindowIndex:
-    """The compact windows of stretches that are sorted by id, under all hash functions.
-
-    Attributes:
-        keys: For each window, its min-hash, which differs between the hash functions.
-        ids: For each window, the id of its document.
-    """
+    """The compact windows of stretches that are sorted by id, under all hash functions."""
 
     def __init__(self, stretches: Stretches, rule: PassageRule):
         self._stretches, self._rule = stretches, rule
@@ -123,23 +118,20 @@ class WindowIndex:
         for function in range(rule.hashes):
             values = mix(stretches.shingles, function)
             centres, firsts, ends = own = compact_windows(values, stretches.offsets, rule.shingles)
-            self._window_of[starts, function] = np.repeat(count + np.arange(len(ends)), ends - firsts)
+            numbers = count + np.arange(len(centres))
+            self._window_of[starts, function] = np.repeat(numbers, ends - firsts)
             windows.append(own)
             keys.append(values[centres])
             count += len(centres)
         self._centres, self._firsts, self._ends = np.concatenate(windows, axis=1)
-        self.keys = mix(np.concatenate(keys)).view(np.int64)
-        self.ids = stretches.ids[owners_at(stretches.offsets, self._centres)]
+        self._keys = mix(np.concatenate(keys)).view(np.int64)
+        self._owners = owners_at(stretches.offsets, self._centres)
         self._uses = stretches.uses[self._centres].astype(np.int64)
-        self._signatures = self.keys.astype(np.uint16)[self._window_of]
+        self._signatures = self._keys.astype(np.uint16)[self._window_of]
         self._powers = np.full(len(stretches.shingles), GOLDEN, np.uint64).cumprod()
         self._totals = np.append(np.uint64(0), np.cumsum(stretches.shingles * self._powers))
 
-    def windows_of(self, chosen: np.ndarray) -> np.ndarray:
-        """Flag the windows of the flagged stretches."""
-        return chosen[owners_at(self._stretches.offsets, self._centres)]
-
-    def probes(self, starts: np.ndarray) -> np.ndarray:
+    def _probes(self, starts: np.ndarray) -> np.ndarray:
         """Give a row of windows per passage, one of which it shares with any earlier match.
 
         As `min_agreeing` hashes must agree, one fewer than that can be ignored, and these are the
@@ -156,11 +148,11 @@ class WindowIndex:
         Only the stretches flagged in `is_source` are searched. The earlier windows with a probe's
         key are tried in waves of doubling size, and a passage stops at its first verified match.
         """
-        holders, lows, counts = self._earlier_holders(self.windows_of(is_source))
+        holders, lows, counts = self._earlier_holders(is_source[self._owners])
         matches, tried = np.full(len(self._window_of), -1), 0
         is_open = np.zeros(len(matches), bool)
         is_open[starts] = True
-        waiting, probes = starts, self.probes(starts)
+        waiting, probes = starts, self._probes(starts)
         while True:
             is_used = np.zeros(len(counts) + 1, bool)
             is_used[probes] = True
@@ -188,14 +180,14 @@ class WindowIndex:
         """
         contents = self._fingerprints(self._firsts, self._ends + self._rule.shingles - 1)
         sources = np.flatnonzero(is_source)
-        is_listed = np.zeros(len(self.keys), bool)
-        _, earliest = np.unique((contents.view(np.int64) ^ self.keys)[sources], return_index=True)
+        is_listed = np.zeros(len(self._keys), bool)
+        _, earliest = np.unique((contents.view(np.int64) ^ self._keys)[sources], return_index=True)
         is_listed[sources[earliest]] = True
 
-        order = np.argsort(self.keys, kind="stable")
+        order = np.argsort(self._keys, kind="stable")
         listed_before = offsets_of(is_listed[order])[:-1]
         lows, highs = np.empty((2, len(order)), np.int64)
-        keys, ids = self.keys[order], self.ids[order]
+        keys, ids = self._keys[order], self._stretches.ids[self._owners[order]]
         lows[order] = np.maximum.accumulate(listed_before * run_heads(keys))
         highs[order] = np.maximum.accumulate(listed_before * run_heads(keys, ids))
         return order[is_listed[order]], lows, highs - lows
@@ -220,7 +212,7 @@ class WindowIndex:
 
     def _verify(self, own: np.ndarray, other: np.ndarray) -> np.ndarray:
         length = self._rule.shingles
-        is_similar = self._fingerprints(own, own + length) == self._fingerprints(other, other + length)
+        is_similar = np.equal(*(self._fingerprints(side, side + length) for side in (own, other)))
         passages = np.lib.stride_tricks.sliding_window_view(self._stretches.shingles, length)
         unequal = np.flatnonzero(~is_similar)
         for start in range(0, len(unequal), _VERIFIED_AT_ONCE):

@@ -4,14 +4,17 @@
    of such passages are kept for the search, which loses nothing.
 2. The stretches are put on shelves of bounded size, related ones together. On each shelf, compact
    windows find and verify the repeats among its stretches.
-3. A passage that is left over may have its match on another shelf. The compact windows of all
-   shelves form an index, by which it first visits the likeliest shelf, and then all others that
-   could hold a match. So a passage in millions of documents costs one visit per shelf.
+3. A passage that is left over may have its match on another shelf. A match lacks only a few of its
+   shingles, so it must hold one of the rarest. By these the passage first visits the likeliest
+   shelf, and then all others that could hold a match, to be searched for in the same way. So a
+   passage in millions of documents costs one visit per shelf.
 """
 
 from collections.abc import Callable
+from functools import reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -25,7 +28,6 @@ from fleetgauge.llm.arrays import (
     owners,
     owners_at,
     ranges,
-    run_heads,
     run_offsets,
     sums,
 )
@@ -35,13 +37,14 @@ from fleetgauge.llm.frames import Columns, stage, with_parts
 from fleetgauge.llm.texts import Texts, Words, merge_spans_by_text, span_lists
 
 _STRETCH_PASSAGES = 2048
+_RANKED_AT_ONCE = 1 << 13
 
 # A stretch starts at a `position`, which counts the words of its block.
 _STRETCH = "block long, id long, position long, shingles binary, uses binary"
 _STRETCH_COLUMNS = [field.split()[0] for field in _STRETCH.split(",")]
 
 # A search gives rows of three kinds: a `repeat` from `position` to `end` with its `source_id`, a
-# stretch that is `left` with the `keys` of its probes, and the `keys` that an id is `first` to have.
+# stretch that is `left` with its rarest shingles as `keys`, and the shingles that an id has `first`.
 _FINDINGS = f"kind string, shelf long, {_STRETCH}, end long, source_id long, keys array<long>"
 
 
@@ -58,8 +61,8 @@ def remove_repeated_passages(
     Words end at ASCII white space, and A to Z count as lower case. Passages are judged on the
     input. New words at the edges of a repeat stay.
 
-    Returns every row, with its text cut, `n_words` (before the cut) and `passages`: for each removed
-    run of words its `start`, its `end` and the `source_id` of an earlier document that it repeats.
+    Returns every row, with its text cut, `n_words` (before the cut) and `passages`: for each run of
+    removed words its `start`, its `end` and the `source_id` of an earlier document that it repeats.
     A null text stays null, and a text shorter than a passage stays whole. Rows with a null id take
     no part, and rows that share an id are not earlier than each other. Other columns pass through,
     unless they bear one of the new names.
@@ -72,12 +75,12 @@ def remove_repeated_passages(
     buckets = blocks.buckets
 
     def shingles_of(block: Block) -> tuple[np.ndarray, np.ndarray]:
-        words = Words.of(block.texts.lower_ascii())
+        words, shingles, ids = _shingled(block, rule)
         is_whole = words.remaining() >= rule.shingle_words
-        return words.shingles(rule.shingle_words)[is_whole], block.ids[owners(words.offsets)][is_whole]
+        return shingles[is_whole], ids[is_whole]
 
     def suspects(block: Block, answers: pa.Table) -> pa.Table:
-        return _suspect_stretches(block, answers, buckets, rule)
+        return _suspects(block, answers, buckets, rule)
 
     def cut(texts: Texts, repeats: pa.Table) -> tuple[Texts, Columns]:
         words = Words.of(texts)
@@ -90,16 +93,21 @@ def remove_repeated_passages(
         return left, {"n_words": np.diff(words.offsets), "passages": passages}
 
     shared = blocks.shared_keys(shingles_of)
-    stretches = stage(blocks.visit(shared, suspects, f"{_STRETCH}, home long, size long"), "suspects")
-    repeats = _find_repeats(stretches, rule, shelf_shingles)
+    stretches = blocks.visit(shared, suspects, f"{_STRETCH}, home long, size long")
+    repeats = _find_repeats(stage(stretches, "suspects"), rule, shelf_shingles)
     added = "n_words long, passages array<struct<start: long, end: long, source_id: long>>"
     return blocks.rewrite(repeats, cut, added)
 
 
-def _suspect_stretches(block: Block, answers: pa.Table, buckets: int, rule: PassageRule) -> pa.Table:
-    """Give the runs of passages with enough shared shingles. A run's `home` had most of it first."""
+def _shingled(block: Block, rule: PassageRule) -> tuple[Words, np.ndarray, np.ndarray]:
+    """Give a block's words, and for each the shingle that starts there and its document's id."""
     words = Words.of(block.texts.lower_ascii())
-    shingles, ids = words.shingles(rule.shingle_words), block.ids[owners(words.offsets)]
+    return words, words.shingles(rule.shingle_words), block.ids[owners(words.offsets)]
+
+
+def _suspects(block: Block, answers: pa.Table, buckets: int, rule: PassageRule) -> pa.Table:
+    """Give the runs of passages with enough shared shingles. `home` is their median first id."""
+    words, shingles, ids = _shingled(block, rule)
     uses, first_ids = look_up(shingles, answers, buckets)
     starts = np.flatnonzero(words.remaining() >= rule.words)
     starts = starts[flags_per_passage(uses > 0, starts, rule.shingles) >= rule.min_common]
@@ -121,12 +129,15 @@ def _suspect_stretches(block: Block, answers: pa.Table, buckets: int, rule: Pass
     )
 
 
-def _contents(shingles: np.ndarray, uses: np.ndarray, firsts: np.ndarray, ends: np.ndarray) -> Columns:
+def _contents(
+    shingles: np.ndarray, uses: np.ndarray, firsts: np.ndarray, ends: np.ndarray
+) -> Columns:
     positions, offsets = ranges(firsts, ends - firsts), offsets_of(ends - firsts)
-    return {
-        name: Texts(values[positions].view(np.uint8), offsets * values.itemsize).to_arrow().cast("binary")
-        for name, values in (("shingles", shingles), ("uses", uses))
-    }
+
+    def as_bytes(values: np.ndarray) -> pa.Array:
+        return Texts(values.view(np.uint8), offsets * values.itemsize).to_arrow().cast("binary")
+
+    return {"shingles": as_bytes(shingles[positions]), "uses": as_bytes(uses[positions])}
 
 
 def _find_repeats(stretches: DataFrame, rule: PassageRule, shelf_shingles: int) -> DataFrame:
@@ -140,41 +151,47 @@ def _find_repeats(stretches: DataFrame, rule: PassageRule, shelf_shingles: int)
         empty = to_arrow_schema(StructType.fromDDL(_FINDINGS)).empty_table()
 
         def on_shelf(table: pa.Table) -> pa.Table:
-            return pa.concat_tables([empty, *search(_Shelf(table, rule))], promote_options="default")
+            findings = search(_Shelf(table, rule))
+            return pa.concat_tables([empty, *findings], promote_options="default")
 
         shelved = rows.repartition(tasks, "shelf").groupBy("shelf")
         return stage(shelved.applyInArrow(on_shelf, _FINDINGS), "findings")
 
     rounds = [searched(residents, _Shelf.search_among_residents)]
-    index = rounds[0].where("kind = 'first'").select(
-        F.explode("keys").alias("key"), F.col("shelf").alias("host"), F.col("id").alias("first_id")
-    )
+    index = _hosts_of_wanted_keys(rounds[0])
     for choose_hosts in (_likeliest_host, _all_hosts):
-        left = rounds[-1].where("kind = 'left'")
-        probes = left.select("block", "position", "id", "shelf", F.explode("keys").alias("key"))
-        visits = stage(choose_hosts(probes, index), "visits")
+        visits = stage(choose_hosts(_keys(rounds[-1], "left"), index), "visits")
         if not visits.isEmpty():
-            guests = left.join(visits, ["block", "position"])
+            guests = rounds[-1].where("kind = 'left'").join(visits, ["block", "position"])
             guests = guests.select("host", *_STRETCH_COLUMNS, F.lit(False))
             rounds.append(searched(residents.union(guests), _Shelf.search_for_guests))
-    found = rounds[0]
-    for later in rounds[1:]:
-        found = found.union(later)
+    found = reduce(DataFrame.union, rounds)
     return found.where("kind = 'repeat'").select("block", "position", "end", "source_id")
 
 
-def _likeliest_host(probes: DataFrame, index: DataFrame) -> DataFrame:
+def _keys(findings: DataFrame, kind: str) -> DataFrame:
+    rows = findings.where(F.col("kind") == kind)
+    return rows.select("block", "position", "id", "shelf", F.explode("keys").alias("key"))
+
+
+def _hosts_of_wanted_keys(findings: DataFrame) -> DataFrame:
+    """List each `host` shelf that has a key of a stretch that is left, and its `first_id` there."""
+    held = _keys(findings, "first").selectExpr("key", "shelf AS host", "id AS first_id")
+    wanted = stage(_keys(findings, "left").select("key").distinct(), "wanted-keys")
+    return stage(held.join(wanted, "key", "semi"), "hosts")
+
+
+def _likeliest_host(wanted: DataFrame, index: DataFrame) -> DataFrame:
     """Each key points to the shelf that had it first. Follow the key that appeared last."""
-    wanted = index.join(probes.select("key").distinct(), "key", "semi")
-    firsts = wanted.groupBy("key").agg(
+    firsts = index.groupBy("key").agg(
         F.min("first_id").alias("first_id"), F.min_by("host", "first_id").alias("host")
     )
-    earlier = probes.join(firsts, "key").where("first_id < id")
+    earlier = wanted.join(stage(firsts, "first-hosts"), "key").where("first_id < id")
     return earlier.groupBy("block", "position").agg(F.max_by("host", "first_id").alias("host"))
 
 
-def _all_hosts(probes: DataFrame, index: DataFrame) -> DataFrame:
-    earlier = probes.join(index, "key").where("first_id < id and host != shelf")
+def _all_hosts(wanted: DataFrame, index: DataFrame) -> DataFrame:
+    earlier = wanted.join(index, "key").where("first_id < id AND host != shelf")
     return earlier.select("block", "position", "host").distinct()
 
 
@@ -191,11 +208,10 @@ class _Shelf:
         self._index = WindowIndex(self._stretches, rule)
 
     def search_among_residents(self) -> list[pa.Table]:
-        _, firsts = np.unique(self._index.keys, return_index=True)
-        firsts = firsts[np.argsort(self._index.ids[firsts])]
-        runs = run_offsets(self._index.ids[firsts])
-        keys = pa.ListArray.from_arrays(runs, self._index.keys[firsts])
-        index = self._findings("first", {"id": self._index.ids[firsts[runs[:-1]]], "keys": keys})
+        ids, offsets, shingles, _ = self._stretches
+        firsts = np.flatnonzero(~pd.Index(shingles).duplicated())
+        bounds, keys = np.searchsorted(firsts, offsets), shingles[firsts].view(np.int64)
+        index = self._findings("first", {"id": ids, "keys": pa.ListArray.from_arrays(bounds, keys)})
         return [index, *self._search(self._is_resident)]
 
     def search_for_guests(self) -> list[pa.Table]:
@@ -225,22 +241,41 @@ class _Shelf:
         _, offsets, shingles, uses = self._stretches
         runs = run_offsets(starts - np.arange(len(starts)), owners_at(offsets, starts))
         firsts, ends = starts[runs[:-1]], starts[runs[1:] - 1] + self._rule.shingles
-        probes = self._index.probes(starts)
-        run, windows = np.divmod(np.unique((owners(runs)[:, None] << 32 | probes)[probes >= 0]), 2**32)
-        bounds = np.searchsorted(run, np.arange(len(runs)))
-        keys = pa.ListArray.from_arrays(bounds, self._index.keys[windows])
+        run, rarest = _rarest_shingles(uses, starts, owners(runs), self._rule)
+        wanted = pd.DataFrame({"run": run, "key": shingles[rarest].view(np.int64)})
+        run, keys = wanted.drop_duplicates().to_numpy().T
+        keys = pa.ListArray.from_arrays(np.searchsorted(run, np.arange(len(runs))), keys)
         contents = _contents(shingles, uses, firsts, ends)
         return self._findings("left", {**self._locate(firsts), **contents, "keys": keys})
 
     def _locate(self, shingles: np.ndarray) -> dict[str, np.ndarray]:
         stretch = owners_at(self._stretches.offsets, shingles)
-        columns = {name: self._rows[name].to_numpy()[stretch] for name in ("block", "id", "position")}
+        names = ("block", "id", "position")
+        columns = {name: self._rows[name].to_numpy()[stretch] for name in names}
         columns["position"] += shingles - self._stretches.offsets[stretch]
         return columns
 
     def _findings(self, kind: str, columns: Columns) -> pa.Table:
         count = len(columns["id"])
-        return pa.table({"kind": pa.repeat(kind, count), "shelf": pa.repeat(self._number, count), **columns})
+        origin = {"kind": pa.repeat(kind, count), "shelf": pa.repeat(self._number, count)}
+        return pa.table({**origin, **columns})
+
+
+def _rarest_shingles(
+    uses: np.ndarray, starts: np.ndarray, runs: np.ndarray, rule: PassageRule
+) -> tuple[np.ndarray, np.ndarray]:
+    """Pair each run of passages with the positions of shingles, one of which any match must hold.
+
+    They are one more than a match may lack. Those that no earlier document has need no search.
+    """
+    found = [np.empty(0, np.int64)]
+    for done in range(0, len(starts), _RANKED_AT_ONCE):
+        part = slice(done, done + _RANKED_AT_ONCE)
+        positions = starts[part, None] + np.arange(rule.shingles)
+        ranked = np.sort(uses[positions].astype(np.int64) << 32 | positions, axis=1)
+        rarest = ranked[:, : rule.shingles - rule.min_common + 1]
+        found.append(pd.unique((runs[part, None] << 32 | rarest & 0xFFFFFFFF)[rarest >> 32 > 0]))
+    return np.divmod(np.sort(np.concatenate(found)), 1 << 32)
 
 
 def _stretches_of(rows: pa.Table) -> Stretches:
