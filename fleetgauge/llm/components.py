@@ -1,6 +1,7 @@
 """Connected components of a graph of links, by union-find within tasks and rounds between them."""
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -13,20 +14,23 @@ from fleetgauge.llm.frames import stage
 def connected_components(links: DataFrame, links_per_task: int = 500_000) -> DataFrame:
     """Turn rows of two linked ids into `id` and `component`, the least id that it can reach.
 
-    An id that is the least of its component gets no row. A link goes to the task of its greater
-    end, so the many links to the root of a large component never meet in one task.
+    An id that is the least of its component gets no row. Links are first united where they lie,
+    which shrinks a hub to one edge per task. After that an edge goes to the task of its greater
+    end, so the many edges to the root of a large component never meet in one task.
     """
-    a, b = links.columns
-    edges = stage(links.select(F.greatest(a, b).alias("id"), F.least(a, b).alias("parent")), "links")
-    tasks = max(1, -(-edges.count() // links_per_task))
-    while True:
-        united = edges.repartition(tasks, "id").mapInArrow(_unite, "id long, parent long")
-        forest = stage(united, "forest")
-        unsettled = stage(_unsettled(forest), "unsettled")
-        if unsettled.isEmpty():
-            return forest.withColumnRenamed("parent", "component")
+
+    def united(edges: DataFrame) -> DataFrame:
+        unite = partial(_unite, 2 * links_per_task)
+        return stage(edges.mapInArrow(unite, "id long, parent long"), "forest")
+
+    links = stage(links.toDF("id", "parent"), "links")
+    tasks = max(1, -(-links.count() // links_per_task))
+    forest = united(links.coalesce(tasks))
+    while not (unsettled := stage(_unsettled(forest), "unsettled")).isEmpty():
         jumped = forest.join(unsettled.toDF("parent", "grandparent"), "parent", "left")
         edges = jumped.select("id", F.coalesce("grandparent", "parent").alias("parent"))
+        forest = united(edges.repartition(tasks, "id"))
+    return forest.withColumnRenamed("parent", "component")
 
 
 def union_find(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -41,10 +45,14 @@ def union_find(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return parents
 
 
-def _unite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace the edges of a task by one edge from each of their ends to its root."""
-    if batches := list(batches):
-        edges = pa.Table.from_batches(batches)
+def _unite(at_once: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace each lot of a task's edges by one edge from each of their ends to its root."""
+    for first in batches:
+        lot, size = [first], first.num_rows
+        while size < at_once and (batch := next(batches, None)) is not None:
+            lot.append(batch)
+            size += batch.num_rows
+        edges = pa.Table.from_batches(lot)
         ends = np.concatenate([edges["id"].to_numpy(), edges["parent"].to_numpy()])
         ids, nodes = np.unique(ends, return_inverse=True)
         roots = ids[union_find(len(ids), *nodes.reshape(2, -1))]
@@ -52,7 +60,7 @@ def _unite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _unsettled(forest: DataFrame) -> DataFrame:
-    """Find the nodes with several parents, or with both parent and child, and their least parent."""
+    """Give the least parent of each node that has several, or has both a parent and a child."""
     roles = forest.union(forest.select("parent", F.lit(None)))
     return (
         roles.groupBy("id")
