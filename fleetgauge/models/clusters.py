@@ -10,7 +10,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetgauge.models.features import DELTAS, deviations
+from fleetgauge.models.features import DELTAS, flagged_deviations
 from fleetgauge.schema import DEVICE_HOUR
 from fleetgauge.scratch import spill
 
@@ -34,8 +34,8 @@ def cluster_anomalies(readings: DataFrame, k: int = PATTERNS) -> DataFrame:
     Clusters are numbered from the largest down. None is empty, so there are fewer than `k` only if
     there are fewer distinct points.
     """
-    flagged = deviations(readings).where("flagged").select(*DEVICE_HOUR, "timestamp", *DELTAS)
-    points = spill(flagged, "flagged-points")
+    flagged = flagged_deviations(readings).where("flagged")
+    points = spill(flagged.select(*DEVICE_HOUR, "timestamp", *DELTAS), "flagged-points")
     origin = [0.0] * len(DELTAS)
     centers = [origin] if points.isEmpty() else settle(points, _fit(points, k), k)
     center = F.lit([list(point) for point in centers])[F.col("cluster")]

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetgauge.models.features import DELTAS, deviations
+from fleetgauge.models.features import DELTAS, deviations, flagged_deviations
 from fleetgauge.models.gaussian import fit_gaussians, is_invertible, squared_distance
 from fleetgauge.operators.skew import broadcast_if_small
 from fleetgauge.schema import DEVICE_HOUR
@@ -19,7 +19,8 @@ def fit_device_models(readings: DataFrame) -> DataFrame:
 
     A device with too few readings, or whose sensors do not vary in all directions, gets none.
     """
-    models = fit_gaussians(deviations(readings).where("NOT flagged"), DELTAS, ["device_id"])
+    calm = flagged_deviations(readings).where("NOT flagged")
+    models = fit_gaussians(calm, DELTAS, ["device_id"])
     return models.where((F.col("training_rows") >= MIN_TRAINING_ROWS) & is_invertible())
 
 

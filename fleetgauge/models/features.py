@@ -6,21 +6,39 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.robust import DEFAULT_THRESHOLD
-from fleetgauge.operators.baselines import with_baselines
-from fleetgauge.operators.cleaning import drop_null_keys, finite_device_readings
-from fleetgauge.operators.detection import any_flagged
+from fleetgauge.operators.baselines import attach_baselines, with_baselines
+from fleetgauge.operators.cleaning import drop_null_keys, finite_device_readings, is_all_finite
+from fleetgauge.operators.detection import any_flagged, scorable
+from fleetgauge.operators.skew import split_by_size
 from fleetgauge.schema import DEVICE_HOUR, SENSORS
 
 DELTAS = ("delta_a", "delta_b", "delta_c")
 READING_KEYS = ("device_id", "timestamp")
 NORMAL = "normal"
 
+_READING = (*DEVICE_HOUR, "timestamp", *SENSORS)
 
-def deviations(readings: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
-    """Give finite readings their baselines, their `DELTAS` from the medians, and `flagged`."""
-    usable = finite_device_readings(readings).select(*DEVICE_HOUR, "timestamp", *SENSORS)
+
+def deviations(readings: DataFrame) -> DataFrame:
+    """Give finite readings their baselines, and their `DELTAS` from the medians."""
+    return _with_deltas(with_baselines(finite_device_readings(readings).select(*_READING)))
+
+
+def flagged_deviations(readings: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+    """Like `deviations`, with the detector's verdict as `flagged`.
+
+    The detector keeps infinite readings in its baselines, so it needs medians of its own.
+    """
+    usable = scorable(readings).select(*_READING)
+    judged = with_baselines(usable).select(*_READING, any_flagged(threshold).alias("flagged"))
+    finite = is_all_finite()
+    groups = split_by_size(judged.where(finite), DEVICE_HOUR, measure=usable.where(finite))
+    return _with_deltas(attach_baselines(groups, DEVICE_HOUR, SENSORS))
+
+
+def _with_deltas(baselined: DataFrame) -> DataFrame:
     deltas = {delta: F.expr(f"{name} - {name}_median") for delta, name in zip(DELTAS, SENSORS)}
-    return with_baselines(usable).withColumns({**deltas, "flagged": any_flagged(threshold)})
+    return baselined.withColumns(deltas)
 
 
 def split_reviews(reviews: DataFrame, cutoff: datetime) -> tuple[DataFrame, DataFrame]:

@@ -63,7 +63,9 @@ def separation(scored: DataFrame, reviews: DataFrame) -> float | None:
     with cached(pairs):
         if pairs.select("label").distinct().count() < 2:
             return None
-        area = BinaryClassificationEvaluator(rawPredictionCol="outlier_score", weightCol="weight")
+        area = BinaryClassificationEvaluator(
+            rawPredictionCol="outlier_score", weightCol="weight", numBins=0
+        )
         return area.evaluate(pairs)
 
 

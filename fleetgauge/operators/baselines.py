@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.robust import sorted_baseline
-from fleetgauge.operators.medians import MedianMethod, exact_medians, large_baselines, large_series
+from fleetgauge.operators.medians import large_baselines, large_series
 from fleetgauge.operators.skew import SplitGroups, broadcast_if_small, group_small, split_by_size
 from fleetgauge.schema import DEVICE_HOUR, SENSORS
 from fleetgauge.scratch import checkpoint
@@ -44,17 +44,12 @@ def with_baselines(
     return attach_baselines(split_by_size(readings, keys), keys, metrics)
 
 
-def attach_baselines(
-    groups: SplitGroups,
-    keys: Sequence[str],
-    metrics: Sequence[str],
-    large_medians: MedianMethod = exact_medians,
-) -> DataFrame:
+def attach_baselines(groups: SplitGroups, keys: Sequence[str], metrics: Sequence[str]) -> DataFrame:
     """Do the work of `with_baselines` on rows that the caller has already split."""
     attached = _attach_to_small(groups.small, keys, metrics)
     if groups.large is None:
         return attached
-    return attached.unionByName(_attach_to_large(groups.large, keys, metrics, large_medians))
+    return attached.unionByName(_attach_to_large(groups.large, keys, metrics))
 
 
 def widen_baselines(
@@ -89,10 +84,8 @@ def _attach_to_small(small: DataFrame, keys: Sequence[str], metrics: Sequence[st
     )
 
 
-def _attach_to_large(
-    large: DataFrame, keys: Sequence[str], metrics: Sequence[str], medians_of: MedianMethod
-) -> DataFrame:
+def _attach_to_large(large: DataFrame, keys: Sequence[str], metrics: Sequence[str]) -> DataFrame:
     with large_series(large, keys, metrics) as series:
-        per_series = series.named(large_baselines(series, medians_of))
+        per_series = series.named(large_baselines(series))
     per_group = checkpoint(widen_baselines(per_series, keys, metrics))
     return large.join(broadcast_if_small(per_group), list(keys))

@@ -4,7 +4,7 @@ The values never move: each task summarises those that it holds, and only summar
 """
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import reduce
@@ -20,9 +20,6 @@ from fleetgauge.session import cached, scoped_settings
 _BINS_PER_DOUBLING = 1 << 7
 _BINS_PER_RANGE = 1 << 13
 
-# The sketch misplaces a median by at most one part in this many of the series' length.
-_SKETCH_ACCURACY = 1_000
-
 # A table with a few numbers for each of this many series takes about 30 MB.
 _MAX_BROADCAST_SERIES = 500_000
 
@@ -52,9 +49,6 @@ class LargeSeries:
         return self.names.join(per_series, "series").drop("series")
 
 
-MedianMethod = Callable[[LargeSeries], DataFrame]
-
-
 @contextmanager
 def large_series(
     readings: DataFrame, keys: Sequence[str], metrics: Sequence[str]
@@ -101,23 +95,13 @@ def exact_medians(series: LargeSeries) -> DataFrame:
     return reduce(DataFrame.unionByName, found).select("series", "n", median.alias("median"))
 
 
-def approximate_medians(series: LargeSeries) -> DataFrame:
-    """Estimate `(series, n, median)` in a single pass, with a mergeable quantile sketch."""
-    estimates = series.values.groupBy("series").agg(
-        F.count("*").alias("n"),
-        F.percentile_approx("value", 0.5, _SKETCH_ACCURACY).alias("median"),
-    )
-    # An estimate depends on the order in which sketches merge, so it must be made only once.
-    return checkpoint(estimates)
-
-
-def large_baselines(series: LargeSeries, medians_of: MedianMethod = exact_medians) -> DataFrame:
+def large_baselines(series: LargeSeries) -> DataFrame:
     """Give `(series, n, median, mad)`. Without a finite median the MAD is NaN."""
-    medians = medians_of(series)
+    medians = exact_medians(series)
     deviations = series.beside(medians.where(is_finite(F.col("median")))).select(
         "series", F.abs(F.col("value") - F.col("median")).alias("value")
     )
-    mads = medians_of(replace(series, values=deviations)).selectExpr("series", "median AS mad")
+    mads = exact_medians(replace(series, values=deviations)).selectExpr("series", "median AS mad")
     return medians.join(mads, "series", "left").fillna(math.nan, ["mad"])
 
 

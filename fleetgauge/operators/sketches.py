@@ -1,13 +1,12 @@
 """Estimates from summaries of bounded size, for when exact answers are not worth their cost."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetgauge.operators.baselines import attach_baselines
 from fleetgauge.operators.cleaning import finite_device_readings, is_all_finite
-from fleetgauge.operators.medians import approximate_medians
-from fleetgauge.operators.skew import max_group_rows, split_by_size
+from fleetgauge.operators.skew import broadcast_if_small
 from fleetgauge.schema import DEVICE_HOUR, HOUR_KEYS, SENSORS
+from fleetgauge.scratch import spill
 
 QUANTILES = {"p01": 0.01, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
 
@@ -17,20 +16,30 @@ _QUANTILE_ACCURACY = 1_000
 # 2^14 registers take at most 16 KB, and give a standard error of 0.8%.
 _HLL_REGISTER_BITS = 14
 
-# Below this size, sorting a series is cheaper than sketching it.
-_MIN_SKETCHED_ROWS = 10_000
-
 
 def with_approximate_baselines(readings: DataFrame) -> DataFrame:
-    """Like `with_baselines` on finite readings, but long device-hours get theirs from sketches.
+    """Like `with_baselines` on finite readings, but every series gets its figures from sketches.
 
-    That needs two passes over them, where exact answers need four to ten. Each estimate lies
-    within 0.1% of the middle by rank.
+    That takes two passes whatever a series' length, and never gathers its values in one task. Each
+    estimate lies within 0.1% of the middle by rank.
     """
     usable = finite_device_readings(readings).select(*DEVICE_HOUR, "timestamp", *SENSORS)
-    max_sorted = min(_MIN_SKETCHED_ROWS, max_group_rows(readings.sparkSession))
-    groups = split_by_size(usable, DEVICE_HOUR, max_sorted)
-    return attach_baselines(groups, DEVICE_HOUR, SENSORS, approximate_medians)
+
+    def middle(value: Column) -> Column:
+        return F.percentile_approx(value, 0.5, _QUANTILE_ACCURACY)
+
+    def beside(rows: DataFrame, figures: list[Column]) -> DataFrame:
+        # An estimate depends on the order in which sketches merge, so it is made once and stored.
+        # The join has a key of its own. No later step can then rely on its partitioning, which
+        # leaves Spark free to split a hot device-hour.
+        group = F.struct(*DEVICE_HOUR).alias("group")
+        estimates = broadcast_if_small(spill(rows.groupBy(group).agg(*figures), "estimates"))
+        return usable.select("*", group).join(estimates, "group").drop("group")
+
+    centred = beside(usable, [middle(F.col(name)).alias(f"{name}_median") for name in SENSORS])
+    medians = [F.max(f"{name}_median").alias(f"{name}_median") for name in SENSORS]
+    mads = [middle(F.expr(f"abs({name} - {name}_median)")).alias(f"{name}_mad") for name in SENSORS]
+    return beside(centred, medians + mads)
 
 
 def device_sketches(curated: DataFrame) -> DataFrame:

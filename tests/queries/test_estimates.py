@@ -6,7 +6,7 @@ from fleetgauge.operators.sketches import QUANTILES
 from fleetgauge.queries import estimates
 from fleetgauge.queries.sql_fragments import CURATED
 from tests.support import brute_force
-from tests.support.compare import rows_of, tuples_of
+from tests.support.compare import assert_same_rows, rows_of, tuples_of
 
 
 def assert_near_quantile(estimate, values, quantile, slack):
@@ -14,10 +14,10 @@ def assert_near_quantile(estimate, values, quantile, slack):
     assert sum(value > estimate for value in values) <= (1 - quantile + slack) * len(values)
 
 
-@pytest.mark.parametrize("max_sorted", [20, 100_000], ids=["sketched", "sorted"])
-def test_approx_detect_anomalies(spark, data_dir, finite_series, max_group_rows, max_sorted):
-    with max_group_rows(max_sorted):
-        result = rows_of(estimates.approx_detect_anomalies(spark, data_dir))
+def test_approx_detect_anomalies(spark, data_dir, finite_series, max_group_rows):
+    result = rows_of(estimates.approx_detect_anomalies(spark, data_dir))
+    with max_group_rows(20):
+        assert_same_rows(estimates.approx_detect_anomalies(spark, data_dir), result)
     assert len(result) == len(finite_series)
     for row in result:
         values = finite_series[row["dt"], row["hour"], row["device_id"], row["metric"]]

@@ -1,5 +1,7 @@
 """The models against brute force or held-out verdicts, on the sample readings."""
 
+from operator import itemgetter
+
 import numpy as np
 import pytest
 
@@ -13,15 +15,17 @@ from tests.support.compare import assert_same_rows, rows_of
 
 
 @pytest.fixture(scope="module")
-def points(finite_rows):
-    """Each finite reading with its deltas and whether any of its sensors is flagged."""
+def points(reading_rows, finite_rows):
+    """Each finite reading with its deltas, and whether the detector flags it among all readings."""
+    values = itemgetter("dt", "hour", "device_id", *SENSORS)
+    flagged = set(map(values, brute_force.anomalies(reading_rows)))
     scored = brute_force.scores(finite_rows)
     triples = (scored[start : start + 3] for start in range(0, len(scored), 3))
     return [
         {
             **triple[0],
             **{name: one["value"] - one["median"] for name, one in zip(DELTAS, triple)},
-            "flagged": any(abs(one["robust_z"]) >= 3.5 for one in triple),
+            "flagged": values(triple[0]) in flagged,
         }
         for triple in triples
     ]

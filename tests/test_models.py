@@ -7,6 +7,7 @@ from pyspark.ml import PipelineModel
 
 from fleetgauge.models import classifier, covariance, fleet
 from fleetgauge.models.clusters import cluster_anomalies, settle
+from fleetgauge.models.features import flagged_deviations
 from fleetgauge.models.threshold import tune_threshold
 from fleetgauge.sources.datasets import SCHEMAS
 from tests.support.compare import rows_of, tuples_of
@@ -73,3 +74,11 @@ def test_without_examples_the_lowest_threshold_is_chosen(spark):
     rated = rows_of(tune_threshold(readings_frame(spark, []), reviews, at(24)))
     assert len(rated) == 17
     assert [(row["threshold"], row["train_f1"]) for row in rated if row["chosen"]] == [(2, 0)]
+
+
+def test_an_infinite_reading_counts_for_the_flag_but_not_for_the_deltas(spark):
+    # 9 scores 4.38 among the finite values, but only 2.02 once infinity moves the baseline.
+    rows = series([1, 2, 3, 9]) + series([1, 2, 3, 9, math.inf], device_id="d2")
+    nines = flagged_deviations(readings_frame(spark, rows)).where("sensor_a > 3")
+    found = tuples_of(nines, "device_id", "flagged", "delta_a")
+    assert found == [("d1", True, 6.5), ("d2", False, 6.5)]
