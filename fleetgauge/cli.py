@@ -3,20 +3,24 @@
 import argparse
 import logging
 import pkgutil
+import time
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetgauge.functions.coerce import TIME_FORMATS
 from fleetgauge.functions.robust import DEFAULT_THRESHOLD
 from fleetgauge.hours import Hour
 from fleetgauge.operators.reports import today
 from fleetgauge.plans.backfill import DEFAULT_FIRST_HOUR, backfill
 from fleetgauge.plans.compaction import compact
 from fleetgauge.plans.hourly import run_hour
+from fleetgauge.plans.reconciliation import reconcile
 from fleetgauge.plans.report_script import run_reports
+from fleetgauge.plans.retention import roll_up_and_expire
 from fleetgauge.queries import find_queries
-from fleetgauge.schema import STREAM_RECORDS
 from fleetgauge.session import build_session
 from fleetgauge.sources.catalog import DEFAULT_DATABASE, Catalog
 from fleetgauge.sources.payloads import keyed_records
@@ -26,9 +30,15 @@ from fleetgauge.sources.store import Store
 from fleetgauge.streaming.curation import HourlyAlerts, StreamCuration
 from fleetgauge.streaming.detection import WindowDetection
 from fleetgauge.streaming.device_state import DeviceState
-from fleetgauge.streaming.file_refresh import FileRefresh, announced_files, polled_files
+from fleetgauge.streaming.file_refresh import FileRefresh, announced_files
 from fleetgauge.streaming.history import HistoryScoring
-from fleetgauge.streaming.job import StreamJob
+from fleetgauge.streaming.job import (
+    ARRIVAL_SLACK,
+    TRIGGER_BYTES,
+    StreamJob,
+    arriving_records,
+    follow,
+)
 from fleetgauge.streaming.panel import SensorPanel
 from fleetgauge.streaming.raw_delivery import RawDelivery
 from fleetgauge.streaming.resends import ResendFilter
@@ -84,6 +94,11 @@ _OPTIONS = {
     "--ledger": {"help": "folder that records finished hours, so that a restart can resume"},
     "--landing-log": {"help": "folder of Parquet files with the paths of new raw files"},
     "--database": {"default": DEFAULT_DATABASE},
+    "--register-in": {"metavar": "DATABASE", "help": "keep the tables of this database current"},
+    "--time-formats": {"nargs": "+", "choices": TIME_FORMATS, "default": (), "help": "besides ISO"},
+    "--before": {"type": date.fromisoformat, "required": True, "help": "first day to keep in full"},
+    "--slack": {"type": float, "default": ARRIVAL_SLACK.seconds, "help": "seconds out of order"},
+    "--trigger-bytes": {"type": int, "default": TRIGGER_BYTES, "help": "most input of one batch"},
     "--every": {"type": float, "help": "seconds between batches; by default catch up and stop"},
     "--notify": {"type": _function, "help": "module:function that sends an alert"},
     "--sender": {"type": _function, "required": True, "help": "module:function"},
@@ -110,31 +125,40 @@ def _parser() -> argparse.ArgumentParser:
         for option in options:
             command.add_argument(option, **_OPTIONS[option])
 
-    hourly_job = "--raw", "--out", "--threshold", "--notify"
+    hourly_job = "--raw", "--out", "--threshold", "--notify", "--register-in", "--time-formats"
     add("run-hour", _run_hour, "--time", *hourly_job)
     add("backfill", _backfill, "--first", "--last", *hourly_job, "--ledger")
     add("watch", _watch, *hourly_job, "--landing-log", "--every")
     add("send-alerts", _send_alerts, "notifier", "--out")
+    add("reconcile", _reconcile, "--out", "--threshold", "--notify")
+    add("expire", _expire, "--out", "--before")
     add("compact", _compact, "--first", "--last", "--raw", "--to")
     add("reports", _reports, "--out", "--to", "--day", "--earlier-day", "--database")
     add("publish", _publish, "--input", "--sender")
     add("baselines", _baselines, "--input", "--out")
-    add("stream", _stream, "job", "--input", "--out", "--every")
+    stream_job = "--threshold", "--notify", "--slack", "--trigger-bytes"
+    add("stream", _stream, "job", "--input", "--out", "--every", *stream_job)
     add("query", _query, "name", "--data-dir")
     return parser
 
 
+def _job_options(args: argparse.Namespace) -> dict:
+    return {"database": args.register_in, "time_formats": args.time_formats}
+
+
 def _run_hour(spark: SparkSession, args: argparse.Namespace) -> None:
     """Curate one hour of raw files, detect its anomalies, and alert if there is a notifier."""
     target = Store(spark, args.out).outbox(args.notify) if args.notify else None
-    print(run_hour(spark, args.time, args.raw, args.out, args.threshold, target))
+    hour_and_roots = args.time, args.raw, args.out
+    print(run_hour(spark, *hour_and_roots, args.threshold, target, **_job_options(args)))
 
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> int:
     """Process a range of past hours. The exit status is 1 if any lacked a required field."""
     span_and_roots = args.first, args.last, args.raw, args.out
     target = Store(spark, args.out).outbox(args.notify)
-    outcomes = backfill(spark, *span_and_roots, args.threshold, target=target, ledger=args.ledger)
+    options = {"target": target, "ledger": args.ledger, **_job_options(args)}
+    outcomes = backfill(spark, *span_and_roots, args.threshold, **options)
     for outcome in outcomes:
         print(outcome.hour.folder, outcome.status, *outcome.missing_fields)
     return int(any(outcome.missing_fields for outcome in outcomes))
@@ -143,9 +167,25 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> int:
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Refresh every hour in which raw files have landed since the last time."""
     zone = RawZone(spark, args.raw)
-    job = FileRefresh(spark, args.out, zone, args.threshold, args.notify)
-    files = announced_files(spark, args.landing_log) if args.landing_log else polled_files(zone)
-    _run_stream(job, files, args.every)
+    job = FileRefresh(spark, args.out, zone, args.threshold, args.notify, **_job_options(args))
+    if args.landing_log:
+        _run_stream(job, announced_files(spark, args.landing_log), args.every)
+        return
+    job.poll()
+    while args.every is not None:
+        time.sleep(args.every)
+        job.poll()
+
+
+def _reconcile(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Mend the hours whose stored anomalies are not those of their curated rows at a threshold."""
+    found = reconcile(spark, args.out, args.threshold, args.notify)
+    print(f"mended {found.where('missing + surplus > 0').count()} hours")
+
+
+def _expire(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Replace the curated rows before a day with hourly summaries per device."""
+    print(f"expired {len(roll_up_and_expire(spark, args.out, str(args.before)))} hours")
 
 
 def _send_alerts(spark: SparkSession, args: argparse.Namespace) -> int:
@@ -183,8 +223,13 @@ def _baselines(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a streaming job on the stream records that arrive in a folder."""
-    records = spark.readStream.schema(STREAM_RECORDS).parquet(args.input)
-    _run_stream(STREAM_JOBS[args.job](spark, args.out), records, args.every)
+    kind = STREAM_JOBS[args.job]
+    given = {"threshold": args.threshold, "notify": args.notify}
+    options = {field.name: given[field.name] for field in fields(kind) if field.name in given}
+    if args.notify and "notify" not in options:
+        raise SystemExit(f"The job {args.job} sends no alerts")
+    job = kind(spark, args.out, slack=timedelta(seconds=args.slack), **options)
+    _run_stream(job, arriving_records(spark, args.input, args.trigger_bytes), args.every)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -196,5 +241,4 @@ def _run_stream(job: StreamJob, records: DataFrame, every: float | None) -> None
     if every is None:
         job.catch_up(records)
     else:
-        job.start(records, timedelta(seconds=every))
-        job.spark.streams.awaitAnyTermination()
+        follow(job.start(records, timedelta(seconds=every)))

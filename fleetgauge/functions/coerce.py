@@ -4,6 +4,9 @@ Spark's casts alone are too lenient for device data: they read `71F` and `0x1p4`
 give a bare `07:41:09` today's date. Each cast here therefore sits behind a pattern.
 """
 
+from collections.abc import Callable, Sequence
+from functools import partial
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,7 +18,9 @@ _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _CLOCK = r"\d\d:\d\d(?::\d\d(?:\.\d++)?)?"
 _ZONE = r"(?:Z|[+-]\d\d:\d\d)"
 _TIME = rf"\A{_DATE}(?:[T ]{_CLOCK}{_ZONE}?)?\z"
+_SLASHED = r"\A(\d\d)/(\d\d)/(\d{4}) (\d\d:\d\d)\z"
 
+_MICROSECOND_DIGITS = 16
 _DATE_LENGTH = len("YYYY-MM-DD")
 _MINUTE_LENGTH = len("YYYY-MM-DDTHH:MM")
 
@@ -39,12 +44,39 @@ def to_instant(text: Column) -> Column:
     return F.when(text.rlike(_TIME), zoned.try_cast("timestamp_ltz"))
 
 
-def typed_reading(fields: Column) -> Column:
+def _from_epoch(digits: int, text: Column) -> Column:
+    """Ten digits are seconds, and each further digit is a decimal place of them."""
+    micros = F.rpad(text, _MICROSECOND_DIGITS, "0").try_cast("long")
+    return F.when(text.rlike(rf"\A\d{{{digits}}}\z"), F.timestamp_micros(micros))
+
+
+def _from_slashes(as_iso: str, text: Column) -> Column:
+    return F.when(text.rlike(_SLASHED), to_instant(F.regexp_replace(text, _SLASHED, as_iso)))
+
+
+# The formats that a caller may accept besides ISO-8601. All are in UTC.
+TIME_FORMATS: dict[str, Callable[[Column], Column]] = {
+    "epoch_seconds": partial(_from_epoch, 10),
+    "epoch_millis": partial(_from_epoch, 13),
+    "epoch_micros": partial(_from_epoch, 16),
+    "epoch_nanos": partial(_from_epoch, 19),
+    "month_first": partial(_from_slashes, "$3-$1-$2 $4"),
+    "day_first": partial(_from_slashes, "$3-$2-$1 $4"),
+}
+
+
+def instants_by_format(text: Column, time_formats: Sequence[str] = ()) -> dict[str, Column]:
+    """Read a time as `iso` and in each of the named `TIME_FORMATS`, in the order of preference."""
+    others = {name: TIME_FORMATS[name](F.trim(text)) for name in time_formats}
+    return {"iso": to_instant(text), **others}
+
+
+def typed_reading(fields: Column, time_formats: Sequence[str] = ()) -> Column:
     """Expand a map or struct of text into the six typed columns of a reading.
 
     Going through a generator keeps the optimizer from copying the parsing into each later filter.
     """
     typed = {name: fields[name] for name in READING_FIELDS}
-    typed["timestamp"] = to_instant(typed["timestamp"])
+    typed["timestamp"] = F.coalesce(*instants_by_format(typed["timestamp"], time_formats).values())
     typed.update({sensor: to_number(typed[sensor]) for sensor in SENSORS})
     return F.inline(F.array(F.struct(*(value.alias(name) for name, value in typed.items()))))

@@ -7,7 +7,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetgauge.functions.coerce import typed_reading
+from fleetgauge.functions.coerce import instants_by_format, typed_reading
 from fleetgauge.functions.quoting import sql_name
 from fleetgauge.functions.robust import is_finite
 from fleetgauge.schema import HOUR_KEYS, READING_FIELDS, REQUIRED_FIELDS, SENSORS
@@ -34,10 +34,23 @@ def coerce_columns(records: DataFrame) -> DataFrame:
     return records.select(typed_reading(F.struct(*READING_FIELDS)), *others)
 
 
-def coerce_fields(records: DataFrame) -> DataFrame:
+def recover_timestamps(records: DataFrame, time_formats: Sequence[str]) -> DataFrame:
+    """Type `timestamp` by the first format that fits; add `timestamp_text` and `time_format`."""
+    instants = instants_by_format(F.col("timestamp"), time_formats)
+    names = (F.when(instant.isNotNull(), name) for name, instant in instants.items())
+    return records.select(
+        F.col("timestamp").alias("timestamp_text"),
+        F.coalesce(*instants.values()).alias("timestamp"),
+        F.coalesce(*names).alias("time_format"),
+        *(name for name in records.columns if name != "timestamp"),
+    )
+
+
+def coerce_fields(records: DataFrame, time_formats: Sequence[str] = ()) -> DataFrame:
     """Add the typed reading to records with a `fields` map, and the unknown fields as `extra`."""
     extra = F.map_filter("fields", lambda name, _: ~name.isin(*READING_FIELDS))
-    return records.select("*", typed_reading(F.col("fields"))).withColumn("extra", extra)
+    typed = records.select("*", typed_reading(F.col("fields"), time_formats))
+    return typed.withColumn("extra", extra)
 
 
 def is_complete(metrics: Sequence[str] = SENSORS) -> Column:

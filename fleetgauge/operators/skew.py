@@ -1,11 +1,14 @@
 """Keep groups that are too large for one task away from plans that gather a group in one place."""
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
+from fleetgauge.session import scoped_settings
+
 MAX_GROUP_ROWS_SETTING = "spark.fleetgauge.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 250_000
 
@@ -14,6 +17,7 @@ DEFAULT_MAX_GROUP_ROWS = 250_000
 _SLOTS = 1 << 20
 
 _MAX_BROADCAST_BYTES = 32 << 20
+_NO_LIMIT = (1 << 63) - 1
 
 
 class SplitGroups(NamedTuple):
@@ -28,6 +32,12 @@ def max_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
 
 
+def largest_group_known(spark: SparkSession, rows: int) -> AbstractContextManager:
+    """Spare `split_by_size` its count inside a block, if the largest group is known to fit."""
+    fits = rows <= max_group_rows(spark)
+    return scoped_settings(spark, {MAX_GROUP_ROWS_SETTING: str(_NO_LIMIT)} if fits else {})
+
+
 def split_by_size(
     rows: DataFrame,
     keys: Sequence[str],
@@ -49,6 +59,8 @@ def split_by_size(
     spark = rows.sparkSession
     if max_rows is None:
         max_rows = max_group_rows(spark)
+    if max_rows == _NO_LIMIT:
+        return SplitGroups(rows, None)
     crowded = (
         (rows if measure is None else measure)
         .groupBy(F.xxhash64(*keys).alias("group_hash"))

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from fleetgauge.hours import Hour, with_hourly
 from fleetgauge.operators.cleaning import coerce_fields, is_complete
 from fleetgauge.schema import HOUR_KEYS
-from fleetgauge.scratch import checkpoint
-from fleetgauge.session import cached, task_count
+from fleetgauge.scratch import checkpoint, staged
+from fleetgauge.session import task_count
 from fleetgauge.sources.ingest import read_records, records_as_json
 from fleetgauge.sources.raw_zone import RawZone
 from fleetgauge.sources.storage import partition_writer, qualified
@@ -39,7 +39,7 @@ def compact(
     if qualified(spark, source.root) == qualified(spark, target.root):
         raise ValueError("Compaction needs a root other than that of the originals")
 
-    with cached(records_as_json(source.files(hours))) as lines:
+    with staged(records_as_json(source.files(hours)), "lines") as lines:
         originals = checkpoint(
             lines.groupBy(*HOUR_KEYS)
             .agg(

@@ -8,8 +8,9 @@ from fleetgauge.functions.coerce import to_number
 from fleetgauge.functions.robust import DEFAULT_THRESHOLD
 from fleetgauge.hours import Hour, count_by_hour
 from fleetgauge.operators.cleaning import coerce_columns, is_complete, loss_account, require_columns
+from fleetgauge.operators.skew import largest_group_known
 from fleetgauge.plans.hourly import detect
-from fleetgauge.schema import CURATED, READINGS, SENSORS
+from fleetgauge.schema import CURATED, DEVICE_HOUR, HOUR_KEYS, READINGS, SENSORS
 from fleetgauge.scratch import checkpoint
 from fleetgauge.sources.hourly_table import HourlyTable
 from fleetgauge.sources.store import Store
@@ -21,14 +22,27 @@ def store_curated(readings: DataFrame, store: Store) -> list[Hour]:
     """Replace the curated rows of every hour in `readings`, and return those hours."""
     require_columns(readings, READINGS.names)
     counts = count_by_hour(readings, is_complete())
-    no_extras = F.create_map().cast(CURATED["extra"].dataType)
-    store.curated.replace(readings.where(is_complete()).withColumn("extra", no_extras), counts)
+    _replace_curated(readings, store, counts)
     return sorted(counts)
 
 
 def store_tables(readings: DataFrame, store: Store, threshold: float = DEFAULT_THRESHOLD) -> None:
-    """Replace the curated and the anomaly rows of every hour in `readings`."""
-    detect(readings, store, dict.fromkeys(store_curated(readings, store), threshold))
+    """Replace the curated and the anomaly rows of every hour in `readings`.
+
+    One pass sizes both the hours, for the files, and the device-hours, for the detector.
+    """
+    require_columns(readings, READINGS.names)
+    groups = readings.groupBy(*DEVICE_HOUR).agg(F.count_if(is_complete()).alias("rows"))
+    sizes = groups.groupBy(*HOUR_KEYS).agg(F.sum("rows"), F.max("rows")).collect()
+    counts = {Hour(dt, hour): rows for dt, hour, rows, _ in sizes}
+    _replace_curated(readings, store, counts)
+    with largest_group_known(store.spark, max((largest for *_, largest in sizes), default=0)):
+        detect(readings, store, dict.fromkeys(counts, threshold))
+
+
+def _replace_curated(readings: DataFrame, store: Store, counts: dict[Hour, int]) -> None:
+    no_extras = F.create_map().cast(CURATED["extra"].dataType)
+    store.curated.replace(readings.where(is_complete()).withColumn("extra", no_extras), counts)
 
 
 def quarantine_table(spark: SparkSession, path: str) -> HourlyTable:

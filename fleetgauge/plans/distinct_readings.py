@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 from fleetgauge.functions.clock import hour_partition, hour_text
 from fleetgauge.schema import READING_FIELDS
 from fleetgauge.sources.keyed_table import KeyedTable
+from fleetgauge.sources.storage import partition_writer, read_parquet
 
-_SCHEMA = """
+_READING = """
     timestamp timestamp, device_id string, sensor_a double, sensor_b double, sensor_c double,
-    location string, arrivals array<struct<dt: string, hour: string, copies: bigint>>,
-    taken_on string
+    location string
 """
+_ARRIVAL = "struct<dt: string, hour: string, copies: bigint>"
 
 
 class DistinctReadings:
@@ -20,22 +21,35 @@ class DistinctReadings:
     Each reading remembers its copies per day of arrival, so loading a day again replaces that
     day's entry and adds nothing. The table is partitioned by the day on which a reading was taken.
     All copies agree on that, so a load rewrites only the few days that its readings date from.
+
+    Readings with no time, or from a clock that was reset, would all pile up in a few partitions
+    that every load rewrites. Those dated outside `years` are therefore stored by their day of
+    arrival, and are merged when they are read.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._table = KeyedTable(spark, path, _SCHEMA, READING_FIELDS, "taken_on")
+    def __init__(self, spark: SparkSession, path: str, years: range = range(2020, 2050)):
+        schema = f"{_READING}, arrivals array<{_ARRIVAL}>, taken_on string"
+        self._table = KeyedTable(spark, path, schema, READING_FIELDS, "taken_on")
+        self._undated, self._years = f"{path}.undated", years
 
     def load(self, curated: DataFrame) -> None:
         """Insert the new readings among `curated`, and update the known ones."""
-        taken_on = F.coalesce(hour_partition("timestamp")["dt"], F.lit("unknown")).alias("taken_on")
+        taken_on = hour_partition("timestamp")["dt"]
+        in_years = taken_on.between(f"{self._years[0]}-01-01", f"{self._years[-1]}-12-31")
+        dated = curated.where(in_years)
         self._table.rewrite(
-            curated.select(taken_on),
-            lambda stored: _add_arrivals(stored, curated).select("*", taken_on),
+            dated.withColumn("taken_on", taken_on),
+            lambda stored: _add_arrivals(stored, dated).withColumn("taken_on", taken_on),
         )
+        undated = _arrivals(curated.where(in_years.isNull() | ~in_years))
+        partition_writer(undated, "dt").parquet(self._undated)
 
     def read(self) -> DataFrame:
         """Give each reading with the `dt` and `hour` of its first arrival, and its `copies`."""
-        return self._table.read().selectExpr(
+        schema = f"{_READING}, arrival {_ARRIVAL}, dt string"
+        undated = read_parquet(self._table.spark, self._undated, schema).groupBy(*READING_FIELDS)
+        merged = undated.agg(F.collect_list("arrival").alias("arrivals"))
+        return self._table.read().drop("taken_on").unionByName(merged).selectExpr(
             *READING_FIELDS,
             "array_min(arrivals).dt AS dt",
             "array_min(arrivals).hour AS hour",
@@ -43,13 +57,16 @@ class DistinctReadings:
         )
 
 
-def _add_arrivals(stored: DataFrame, curated: DataFrame) -> DataFrame:
-    """Copies are counted first, so the second step meets a reading at most once per day."""
+def _arrivals(curated: DataFrame) -> DataFrame:
     first_hour = hour_text(F.min(F.col("hour").cast("int"))).alias("hour")
     arrival = F.struct("dt", first_hour, F.count("*").alias("copies")).alias("arrival")
-    fresh = curated.groupBy(*READING_FIELDS, "dt").agg(arrival)
+    return curated.groupBy(*READING_FIELDS, "dt").agg(arrival)
+
+
+def _add_arrivals(stored: DataFrame, curated: DataFrame) -> DataFrame:
+    """Copies are counted first, so the second step meets a reading at most once per day."""
     both = (
-        stored.unionByName(fresh, allowMissingColumns=True)
+        stored.unionByName(_arrivals(curated), allowMissingColumns=True)
         .repartition(*READING_FIELDS)
         .groupBy(*READING_FIELDS)
         .agg(

@@ -6,7 +6,7 @@ step before has stored: after a failure, running the hours again is all the repa
 """
 
 import logging
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import datetime
 from typing import NamedTuple
 
@@ -25,7 +25,8 @@ from fleetgauge.operators.cleaning import (
 )
 from fleetgauge.operators.detection import detect_anomalies
 from fleetgauge.schema import CURATED, DEVICE_HOUR
-from fleetgauge.session import cached
+from fleetgauge.scratch import staged
+from fleetgauge.sources.catalog import Catalog
 from fleetgauge.sources.ingest import read_records
 from fleetgauge.sources.outbox import Outbox
 from fleetgauge.sources.raw_zone import RawZone
@@ -66,10 +67,14 @@ def run_hour(
     out_root: str,
     threshold: float = DEFAULT_THRESHOLD,
     target: Outbox | None = None,
+    *,
+    database: str | None = None,
+    time_formats: Sequence[str] = (),
 ) -> str:
     """Process the hour that holds `logical_time`.
 
     A failed write fails the run before any alert is made. A failed alert is only logged.
+    `database` and `time_formats` are as for `process_files`.
 
     Returns:
         The folder of the hour's anomalies, or else `no_data`, `no_rows` or `no_anomalies`.
@@ -79,7 +84,8 @@ def run_hour(
     """
     hour, store = Hour.holding(logical_time), Store(spark, out_root)
     files = RawZone(spark, raw_root).files([hour])
-    (outcome,) = process_files(files, store, {hour: threshold})
+    options = {"database": database, "time_formats": time_formats}
+    (outcome,) = process_files(files, store, {hour: threshold}, **options)
     if outcome.missing_fields:
         raise MissingFieldsError(outcome.missing_fields)
     if outcome.records:
@@ -96,16 +102,28 @@ def process_files(
     thresholds: Mapping[Hour, float],
     target: Outbox | None = None,
     on_stored: ProgressHook = lambda table: None,
+    *,
+    database: str | None = None,
+    time_formats: Sequence[str] = (),
 ) -> list[HourOutcome]:
     """Run all steps for the hours in `thresholds`, given all the files of exactly those hours.
 
     An hour without records is left as it is, so that expired raw files erase no history. So is an
     hour that lacks a required field. Any other hour is replaced, even by nothing.
+
+    Args:
+        database: If given, the hours can be read there by table name before any alert goes out.
+        time_formats: The names of the `TIME_FORMATS` to accept besides ISO-8601.
     """
-    curated = {outcome.hour: outcome for outcome in curate(files, store)}
+    catalog = database and Catalog(store, database)
+    if catalog:
+        catalog.declare()
+    curated = {outcome.hour: outcome for outcome in curate(files, store, time_formats)}
     valid = {hour: thresholds[hour] for hour, found in curated.items() if not found.missing_fields}
     on_stored("curated")
     flagged = detect(store.curated.read(valid), store, valid)
+    if catalog:
+        catalog.add_partitions(valid)
     on_stored("anomalies")
     alert(store, valid, target)
     on_stored("alerts")
@@ -116,10 +134,10 @@ def process_files(
     ]
 
 
-def curate(files: DataFrame, store: Store) -> list[HourOutcome]:
+def curate(files: DataFrame, store: Store, time_formats: Sequence[str] = ()) -> list[HourOutcome]:
     """Parse and type files, check each hour's fields, and store the valid hours' complete rows."""
-    typed = coerce_fields(read_records(files))
-    with cached(typed.select(*CURATED.names, absent_fields().alias("absent"))) as readings:
+    typed = coerce_fields(read_records(files), time_formats)
+    with staged(typed.select(*CURATED.names, absent_fields().alias("absent")), "typed") as readings:
         outcomes = [
             HourOutcome(Hour(dt, hour), records, tuple(missing), curated_rows)
             for dt, hour, records, missing, curated_rows in sorted(hour_census(readings).collect())

@@ -1,10 +1,10 @@
 """Run all standing reports against the declared tables, and save their results for dashboards."""
 
 from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from fleetgauge.operators import reports
@@ -49,7 +49,7 @@ def run_reports(catalog: Catalog, day: str, earlier_day: str, out_root: str) ->
     """Save each report as Parquet in `out_root/<name>`, in place of its earlier result.
 
     Returns:
-        `(report, position, row_count)`, counted from what was saved.
+        `(report, position, row_count)`, counted while the report was written.
     """
     spark = catalog.store.spark
     catalog.declare()
@@ -57,15 +57,17 @@ def run_reports(catalog: Catalog, day: str, earlier_day: str, out_root: str) ->
     tables = catalog.table(CURATED_TABLE), catalog.table(ANOMALY_TABLE)
     results = all_reports(*tables, day, earlier_day)
 
-    def save(position: int, name: str) -> DataFrame:
-        results[name].write.mode("overwrite").parquet(f"{out_root}/{name}")
-        saved = spark.read.schema(results[name].schema).parquet(f"{out_root}/{name}")
-        label = F.lit(name).alias("report"), F.lit(position).alias("position")
-        return saved.select(*label, F.count("*").alias("row_count"))
+    def save(name: str) -> int:
+        written = Observation()
+        counted = results[name].observe(written, F.count("*").alias("rows"))
+        counted.write.mode("overwrite").parquet(f"{out_root}/{name}")
+        return written.get["rows"]
 
     with ThreadPoolExecutor(CONCURRENT_REPORTS) as pool:
-        saving = [
-            pool.submit(inheritable_thread_target(spark)(save), position, name)
-            for position, name in enumerate(results, start=1)
-        ]
-    return reduce(DataFrame.union, (count.result() for count in saving))
+        saving = [pool.submit(inheritable_thread_target(spark)(save), name) for name in results]
+    saved = {
+        "report": list(results),
+        "position": pa.array(range(1, len(results) + 1), pa.int32()),
+        "row_count": [count.result() for count in saving],
+    }
+    return spark.createDataFrame(pa.table(saved))

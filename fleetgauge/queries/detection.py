@@ -1,9 +1,12 @@
 """The detector, its parts and its alerts, run over the table of readings."""
 
+import json
+from collections import Counter
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetgauge.functions.robust import DEFAULT_THRESHOLD, nonzero_mad
-from fleetgauge.hours import count_by_hour
+from fleetgauge.hours import Hour, count_by_hour, with_hourly
 from fleetgauge.operators import alerts, detection
 from fleetgauge.operators.baselines import series_baselines
 from fleetgauge.operators.peeling import peel_outliers
@@ -17,8 +20,9 @@ from fleetgauge.queries.sql_fragments import (
     scores_sql,
     values_sql,
 )
-from fleetgauge.schema import DEVICE_HOUR, LOCATION_HOUR
+from fleetgauge.schema import DEVICE_HOUR, HOUR_KEYS, LOCATION_HOUR
 from fleetgauge.sources.outbox import log_alert
+from fleetgauge.sources.store import Store
 
 _SCORE = ("timestamp", "metric", "value", "median", "mad", "robust_z")
 
@@ -84,11 +88,37 @@ TOP_DEVICES_PER_HOUR_SQL = f"""
 """
 
 
-def alert_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the anomalies, then store one alert per hour that has any and send it to the log."""
+def _store_with_alerts(spark: SparkSession, data_dir: str) -> Store:
     source, store = readings(spark, data_dir), new_store(spark)
-    outbox = store.outbox(notify=log_alert)
     thresholds = dict.fromkeys(count_by_hour(source), DEFAULT_THRESHOLD)
     hourly.detect(source, store, thresholds)
-    hourly.alert(store, thresholds, outbox)
+    hourly.alert(store, thresholds, store.outbox())
+    return store
+
+
+def alert_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the anomalies, then store one alert per hour that has any and send it to the log."""
+    outbox = _store_with_alerts(spark, data_dir).outbox(notify=log_alert)
+    outbox.deliver()
     return outbox.table.read()
+
+
+def alert_redelivery(spark: SparkSession, data_dir: str, passes: int = 3) -> DataFrame:
+    """A drill: deliver the outbox through a notifier that fails, and count what becomes of it.
+
+    The notifier refuses the alert for hour h of a day on its first h mod 4 offers.
+    """
+    store, offers, kept = _store_with_alerts(spark, data_dir), Counter(), Counter()
+
+    def unreliable(_subject: str, message: str) -> None:
+        hour = Hour.holding(json.loads(message)["hour"])
+        offers[hour] += 1
+        if offers[hour] <= int(hour.hour) % 4:
+            raise ConnectionError("The notifier is down")
+        kept[hour] += 1
+
+    for _ in range(passes):
+        store.outbox(unreliable).deliver()
+    counted = with_hourly(store.outbox().status(), "attempts", offers)
+    counted = with_hourly(counted, "deliveries", {hour: kept[hour] for hour in offers})
+    return counted.select(*HOUR_KEYS, "subject", "attempts", "deliveries", "status")

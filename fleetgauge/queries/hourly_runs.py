@@ -2,30 +2,38 @@
 
 import logging
 from collections import Counter
+from datetime import datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetgauge.hours import Hour
 from fleetgauge.operators import audits
 from fleetgauge.operators.cleaning import absent_fields, coerce_fields
 from fleetgauge.plans import hourly, reruns
 from fleetgauge.plans.backfill import DEFAULT_FIRST_HOUR, backfill
 from fleetgauge.plans.inventory import stored_hours
+from fleetgauge.plans.reconciliation import reconcile
 from fleetgauge.queries.inputs import (
     LOGICAL_TIME,
     archived_files,
     files_to_parse,
+    new_catalog,
     new_store,
     restored_zone,
 )
 from fleetgauge.queries.sql_fragments import HOUR_FILES
 from fleetgauge.schema import DEVICE_HOUR, HOUR_KEYS, READINGS, SENSORS
-from fleetgauge.scratch import spill
+from fleetgauge.scratch import checkpoint, spill
+from fleetgauge.sources.catalog import TABLES
 from fleetgauge.sources.datasets import load
 from fleetgauge.sources.ingest import read_records
 from fleetgauge.sources.outbox import log_alert
 from fleetgauge.sources.raw_zone import INGEST_FOLDER
-from fleetgauge.sources.store import ANOMALY_FOLDER, CURATED_FOLDER
+from fleetgauge.sources.store import ANOMALY_FOLDER, CURATED_FOLDER, Store
+from fleetgauge.streaming.file_refresh import FileRefresh
+from fleetgauge.streaming.replay import replay_files
 
 log = logging.getLogger(__name__)
 
@@ -36,7 +44,8 @@ def hourly_batch_run(
     spark: SparkSession, data_dir: str, logical_time: str = LOGICAL_TIME
 ) -> DataFrame:
     """Run the hourly job for one hour, and return the anomaly table that it stored."""
-    zone, store = restored_zone(spark, data_dir), new_store(spark)
+    in_hour = F.col("path").startswith(f"{INGEST_FOLDER}/{Hour.holding(logical_time).folder}/")
+    zone, store = restored_zone(spark, data_dir, in_hour), new_store(spark)
     target = store.outbox(notify=log_alert)
     outcome = hourly.run_hour(spark, logical_time, zone.root, store.root, target=target)
     log.info("The run for %s ended with: %s", logical_time, outcome)
@@ -65,12 +74,16 @@ def hour_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.hour_status(archived_files(spark, data_dir), parsed)
 
 
+def _store_after_all_runs(spark: SparkSession, data_dir: str) -> Store:
+    store = new_store(spark)
+    for batch in reruns.split_first_runs(load(spark, data_dir, "hour_runs")):
+        reruns.apply_runs(batch, files_to_parse(spark, data_dir), store, store.outbox())
+    return store
+
+
 def rerun_hours_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply each hour's first run, then the reruns on top, and count what is stored in the end."""
-    runs, files = load(spark, data_dir, "hour_runs"), files_to_parse(spark, data_dir)
-    store = new_store(spark)
-    for batch in reruns.split_first_runs(runs):
-        reruns.apply_runs(batch, files, store, store.outbox())
+    runs, store = load(spark, data_dir, "hour_runs"), _store_after_all_runs(spark, data_dir)
     counts = ["curated_rows", "anomaly_rows", "alerts"]
     return (
         reruns.latest_runs(runs)
@@ -80,6 +93,54 @@ def rerun_hours_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def reconcile_anomaly_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring hours that were scored at differing thresholds to the default, and count changes."""
+    store = _store_after_all_runs(spark, data_dir)
+    found = reconcile(spark, store.root)
+    alerts = store.outbox().table.read().selectExpr(*HOUR_KEYS, "count AS alert_count")
+    counts = "stored_rows AS rows_before", "missing", "surplus", "anomaly_rows AS rows_after"
+    return (
+        stored_hours(store, store.outbox())
+        .join(found, list(HOUR_KEYS), "left")
+        .selectExpr(*HOUR_KEYS, *counts)
+        .fillna(0)
+        .join(alerts, list(HOUR_KEYS), "left")
+    )
+
+
+def run_hours_into_catalog(
+    spark: SparkSession, data_dir: str, logical_time: str = LOGICAL_TIME, rerun_at: float = 8.0
+) -> DataFrame:
+    """Count what the tables show by name after a backfill, a run, a file refresh and a rerun.
+
+    The run and the rerun, at the threshold `rerun_at`, are for the hour of `logical_time`.
+    """
+    catalog, hour = new_catalog(spark, "run_hours_into_catalog"), Hour.holding(logical_time)
+    catalog.declare()
+    folder = f"{INGEST_FOLDER}/{hour.folder}/"
+    is_later = F.left("path", F.lit(len(folder))) > folder
+    zone, archive = restored_zone(spark, data_dir, ~is_later), files_to_parse(spark, data_dir)
+    out, database = catalog.store.root, catalog.database
+    hour_before = datetime.fromisoformat(logical_time) - timedelta(hours=1)
+    refresh = FileRefresh(spark, out, zone, database=database)
+    stages = (
+        lambda: backfill(spark, DEFAULT_FIRST_HOUR, hour_before, zone.root, out, database=database),
+        lambda: hourly.run_hour(spark, logical_time, zone.root, out, database=database),
+        lambda: replay_files(refresh, archive.where(is_later), deliveries=2),
+        lambda: hourly.run_hour(spark, logical_time, zone.root, out, rerun_at, database=database),
+    )
+    shown = []
+    for number, run in enumerate(stages, start=1):
+        run()
+        curated, anomalies = (
+            catalog.table(table).groupBy(*HOUR_KEYS).agg(F.count("*").alias(name))
+            for table, name in zip(TABLES, ("curated_rows", "anomaly_rows"))
+        )
+        counts = curated.join(anomalies, list(HOUR_KEYS), "full").fillna(0)
+        shown.append(checkpoint(counts.select(F.lit(number).alias("stage"), "*")))
+    return reduce(DataFrame.union, shown)
+
+
 class _Stopped(Exception):
     """Ends a backfill between two of its writes."""
 

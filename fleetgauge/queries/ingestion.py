@@ -1,10 +1,12 @@
 """Reading the raw zone and typing its text."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetgauge.operators import cleaning
 from fleetgauge.operators.audits import field_drift
 from fleetgauge.operators.cleaning import coerce_columns, coerce_fields
 from fleetgauge.plans.compaction import compact
@@ -20,6 +22,7 @@ from fleetgauge.sources.raw_zone import RawZone
 
 log = logging.getLogger(__name__)
 
+_OTHER_TIME_FORMATS = ("epoch_seconds", "epoch_millis", "epoch_nanos", "month_first", "day_first")
 _NON_BLANK_LINE = r"[^ \t\r\n][^\n]*+"
 
 
@@ -47,10 +50,9 @@ def decode_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _parse_named(spark: SparkSession, data_dir: str, file_format: str) -> DataFrame:
-    """Fetch only the files whose names promise `file_format`, and parse them as that."""
-    zone = restored_zone(spark, data_dir)
-    named = zone.listing().where(ingest.named_as(file_format))
-    return ingest.parse_files(zone.fetch(named), file_format)
+    """Unpack only the files whose names promise `file_format`, and parse them as that."""
+    zone = restored_zone(spark, data_dir, ingest.named_as(file_format))
+    return ingest.parse_files(zone.files(), file_format)
 
 
 def _readings(parsed: DataFrame, *origin: str) -> DataFrame:
@@ -59,7 +61,8 @@ def _readings(parsed: DataFrame, *origin: str) -> DataFrame:
 
 def ingest_jsonl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the JSON Lines files, and store a table of the broken lines skipped in each."""
-    lines = spill(read_json_lines(restored_zone(spark, data_dir)), "json-lines")
+    zone = restored_zone(spark, data_dir, ingest.named_as("jsonl"))
+    lines = spill(read_json_lines(zone), "json-lines")
     report = f"{scratch_folder(spark, 'ingest')}/skipped_lines"
     skipped_lines(lines).write.parquet(report)
     log.info("The skipped lines of each file are counted in %s", report)
@@ -138,6 +141,15 @@ COERCE_TEXT_RECORDS_SQL = r"""
 """
 
 
+def recover_timestamps(
+    spark: SparkSession, data_dir: str, time_formats: Sequence[str] = _OTHER_TIME_FORMATS
+) -> DataFrame:
+    """Read times that were sent as epoch numbers or with slashes, and name each one's format."""
+    records = load_spread(spark, data_dir, "text_records")
+    times = records.select("timestamp", "device_id", *HOUR_KEYS)
+    return cleaning.recover_timestamps(times, time_formats)
+
+
 def cleaning_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the incomplete text records, and account per hour for what was lost and why."""
     quarantine = quarantine_table(spark, scratch_folder(spark, "quarantine"))

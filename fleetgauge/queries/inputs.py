@@ -2,10 +2,11 @@
 
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from fleetgauge.operators.cleaning import drop_incomplete
 from fleetgauge.scratch import scratch_folder
+from fleetgauge.sources.catalog import DEFAULT_DATABASE, Catalog
 from fleetgauge.sources.datasets import load, load_spread
 from fleetgauge.sources.raw_zone import RawZone, hour_files
 from fleetgauge.sources.store import Store
@@ -36,13 +37,19 @@ def files_to_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     return hour_files(load_spread(spark, data_dir, "raw_files"))
 
 
-def restored_zone(spark: SparkSession, data_dir: str) -> RawZone:
-    """Unpack the archived raw files into a folder tree."""
+def restored_zone(spark: SparkSession, data_dir: str, only: Column | None = None) -> RawZone:
+    """Unpack the archived raw files into a folder tree, or `only` those with certain paths."""
     zone = RawZone(spark, scratch_folder(spark, "raw"))
-    zone.restore(load_spread(spark, data_dir, "raw_files"))
+    objects = load_spread(spark, data_dir, "raw_files")
+    zone.restore(objects if only is None else objects.where(only))
     return zone
 
 
 def new_store(spark: SparkSession) -> Store:
     """Return an empty output root."""
     return Store(spark, scratch_folder(spark, "store"))
+
+
+def new_catalog(spark: SparkSession, query: str, database: str | None = None) -> Catalog:
+    """Return the tables of an empty output root, in the one database that `query` always uses."""
+    return Catalog(new_store(spark), database or f"{DEFAULT_DATABASE}_{query}", mark=query)

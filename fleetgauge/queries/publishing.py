@@ -1,12 +1,24 @@
 """Sending readings to a stream."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from fleetgauge.queries.inputs import readings
-from fleetgauge.scratch import scratch_folder
+from fleetgauge.functions.clock import hour_partition, hour_start
+from fleetgauge.operators.detection import detect_anomalies
+from fleetgauge.plans.backfill import backfill
+from fleetgauge.plans.inventory import stored_hours
+from fleetgauge.plans.reconciliation import compare_anomalies
+from fleetgauge.queries.inputs import new_store, readings
+from fleetgauge.schema import HOUR_KEYS
+from fleetgauge.scratch import scratch_folder, spill
 from fleetgauge.sources.datasets import load_spread
 from fleetgauge.sources.payloads import keyed_records
 from fleetgauge.sources.publisher import FolderSender, publish
+from fleetgauge.sources.storage import read_parquet
+from fleetgauge.streaming.raw_delivery import RawDelivery
+from fleetgauge.streaming.replay import replay_records
 
 
 def encode_keyed_json(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,3 +38,48 @@ PUBLISH_READINGS_SQL = """
         count(*) - sent AS failed
     FROM readings GROUP BY device_id
 """
+
+
+def _published_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish all readings, each as of its own hour, and give the records that were accepted."""
+    arrival, folder = F.unix_micros(hour_start()).alias("arrival"), scratch_folder(spark, "stream")
+    records = keyed_records(load_spread(spark, data_dir, "readings"), arrival)
+    publish(records, FolderSender(folder, ["arrival"]), headers=["arrival"])
+    accepted = read_parquet(spark, folder, "key string, value binary, arrival bigint").select(
+        F.monotonically_increasing_id().alias("sequence_number"),
+        F.col("key").alias("partition_key"),
+        F.timestamp_micros("arrival").alias("arrived_at"),
+        F.col("value").alias("payload"),
+    )
+    return spill(accepted, "accepted")
+
+
+def publish_to_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take the readings through stream, raw folders and hourly job, and see what the trip changes.
+
+    Each hour's stored anomalies are compared with those found on the table itself. They differ
+    only for devices whose ids the stream refuses as keys.
+    """
+    source, accepted = readings(spark, data_dir), _published_stream(spark, data_dir)
+    delivery, store = RawDelivery(spark, scratch_folder(spark, "raw")), new_store(spark)
+    replay_records(delivery, accepted)
+    backfill(spark, datetime.min, None, delivery.root, store.root)
+
+    arrived = accepted.withColumns(hour_partition("arrived_at"))
+    report = source.groupBy(*HOUR_KEYS).agg(F.count("*").alias("offered"))
+    for per_hour in (
+        arrived.groupBy(*HOUR_KEYS).agg(F.count("*").alias("sent")),
+        stored_hours(store, store.outbox()).drop("max_abs_robust_z"),
+        compare_anomalies(store.anomalies.read(), detect_anomalies(source)),
+    ):
+        report = report.join(per_hour, list(HOUR_KEYS), "left")
+    return (
+        report.fillna(0)
+        .join(store.outbox().table.read(), list(HOUR_KEYS), "left")
+        .selectExpr(
+            *HOUR_KEYS,
+            *("sent", "offered - sent AS failed", "curated_rows", "anomaly_rows", "alerts"),
+            *("max_abs_robust_z", "top_devices", "due_rows AS table_anomaly_rows"),
+            *("missing AS only_in_table", "surplus AS only_in_chain"),
+        )
+    )

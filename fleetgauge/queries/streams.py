@@ -1,7 +1,9 @@
 """The streaming jobs, each run over the recorded input with a stop and a restart on the way."""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetgauge.operators.alerts import read_messages
 from fleetgauge.queries.inputs import readings
 from fleetgauge.schema import HOUR_KEYS
 from fleetgauge.scratch import scratch_folder
@@ -20,16 +22,22 @@ from fleetgauge.streaming.resends import ResendFilter
 from fleetgauge.streaming.silence import SilenceAlarms
 
 
+def _run(kind: type[StreamJob], spark: SparkSession, data_dir: str, **options) -> StreamJob:
+    job = kind(spark, scratch_folder(spark, kind.name), **options)
+    replay_records(job, load(spark, data_dir, "stream_records"))
+    return job
+
+
 def _replayed(kind: type[StreamJob], spark: SparkSession, data_dir: str) -> DataFrame:
-    job = kind(spark, scratch_folder(spark, kind.name))
-    return replay_records(job, load(spark, data_dir, "stream_records"))
+    return _run(kind, spark, data_dir).result()
 
 
 def incremental_file_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the tables current as raw files land, and return the anomalies after the last file."""
     zone = RawZone(spark, scratch_folder(spark, "raw"))
     job = FileRefresh(spark, scratch_folder(spark, FileRefresh.name), zone)
-    return replay_files(job, load_spread(spark, data_dir, "raw_files"))
+    replay_files(job, load_spread(spark, data_dir, "raw_files"))
+    return job.result()
 
 
 def stream_to_raw_folders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,6 +50,11 @@ def stream_to_curated(spark: SparkSession, data_dir: str) -> DataFrame:
     return _replayed(StreamCuration, spark, data_dir)
 
 
+def stream_quarantine_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the records that curation sets aside, per hour of arrival and reason."""
+    return _run(StreamCuration, spark, data_dir).quarantine_reasons()
+
+
 def stream_detect_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detect anomalies in one-hour windows of event time, which wait ten minutes for late data."""
     return _replayed(WindowDetection, spark, data_dir)
@@ -53,6 +66,20 @@ def stream_hourly_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.select(*HOUR_KEYS, "count", "max_abs_robust_z", "top_devices")
 
 
+def stream_notify_closed_hours(
+    spark: SparkSession, data_dir: str, threshold: float = 5.0
+) -> DataFrame:
+    """Notify a target as each hour of the stream closes, and give the messages that it got."""
+    inbox = []
+
+    def notify(subject: str, message: str) -> None:
+        inbox.append({"subject": subject, "message": message})
+
+    _run(HourlyAlerts, spark, data_dir, threshold=threshold, notify=notify)
+    schema = pa.schema({"subject": pa.string(), "message": pa.string()})
+    return read_messages(spark.createDataFrame(pa.Table.from_pylist(inbox, schema)))
+
+
 def stream_drop_resends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop the records that repeat one from at most ten minutes before, and count them."""
     return _replayed(ResendFilter, spark, data_dir).drop("payload")
@@ -102,4 +129,5 @@ def stream_score_against_history(spark: SparkSession, data_dir: str) -> DataFram
     """Flag stream readings at once, against the device's baseline of the day before."""
     job = HistoryScoring(spark, scratch_folder(spark, HistoryScoring.name))
     job.store_baselines(readings(spark, data_dir))
-    return replay_records(job, load(spark, data_dir, "stream_records"))
+    replay_records(job, load(spark, data_dir, "stream_records"))
+    return job.result()

@@ -1,17 +1,25 @@
 """Storing the readings as tables, declaring these in the catalog, and reporting from them."""
 
-import uuid
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge.hours import Hour, count_by_hour
+from fleetgauge.plans import retention
 from fleetgauge.plans.curation import store_curated, store_tables
 from fleetgauge.plans.distinct_readings import DistinctReadings
 from fleetgauge.plans.report_script import run_reports
-from fleetgauge.queries.inputs import DAY, EARLIER_DAY, LOGICAL_TIME, curated, new_store, readings
-from fleetgauge.queries.sql_fragments import ANOMALIES, CURATED
+from fleetgauge.queries.inputs import (
+    DAY,
+    EARLIER_DAY,
+    LOGICAL_TIME,
+    curated,
+    new_catalog,
+    new_store,
+    readings,
+)
+from fleetgauge.queries.sql_fragments import ANOMALIES, CURATED, values_sql
 from fleetgauge.schema import READINGS
 from fleetgauge.scratch import checkpoint
 from fleetgauge.sources.catalog import DEFAULT_DATABASE, Catalog
@@ -22,11 +30,14 @@ _BOTH_TABLES = f"""(
 )"""
 
 
-def _stored_tables(spark: SparkSession, data_dir: str, database: str | None = None) -> Catalog:
-    """Write both tables. By default their database is a new one, which no other run can disturb."""
-    store = new_store(spark)
-    store_tables(readings(spark, data_dir), store)
-    return Catalog(store, database or f"{DEFAULT_DATABASE}_{uuid.uuid4().hex[:12]}")
+def _declared_tables(
+    spark: SparkSession, data_dir: str, query: str, database: str | None = None
+) -> Catalog:
+    """Write and declare both tables. The query's next call points the same names elsewhere."""
+    catalog = new_catalog(spark, query, database)
+    catalog.declare()
+    store_tables(readings(spark, data_dir), catalog.store)
+    return catalog
 
 
 def write_curated(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,20 +66,20 @@ MERGE_DISTINCT_READINGS_SQL = f"""
 
 
 def catalog_setup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Declare both tables in the default database, over fresh folders, and describe them."""
-    catalog = _stored_tables(spark, data_dir, DEFAULT_DATABASE)
-    catalog.declare(repoint=True)
+    """Declare both tables in the default database, over fresh folders, and describe them.
+
+    If somebody else has declared tables of these names, they are left alone and the query fails.
+    """
+    catalog = _declared_tables(spark, data_dir, "catalog_setup", DEFAULT_DATABASE)
     catalog.repair_partitions()
-    # A later call points the same names at other folders, so the answer is fixed now.
     return checkpoint(catalog.describe())
 
 
 def repair_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register the partitions that are found on storage, and list them with their row counts."""
-    catalog = _stored_tables(spark, data_dir)
-    catalog.declare()
+    catalog = _declared_tables(spark, data_dir, "repair_partitions")
     catalog.repair_partitions()
-    return catalog.partition_sizes()
+    return checkpoint(catalog.partition_sizes())
 
 
 REPAIR_PARTITIONS_SQL = f"""
@@ -81,10 +92,9 @@ def add_partition(
     spark: SparkSession, data_dir: str, logical_time: str = LOGICAL_TIME
 ) -> DataFrame:
     """Register a single hour in both tables, and count the partitions and rows that they show."""
-    catalog = _stored_tables(spark, data_dir)
-    catalog.declare()
-    catalog.add_partition(Hour.holding(logical_time))
-    per_table = catalog.partition_sizes().groupBy("table_name")
+    catalog = _declared_tables(spark, data_dir, "add_partition")
+    catalog.add_partitions([Hour.holding(logical_time)])
+    per_table = checkpoint(catalog.partition_sizes()).groupBy("table_name")
     return per_table.agg(F.count("*").alias("partitions"), F.sum("row_count").alias("row_count"))
 
 
@@ -101,5 +111,22 @@ def report_script_run(
     spark: SparkSession, data_dir: str, day: str = DAY, earlier_day: str = EARLIER_DAY
 ) -> DataFrame:
     """Run all standing reports on the declared tables, save them, and count their rows."""
-    catalog = _stored_tables(spark, data_dir)
+    catalog = _declared_tables(spark, data_dir, "report_script_run")
     return run_reports(catalog, day, earlier_day, f"{catalog.store.root}/reports")
+
+
+def roll_up_and_expire(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expire old curated rows on two days running, and give the history of every sensor."""
+    store = new_store(spark)
+    store_curated(readings(spark, data_dir), store)
+    for cutoff_day in EARLIER_DAY, DAY:
+        retention.roll_up_and_expire(spark, store.root, cutoff_day)
+    return retention.sensor_history(spark, store.root)
+
+
+ROLL_UP_AND_EXPIRE_SQL = f"""
+    SELECT dt, hour, device_id, metric, if(dt < '{DAY}', 'summary', 'detail') AS tier,
+        count(*) AS n, min(value) AS min_value, max(value) AS max_value, avg(value) AS avg_value,
+        count(*) FILTER (dt >= '{DAY}') AS detail_rows
+    FROM {values_sql(CURATED)} GROUP BY ALL
+"""

@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,7 +42,21 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def spill(rows: DataFrame, label: str) -> DataFrame:
     """Like `checkpoint`, for large results: Parquet is compact, and readers can prune it."""
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, label)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _stored(rows, scratch_folder(rows.sparkSession, label))
+
+
+@contextmanager
+def staged(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """Like `spill`, but the folder that is made for the rows lasts only as long as the block."""
+    folder = scratch_folder(rows.sparkSession, label)
+    try:
+        yield _stored(rows, folder)
+    finally:
+        filesystem, location = resolve(rows.sparkSession, folder)
+        filesystem.delete(location, True)
+        filesystem.cancelDeleteOnExit(location)
+
+
+def _stored(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")

@@ -5,7 +5,8 @@ This is the one step of ingestion that Spark's own readers cannot do. They keep
 each file's header, and need one format for a whole folder. Values stay text here; typing and
 everything after it is left to Spark.
 
-Records are made one at a time, since as Python objects they take many times their size on disk.
+A file is read as a stream, once for each pass over it, so memory grows with its longest record or
+line and not with its size.
 """
 
 import codecs
@@ -15,21 +16,32 @@ import io
 import json
 import re
 import zlib
-from collections.abc import Iterator, Sequence
-from itertools import islice, tee
-from typing import Any, NamedTuple
+from collections import deque
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import suppress
+from functools import partial
+from itertools import chain, repeat
+from typing import Any, BinaryIO, NamedTuple
 
 _BLANK = " \t\r\n"
-_BETWEEN_VALUES = re.compile(f"[{_BLANK}]*")
-_BETWEEN_ELEMENTS = re.compile(f"[{_BLANK},]*")
-_ARRAY_OF_OBJECTS = re.compile(rf"[{_BLANK}]*\[(?=[{_BLANK}]*{{)".encode())
+_BLANKS = re.compile(f"[{_BLANK}]*")
 _BAD_JSON = (ValueError, RecursionError)
+_BAD_GZIP = (gzip.BadGzipFile, EOFError, zlib.error)
+
+_CHUNK = 1 << 20
+_LONGEST_CSV_CELL = (1 << 31) - 1
+
+# A token that is cut off fails, or seems to end, within this many characters of the cut.
+_LONGEST_TOKEN = 16
 
 # The csv module takes a carriage return without a line feed for a broken row. It is hidden behind
 # a surrogate, which valid UTF-8 cannot contain.
 _LONE_RETURN = re.compile(r"\r(?!\n)")
 _HIDDEN_RETURN = "\ud800"
 
+Opener = Callable[[], BinaryIO]
+"""Opens some bytes anew, at their start."""
+
 Entries = Iterator[dict[str, Any] | None]
 """A file's records in order, with None for each line that was skipped."""
 
@@ -73,75 +85,161 @@ def inflate(archive: bytes) -> bytes | None:
     """Inflate all members of a gzip archive. A damaged archive gives None, not its start."""
     try:
         return gzip.decompress(archive)
-    except (OSError, EOFError, zlib.error):
+    except _BAD_GZIP:
         return None
 
 
-def parse_file(path: str, content: bytes, formats: Sequence[str]) -> Parsed:
+def plain_content(path: str, stored: Opener) -> Opener | None:
+    """Give a file's inflated content. An archive is checked to its end first; None if damaged."""
+    if not path.endswith(".gz"):
+        return stored
+    try:
+        with stored() as archive, gzip.open(archive) as stream:
+            start = stream.read(_CHUNK)
+            if len(start) < _CHUNK:
+                return partial(io.BytesIO, start)
+            while stream.read(_CHUNK):
+                pass
+    except _BAD_GZIP:
+        return None
+    return lambda: gzip.open(stored())
+
+
+def parse_file(path: str, stored: Opener, formats: Sequence[str]) -> Parsed:
     """Try `formats` in turn, and take the first that yields a record."""
-    if not content:
-        return Parsed("empty")
-    data = inflate(content) if path.endswith(".gz") else content
-    if data is None:
+    with stored() as stream:
+        if not stream.read(1):
+            return Parsed("empty")
+    if not (plain := plain_content(path, stored)):
         return Parsed("bad_gzip")
+    skipped = 0
     for name in formats:
-        entries, ahead, counted = tee(_READERS[name](data), 3)
         # A single line says nothing about line breaks, so it passes for JSON Lines only on request.
-        undecided = name == "jsonl" and len(formats) > 1 and len(list(islice(counted, 2))) < 2
-        if not undecided and any(entry is not None for entry in ahead):
-            return Parsed("ok", name, entries)
-    return Parsed("no_records", None, entries)
+        if name == "jsonl" and len(formats) > 1 and not _has_two_lines(plain):
+            continue
+        entries, skipped = _READERS[name](plain), 0
+        for entry in entries:
+            if entry is not None:
+                return Parsed("ok", name, chain(repeat(None, skipped), [entry], entries))
+            skipped += 1
+    return Parsed("no_records", None, repeat(None, skipped))
+
+
+def parse_object(line: str, decoder: json.JSONDecoder) -> dict[str, Any] | None:
+    """Parse text that is exactly one JSON object, white space aside, or else give None."""
+    text = line.strip(_BLANK)
+    try:
+        value, end = decoder.raw_decode(text) if text.startswith("{") else (None, 0)
+    except _BAD_JSON:
+        return None
+    return value if end == len(text) else None
 
 
-def _decoder() -> json.JSONDecoder:
+def verbatim_decoder() -> json.JSONDecoder:
+    """Make a decoder that keeps numbers as the text in which they were written."""
     return json.JSONDecoder(parse_float=_Verbatim, parse_int=_Verbatim, parse_constant=_Verbatim)
 
 
-def _objects(text: str, position: int, between: re.Pattern) -> Entries:
-    """Read JSON values up to the first thing that is none, and give those that are objects."""
-    decoder = _decoder()
-    while True:
-        try:
-            value, position = decoder.raw_decode(text, between.match(text, position).end())
-        except _BAD_JSON:
-            return
-        if isinstance(value, dict):
-            yield value
+class _JsonStream:
+    """Reads JSON values through a window of text, which widens only for a value that needs it."""
 
+    def __init__(self, stream: BinaryIO):
+        self._source = io.TextIOWrapper(stream, "utf-8", "replace", newline="")
+        self._decoder, self._text, self._at = verbatim_decoder(), "", 0
 
-def _read_concatenated_json(data: bytes) -> Entries:
-    return _objects(data.decode(errors="replace"), 0, _BETWEEN_VALUES)
+    def peek(self) -> str:
+        """Skip white space, and give the next character, or nothing at the end."""
+        while True:
+            self._at = _BLANKS.match(self._text, self._at).end()
+            if self._at < len(self._text) or not self._widen():
+                return self._text[self._at : self._at + 1]
 
+    def take(self, sign: str) -> bool:
+        """Step over `sign` if it is next."""
+        found = self.peek() == sign
+        self._at += found
+        return found
 
-def _read_json_array(data: bytes) -> Entries:
-    """An array counts only if all of it is valid, so a first pass checks it and keeps nothing."""
-    if opening := _ARRAY_OF_OBJECTS.match(data):
-        text = data.decode(errors="replace")
-        try:
-            json.loads(text, object_pairs_hook=len, parse_float=len, parse_int=len)
-        except _BAD_JSON:
-            return
-        yield from _objects(text, opening.end(), _BETWEEN_ELEMENTS)
-
-
-def _read_jsonl(data: bytes) -> Entries:
-    decoder = _decoder()
-    for line in io.BytesIO(data):
-        if text := line.decode(errors="replace").strip(_BLANK):
+    def value(self) -> Any:
+        """Read the next value, or raise one of `_BAD_JSON`."""
+        self.peek()
+        while True:
             try:
-                value, end = decoder.raw_decode(text) if text[0] == "{" else (None, 0)
-            except _BAD_JSON:
-                value, end = None, 0
-            yield value if end == len(text) else None
+                value, end = self._decoder.raw_decode(self._text, self._at)
+            except json.JSONDecodeError as error:
+                in_string = error.msg.startswith("Unterminated string")
+                if not ((in_string or self._is_near_end(error.pos)) and self._widen()):
+                    raise
+            else:
+                if not (self._is_near_end(end) and self._widen()):
+                    self._at = end
+                    return value
+
+    def _is_near_end(self, position: int) -> bool:
+        return len(self._text) - position <= _LONGEST_TOKEN
+
+    def _widen(self) -> bool:
+        if more := self._source.read(max(_CHUNK, len(self._text) - self._at)):
+            self._text, self._at = self._text[self._at :] + more, 0
+        return bool(more)
+
+
+def _has_two_lines(plain: Opener) -> bool:
+    """Tell whether a line feed stands between two characters that are not blank."""
+    seen = b""
+    with plain() as stream:
+        while chunk := stream.read(_CHUNK):
+            seen = (seen[:1] + seen[-1:] + chunk.translate(None, b" \t\r")).lstrip(b"\n")
+            if b"\n" in seen.rstrip(b"\n"):
+                return True
+    return False
+
+
+def _read_concatenated_json(plain: Opener) -> Entries:
+    """Read JSON values up to the first thing that is none, and give those that are objects."""
+    with plain() as stream, suppress(*_BAD_JSON):
+        values = _JsonStream(stream)
+        while values.peek():
+            if isinstance(value := values.value(), dict):
+                yield value
+
+
+def _read_json_array(plain: Opener) -> Entries:
+    """An array counts only if all of it is valid, so a first pass checks it and keeps nothing."""
+    try:
+        deque(_elements(plain), maxlen=0)
+    except _BAD_JSON:
+        return
+    yield from (value for value in _elements(plain) if isinstance(value, dict))
+
+
+def _elements(plain: Opener) -> Iterator[Any]:
+    with plain() as stream:
+        values = _JsonStream(stream)
+        if not (values.take("[") and values.peek() == "{"):
+            raise ValueError("Not an array that starts with an object")
+        yield values.value()
+        while values.take(","):
+            yield values.value()
+        if not values.take("]") or values.peek():
+            raise ValueError("The array is not closed, or something follows it")
+
+
+def _read_jsonl(plain: Opener) -> Entries:
+    decoder = verbatim_decoder()
+    with plain() as stream:
+        for line in stream:
+            if line.strip(_BLANK.encode()):
+                yield parse_object(line.decode(errors="replace"), decoder)
 
 
-def _read_csv(data: bytes) -> Entries:
+def _read_csv(plain: Opener) -> Entries:
     """A table counts only if all of it is valid, so a first pass checks it and keeps nothing."""
     try:
-        widest = max(map(len, _csv_rows(data)), default=0)
+        widest = max(map(len, _csv_rows(plain)), default=0)
     except (UnicodeDecodeError, csv.Error):
         return
-    rows = _csv_rows(data)
+    rows = _csv_rows(plain)
     header = next(rows, [])
     if widest > len(header):
         return
@@ -153,15 +251,15 @@ def _read_csv(data: bytes) -> Entries:
         yield {name: row[index] or None for name, index in columns.items()}
 
 
-def _csv_rows(data: bytes) -> Iterator[list[str]]:
-    csv.field_size_limit(max(len(data), csv.field_size_limit()))
-    lines = map(bytes.decode, io.BytesIO(data.removeprefix(codecs.BOM_UTF8)))
-    if data.count(b"\r") == data.count(b"\r\n"):
-        rows = csv.reader(lines, strict=True)
-    else:
-        hidden = csv.reader((_LONE_RETURN.sub(_HIDDEN_RETURN, line) for line in lines), strict=True)
-        rows = ([cell.replace(_HIDDEN_RETURN, "\r") for cell in row] for row in hidden)
-    return (row for row in rows if not _is_blank_line(row))
+def _csv_rows(plain: Opener) -> Iterator[list[str]]:
+    csv.field_size_limit(_LONGEST_CSV_CELL)
+    with plain() as stream:
+        lines = map(bytes.decode, chain([stream.readline().removeprefix(codecs.BOM_UTF8)], stream))
+        hidden = (_LONE_RETURN.sub(_HIDDEN_RETURN, line) for line in lines)
+        for row in csv.reader(hidden, strict=True):
+            row = [cell.replace(_HIDDEN_RETURN, "\r") for cell in row]
+            if not _is_blank_line(row):
+                yield row
 
 
 def _is_blank_line(row: list[str]) -> bool:

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from fleetgauge.schema import HOUR_KEYS
-from fleetgauge.sources.formats import FORMATS, inflate, json_text, parse_file
+from fleetgauge.sources.formats import FORMATS, Opener, inflate, json_text, parse_file
+from fleetgauge.sources.raw_zone import opened_files
 
 # How each format is named by convention, before an optional `.gz`.
 _NAME_PATTERNS = {
@@ -44,7 +45,7 @@ def parse_files(files: DataFrame, file_format: str | None = None) -> DataFrame:
 
     The result serves both `records_of` and `outcomes_of`. An unreadable file never fails the job.
     """
-    return _parse(files, [file_format] if file_format else FORMATS, _text_fields, _FIELDS)
+    return _parse(files, [file_format] if file_format else FORMATS, text_fields, _FIELDS)
 
 
 def records_of(parsed: DataFrame) -> DataFrame:
@@ -96,7 +97,7 @@ def _inflate_all(archives: pa.Array) -> pa.Array:
     return pa.array([archive and inflate(archive) for archive in archives.to_pylist()], pa.binary())
 
 
-def _text_fields(record: dict[str, Any]) -> dict[str, str | None]:
+def text_fields(record: dict[str, Any]) -> dict[str, str | None]:
     """Give other values than strings as their JSON text, and make all of it valid Unicode."""
     fields = {}
     for name, value in record.items():
@@ -122,16 +123,16 @@ def _parse(
         ]
     )
     parse_batches = partial(_parse_batches, formats, render, schema)
-    inputs = files.select("path", *HOUR_KEYS, "content")
+    source = ["content"] if "content" in files.columns else ["root", "size_bytes"]
+    inputs = files.select("path", *HOUR_KEYS, *source)
     return inputs.mapInArrow(parse_batches, from_arrow_schema(schema))
 
 
 def _parse_batches(
     formats: Sequence[str], render: Callable, schema: pa.Schema, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    files = (file for batch in batches for file in batch.to_pylist())
-    chunks, held = [], 0
-    for chunk in (chunk for file in files for chunk in _chunks(file, formats, render)):
+    files, chunks, held = opened_files(batches), [], 0
+    for chunk in (chunk for file in files for chunk in _chunks(*file, formats, render)):
         chunks.append(chunk)
         held += len(chunk["records"]) or 1
         if held >= _CHUNK_RECORDS:
@@ -140,11 +141,10 @@ def _parse_batches(
     yield pa.RecordBatch.from_pylist(chunks, schema)
 
 
-def _chunks(file: dict, formats: Sequence[str], render: Callable) -> Iterator[dict]:
+def _chunks(file: dict, stored: Opener, formats: Sequence[str], render: Callable) -> Iterator[dict]:
     """Give a file's records in chunks. There is always a last one, which has the file's totals."""
-    content = file.pop("content")
-    status, found, entries = parse_file(file["path"], content, formats)
-    file.update(status=status, format=found, size_bytes=len(content))
+    status, found, entries = parse_file(file["path"], stored, formats)
+    file.update(status=status, format=found)
     offset, skipped, is_last = 0, 0, False
     while not is_last:
         taken = list(islice(entries, _CHUNK_RECORDS))

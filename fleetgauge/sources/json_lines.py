@@ -1,47 +1,78 @@
 """Read files that are known to be JSON Lines with Spark's own parser, whatever their size."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from itertools import chain
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from fleetgauge.functions.coerce import typed_reading
 from fleetgauge.hours import Hour
 from fleetgauge.schema import HOUR_KEYS
-from fleetgauge.sources.ingest import decode_files, named_as
+from fleetgauge.sources.formats import Opener, plain_content
+from fleetgauge.sources.ingest import named_as
 from fleetgauge.sources.payloads import parse_payloads
-from fleetgauge.sources.raw_zone import INGEST_FOLDER, RawZone, hour_files
+from fleetgauge.sources.raw_zone import RawZone, opened_files
 
 SPLIT_ABOVE_BYTES = 128 << 20
 
-# Spark's file reader skips names that start with `_` or `.`, and gives other signs a meaning.
-_ORDINARY_PATH = r"\A(?:[A-Za-z0-9][\w=.-]*+/?)++\z"
+# What compaction writes. Spark chooses these names.
+_COMPACTED = r"/part-[^/]*\.txt\.gz\z"
+
+_BATCH_BYTES = 4 << 20
+_LINES = pa.schema([*((name, pa.string()) for name in ("path", *HOUR_KEYS)), ("line", pa.binary())])
 
 
 def read_json_lines(
     zone: RawZone, hours: Iterable[Hour] | None = None, split_above: int = SPLIT_ABOVE_BYTES
 ) -> DataFrame:
-    """Give each non-blank line of the `*.jsonl[.gz]` files its place, `parsed` and its reading.
+    """Give each non-blank line of `*.jsonl[.gz]` and compacted files `parsed` and its reading.
 
-    A line is parsed if it is exactly one JSON object. Plain files of more than `split_above` bytes
-    are split between tasks; there are few enough of those for Spark to hold their names.
+    A line is parsed if it is exactly one JSON object. Plain files are read in pieces of
+    `split_above` bytes, which changes no row. Every file also has one row with a null `parsed`, so
+    that empty and damaged files show up.
     """
-    listing = zone.listing(hours).where(named_as("jsonl"))
-    path = F.col("path")
-    is_splittable = path.rlike(_ORDINARY_PATH) & ~path.endswith(".gz")
-    is_split = is_splittable & (F.col("size_bytes") > split_above)
-
-    texts = hour_files(decode_files(zone.fetch(listing.where(~is_split))))
-    lines = texts.select("path", *HOUR_KEYS, F.explode(F.split("text", "\n")).alias("value"))
-    if large := [f"{zone.root}/{row.path}" for row in listing.where(is_split).collect()]:
-        below_root = F.regexp_extract("_metadata.file_path", f"/({INGEST_FOLDER}/dt=.*)", 1)
-        pieces = zone.spark.read.text(large, lineSep="\n").select(below_root.alias("path"), "value")
-        lines = lines.unionByName(hour_files(pieces))
-
-    parsed = parse_payloads(lines.where(F.col("value").rlike(r"[^ \t\r]")), "value")
-    return parsed.select("path", *HOUR_KEYS, "parsed", typed_reading(F.col("fields")))
+    listing = zone.listing(hours).where(named_as("jsonl") | F.col("path").rlike(_COMPACTED))
+    size, start = F.col("size_bytes"), F.col("start")
+    step = F.when(F.col("path").endswith(".gz"), size + 1).otherwise(split_above)
+    starts = F.sequence(F.lit(0), F.greatest(size - 1, F.lit(0)), step)
+    pieces = listing.withColumn("start", F.explode(starts))
+    pieces = zone.deal(pieces.withColumn("end", F.least(start + step, size)), F.col("end") - start)
+    lines = pieces.mapInArrow(_read_lines, from_arrow_schema(_LINES))
+    parsed = F.when(F.col("line").isNotNull(), F.col("parsed")).alias("parsed")
+    reading = typed_reading(F.col("fields"))
+    return parse_payloads(lines, "line").select("path", *HOUR_KEYS, parsed, reading)
 
 
 def skipped_lines(lines: DataFrame) -> DataFrame:
     """Count for each file the lines of `read_json_lines` that were not parsed."""
     return lines.groupBy("path").agg(F.count_if(~F.col("parsed")).alias("skipped"))
+
+
+def _read_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    rows, size = [], 0
+    for piece, stored in opened_files(batches):
+        for line in chain([] if piece["start"] else [None], _lines_of(piece, stored)):
+            rows.append({**piece, "line": line})
+            size += len(line or "") + len(piece["path"])
+            if size >= _BATCH_BYTES:
+                yield pa.RecordBatch.from_pylist(rows, _LINES)
+                rows, size = [], 0
+    yield pa.RecordBatch.from_pylist(rows, _LINES)
+
+
+def _lines_of(piece: dict, stored: Opener) -> Iterator[bytes]:
+    """Give the non-blank lines that start within a piece."""
+    if plain := plain_content(piece["path"], stored):
+        with plain() as stream:
+            position = piece["start"]
+            if position:
+                stream.seek(position - 1)
+                position += len(stream.readline()) - 1
+            is_last = piece["end"] == piece["size_bytes"]
+            while (is_last or position < piece["end"]) and (line := stream.readline()):
+                position += len(line)
+                if line.strip(b" \t\r\n"):
+                    yield line

@@ -6,8 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetgauge.scratch import staged
 from fleetgauge.session import cached
-from fleetgauge.sources.storage import exists, partition_writer, read_parquet, rename, touch
+from fleetgauge.sources.storage import exists, move, partition_writer, read_parquet, touch
 
 _BUCKETS = 4
 
@@ -70,7 +71,7 @@ class KeyedTable:
         """Copy a fully staged change into the table, unless that is already done."""
         if exists(self.spark, self._ready):
             self._overwrite_partitions(read_parquet(self.spark, self._staged, self.schema))
-            rename(self.spark, self._ready, "_APPLIED")
+            move(self.spark, self._ready, f"{self._staged}/_APPLIED")
 
     def _overwrite_partitions(self, rows: DataFrame) -> None:
         partition_writer(rows, self.partition).parquet(self.path)
@@ -83,3 +84,47 @@ class KeyedTable:
     def _ready(self) -> str:
         """The marker that exists from when a change is fully staged until it is fully applied."""
         return f"{self._staged}/_READY"
+
+
+@dataclass(frozen=True)
+class JournaledTable:
+    """A keyed table for frequent small changes, each of which writes only its own rows.
+
+    A micro-batch goes to one of the `slots` of a journal, which readers lay over the table. Only
+    when a slot is needed again is the journal merged into the table.
+
+    Attributes:
+        base: The table. Its schema ends with `batch bigint`, the last batch to change the row.
+    """
+
+    base: KeyedTable
+    slots: int = 32
+
+    def read(self) -> DataFrame:
+        """Read the latest row of each key."""
+        return self._latest(self.base.read().unionByName(self._journal())).drop("batch")
+
+    def upsert(self, changes: DataFrame, batch_id: int) -> None:
+        """Insert or overwrite one row per key. `changes` may be derived from the table itself."""
+        spark, slot = self.base.spark, self._slot(batch_id % self.slots)
+        with staged(changes.withColumn("batch", F.lit(batch_id).cast("long")), "changes") as rows:
+            if exists(spark, slot) and not exists(spark, f"{slot}/_MERGED"):
+                self._merge_journal()
+            rows.write.mode("overwrite").parquet(slot)
+
+    def _merge_journal(self) -> None:
+        journal = self._journal()
+        self.base.rewrite(journal, lambda stored: self._latest(stored.unionByName(journal)))
+        for slot in map(self._slot, range(self.slots)):
+            if exists(self.base.spark, slot):
+                touch(self.base.spark, f"{slot}/_MERGED")
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        latest = F.max_by(F.struct(*rows.columns), "batch").alias("latest")
+        return rows.groupBy(*self.base.keys).agg(latest).select("latest.*")
+
+    def _journal(self) -> DataFrame:
+        return read_parquet(self.base.spark, f"{self.base.path}.journal", self.base.schema)
+
+    def _slot(self, number: int) -> str:
+        return f"{self.base.path}.journal/slot={number}"

@@ -6,14 +6,17 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from fleetgauge.hours import Hour, in_hours
+from fleetgauge.hours import Hour
 from fleetgauge.schema import ALERTS, HOUR_KEYS
 from fleetgauge.sources.hourly_table import HourlyTable
-from fleetgauge.sources.storage import read_parquet
 
 log = logging.getLogger(__name__)
 
+_RECEIPT = StructType([ALERTS[name] for name in (*HOUR_KEYS, "message")])
+
 Notifier = Callable[[str, str], object]
 """Takes a subject and a message, and raises if it cannot pass them on."""
 
@@ -51,18 +54,15 @@ class Outbox:
     def deliver(self, hours: Collection[Hour] | None = None) -> Delivery:
         """Send the stored alerts of `hours`, or of all hours, that have not gone out yet.
 
-        A receipt is kept for each message, so a rerun notifies again only if its findings differ.
+        An hour's last accepted message is kept, so a rerun notifies only if its findings differ.
         A failed send is logged, and is tried again by the next call. There is at most one alert
         per hour, so they are sent from here, in order, where no task retry can repeat one.
         """
         delivery = Delivery([], [])
         if self.notify is None:
             return delivery
-        receipt = [*HOUR_KEYS, "message"]
-        receipts = read_parquet(self.spark, self._receipts, ALERTS).select(*receipt)
-        stored = self.table.read(hours)
-        waiting = stored.join(receipts, receipt, "anti").select(*HOUR_KEYS, "subject", "message")
-        for dt, hour, subject, message in sorted(waiting.collect()):
+        waiting = self.status(hours).where("status = 'pending'")
+        for dt, hour, subject, message, _ in sorted(waiting.collect()):
             try:
                 self.notify(subject, message)
                 delivery.sent.append(Hour(dt, hour))
@@ -70,10 +70,15 @@ class Outbox:
                 log.exception("Could not send the alert for %s", Hour(dt, hour).folder)
                 delivery.failed.append(Hour(dt, hour))
         if delivery.sent:
-            sent = stored.where(in_hours(delivery.sent)).select(*receipt)
-            sent.hint("rebalance").write.mode("append").parquet(self._receipts)
+            self._receipts.replace(self.table.read(delivery.sent), dict.fromkeys(delivery.sent, 1))
         return delivery
 
+    def status(self, hours: Collection[Hour] | None = None) -> DataFrame:
+        """Give `(dt, hour, subject, message, status)`, which is `delivered` or `pending`."""
+        accepted = self._receipts.read(hours).withColumn("status", F.lit("delivered"))
+        alerts = self.table.read(hours).join(accepted, _RECEIPT.names, "left")
+        return alerts.select(*HOUR_KEYS, "subject", "message", "status").fillna("pending", "status")
+
     @property
-    def _receipts(self) -> str:
-        return f"{self.path}.receipts"
+    def _receipts(self) -> HourlyTable:
+        return HourlyTable(self.spark, f"{self.path}.accepted", _RECEIPT)

@@ -1,37 +1,47 @@
 """The raw zone: files of any format below `iot/ingest/dt=YYYY-MM-DD/hour=HH/`.
 
-Jobs see it as a DataFrame of `(path, dt, hour, content)`, with paths relative to the root. That
-comes from a folder tree (`RawZone`) or from an archive table of stored objects (`hour_files`).
+Jobs see it as a DataFrame of files with `path` (relative to the root), `dt` and `hour`. Those of an
+archive table of stored objects (`hour_files`) bring their `content`. Those of a folder tree
+(`RawZone`) name their `root`, and are read by the task that parses them.
 """
 
+import io
 import posixpath
-import re
+from collections import deque
 from collections.abc import Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial
+from itertools import islice
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from fleetgauge.hours import Hour, hour_table
 from fleetgauge.scratch import checkpoint
 from fleetgauge.session import task_count
+from fleetgauge.sources.formats import Opener
 from fleetgauge.sources.storage import exists, open_with_arrow, qualified, subfolders
 
 INGEST_FOLDER = "iot/ingest"
 
 _HOUR_FILE = rf"\A{INGEST_FOLDER}/dt=((?!0000)\d{{4}}-\d\d-\d\d)/hour=([01]\d|2[0-3])/"
 
-# Hadoop keeps such a file beside each one that it writes to a mounted disk.
-_CHECKSUM_FILE = re.compile(r"\..+\.crc")
+# Beside each file X that Hadoop writes to a mounted disk lies `.X.crc`, which starts like this.
+_CHECKSUM_HEADER = b"crc\0"
 
-_PLACE = pa.schema([("path", pa.string()), ("dt", pa.string()), ("hour", pa.string())])
-_LISTING = _PLACE.append(pa.field("size_bytes", pa.int64()))
-_FILES = _PLACE.append(pa.field("content", pa.binary()))
-_BATCH_BYTES = 16 << 20
+_LISTING = pa.schema(
+    [("path", pa.string()), ("dt", pa.string()), ("hour", pa.string()), ("size_bytes", pa.int64())]
+)
+_LISTED_PER_BATCH = 10_000
+
+# Fetching a small file is mostly waiting, so a task fetches some ahead. Larger ones are streamed.
+_FETCH_THREADS = 8
+_FETCHED_AHEAD = 32
+_SMALL_FILE_BYTES = 1 << 20
 
 # Either of these is enough work for one task.
 _TASK_BYTES = 128 << 20
@@ -81,24 +91,27 @@ class RawZone:
     def listing(self, hours: Iterable[Hour] | None = None) -> DataFrame:
         """Give `(path, dt, hour, size_bytes)` of each file, at any depth, in `hours` or in all.
 
+        A task lists the top of an hour's folder, and the subfolders there are dealt to all tasks.
         The listing is taken now and kept, so a task that is run again meets the same files.
         """
         self._require_root()
+        folder = F.format_string(f"{INGEST_FOLDER}/dt=%s/hour=%s", "dt", "hour")
         wanted = hour_table(self.spark, self.hours() if hours is None else hours)
-        list_files = partial(_list_files, qualified(self.spark, self.root))
-        return checkpoint(wanted.mapInArrow(list_files, from_arrow_schema(_LISTING)))
-
-    def fetch(self, listing: DataFrame) -> DataFrame:
-        """Add `content` to a listing. Files are dealt out in turn, so a busy hour is spread too."""
-        files, size = listing.agg(F.count("*"), F.sum("size_bytes")).first()
-        tasks = task_count(self.spark, files, files / _TASK_FILES + (size or 0) / _TASK_BYTES)
-        dealt = listing.select(*_PLACE.names).repartition(tasks)
-        read_files = partial(_read_files, qualified(self.spark, self.root))
-        return dealt.mapInArrow(read_files, from_arrow_schema(_FILES))
+        root, schema = qualified(self.spark, self.root), from_arrow_schema(_LISTING)
+        tops = wanted.withColumn("path", folder).mapInArrow(partial(_expand, root, False), schema)
+        tops = tops.repartition(self.spark.sparkContext.defaultParallelism, "path")
+        return checkpoint(tops.mapInArrow(partial(_expand, root, True), schema))
+
+    def deal(self, listing: DataFrame, size: Column | str = "size_bytes") -> DataFrame:
+        """Add `root` to a listing, and deal its files out in turn, so a busy hour is spread too."""
+        files, total = listing.agg(F.count("*"), F.sum(size)).first()
+        tasks = task_count(self.spark, files, files / _TASK_FILES + (total or 0) / _TASK_BYTES)
+        root = F.lit(qualified(self.spark, self.root))
+        return listing.repartition(tasks).withColumn("root", root)
 
     def files(self, hours: Iterable[Hour] | None = None) -> DataFrame:
-        """Give `(path, dt, hour, content)` of each file in `hours`, or else in all hours."""
-        return self.fetch(self.listing(hours))
+        """Give the files of `hours`, or else of all hours, ready to be parsed."""
+        return self.deal(self.listing(hours))
 
     def restore(self, objects: DataFrame, landing_log: str | None = None) -> None:
         """Write the `(path, content)` rows of an archive table into the tree.
@@ -115,33 +128,55 @@ class RawZone:
             raise FileNotFoundError(f"There is no raw zone at {self.root}")
 
 
-def _list_files(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    filesystem, base = open_with_arrow(root)
-    for batch in batches:
-        for hour in batch.to_pylist():
-            folder = f"{base}/{INGEST_FOLDER}/{Hour(**hour).folder}"
-            below = fs.FileSelector(folder, recursive=True, allow_not_found=True)
-            files = [
-                {"path": entry.path.removeprefix(f"{base}/"), **hour, "size_bytes": entry.size}
-                for entry in filesystem.get_file_info(below)
-                if entry.is_file and not _CHECKSUM_FILE.fullmatch(entry.base_name)
-            ]
-            yield pa.RecordBatch.from_pylist(files, _LISTING)
-
-
-def _read_files(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def opened_files(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, Opener]]:
+    """Inside a task, give each file's row with its `size_bytes`, and a way to read its bytes."""
+    open_root = cache(open_with_arrow)
+
+    def fetch(file: dict) -> tuple[dict, Opener]:
+        filesystem, base = open_root(file["root"])
+        stream = partial(filesystem.open_input_file, f"{base}/{file['path']}")
+        if file["size_bytes"] > _SMALL_FILE_BYTES:
+            return file, lambda: io.BufferedReader(stream(), _SMALL_FILE_BYTES)
+        with stream() as whole:
+            return file, partial(io.BytesIO, whole.read())
+
+    with ThreadPoolExecutor(_FETCH_THREADS) as pool:
+        ahead = deque()
+        for file in (file for batch in batches for file in batch.to_pylist()):
+            if (content := file.pop("content", None)) is not None:
+                yield {**file, "size_bytes": len(content)}, partial(io.BytesIO, content)
+                continue
+            ahead.append(pool.submit(fetch, file))
+            if len(ahead) > _FETCHED_AHEAD:
+                yield ahead.popleft().result()
+        while ahead:
+            yield ahead.popleft().result()
+
+
+def _expand(root: str, deep: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace each folder, which is a row without a size, by what lies in it or `deep` below it."""
     filesystem, base = open_with_arrow(root)
-    files, size = [], 0
-    for batch in batches:
-        for file in batch.to_pylist():
-            with filesystem.open_input_file(f"{base}/{file['path']}") as stream:
-                content = stream.read()
-            files.append({**file, "content": content})
-            size += len(content)
-            if size >= _BATCH_BYTES:
-                yield pa.RecordBatch.from_pylist(files, _FILES)
-                files, size = [], 0
-    yield pa.RecordBatch.from_pylist(files, _FILES)
+
+    def is_checksum(entry: fs.FileInfo) -> bool:
+        folder, name = posixpath.split(entry.path)
+        if not (name.startswith(".") and name.endswith(".crc")):
+            return False
+        with filesystem.open_input_file(entry.path) as stream:
+            has_header = stream.read(len(_CHECKSUM_HEADER)) == _CHECKSUM_HEADER
+        return has_header and filesystem.get_file_info(f"{folder}/{name[1:-4]}").is_file
+
+    def contents(row: dict) -> Iterator[dict]:
+        if row.get("size_bytes") is not None:
+            yield row
+            return
+        below = fs.FileSelector(f"{base}/{row['path']}", recursive=deep, allow_not_found=True)
+        for entry in filesystem.get_file_info(below):
+            if not (is_checksum(entry) if entry.is_file else deep):
+                yield {**row, "path": entry.path.removeprefix(f"{base}/"), "size_bytes": entry.size}
+
+    rows = (found for batch in batches for row in batch.to_pylist() for found in contents(row))
+    while some := list(islice(rows, _LISTED_PER_BATCH)):
+        yield pa.RecordBatch.from_pylist(some, _LISTING)
 
 
 def _write_files(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

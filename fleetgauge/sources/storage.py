@@ -54,11 +54,12 @@ def touch(spark: SparkSession, path: str) -> None:
     filesystem.createNewFile(location)
 
 
-def rename(spark: SparkSession, path: str, name: str) -> None:
-    """Give a marker file another name in its folder."""
-    filesystem, location = resolve(spark, path)
-    if not filesystem.rename(location, location.getParent().suffix(f"/{name}")):
-        raise OSError(f"Could not rename {path} to {name}")
+def move(spark: SparkSession, path: str, to: str) -> None:
+    """Move a file or a marker to a path that is free."""
+    (filesystem, source), (_, target) = resolve(spark, path), resolve(spark, to)
+    filesystem.mkdirs(target.getParent())
+    if not filesystem.rename(source, target):
+        raise OSError(f"Could not move {path} to {to}")
 
 
 def subfolders(spark: SparkSession, path: str) -> list[str]:
@@ -76,6 +77,27 @@ def partition_writer(rows: DataFrame, *columns: str) -> DataFrameWriter:
     return writer.partitionBy(*columns)
 
 
+def append_once(rows: DataFrame, path: str, batch_id: int, *partitions: str) -> None:
+    """Append a micro-batch to a partitioned table, so that replaying the batch adds nothing.
+
+    The rows are written beside the table and marked, and their files are then moved in. A replay
+    that finds its mark only moves the files that are left.
+    """
+    spark = rows.sparkSession
+    staging = qualified(spark, f"{path}.staged")
+    if not exists(spark, f"{staging}/_BATCH_{batch_id}"):
+        writer = rows.hint("rebalance", *partitions).write.partitionBy(*partitions)
+        writer.mode("overwrite").parquet(staging)
+        touch(spark, f"{staging}/_BATCH_{batch_id}")
+    filesystem, location = resolve(spark, staging)
+    entries = [location]
+    for _ in range(len(partitions) + 1):
+        below = (entry.getPath() for folder in entries for entry in filesystem.listStatus(folder))
+        entries = [entry for entry in below if not entry.getName().startswith(("_", "."))]
+    for file in (entry.toString() for entry in entries):
+        move(spark, file, path + file.removeprefix(staging))
+
+
 def read_parquet(
     spark: SparkSession, path: str, schema: StructType | str, below: Sequence[str] = ("",)
 ) -> DataFrame:

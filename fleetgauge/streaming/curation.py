@@ -1,5 +1,6 @@
 """From the event stream straight to the curated table, and on to anomalies and alerts."""
 
+import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -7,16 +8,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fleetgauge.functions.clock import hour_partition, shifted
 from fleetgauge.functions.robust import DEFAULT_THRESHOLD
-from fleetgauge.hours import count_by_hour, in_hours
+from fleetgauge.hours import Hour
 from fleetgauge.operators.cleaning import is_complete
 from fleetgauge.plans.hourly import alert, detect
 from fleetgauge.schema import HOUR_KEYS, READINGS, STREAM_RECORDS
+from fleetgauge.session import cached
 from fleetgauge.sources.outbox import Notifier
-from fleetgauge.sources.storage import read_parquet
+from fleetgauge.sources.storage import append_once, make_folder, move, read_parquet, subfolders
 from fleetgauge.sources.store import Store
 from fleetgauge.streaming.decoding import decode_records
-from fleetgauge.streaming.job import Stage, StreamJob
+from fleetgauge.streaming.job import Stage, StreamJob, WindowedJob
 
 QUARANTINE_FOLDER = "iot/quarantine"
 
@@ -27,26 +30,13 @@ _QUARANTINE = StructType(list(STREAM_RECORDS)).add("reason", "string").add("dt",
 class StreamCuration(StreamJob):
     """Appends complete readings to the curated table by hour of arrival, and quarantines the rest.
 
-    Both tables are written by Spark's file sink, whose log makes each record count exactly once.
-    The batch job must therefore not write below the same root.
+    Each record is read and parsed once, and is stored once however often its batch is replayed.
     """
 
     name = "curation"
 
     def stages(self, records: DataFrame) -> Iterator[Stage]:
-        decoded = decode_records(records)
-        reason = F.when(F.col("parsed"), "incomplete").otherwise("unparsable")
-        kept = decoded.where(is_complete()).select(*_CURATED.names)
-        refused = decoded.where(~is_complete()).withColumn("reason", reason)
-        yield {
-            "curated": kept.writeStream.format("parquet")
-            .partitionBy(*HOUR_KEYS)
-            .option("path", self._store.curated.path),
-            "quarantine": refused.select(*_QUARANTINE.names)
-            .writeStream.format("parquet")
-            .partitionBy("dt")
-            .option("path", f"{self.root}/{QUARANTINE_FOLDER}"),
-        }
+        yield {"curate": decode_records(records).writeStream.foreachBatch(self._curate)}
 
     def curated(self) -> DataFrame:
         """Read the curated rows, each with its `sequence_number`."""
@@ -56,20 +46,35 @@ class StreamCuration(StreamJob):
         """Read the other records, each with the `reason`: `unparsable` or `incomplete`."""
         return read_parquet(self.spark, f"{self.root}/{QUARANTINE_FOLDER}", _QUARANTINE)
 
+    def quarantine_reasons(self) -> DataFrame:
+        """Count the quarantined `records` per hour of arrival and reason."""
+        located = self.quarantined().withColumns(hour_partition("arrived_at"))
+        return located.groupBy(*HOUR_KEYS, "reason").agg(F.count("*").alias("records"))
+
     def result(self) -> DataFrame:
         return self.curated()
 
+    def _curate(self, decoded: DataFrame, batch_id: int) -> None:
+        reason = F.when(F.col("parsed"), "incomplete").otherwise("unparsable")
+        with cached(decoded):
+            records = decoded.where("sequence_number IS NOT NULL")
+            kept = records.where(is_complete()).select(*_CURATED.names)
+            append_once(kept, self._store.curated.path, batch_id, *HOUR_KEYS)
+            refused = records.where(~is_complete()).withColumn("reason", reason)
+            quarantine = f"{self.root}/{QUARANTINE_FOLDER}"
+            append_once(refused.select(*_QUARANTINE.names), quarantine, batch_id, "dt")
+
     @property
     def _store(self) -> Store:
         return Store(self.spark, self.root)
 
 
 @dataclass(frozen=True)
-class HourlyAlerts(StreamCuration):
-    """Curates the stream, then scores each hour that gained rows anew and updates its alert.
+class HourlyAlerts(StreamCuration, WindowedJob):
+    """Curates the stream, and scores each hour once arrivals have passed its end by `slack`.
 
-    An alert is thus there within one trigger of a fault, and is final once its hour is over. A
-    notifier hears of every change to it, so give such a job a long trigger.
+    The hour's alert is then stored and sent. An alert that could not be sent is offered again when
+    the next hour closes. A record that comes later still is not lost: its hour is scored again.
     """
 
     name = "hourly_alerts"
@@ -78,15 +83,30 @@ class HourlyAlerts(StreamCuration):
     notify: Notifier | None = None
 
     def stages(self, records: DataFrame) -> Iterator[Stage]:
-        yield from super().stages(records)
-        appended = self.spark.readStream.schema(_CURATED).parquet(self._store.curated.path)
-        yield {"alerts": appended.select(*HOUR_KEYS).writeStream.foreachBatch(self._rescore)}
+        decoded = decode_records(self.with_ticks(records))
+        yield {"close": decoded.writeStream.foreachBatch(self._advance)}
 
     def result(self) -> DataFrame:
         """Read the stored alerts."""
         return self._store.outbox().table.read()
 
-    def _rescore(self, appended: DataFrame, _batch_id: int) -> None:
-        thresholds = dict.fromkeys(count_by_hour(appended), self.threshold)
-        detect(self.curated().where(in_hours(thresholds)), self._store, thresholds)
-        alert(self._store, thresholds, self._store.outbox(self.notify))
+    def _advance(self, decoded: DataFrame, batch_id: int) -> None:
+        """An hour has a marker from its first record until its alert is stored."""
+        passed = F.struct(*hour_partition(shifted(F.max("arrived_at"), -self.slack)).values())
+        with cached(decoded):
+            seen = decoded.groupBy(*HOUR_KEYS).agg(F.count("sequence_number"), passed).collect()
+            self._curate(decoded, batch_id)
+        markers = f"{self.root}/checkpoints/{self.name}/hours"
+        for dt, hour, records, _ in seen:
+            if records:
+                make_folder(self.spark, f"{markers}/open/{dt}T{hour}")
+        now = max((Hour(*clock) for *_, clock in seen), default=Hour("", ""))
+        waiting = subfolders(self.spark, f"{markers}/open")
+        due = [name for name in waiting if Hour.holding(name) < now]
+        if due:
+            thresholds = dict.fromkeys(map(Hour.holding, due), self.threshold)
+            detect(self._store.curated.read(thresholds), self._store, thresholds)
+            alert(self._store, thresholds, self._store.outbox())
+            self._store.outbox(self.notify).deliver()
+        for name in due:
+            move(self.spark, f"{markers}/open/{name}", f"{markers}/closed/{name}.{uuid.uuid4()}")

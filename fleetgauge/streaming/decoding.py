@@ -1,4 +1,4 @@
-"""From stream records to typed readings, in the JVM alone. This works on batches too."""
+"""From stream records to typed readings. This works on batches too."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

@@ -17,7 +17,7 @@ from fleetgauge.session import cached
 from fleetgauge.sources.hourly_table import HourlyTable
 from fleetgauge.sources.storage import read_parquet
 from fleetgauge.streaming.decoding import decode_records
-from fleetgauge.streaming.job import ARRIVAL_SLACK, Stage, WindowedJob, write_batch
+from fleetgauge.streaming.job import Stage, WindowedJob, write_batch
 
 _WINDOW_ANOMALIES = StructType(
     [STREAM_RECORDS["sequence_number"], StructField("window_start", TimestampType()), *ANOMALIES]
@@ -48,7 +48,7 @@ class WindowDetection(WindowedJob):
         # over all partitions. Records that are not scored shrink to a count.
         held = (
             self._judged(decode_records(self.with_ticks(records)))
-            .withWatermark("clock", interval(self.lead + self.lateness + ARRIVAL_SLACK))
+            .withWatermark("clock", interval(self.lead + self.lateness + self.slack))
             .groupBy(F.window("clock", interval(HOUR)), "fate", "reading")
             .count()
         )

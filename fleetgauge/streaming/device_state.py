@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from fleetgauge.operators.cleaning import drop_null_keys
 from fleetgauge.schema import SENSORS
-from fleetgauge.sources.keyed_table import KeyedTable, bucket_of
+from fleetgauge.sources.keyed_table import JournaledTable, KeyedTable, bucket_of
 from fleetgauge.streaming.decoding import complete_readings
 from fleetgauge.streaming.job import Stage, StreamJob
 
 _STATE = """
     device_id string, timestamp timestamp, sensor_a double, sensor_b double, sensor_c double,
-    location string, sequence_number bigint, readings bigint, last_arrived_at timestamp, bucket int
+    location string, sequence_number bigint, readings bigint, last_arrived_at timestamp,
+    bucket int, batch bigint
 """
 
 
@@ -38,14 +39,13 @@ class DeviceState(StreamJob):
             )
             .select("device_id", "latest.*", "readings", "last_arrived_at", bucket_of("device_id"))
         )
-        writer = state.writeStream.outputMode("update")
-        yield {"state": writer.foreachBatch(lambda changed, _: self._table.upsert(changed))}
+        yield {"state": state.writeStream.outputMode("update").foreachBatch(self._table.upsert)}
 
     def result(self) -> DataFrame:
         """Read the state of all devices."""
         return self._table.read().drop("bucket")
 
     @property
-    def _table(self) -> KeyedTable:
+    def _table(self) -> JournaledTable:
         path = f"{self.root}/iot/device_state"
-        return KeyedTable(self.spark, path, _STATE, ("device_id",), "bucket")
+        return JournaledTable(KeyedTable(self.spark, path, _STATE, ("device_id",), "bucket"))

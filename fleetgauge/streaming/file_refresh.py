@@ -1,40 +1,27 @@
 """Keep the hourly job's tables current as raw files arrive."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fleetgauge.functions.robust import DEFAULT_THRESHOLD
 from fleetgauge.hours import count_by_hour
 from fleetgauge.plans.hourly import process_files
 from fleetgauge.sources.outbox import Notifier
 from fleetgauge.sources.raw_zone import RawZone, hour_files
-from fleetgauge.sources.storage import qualified
+from fleetgauge.sources.storage import make_folder, read_parquet
 from fleetgauge.sources.store import Store
 from fleetgauge.streaming.job import Stage, StreamJob
 
+# This much of a landing log names about a million files.
+_LOG_BYTES_PER_TRIGGER = 32 << 20
+
 
 def announced_files(spark: SparkSession, landing_log: str) -> DataFrame:
     """Stream new files from a Parquet log of their `path`s, such as an object store's events."""
-    return hour_files(spark.readStream.schema("path string").parquet(landing_log))
-
-
-def polled_files(zone: RawZone) -> DataFrame:
-    """Stream new files by polling the tree, for a small zone that has no landing log.
-
-    Spark lists the whole tree in one process for each batch, which is slow beyond some ten thousand
-    files. It also does not notice a file whose name starts with `_` or `.`.
-    """
-    appeared = (
-        zone.spark.readStream.format("binaryFile")
-        .schema("path string, modificationTime timestamp, length long, content binary")
-        .option("recursiveFileLookup", "true")
-        .load(f"{zone.ingest_folder}/dt=*")
-    )
-    below_root = len(qualified(zone.spark, zone.root).rstrip("/")) + 2
-    return hour_files(appeared.select(F.substr("path", F.lit(below_root)).alias("path")))
+    reader = spark.readStream.option("maxBytesPerTrigger", _LOG_BYTES_PER_TRIGGER)
+    return hour_files(reader.schema("path string").parquet(landing_log))
 
 
 @dataclass(frozen=True)
@@ -42,8 +29,8 @@ class FileRefresh(StreamJob):
     """Runs the hourly job again for every hour in which a file lands, however late.
 
     One more reading can move a median, so an hour is always scored from all its files. The input
-    only has to tell the `dt` and `hour` of new files: see `announced_files` and `polled_files`. An
-    hour that lacks a required field is logged and passed over, so that it cannot stall the stream.
+    only has to tell the `dt` and `hour` of new files: see `announced_files` and `poll`. An hour
+    that lacks a required field is logged and passed over, so that it cannot stall the stream.
     """
 
     name = "file_refresh"
@@ -51,10 +38,22 @@ class FileRefresh(StreamJob):
     zone: RawZone
     threshold: float = DEFAULT_THRESHOLD
     notify: Notifier | None = None
+    database: str | None = None
+    time_formats: Sequence[str] = ()
 
     def stages(self, records: DataFrame) -> Iterator[Stage]:
         yield {"refresh": records.writeStream.foreachBatch(self._refresh)}
 
+    def poll(self) -> None:
+        """Catch up on a zone that has no landing log, by listing it and keeping a log here."""
+        landing_log = f"{self.root}/checkpoints/{self.name}/landings"
+        make_folder(self.spark, landing_log)
+        known = read_parquet(self.spark, landing_log, "path string, size_bytes bigint")
+        new = self.zone.listing().select(known.columns).join(known, known.columns, "anti")
+        if not new.isEmpty():
+            new.write.mode("append").parquet(landing_log)
+        self.catch_up(announced_files(self.spark, landing_log))
+
     def result(self) -> DataFrame:
         """Read the anomaly table."""
         return Store(self.spark, self.root).anomalies.read()
@@ -62,4 +61,6 @@ class FileRefresh(StreamJob):
     def _refresh(self, new_files: DataFrame, _batch_id: int) -> None:
         store = Store(self.spark, self.root)
         thresholds = dict.fromkeys(count_by_hour(new_files), self.threshold)
-        process_files(self.zone.files(thresholds), store, thresholds, store.outbox(self.notify))
+        options = {"database": self.database, "time_formats": self.time_formats}
+        files = self.zone.files(thresholds)
+        process_files(files, store, thresholds, store.outbox(self.notify), **options)

@@ -1,10 +1,11 @@
 """What all streaming jobs share: where they keep their progress, and the ways to run them."""
 
+import logging
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, field
 from datetime import datetime, timedelta, timezone
-from typing import ClassVar
+from typing import ClassVar, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,9 +16,15 @@ from fleetgauge.schema import STREAM_RECORDS
 from fleetgauge.session import scoped_settings
 from fleetgauge.sources.storage import make_folder
 
-# Records come in the order of their arrival, give or take this much between a stream's shards.
+log = logging.getLogger(__name__)
+
 ARRIVAL_SLACK = timedelta(seconds=30)
 
+# The input of one micro-batch. It bounds what a job caches, and how far its watermark can lag.
+TRIGGER_BYTES = 4 << 30
+
+_REPORT_SECONDS = 5
+
 _END_OF_TIME = datetime(9999, 1, 1, tzinfo=timezone.utc)
 
 # State lives off the heap and spills to disk, and a batch uploads only its changes.
@@ -32,17 +39,61 @@ Stage = dict[str, DataStreamWriter]
 """Streaming queries by name, which do not depend on one another."""
 
 
+class Progress(NamedTuple):
+    """The records that a job read, those behind its watermark, and its most rows of state."""
+
+    records: int = 0
+    dropped: int = 0
+    peak_state_rows: int = 0
+
+    def then(self, later: "Progress") -> "Progress":
+        """Add the progress of later batches."""
+        peak = max(self.peak_state_rows, later.peak_state_rows)
+        return Progress(self.records + later.records, self.dropped + later.dropped, peak)
+
+
+def arriving_records(
+    spark: SparkSession, folder: str, trigger_bytes: int = TRIGGER_BYTES
+) -> DataFrame:
+    """Stream the records of a folder in bounded batches. Files must land in order of arrival."""
+    reader = spark.readStream.schema(STREAM_RECORDS).option("maxBytesPerTrigger", trigger_bytes)
+    return reader.parquet(folder)
+
+
+def follow(queries: Sequence[StreamingQuery]) -> Progress:
+    """Wait until the queries end, and warn of each batch that drops rows as too late.
+
+    Spark counts dropped rows after it has combined those of one window and key.
+    """
+    total, reported, running = Progress(), {}, list(queries)
+    while running:
+        for query in list(running):
+            if query.awaitTermination(_REPORT_SECONDS):
+                running.remove(query)
+            for batch in query.recentProgress:
+                if batch.batchId > reported.get(query.runId, -1) and "addBatch" in batch.durationMs:
+                    reported[query.runId], states = batch.batchId, batch.stateOperators
+                    dropped = sum(state.numRowsDroppedByWatermark for state in states)
+                    held = sum(state.numRowsTotal + state.numRowsRemoved for state in states)
+                    total = total.then(Progress(batch.numInputRows, dropped, held))
+                    if dropped:
+                        log.warning("Batch %d dropped %d late rows", batch.batchId, dropped)
+    return total
+
+
 @dataclass(frozen=True)
 class StreamJob(ABC):
     """A job that keeps its tables and its checkpoints below `root`.
 
     Its input is any streaming DataFrame with the right columns, as a rule `STREAM_RECORDS`.
+    Records must come in the order of their arrival, give or take `slack` between a stream's shards.
     """
 
     name: ClassVar[str]
 
     spark: SparkSession
     root: str
+    slack: timedelta = field(default=ARRIVAL_SLACK, kw_only=True)
 
     @abstractmethod
     def stages(self, records: DataFrame) -> Iterator[Stage]:
@@ -61,20 +112,21 @@ class StreamJob(ABC):
         trigger = {"processingTime": interval(every)}
         return [query for stage in self.stages(records) for query in self._start(stage, trigger)]
 
-    def catch_up(self, records: DataFrame) -> None:
+    def catch_up(self, records: DataFrame) -> Progress:
         """Resume from the saved progress, process all that has arrived, and stop."""
+        progress = Progress()
         for stage in self.stages(records):
             queries = self._start(stage, {"availableNow": True})
             try:
-                for query in queries:
-                    query.awaitTermination()
+                progress = progress.then(follow(queries))
             finally:
                 for query in queries:
                     query.stop()
+        return progress
 
-    def finish(self, records: DataFrame) -> None:
+    def finish(self, records: DataFrame) -> Progress:
         """Catch up on a stream that has ended, and hold nothing back."""
-        self.catch_up(records)
+        return self.catch_up(records)
 
     def _start(self, stage: Stage, trigger: dict) -> list[StreamingQuery]:
         with scoped_settings(self.spark, {**_STATE_SETTINGS, **self.settings()}):
@@ -105,10 +157,10 @@ class WindowedJob(StreamJob):
         tick = self.spark.range(1, numPartitions=1).select(F.lit(to).alias("arrived_at"))
         tick.write.mode("append").parquet(self._ticks)
 
-    def finish(self, records: DataFrame) -> None:
-        self.catch_up(records)
+    def finish(self, records: DataFrame) -> Progress:
+        progress = self.catch_up(records)
         self.advance_clock(_END_OF_TIME)
-        self.catch_up(records)
+        return progress.then(self.catch_up(records))
 
     @property
     def _ticks(self) -> str:

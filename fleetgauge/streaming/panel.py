@@ -12,7 +12,7 @@ from fleetgauge.operators.cleaning import is_all_finite
 from fleetgauge.schema import SENSORS
 from fleetgauge.sources.keyed_table import KeyedTable
 from fleetgauge.streaming.decoding import decode_records
-from fleetgauge.streaming.job import ARRIVAL_SLACK, Stage, StreamJob
+from fleetgauge.streaming.job import Stage, StreamJob
 
 _PANEL = """
     window_start timestamp, readings bigint, active_devices bigint,
@@ -47,7 +47,7 @@ class SensorPanel(StreamJob):
         is_timely = F.col("timestamp").between(
             shifted("arrived_at", -self.lateness), shifted("arrived_at", self.lead)
         )
-        open_for = self.width + self.lateness + self.lead + ARRIVAL_SLACK
+        open_for = self.width + self.lateness + self.lead + self.slack
         readings = (
             decode_records(records)
             .where(is_all_finite() & is_timely)

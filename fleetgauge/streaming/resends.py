@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from fleetgauge.functions.clock import interval
 from fleetgauge.schema import STREAM_RECORDS
 from fleetgauge.sources.storage import read_parquet
-from fleetgauge.streaming.job import ARRIVAL_SLACK, Stage, WindowedJob
+from fleetgauge.streaming.job import Stage, WindowedJob
 
 _KEPT = StructType(list(STREAM_RECORDS)).add("resends", "long")
 
@@ -39,7 +39,7 @@ class ResendFilter(WindowedJob):
         copies = F.xxhash64("payload"), "partition_key", "payload"
         kept = (
             self.with_ticks(records)
-            .withWatermark("arrived_at", interval(ARRIVAL_SLACK))
+            .withWatermark("arrived_at", interval(self.slack))
             .groupBy(*copies, F.session_window("arrived_at", interval(self.gap)))
             .agg(
                 F.min(F.struct("arrived_at", "sequence_number")).alias("first"),

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from fleetgauge.functions.clock import floor_to, hour_partition, shifted
 from fleetgauge.session import cached
-from fleetgauge.sources.keyed_table import KeyedTable, bucket_of
+from fleetgauge.sources.keyed_table import JournaledTable, KeyedTable, bucket_of
 from fleetgauge.streaming.job import Stage, StreamJob
 
-_ALARMS = "partition_key string, last_seen timestamp, resumed_at timestamp, dt string"
-_SIGHTINGS = "partition_key string, last_seen timestamp, alarmed boolean, bucket int"
+_ALARMS = "partition_key string, last_seen timestamp, resumed_at timestamp, dt string, batch bigint"
+_SIGHTINGS = "partition_key string, last_seen timestamp, alarmed boolean, bucket int, batch bigint"
 
 
 @dataclass(frozen=True)
@@ -39,9 +39,9 @@ class SilenceAlarms(StreamJob):
         """Read the alarms, open and closed."""
         return self._alarms.read().drop("dt")
 
-    def _advance(self, arrivals: DataFrame, _batch_id: int) -> None:
+    def _advance(self, arrivals: DataFrame, batch_id: int) -> None:
         """Store the alarms before the sightings, so that a replay can only find them again."""
-        self._sightings.recover()
+        self._sightings.base.recover()
         (newest,) = arrivals.agg(F.max(F.unix_micros("arrived_at"))).first()
         if newest is None:
             return
@@ -52,13 +52,14 @@ class SilenceAlarms(StreamJob):
             "dt": hour_partition("last_seen")["dt"],
             "bucket": bucket_of("partition_key"),
         }
-        # A key that has its alarm and is still away needs no write.
-        news = self._spells(arrivals).where("NOT alarmed OR resumed_at IS NOT NULL")
-        with cached(news.withColumns(derived)) as spells:
-            alarms = spells.where("silent")
-            self._alarms.upsert(alarms.select("partition_key", "last_seen", "resumed_at", "dt"))
-            latest = spells.where("resumed_at IS NULL").withColumn("alarmed", F.col("silent"))
-            self._sightings.upsert(latest.select("partition_key", "last_seen", "alarmed", "bucket"))
+        # A key that sent nothing needs a write only at the moment when it becomes silent.
+        is_news = "fresh OR resumed_at IS NOT NULL OR silent != alarmed"
+        with cached(self._spells(arrivals).withColumns(derived).where(is_news)) as spells:
+            alarms = spells.where("silent").select("partition_key", "last_seen", "resumed_at", "dt")
+            self._alarms.upsert(alarms, batch_id)
+            latest = spells.where("resumed_at IS NULL")
+            columns = "partition_key", "last_seen", "silent AS alarmed", "bucket"
+            self._sightings.upsert(latest.selectExpr(*columns), batch_id)
 
     def _spells(self, arrivals: DataFrame) -> DataFrame:
         """Give each key's spells of activity, old and new, each with the start of the next one.
@@ -69,18 +70,22 @@ class SilenceAlarms(StreamJob):
         fresh = arrivals.groupBy("partition_key", floor_to("arrived_at", self.patience)).agg(
             F.min("arrived_at").alias("first_seen"), F.max("arrived_at").alias("last_seen")
         )
-        columns = ["partition_key", "first_seen", "last_seen", "alarmed"]
-        known = self._sightings.read().withColumn("first_seen", F.col("last_seen")).select(columns)
-        spells = known.unionByName(fresh.withColumn("alarmed", F.lit(False)).select(columns))
+        known = self._sightings.read().selectExpr(
+            "partition_key", "last_seen AS first_seen", "last_seen", "alarmed", "false AS fresh"
+        )
+        fresh = fresh.selectExpr("partition_key", "first_seen", "last_seen", "false", "true")
+        spells = known.union(fresh)
         in_order = Window.partitionBy("partition_key").orderBy("last_seen", "first_seen", "alarmed")
         return spells.withColumn("resumed_at", F.lead("first_seen").over(in_order))
 
     @property
-    def _alarms(self) -> KeyedTable:
+    def _alarms(self) -> JournaledTable:
         path = f"{self.root}/iot/silence_alarms"
-        return KeyedTable(self.spark, path, _ALARMS, ("partition_key", "last_seen"), "dt")
+        keys = ("partition_key", "last_seen")
+        return JournaledTable(KeyedTable(self.spark, path, _ALARMS, keys, "dt"))
 
     @property
-    def _sightings(self) -> KeyedTable:
+    def _sightings(self) -> JournaledTable:
         path = f"{self.root}/iot/last_sightings"
-        return KeyedTable(self.spark, path, _SIGHTINGS, ("partition_key",), "bucket")
+        keys = ("partition_key",)
+        return JournaledTable(KeyedTable(self.spark, path, _SIGHTINGS, keys, "bucket"))

@@ -1,10 +1,33 @@
 """The sample tables as plain rows, and what brute force makes of them."""
 
+import sys
+import tomllib
+from pathlib import Path
+
 import pytest
 
+from fleetgauge.queries import find_queries
 from tests.support import brute_force
 from tests.support.compare import rows_of
 
+RESULT_COLUMNS = tomllib.loads(Path(__file__).with_name("result_columns.toml").read_text())
+
+
+@pytest.fixture(autouse=True)
+def check_result_columns(monkeypatch):
+    """Have every query that a test calls prove its full list of columns and types."""
+
+    def checked(name, query):
+        def call(*args, **kwargs):
+            result = query(*args, **kwargs)
+            assert result.dtypes == [tuple(one.split()) for one in RESULT_COLUMNS[name].split(",")]
+            return result
+
+        return call
+
+    for name, query in find_queries().items():
+        monkeypatch.setattr(sys.modules[query.__module__], name, checked(name, query))
+
 
 @pytest.fixture(scope="session")
 def reading_rows(sql):

@@ -15,15 +15,15 @@ def _stated_queries():
         module = importlib.import_module(found.name)
         for constant, statement in vars(module).items():
             if constant.endswith("_SQL"):
-                query = getattr(module, constant.removesuffix("_SQL").lower())
-                yield pytest.param(query, statement, id=query.__name__)
+                name = constant.removesuffix("_SQL").lower()
+                yield pytest.param(module, name, statement, id=name)
 
 
-@pytest.mark.parametrize(("query", "statement"), list(_stated_queries()))
-def test_query_matches_its_sql(spark, data_dir, sql, query, statement):
-    result, expected = query(spark, data_dir), sql(statement)
+@pytest.mark.parametrize(("module", "name", "statement"), list(_stated_queries()))
+def test_query_matches_its_sql(spark, data_dir, sql, module, name, statement):
+    result, expected = getattr(module, name)(spark, data_dir), sql(statement)
     assert result.columns == expected.column_names
-    is_ordered = query.__module__ == reports.__name__ and "ORDER BY" in statement
+    is_ordered = module is reports and "ORDER BY" in statement
     assert_same_rows(result, expected, ordered=is_ordered)
 
 

@@ -1,5 +1,6 @@
 """The ways of running the hourly job against brute force, on the sample raw zone."""
 
+from collections import Counter
 from datetime import timedelta
 
 import pytest
@@ -50,7 +51,9 @@ def test_hour_status(spark, data_dir, raw_files, raw_records):
     assert_same_rows(hourly_runs.hour_status(spark, data_dir), expected)
 
 
-def test_reruns_equal_carrying_out_every_run_in_turn(spark, data_dir, sql, raw_records):
+@pytest.fixture(scope="module")
+def after_all_runs(sql, raw_records):
+    """What is stored for each hour once every run has been carried out in turn."""
     by_hour, stored = brute_force.group_by(raw_records, "dt", "hour"), {}
     for run in rows_of(sql("FROM hour_runs ORDER BY started_at, run_id")):
         dt, hour = f"{brute_force.to_time(run['logical_ts']):%Y-%m-%d %H}".split()
@@ -63,7 +66,22 @@ def test_reruns_equal_carrying_out_every_run_in_turn(spark, data_dir, sql, raw_r
             curated = brute_force.curated(seen)
             flagged = len(brute_force.anomalies(curated, threshold))
             state.update(curated_rows=len(curated), anomaly_rows=flagged, alerts=min(flagged, 1))
-    assert_same_rows(hourly_runs.rerun_hours_replace(spark, data_dir), stored.values())
+            state.update(due_rows=len(brute_force.anomalies(curated)))
+    return stored
+
+
+def test_reruns_equal_carrying_out_every_run_in_turn(spark, data_dir, after_all_runs):
+    assert_same_rows(hourly_runs.rerun_hours_replace(spark, data_dir), after_all_runs.values())
+
+
+def test_reconcile_anomaly_table(spark, data_dir, after_all_runs):
+    # Of two thresholds, the lower flags all that the higher does, so counts tell the difference.
+    expected = []
+    for hour in (hour for hour in after_all_runs.values() if hour["curated_rows"]):
+        before, due = hour["anomaly_rows"], hour["due_rows"]
+        gaps = dict(rows_before=before, missing=max(due - before, 0), surplus=max(before - due, 0))
+        expected.append(dict(hour | gaps, rows_after=due, alert_count=due or None))
+    assert_same_rows(hourly_runs.reconcile_anomaly_table(spark, data_dir), expected)
 
 
 @pytest.fixture(scope="module")
@@ -88,7 +106,25 @@ def test_resume_stopped_backfill(spark, data_dir, full_stock):
     assert_same_rows(hourly_runs.resume_stopped_backfill(spark, data_dir), full_stock)
 
 
-def test_rerun_missed_hours(spark, data_dir, sql, full_stock):
-    stale = set(tuples_of(sql(hourly_runs.MISSED_FILES_AUDIT_SQL), "dt", "hour"))
-    stored = hourly_runs.rerun_missed_hours(spark, data_dir).select("dt", "hour", "curated_rows")
-    assert_same_rows(stored, [row for row in full_stock if (row["dt"], row["hour"]) in stale])
+def test_run_hours_into_catalog(spark, data_dir, full_stock, raw_anomalies):
+    rerun = "2025-08-20", "22"
+    flagged = brute_force.group_by(raw_anomalies, "dt", "hour")[rerun]
+    last_hours = {1: ("2025-08-20", "21"), 2: rerun, 3: ("9999",), 4: ("9999",)}
+    expected = {
+        (stage, row["dt"], row["hour"]): dict(row, stage=stage)
+        for stage, last in last_hours.items()
+        for row in full_stock
+        if (row["dt"], row["hour"]) <= last
+    }
+    expected[4, *rerun]["anomaly_rows"] = sum(abs(row["robust_z"]) >= 8 for row in flagged)
+    assert_same_rows(hourly_runs.run_hours_into_catalog(spark, data_dir), expected.values())
+
+
+def test_rerun_missed_hours(spark, data_dir, sql, raw_records, after_all_runs):
+    curated, expected = brute_force.group_by(brute_force.curated(raw_records), "dt", "hour"), []
+    for hour in set(tuples_of(sql(hourly_runs.MISSED_FILES_AUDIT_SQL), "dt", "hour")):
+        threshold = after_all_runs.get(hour, {}).get("threshold", 3.5)
+        if rows := curated[hour]:
+            expected.append((*hour, len(rows), len(brute_force.anomalies(rows, threshold))))
+    stored = hourly_runs.rerun_missed_hours(spark, data_dir)
+    assert tuples_of(stored, "dt", "hour", "curated_rows", "anomaly_rows") == sorted(expected)

@@ -1,5 +1,9 @@
 """The ingestion queries against brute force, on the sample raw zone."""
 
+import re
+from contextlib import suppress
+from datetime import UTC, datetime, timedelta
+
 import pytest
 
 from fleetgauge.queries import ingestion
@@ -80,3 +84,25 @@ def test_compact_raw_files(spark, data_dir, raw_records):
     report = ingestion.compact_raw_files(spark, data_dir)
     assert_same_rows(report.drop("output_files"), expected)
     assert {row["output_files"] for row in rows_of(report)} == {1}
+
+
+def _recovered(text: str) -> tuple:
+    if moment := brute_force.to_time(text):
+        return moment, "iso"
+    for digits, unit in {10: "seconds", 13: "millis", 19: "nanos"}.items():
+        if re.fullmatch(f"[0-9]{{{digits}}}", text):
+            elapsed = timedelta(microseconds=int(text) * 10**16 // 10**digits)
+            return datetime.fromtimestamp(0, UTC) + elapsed, f"epoch_{unit}"
+    for name, layout in {"month_first": "%m/%d/%Y %H:%M", "day_first": "%d/%m/%Y %H:%M"}.items():
+        with suppress(ValueError):
+            if (moment := datetime.strptime(text, layout)).strftime(layout) == text:
+                return moment.replace(tzinfo=UTC), name
+    return None, None
+
+
+def test_recover_timestamps(spark, data_dir, sql):
+    expected = rows_of(sql("SELECT timestamp AS timestamp_text, * FROM text_records"))
+    for row in expected:
+        row["timestamp"], row["time_format"] = _recovered((row["timestamp"] or "").strip(" "))
+    assert {"iso", "epoch_seconds", None} <= {row["time_format"] for row in expected}
+    assert_same_rows(ingestion.recover_timestamps(spark, data_dir), expected)

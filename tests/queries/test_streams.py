@@ -1,5 +1,6 @@
 """The streaming jobs against brute force, on the sample stream."""
 
+from collections import Counter
 from datetime import timedelta
 
 import pytest
@@ -7,7 +8,7 @@ import pytest
 from fleetgauge.queries import streams
 from tests.support import brute_force
 from tests.support.brute_force import SENSORS, group_by
-from tests.support.compare import assert_same_rows, rows_of
+from tests.support.compare import assert_same_rows, rows_of, tuples_of
 
 MINUTE = timedelta(minutes=1)
 
@@ -44,6 +45,16 @@ def test_stream_to_curated(spark, data_dir, readings):
     assert_same_rows(streams.stream_to_curated(spark, data_dir), readings)
 
 
+def test_stream_quarantine_reasons(spark, data_dir, records):
+    counts = Counter(
+        (row["dt"], row["hour"], "incomplete" if row["parsed"] else "unparsable")
+        for row in records
+        if not brute_force.is_complete(row)
+    )
+    result = streams.stream_quarantine_reasons(spark, data_dir)
+    assert tuples_of(result, *result.columns) == sorted((*key, n) for key, n in counts.items())
+
+
 def test_stream_detect_anomalies(spark, data_dir, dated):
     windowed = (
         dict(row, window_start=row["timestamp"].replace(minute=0, second=0, microsecond=0))
@@ -63,6 +74,19 @@ def test_stream_hourly_alerts(spark, data_dir, readings):
     assert_same_rows(streams.stream_hourly_alerts(spark, data_dir), expected)
 
 
+def test_stream_notify_closed_hours(spark, data_dir, readings):
+    expected = [
+        dict(
+            alert,
+            alert_hour=f"{alert['dt']}T{alert['hour']}:00:00Z",
+            subject=f"IoT anomalies detected: {alert['count']} rows",
+            threshold=5,
+        )
+        for alert in brute_force.alerts(brute_force.anomalies(readings, 5))
+    ]
+    assert_same_rows(streams.stream_notify_closed_hours(spark, data_dir), expected)
+
+
 def test_stream_sensor_panel(spark, data_dir, dated):
     def window(moment):
         return moment.replace(minute=moment.minute // 5 * 5, second=0, microsecond=0)

@@ -53,6 +53,37 @@ def test_alert_outbox(spark, data_dir, reading_rows):
         assert (alert["count"], alert["top_devices"]) == (message["count"], leaders)
 
 
+def test_alert_redelivery(spark, data_dir, reading_rows):
+    expected = []
+    for alert in brute_force.alerts(brute_force.anomalies(reading_rows)):
+        refusals = int(alert["hour"]) % 4
+        counts = dict(attempts=min(refusals + 1, 3), deliveries=int(refusals < 3))
+        subject = f"IoT anomalies detected: {alert['count']} rows"
+        status = "delivered" if refusals < 3 else "pending"
+        expected.append(dict(alert | counts, subject=subject, status=status))
+    assert_same_rows(detection.alert_redelivery(spark, data_dir), expected)
+
+
+def test_publish_to_alerts(spark, data_dir, reading_rows):
+    expected = []
+    for (dt, hour), rows in brute_force.group_by(reading_rows, "dt", "hour").items():
+        sent = [row for row in rows if 0 < len(row["device_id"] or "") <= 256]
+        in_chain, in_table = brute_force.anomalies(sent), brute_force.anomalies(rows)
+        (alert,) = brute_force.alerts(in_chain) or [dict(max_abs_robust_z=None, top_devices=None)]
+        counts = {
+            "sent": len(sent),
+            "failed": len(rows) - len(sent),
+            "curated_rows": sum(map(brute_force.is_complete, sent)),
+            "anomaly_rows": len(in_chain),
+            "alerts": min(len(in_chain), 1),
+            "table_anomaly_rows": len(in_table),
+            "only_in_table": len(in_table) - len(in_chain),
+            "only_in_chain": 0,
+        }
+        expected.append(dict(alert | counts, dt=dt, hour=hour))
+    assert_same_rows(publishing.publish_to_alerts(spark, data_dir), expected)
+
+
 def test_encoded_readings_decode_to_themselves(spark, data_dir, reading_rows):
     decoded = []
     for record in rows_of(publishing.encode_keyed_json(spark, data_dir)):

@@ -1,13 +1,17 @@
 """Cutting files into records. The damaged files here are made up, and damaged on purpose."""
 
 import gzip
+import io
 import json
+import tracemalloc
 from collections import namedtuple
+from functools import partial
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from fleetgauge.sources import formats
 from fleetgauge.sources.formats import FORMATS, json_text, parse_file
 
 A, B, C = (b'{"id": "%s"}' % letter for letter in (b"A", b"B", b"C"))
@@ -36,8 +40,16 @@ FILES = [
 Outcome = namedtuple("Outcome", "status format records skipped")
 
 
-def read(path, content, formats) -> Outcome:
-    status, name, entries = parse_file(path, content, formats)
+@pytest.fixture(scope="module", params=[3, 1 << 14], autouse=True)
+def chunk_size(request):
+    """Run every test also with chunks so small that they cut each token."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(formats, "_CHUNK", request.param)
+        yield
+
+
+def read(path, content, names) -> Outcome:
+    status, name, entries = parse_file(path, partial(io.BytesIO, content), names)
     entries = list(entries)
     return Outcome(status, name, [one for one in entries if one is not None], entries.count(None))
 
@@ -74,6 +86,25 @@ def test_files_that_give_nothing(path, content, status):
     assert read(path, content, FORMATS) == (status, None, [], 0)
 
 
+@pytest.mark.parametrize(
+    ("start", "between", "end"),
+    [(b"", b"\n", b""), (b"", b"", b""), (b"[", b",", b"]"), (b"id\nx", b"\nx", b"")],
+    ids=["jsonl", "concatenated_json", "json_array", "csv"],
+)
+def test_memory_does_not_grow_with_the_file(monkeypatch, start, between, end):
+    monkeypatch.setattr(formats, "_CHUNK", 1 << 14)
+    content = start + between.join([b'{"id": "%s"}' % (b"A" * 2_000)] * 5_000) + end
+    archive = partial(io.BytesIO, gzip.compress(content))
+    tracemalloc.start()
+    try:
+        records = sum(1 for _ in parse_file("large.gz", archive, FORMATS).entries)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert records == 5_000
+    assert peak < len(content) / 10
+
+
 def test_a_stated_format_is_the_only_one_tried():
     assert read("f", A, ["jsonl"]).records == [{"id": "A"}]
     assert read("f", A + B, ["jsonl"]).skipped == 1

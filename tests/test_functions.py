@@ -119,6 +119,14 @@ def test_damaged_payloads_are_judged_as_a_strict_parser_would(spark):
 def test_payload_fields_are_their_json_text(spark):
     expected = {
         b'{"device_id": 17}': "17",
+        b'{"device_id": 1.50}': "1.50",
+        b'{"device_id": 1e3}': "1e3",
+        b'{"device_id": 12345678.5}': "12345678.5",
+        b'{"device_id": -0}': "-0",
+        b'{"device_id": 1e999}': "1e999",
+        b'{"device_id": [1.50, NaN]}': "[1.50,NaN]",
+        rb'{"device_id": "\"Infinity\""}': '"Infinity"',
+        rb'{"device_id": "\ud800x"}': "\ufffdx",
         b'{"device_id": true}': "true",
         b'{"device_id": -Infinity}': "-Infinity",
         b'{"device_id": {"a": [1]}}': '{"a":[1]}',

@@ -131,3 +131,12 @@ def test_a_backfill_resumes_wherever_it_stopped(spark, raw, store, tmp_path):
     assert stock(store) == [("05", 8, 1, 1), ("06", 8, 1, 1)]
     assert finished_hours(spark, ledger) == {(DAY, "05"), (DAY, "06")}
     assert data_files(store, "05") == finished_files
+
+
+def test_a_run_registers_its_own_hour_and_reads_the_listed_time_formats(spark, raw, store):
+    for hour in (5, 6):
+        land(raw, hour, "f", event(timestamp=1755666000), event(timestamp="20/08/2025 05:30"))
+    run_hour(spark, at(5), raw, store.root, database="live", time_formats=["epoch_seconds"])
+    stored = tuples_of(spark.table("live.iot_curated"), "hour", "timestamp")
+    assert stored == [("05", at(5)), ("05", None)]
+    assert not data_files(store, "06")

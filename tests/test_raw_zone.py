@@ -9,11 +9,11 @@ from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from fleetgauge.hours import Hour
+from fleetgauge.operators.cleaning import coerce_fields
 from fleetgauge.plans.compaction import compact
-from fleetgauge.session import scoped_settings
 from fleetgauge.sources.ingest import outcomes_of, parse_files, read_records, records_of
 from fleetgauge.sources.json_lines import read_json_lines, skipped_lines
-from fleetgauge.sources.raw_zone import RawZone, hour_files
+from fleetgauge.sources.raw_zone import RawZone, hour_files, opened_files
 from tests.support.compare import rows_of, tuples_of
 from tests.support.samples import DAY, event, frame, land
 
@@ -41,7 +41,34 @@ def test_the_tree_and_the_archive_hold_the_same_hour_files(spark, zone):
     zone.restore(archive)
     expected = sorted((path, DAY, "05", content) for path, content in inside)
     for files in zone.files(), hour_files(archive):
-        assert tuples_of(files, "path", "dt", "hour", "content") == expected
+        opened = opened_files(files.toArrow().to_batches())
+        read = [(one["path"], one["dt"], one["hour"], stored().read()) for one, stored in opened]
+        assert sorted(read) == expected
+
+
+def test_only_a_real_checksum_file_is_passed_over(zone):
+    contents = {"a": "", ".a.crc": "crc\0", "batch": "", ".batch.crc": event(), ".b.crc": "crc\0"}
+    for name, content in contents.items():
+        land(zone.root, 5, name, content)
+    listed = {path.rsplit("/", 1)[1] for (path,) in tuples_of(zone.listing(), "path")}
+    assert listed == set(contents) - {".a.crc"}
+
+
+def test_all_readers_give_a_value_the_same_meaning(zone):
+    tokens = ["1.50", "1e3", "12345678.5", "-0", '{"é": [1.50]}', r'"\"Infinity\""']
+    lines = [f'{{"device_id": {token}, "sensor_a": {token}}}' for token in tokens]
+    land(zone.root, 5, "odd.jsonl", "\ufeff" + event(), *lines, " " * (2 << 20))
+    expected = tuples_of(coerce_fields(read_records(zone.files())), "device_id", "sensor_a")
+    assert {("1.50", 1.5), ('"Infinity"', None)} < set(expected) and len(expected) == len(tokens)
+    for split_above in 1 << 19, 1 << 30:
+        read = read_json_lines(zone, split_above=split_above).where("parsed")
+        assert tuples_of(read, "device_id", "sensor_a") == expected
+
+
+def test_files_without_lines_are_in_the_count_of_skipped_lines(zone):
+    for name, content in {"empty.jsonl": "", "blank.jsonl": " \n", "bad.jsonl.gz": "x"}.items():
+        land(zone.root, 5, name, content)
+    assert tuples_of(skipped_lines(read_json_lines(zone)), "skipped") == [(0,)] * 3
 
 
 def test_a_path_cannot_leave_the_zone(spark, zone):
@@ -76,19 +103,18 @@ def test_values_become_valid_text(zone):
     assert dict(record["fields"]) == expected
 
 
-def test_a_large_json_lines_file_is_split_between_tasks(spark, zone):
+def test_a_large_json_lines_file_is_split_between_tasks(zone):
     lines = [*(event(value) + "\r" for value in range(200)), " ", "broken", event() + event()]
     for name in "large.jsonl", "_large.jsonl":
         land(zone.root, 5, name, *lines)
-    with scoped_settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
-        read = read_json_lines(zone, split_above=1000).withColumn("task", F.spark_partition_id())
-        per_file = read.groupBy("path", "hour").agg(
-            F.sum("sensor_a").alias("total"), (F.count_distinct("task") > 1).alias("split")
-        )
-        assert tuples_of(per_file, "path", "hour", "split", "total") == [
-            (f"{HOUR_FOLDER}/_large.jsonl", "05", False, sum(range(200))),
-            (f"{HOUR_FOLDER}/large.jsonl", "05", True, sum(range(200))),
-        ]
+    read = read_json_lines(zone, split_above=100).withColumn("task", F.spark_partition_id())
+    per_file = read.groupBy("path", "hour").agg(
+        F.sum("sensor_a").alias("total"), (F.count_distinct("task") > 1).alias("split")
+    )
+    assert tuples_of(per_file, "path", "hour", "split", "total") == [
+        (f"{HOUR_FOLDER}/_large.jsonl", "05", True, sum(range(200))),
+        (f"{HOUR_FOLDER}/large.jsonl", "05", True, sum(range(200))),
+    ]
     assert tuples_of(skipped_lines(read), "skipped") == [(2,), (2,)]
 
 
@@ -109,6 +135,7 @@ def test_compaction_keeps_every_field_and_can_be_repeated(spark, zone, tmp_path)
     copies = map(json.loads, gzip.decompress(written.read_bytes()).splitlines())
     assert sorted(copies, key=lambda one: int(one["n"])) == [*objects, {"n": "20", "gone": None}]
     assert zone.files().count() == 22
+    assert read_json_lines(target).where("parsed").count() == 21
 
 
 def test_compaction_refuses_to_overwrite_its_source(spark, zone):

@@ -1,5 +1,6 @@
 """Hourly tables, keyed tables and the catalog, on made-up rows."""
 
+from dataclasses import replace
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -18,11 +19,11 @@ from fleetgauge.sources import keyed_table
 from fleetgauge.sources.catalog import Catalog
 from fleetgauge.sources.datasets import SCHEMAS
 from fleetgauge.sources.hourly_table import HourlyTable
-from fleetgauge.sources.keyed_table import KeyedTable
+from fleetgauge.sources.keyed_table import JournaledTable, KeyedTable
 from fleetgauge.sources.storage import touch
 from fleetgauge.sources.store import Store
 from tests.support.compare import tuples_of
-from tests.support.samples import DAY, frame, reading, readings_frame, series
+from tests.support.samples import DAY, at, frame, reading, readings_frame, series
 
 
 def test_writing_an_hour_replaces_that_hour_only(spark, store):
@@ -76,6 +77,29 @@ def test_an_interrupted_upsert_loses_no_row(spark, tmp_path, monkeypatch):
     assert tuples_of(table.read(), "key", "value") == [("a", 1), ("b", 1), ("c", 3), (None, 2)]
 
 
+def test_a_small_change_leaves_earlier_files_alone_until_the_journal_is_full(spark, tmp_path):
+    schema = "key string, value int, part int"
+    base = KeyedTable(spark, str(tmp_path / "table"), f"{schema}, batch bigint", ("key",), "part")
+    table = JournaledTable(base, slots=2)
+    table.upsert(frame(spark, [("a", 0, 0), ("b", 0, 0), (None, 0, 1)], schema), 0)
+    files = set(tmp_path.rglob("part-*"))
+    table.upsert(frame(spark, [("a", 1, 0)], schema), 1)
+    assert files < set(tmp_path.rglob("part-*"))
+    for batch_id, key in (2, None), (2, None), (3, "c"):
+        table.upsert(frame(spark, [(key, batch_id, 1)], schema), batch_id)
+    assert tuples_of(table.read(), "key", "value") == [("a", 1), ("b", 0), ("c", 3), (None, 2)]
+
+
+def test_undated_readings_leave_earlier_files_alone(spark, tmp_path):
+    table = DistinctReadings(spark, str(tmp_path / "distinct"))
+    clocks = [None, at().replace(year=1970)]
+    table.load(readings_frame(spark, [reading(timestamp=one) for one in [at(), *clocks]]))
+    files = set(tmp_path.rglob("part-*"))
+    table.load(readings_frame(spark, [reading(timestamp=one, dt="2025-08-21") for one in clocks]))
+    assert files < set(tmp_path.rglob("part-*"))
+    assert tuples_of(table.read(), "copies") == [(1,), (2,), (2,)]
+
+
 def test_distinct_readings_ignore_the_order_and_the_repeats_of_loads(spark, tmp_path):
     undated = {"timestamp": None, "device_id": None}
     first_day = [reading(hour="07"), reading(hour="06"), reading(**undated)]
@@ -99,7 +123,7 @@ def test_a_table_shows_the_partitions_that_are_registered(spark, store):
         return tuples_of(catalog.partition_sizes(), "table_name", "row_count")
 
     assert sizes_after(catalog.declare) == []
-    added = sizes_after(lambda: catalog.add_partition(Hour(DAY, "06")), catalog.declare)
+    added = sizes_after(lambda: catalog.add_partitions([Hour(DAY, "06")]), catalog.declare)
     assert added == [("iot_anomalies", 0), ("iot_curated", 1)]
     repaired = sizes_after(catalog.repair_partitions)
     assert repaired == sorted([*added, ("iot_anomalies", 1), ("iot_curated", 4)])
@@ -107,7 +131,7 @@ def test_a_table_shows_the_partitions_that_are_registered(spark, store):
 
 def test_a_table_is_not_pointed_elsewhere_by_accident(spark, tmp_path):
     session = spark.newSession()
-    old = Catalog(Store(session, str(tmp_path / "it's old")), "moved")
+    old = Catalog(Store(session, str(tmp_path / "it's old")), "moved", mark="mine")
     new = Catalog(Store(session, str(tmp_path / "new")), "moved")
     store_curated(readings_frame(session, [reading()]), old.store)
     old.declare()
@@ -117,6 +141,14 @@ def test_a_table_is_not_pointed_elsewhere_by_accident(spark, tmp_path):
         new.declare()
     old.declare()
     assert session.sql("SELECT hour FROM iot_curated").collect() == [("05",)]
-    new.declare(repoint=True)
+    with pytest.raises(ValueError, match="already declared"):
+        replace(new, mark="another").declare()
+    replace(new, mark="mine").declare()
     assert session.table("iot_curated").count() == 0
     assert old.store.curated.read().count() == 1
+
+
+def test_a_mark_gives_no_right_to_an_unmarked_table(spark, store, tmp_path):
+    Catalog(store, "theirs").declare()
+    with pytest.raises(ValueError, match="already declared"):
+        Catalog(Store(spark, str(tmp_path / "other")), "theirs", mark="mine").declare()
