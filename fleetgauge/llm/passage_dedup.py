@@ -44,7 +44,7 @@ _STRETCH = "block long, id long, position long, shingles binary, uses binary"
 _STRETCH_COLUMNS = [field.split()[0] for field in _STRETCH.split(",")]
 
 # A search gives rows of three kinds: a `repeat` from `position` to `end` with its `source_id`, a
-# stretch that is `left` with its rarest shingles as `keys`, and the shingles that an id has `first`.
+# stretch that is `left` with its rarest shingles as `keys`, and those that an id has `first`.
 _FINDINGS = f"kind string, shelf long, {_STRETCH}, end long, source_id long, keys array<long>"
 
 

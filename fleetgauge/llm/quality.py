@@ -41,9 +41,9 @@ class CompressionBands:
 
     by_length: Sequence[tuple[int, float, float]] = (
         (64, 0.60, 1.30),
-        (256, 0.50, 0.88),
-        (1 << 10, 0.44, 0.72),
-        (1 << 12, 0.38, 0.64),
+        (256, 0.53, 0.88),
+        (1 << 10, 0.49, 0.72),
+        (1 << 12, 0.39, 0.64),
         (1 << 14, 0.32, 0.60),
         (1 << 16, 0.27, 0.58),
         (1 << 20, 0.22, 0.56),

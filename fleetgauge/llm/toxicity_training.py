@@ -13,7 +13,7 @@ from fleetgauge.llm.frames import Columns, stage, with_text_columns
 from fleetgauge.llm.texts import Texts
 from fleetgauge.llm.toxicity import TOKEN, ToxicityModel, features, normal_form, score_toxicity
 
-_STEM_LENGTHS = range(4, 9)
+_STEM_LENGTHS = range(3, 9)
 
 # A term is an insult if it is in this many toxic texts that no other insult explains, and if it is
 # that much more frequent there than in clean texts: a natural log of the likelihood ratio.

@@ -16,7 +16,7 @@ def noise(size: int) -> str:
     return " ".join(textwrap.wrap(base64.b64encode(random.Random(1).randbytes(size)).decode(), 30))
 
 
-def test_the_query_is_exact_and_keeps_good_text(spark, data_dir, sample_texts, sample_labels):
+def test_the_query_is_exact_and_tells_junk_apart(spark, data_dir, sample_texts, sample_labels):
     rows = queries.quality_rules(spark, data_dir).collect()
     assert len(rows) == len(sample_texts)
     for row in rows:
@@ -24,6 +24,8 @@ def test_the_query_is_exact_and_keeps_good_text(spark, data_dir, sample_texts, s
         assert not (row.kept and row.base_failed)
     good = [row for row in rows if sample_labels.get(row.doc_id, {}).get("quality") == 1]
     assert sum(row.kept for row in good) >= 0.99 * sum(not row.base_failed for row in good) > 0
+    junk = [row for row in rows if sample_labels.get(row.doc_id, {}).get("quality") == 0]
+    assert sum(row.kept for row in junk) <= 0.75 * sum(not row.base_failed for row in junk)
 
 
 def test_the_bands_reject_what_the_word_rules_miss(spark):

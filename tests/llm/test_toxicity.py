@@ -71,7 +71,8 @@ def test_training_finds_a_stem_and_not_the_words_beside_it(spark):
     model = fit_toxicity(given, spark.createDataFrame(labels, LABELS))
     assert model.insults == {"xuxuq*": 1.0}
     unseen = documents(spark, ["a xuxuqish xuxuqer", prose(99, 80)])
-    assert [row.score >= THRESHOLD for row in score_toxicity(unseen, model).collect()] == [True, False]
+    rows = score_toxicity(unseen, model).collect()
+    assert [row.score >= THRESHOLD for row in rows] == [True, False]
 
 
 def test_odd_rows_are_scored_and_long_texts_are_read_to_the_end(spark):
