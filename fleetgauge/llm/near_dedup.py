@@ -34,6 +34,7 @@ from fleetgauge.llm.frames import (
 )
 from fleetgauge.llm.superminhash import band_keys, band_width, signatures
 from fleetgauge.llm.texts import Texts, Words
+from fleetgauge.operators.skew import broadcast_if_small
 
 # What a document adds to the weight of a part besides its shingles, so that its rows are bounded.
 _ROW_WEIGHT = 256
@@ -180,7 +181,8 @@ def _components(
     def full_sets(batch: Texts) -> Columns:
         return {"shingles": _as_bytes(*shingle_sets(batch, rule.shingle_words)).to_arrow()}
 
-    candidates = texts.drop("text_hash").join(circles.select("id").distinct(), "id", "semi")
+    ids = broadcast_if_small(stage(circles.select("id").distinct(), "candidates"))
+    candidates = texts.drop("text_hash").join(ids, "id", "semi")
     sets = with_text_columns(candidates, "text", full_sets, "shingles binary").drop("text")
     sets = stage(sets, "sets")
 
@@ -229,5 +231,6 @@ def _true_links(seats: DataFrame, sets: DataFrame, rule: NearDuplicateRule) -> D
                 links = []
         yield pa.RecordBatch.from_pylist(links, _LINKS)
 
-    loaded = seats.join(sets, "id").repartition(*table).sortWithinPartitions(*table, "id")
+    seats = broadcast_if_small(stage(seats, "seats"))
+    loaded = sets.join(seats, "id").repartition(*table).sortWithinPartitions(*table, "id")
     return loaded.mapInArrow(verify, "id long, other long").distinct()
