@@ -18,6 +18,7 @@ def spark(tmp_path_factory):
     """A local session. Its time zone is an awkward one, as no result may depend on the zone."""
     settings = {
         "spark.master": "local[*]",
+        "spark.driver.memory": "4g",
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
