@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from fleetgauge.operators.baselines import series_baselines
 from fleetgauge.operators.cleaning import MissingFieldsError
 from fleetgauge.operators.detection import detect_anomalies, score_values
-from fleetgauge.operators.medians import approximate_medians, exact_medians, large_series
+from fleetgauge.operators.medians import exact_medians, large_series
 from fleetgauge.operators.peeling import peel_outliers
+from fleetgauge.operators.sketches import with_approximate_baselines
 from fleetgauge.operators.skew import split_by_size
 from tests.support import brute_force
 from tests.support.compare import assert_same_rows, rows_of, tuples_of
@@ -126,13 +127,16 @@ def test_spread_medians_of_awkward_series(spark):
     table = frame(spark, zip(*columns.values()), schema).withColumn("key", F.lit(1))
     with large_series(table, ["key"], list(columns)) as spread:
         exact = rows_of(spread.named(exact_medians(spread)))
-        estimated = rows_of(spread.named(approximate_medians(spread)))
     assert {row["metric"]: row["median"] for row in exact} == {
         name: statistics.median(values) for name, values in columns.items()
     }
-    for row in estimated:
-        ordered = sorted(columns[row["metric"]])
-        assert ordered[size * 49 // 100] <= row["median"] <= ordered[size * 51 // 100]
+    rows = [row for name, values in columns.items() for row in series(values, device_id=name)]
+    baselined = with_approximate_baselines(readings_frame(spark, rows))
+    estimated = baselined.select("device_id", "sensor_a_median").distinct().collect()
+    assert len(estimated) == len(columns)
+    for name, median in estimated:
+        ordered = sorted(columns[name])
+        assert ordered[size * 49 // 100] <= median <= ordered[size * 51 // 100]
 
 
 @BOTH_PLANS
