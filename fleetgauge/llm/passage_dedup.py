@@ -5,13 +5,13 @@
 2. The stretches are put on shelves of bounded size, related ones together. On each shelf, compact
    windows find and verify the repeats among its stretches.
 3. A passage that is left over may have its match on another shelf. A match lacks only a few of its
-   shingles, so it must hold one of the rarest. By these the passage first visits the likeliest
-   shelf, and then all others that could hold a match, to be searched for in the same way. So a
-   passage in millions of documents costs one visit per shelf.
+   shingles, so it must hold one of the rarest. The passage first visits the shelves that had these
+   first, and then all that have them, to be searched for in the same way.
+4. A passage travels only while it has a word that no repeat covers yet, as its match could cut
+   nothing else. So the edges and seams of passages in millions of documents stay at home.
 """
 
 from collections.abc import Callable
-from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -24,6 +24,7 @@ from pyspark.sql.types import StructType
 
 from fleetgauge.llm.arrays import (
     chop_spans,
+    merge_spans,
     offsets_of,
     owners,
     owners_at,
@@ -44,7 +45,7 @@ _STRETCH = "block long, id long, position long, shingles binary, uses binary"
 _STRETCH_COLUMNS = [field.split()[0] for field in _STRETCH.split(",")]
 
 # A search gives rows of three kinds: a `repeat` from `position` to `end` with its `source_id`, a
-# stretch that is `left` with its rarest shingles as `keys`, and those that an id has `first`.
+# stretch that is `left` unmatched, and as `keys` the shingles that an id has `first` on its shelf.
 _FINDINGS = f"kind string, shelf long, {_STRETCH}, end long, source_id long, keys array<long>"
 
 
@@ -146,60 +147,81 @@ def _find_repeats(stretches: DataFrame, rule: PassageRule, shelf_shingles: int)
     shelf = F.pmod(F.xxhash64("home", "part"), shelves).alias("shelf")
     residents = parted.select(shelf, *_STRETCH_COLUMNS, F.lit(True).alias("is_resident"))
     tasks = min(shelves, max(shelves // 4, stretches.sparkSession.sparkContext.defaultParallelism))
-
-    def searched(rows: DataFrame, search: Callable[[_Shelf], list[pa.Table]]) -> DataFrame:
-        empty = to_arrow_schema(StructType.fromDDL(_FINDINGS)).empty_table()
-
-        def on_shelf(table: pa.Table) -> pa.Table:
-            findings = search(_Shelf(table, rule))
-            return pa.concat_tables([empty, *findings], promote_options="default")
-
-        shelved = rows.repartition(tasks, "shelf").groupBy("shelf")
-        return stage(shelved.applyInArrow(on_shelf, _FINDINGS), "findings")
-
-    rounds = [searched(residents, _Shelf.search_among_residents)]
-    index = _hosts_of_wanted_keys(rounds[0])
-    for choose_hosts in (_likeliest_host, _all_hosts):
-        visits = stage(choose_hosts(_keys(rounds[-1], "left"), index), "visits")
-        if not visits.isEmpty():
-            guests = rounds[-1].where("kind = 'left'").join(visits, ["block", "position"])
-            guests = guests.select("host", *_STRETCH_COLUMNS, F.lit(False))
-            rounds.append(searched(residents.union(guests), _Shelf.search_for_guests))
-    found = reduce(DataFrame.union, rounds)
+    empty = to_arrow_schema(StructType.fromDDL(_FINDINGS)).empty_table()
+
+    def per(group: str, rows: DataFrame, work: Callable[[pa.Table], list[pa.Table]]) -> DataFrame:
+        def on_group(table: pa.Table) -> pa.Table:
+            return pa.concat_tables([empty, *work(table)], promote_options="default")
+
+        grouped = rows.repartition(tasks, group).groupBy(group)
+        return stage(grouped.applyInArrow(on_group, _FINDINGS), "findings")
+
+    def still_open(findings: DataFrame) -> DataFrame:
+        return per("block", findings, lambda rows: _still_open(rows, rule))
+
+    def found_away(left: DataFrame, hosts: DataFrame) -> DataFrame:
+        earlier = _keys(left).join(hosts, "key").where("first_id < id AND host != shelf")
+        visits = stage(earlier.select("block", "position", "host").distinct(), "visits")
+        if visits.isEmpty():
+            return left.limit(0)
+        guests = left.join(visits, ["block", "position"])
+        everyone = residents.union(guests.select("host", *_STRETCH_COLUMNS, F.lit(False)))
+        return per("shelf", everyone, lambda rows: _Shelf(rows, rule).search_for_guests())
+
+    at_home = per("shelf", residents, lambda rows: _Shelf(rows, rule).search_among_residents())
+    found = at_home.where("kind != 'first'")
+    left = still_open(found)
+    hosts = _hosts_of_wanted_keys(at_home.where("kind = 'first'"), left)
+    found = found.union(found_away(left, _first_hosts(hosts)))
+    found = found.union(found_away(still_open(found), hosts))
     return found.where("kind = 'repeat'").select("block", "position", "end", "source_id")
 
 
-def _keys(findings: DataFrame, kind: str) -> DataFrame:
-    rows = findings.where(F.col("kind") == kind)
-    return rows.select("block", "position", "id", "shelf", F.explode("keys").alias("key"))
+def _keys(findings: DataFrame) -> DataFrame:
+    return findings.select("block", "position", "id", "shelf", F.explode("keys").alias("key"))
 
 
-def _hosts_of_wanted_keys(findings: DataFrame) -> DataFrame:
+def _hosts_of_wanted_keys(firsts: DataFrame, left: DataFrame) -> DataFrame:
     """List each `host` shelf that has a key of a stretch that is left, and its `first_id` there."""
-    held = _keys(findings, "first").selectExpr("key", "shelf AS host", "id AS first_id")
-    wanted = stage(_keys(findings, "left").select("key").distinct(), "wanted-keys")
+    held = _keys(firsts).selectExpr("key", "shelf AS host", "id AS first_id")
+    wanted = stage(_keys(left).select("key").distinct(), "wanted-keys")
     return stage(held.join(wanted, "key", "semi"), "hosts")
 
 
-def _likeliest_host(wanted: DataFrame, index: DataFrame) -> DataFrame:
-    """Each key points to the shelf that had it first. Follow the key that appeared last."""
-    firsts = index.groupBy("key").agg(
-        F.min("first_id").alias("first_id"), F.min_by("host", "first_id").alias("host")
-    )
-    earlier = wanted.join(stage(firsts, "first-hosts"), "key").where("first_id < id")
-    return earlier.groupBy("block", "position").agg(F.max_by("host", "first_id").alias("host"))
+def _first_hosts(hosts: DataFrame) -> DataFrame:
+    """Keep for each key the shelf that had it first."""
+    first = F.min("first_id").alias("first_id"), F.min_by("host", "first_id").alias("host")
+    return stage(hosts.groupBy("key").agg(*first), "first-hosts")
 
 
-def _all_hosts(wanted: DataFrame, index: DataFrame) -> DataFrame:
-    earlier = wanted.join(index, "key").where("first_id < id AND host != shelf")
-    return earlier.select("block", "position", "host").distinct()
+def _still_open(findings: pa.Table, rule: PassageRule) -> list[pa.Table]:
+    """Narrow what is left of a block to the passages whose match would cut a further word.
+
+    Each run of these gets its rarest shingles as `keys`.
+    """
+    repeats, left = (findings.filter(pc.field("kind") == kind) for kind in ("repeat", "left"))
+    if not left.num_rows:
+        return []
+    _, offsets, shingles, uses = stretches = _stretches_of(left)
+    starts = stretches.passages(rule.shingles)
+    firsts, sizes = _old_words(uses, starts, starts, rule)
+    positions = _locate(left, offsets, firsts)["position"]
+    cut_starts, cut_ends = merge_spans(repeats["position"].to_numpy(), repeats["end"].to_numpy())
+    starts = starts[np.append(cut_ends, 0)[owners_at(cut_starts, positions)] < positions + sizes]
+
+    runs = _runs(starts, offsets)
+    run, rarest = _rarest_shingles(uses, starts, owners(runs), rule)
+    wanted = pd.DataFrame({"run": run, "key": shingles[rarest].view(np.int64)})
+    run, keys = wanted.drop_duplicates().to_numpy().T
+    keys = pa.ListArray.from_arrays(np.searchsorted(run, np.arange(len(runs))), keys)
+    return [_left_over(left, stretches, starts, rule).append_column("keys", keys)]
 
 
 class _Shelf:
     """The stretches that one task searches: its residents, and any guests from other shelves."""
 
     def __init__(self, rows: pa.Table, rule: PassageRule):
-        self._rule, self._number = rule, rows["shelf"][0]
+        self._rule = rule
         if not rows["is_resident"].to_numpy().all():
             rows = rows.filter(_concerns_guests(rows, rule))
         self._rows = rows.sort_by([(name, "ascending") for name in ("id", "block", "position")])
@@ -211,54 +233,70 @@ class _Shelf:
         ids, offsets, shingles, _ = self._stretches
         firsts = np.flatnonzero(~pd.Index(shingles).duplicated())
         bounds, keys = np.searchsorted(firsts, offsets), shingles[firsts].view(np.int64)
-        index = self._findings("first", {"id": ids, "keys": pa.ListArray.from_arrays(bounds, keys)})
-        return [index, *self._search(self._is_resident)]
+        held = {"shelf": self._rows["shelf"], "keys": pa.ListArray.from_arrays(bounds, keys)}
+        repeats, unmatched = self._search(self._is_resident)
+        left = _left_over(self._rows, self._stretches, unmatched, self._rule)
+        return [_findings("first", {"id": ids, **held}), repeats, left]
 
     def search_for_guests(self) -> list[pa.Table]:
-        return self._search(~self._is_resident)
+        return [self._search(~self._is_resident)[0]]
 
-    def _search(self, chosen: np.ndarray) -> list[pa.Table]:
+    def _search(self, chosen: np.ndarray) -> tuple[pa.Table, np.ndarray]:
+        """Give the repeats in the chosen stretches, and the starts of the unmatched passages."""
         starts = self._stretches.passages(self._rule.shingles, chosen)
         old = flags_per_passage(self._stretches.uses > 0, starts, self._rule.shingles)
         starts = starts[old >= self._rule.min_common]
         matches = self._index.match(starts, self._is_resident)
         found = matches >= 0
-        return [self._repeats(starts[found], matches[found]), self._left(starts[~found])]
+        return self._repeats(starts[found], matches[found]), starts[~found]
 
     def _repeats(self, starts: np.ndarray, matches: np.ndarray) -> pa.Table:
-        """Join consecutive passages into spans of words, from their first to last old shingle."""
+        """Join consecutive passages into spans of words."""
         ids, offsets, _, uses = self._stretches
-        runs = run_offsets(starts - np.arange(len(starts)), owners_at(offsets, starts))
-        old = np.flatnonzero(uses)
-        firsts = old[np.searchsorted(old, starts[runs[:-1]])]
-        lasts = old[np.searchsorted(old, starts[runs[1:] - 1] + self._rule.shingles) - 1]
-        columns = self._locate(firsts)
-        columns["end"] = columns["position"] + lasts - firsts + self._rule.shingle_words
+        runs = _runs(starts, offsets)
+        firsts, sizes = _old_words(uses, starts[runs[:-1]], starts[runs[1:] - 1], self._rule)
+        columns = _locate(self._rows, offsets, firsts)
+        columns["end"] = columns["position"] + sizes
         columns["source_id"] = ids[owners_at(offsets, np.minimum.reduceat(matches, runs[:-1]))]
-        return self._findings("repeat", columns)
-
-    def _left(self, starts: np.ndarray) -> pa.Table:
-        _, offsets, shingles, uses = self._stretches
-        runs = run_offsets(starts - np.arange(len(starts)), owners_at(offsets, starts))
-        firsts, ends = starts[runs[:-1]], starts[runs[1:] - 1] + self._rule.shingles
-        run, rarest = _rarest_shingles(uses, starts, owners(runs), self._rule)
-        wanted = pd.DataFrame({"run": run, "key": shingles[rarest].view(np.int64)})
-        run, keys = wanted.drop_duplicates().to_numpy().T
-        keys = pa.ListArray.from_arrays(np.searchsorted(run, np.arange(len(runs))), keys)
-        contents = _contents(shingles, uses, firsts, ends)
-        return self._findings("left", {**self._locate(firsts), **contents, "keys": keys})
-
-    def _locate(self, shingles: np.ndarray) -> dict[str, np.ndarray]:
-        stretch = owners_at(self._stretches.offsets, shingles)
-        names = ("block", "id", "position")
-        columns = {name: self._rows[name].to_numpy()[stretch] for name in names}
-        columns["position"] += shingles - self._stretches.offsets[stretch]
-        return columns
-
-    def _findings(self, kind: str, columns: Columns) -> pa.Table:
-        count = len(columns["id"])
-        origin = {"kind": pa.repeat(kind, count), "shelf": pa.repeat(self._number, count)}
-        return pa.table({**origin, **columns})
+        return _findings("repeat", columns)
+
+
+def _runs(starts: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Give the offsets of the runs of consecutive passages of one stretch."""
+    return run_offsets(starts - np.arange(len(starts)), owners_at(offsets, starts))
+
+
+def _old_words(
+    uses: np.ndarray, first_starts: np.ndarray, last_starts: np.ndarray, rule: PassageRule
+) -> tuple[np.ndarray, np.ndarray]:
+    """Give for runs of passages the first old shingle, and the words from it to the last's end."""
+    old = np.flatnonzero(uses)
+    firsts = old[np.searchsorted(old, first_starts)]
+    lasts = old[np.searchsorted(old, last_starts + rule.shingles) - 1]
+    return firsts, lasts - firsts + rule.shingle_words
+
+
+def _left_over(
+    rows: pa.Table, stretches: Stretches, starts: np.ndarray, rule: PassageRule
+) -> pa.Table:
+    """Make a stretch of each run of the passages at `starts`."""
+    _, offsets, shingles, uses = stretches
+    runs = _runs(starts, offsets)
+    firsts, ends = starts[runs[:-1]], starts[runs[1:] - 1] + rule.shingles
+    contents = _contents(shingles, uses, firsts, ends)
+    return _findings("left", {**_locate(rows, offsets, firsts), **contents})
+
+
+def _locate(rows: pa.Table, offsets: np.ndarray, shingles: np.ndarray) -> dict[str, np.ndarray]:
+    stretch = owners_at(offsets, shingles)
+    names = ("shelf", "block", "id", "position")
+    columns = {name: rows[name].to_numpy()[stretch] for name in names}
+    columns["position"] += shingles - offsets[stretch]
+    return columns
+
+
+def _findings(kind: str, columns: Columns) -> pa.Table:
+    return pa.table({"kind": pa.repeat(kind, len(columns["id"])), **columns})
 
 
 def _rarest_shingles(
