@@ -82,3 +82,13 @@ def test_an_infinite_reading_counts_for_the_flag_but_not_for_the_deltas(spark):
     nines = flagged_deviations(readings_frame(spark, rows)).where("sensor_a > 3")
     found = tuples_of(nines, "device_id", "flagged", "delta_a")
     assert found == [("d1", True, 6.5), ("d2", False, 6.5)]
+
+
+def test_separation_is_exact_for_thousands_of_distinct_scores(spark):
+    # Each fault scores just above one normal reading, which a curve of fewer points would blur.
+    pairs = 3_000
+    scores = [(f"d{n}", at(5), float(n)) for n in range(2 * pairs)]
+    verdicts = [(n, f"d{n}", at(5), "hot" if n % 2 else "normal", at(6)) for n in range(2 * pairs)]
+    scored = frame(spark, scores, "device_id string, timestamp timestamp, outlier_score double")
+    area = fleet.separation(scored, frame(spark, verdicts, SCHEMAS["reading_reviews"]))
+    assert area == pytest.approx((pairs + 1) / (2 * pairs), abs=1e-9)
