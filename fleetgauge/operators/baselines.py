@@ -1,7 +1,8 @@
 """The median and the median absolute deviation (MAD) of every sensor in every group.
 
 Groups that fit in a task, which is nearly all of them, cost one shuffle: their values are
-gathered and sorted as arrays. Larger groups are never gathered; see `medians`.
+gathered and sorted as arrays. Larger groups are never gathered; see `medians`. Their rows are set
+aside once, so that the passes over them do not scan the whole input again.
 
 The input must have no null keys and no null or NaN sensors. A MAD of zero is reported as zero.
 """
@@ -30,7 +31,7 @@ def series_baselines(
     )
     if large is None:
         return baselines
-    with large_series(large, keys, metrics) as series:
+    with large_series(checkpoint(large.select(*keys, *metrics)), keys, metrics) as series:
         return baselines.unionByName(series.named(large_baselines(series)))
 
 
@@ -85,6 +86,7 @@ def _attach_to_small(small: DataFrame, keys: Sequence[str], metrics: Sequence[st
 
 
 def _attach_to_large(large: DataFrame, keys: Sequence[str], metrics: Sequence[str]) -> DataFrame:
+    large = checkpoint(large)
     with large_series(large, keys, metrics) as series:
         per_series = series.named(large_baselines(series))
     per_group = checkpoint(widen_baselines(per_series, keys, metrics))

@@ -46,7 +46,7 @@ def peel_outliers(
     small, large = split_by_size(usable, keys)
     peeled = _peel_arrays(sorted_series(small, keys, metrics), threshold)
     if large is not None:
-        with large_series(large, keys, metrics) as series:
+        with large_series(checkpoint(large.select(*keys, *metrics)), keys, metrics) as series:
             peeled = peeled.unionByName(series.named(_peel_spread(series, threshold)))
     figures = ("rounds", "removed", "kept", "median", nonzero_mad(F.col("mad")).alias("mad"))
     return peeled.select(*keys, "metric", *figures)

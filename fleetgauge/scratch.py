@@ -35,7 +35,10 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute a small result now and cut its lineage, safely against the loss of executors."""
+    """Compute a result now and cut its lineage, safely against the loss of executors.
+
+    Spark can free the files once the result is out of use, which suits jobs that never end.
+    """
     _shared_folder(rows.sparkSession)
     return rows.checkpoint()
 

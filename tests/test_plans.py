@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from fleetgauge.hours import Hour
 from fleetgauge.operators import reports, skew
 from fleetgauge.operators.alerts import top_devices_per_hour
+from fleetgauge.operators.baselines import series_baselines
 from fleetgauge.operators.detection import detect_anomalies
 from fleetgauge.plans.curation import store_tables
-from fleetgauge.schema import STREAM_RECORDS
+from fleetgauge.schema import DEVICE_HOUR, STREAM_RECORDS
 from fleetgauge.scratch import scratch_folder
 from fleetgauge.session import scoped_settings
 from fleetgauge.sources.storage import qualified
@@ -49,8 +50,9 @@ def test_detection_is_one_shuffle_in_the_jvm_over_the_columns_it_needs(stored, p
 
 def test_the_rows_of_a_large_group_are_never_shuffled(stored, plan_of, max_group_rows):
     with max_group_rows(3):
+        set_aside = plan_of(skew.split_by_size(stored.curated.read(), DEVICE_HOUR).large)
         plan = plan_of(detect_anomalies(stored.curated.read()))
-    large_side = plan[re.search(r"BroadcastHashJoin .*Inner", plan).start() :]
+    large_side = set_aside + plan[re.search(r"BroadcastHashJoin .*Inner", plan).start() :]
     assert "LeftSemi" in large_side
     assert "Exchange hashpartitioning" not in large_side
 
@@ -100,3 +102,20 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "test")
+
+
+@pytest.mark.parametrize("operator", [detect_anomalies, series_baselines])
+def test_large_groups_cost_one_more_scan_of_the_input(spark, max_group_rows, operator):
+    rows = series([1, 2, 3, 4, 5, 99]) + series([1, 2, 99], device_id="d2")
+    scanned = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            scanned.add(batch.num_rows)
+            yield batch
+
+    readings = readings_frame(spark, rows).coalesce(1)
+    with max_group_rows(5):
+        result = operator(readings.mapInArrow(counted, readings.schema)).collect()
+    assert {row.device_id for row in result} == {"d1", "d2"}
+    assert scanned.value == 3 * len(rows)
