@@ -1,6 +1,7 @@
 """Remove boilerplate: the lines that appear on many different sites."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ def remove_boilerplate(
     documents: DataFrame,
     min_sites: int = 10,
     sketch_bits: int = 10,
+    min_original_bytes: float = 200,
     id_col: str = "doc_id",
     text_col: str = "text",
     site_col: str = "source",
@@ -26,9 +28,14 @@ def remove_boilerplate(
     Lines end at line feeds, and are compared by a 64-bit hash, without surrounding white space.
     A line that one site repeats, however often, stays. So do blank lines.
 
+    An article that many sites reprint consists of such lines too, and must not vanish from the
+    corpus. So a document keeps the lines that no smaller id has, if they make up over half of its
+    bytes and `min_original_bytes` at least. Its reprints lose them. `math.inf` spares nothing.
+
     Returns every row, with its text cleaned and `n_removed_lines` added, in place of any column of
     that name. Null and empty texts stay as they are. A null site adds to no line's spread, but its
-    documents are cleaned too, as are rows with a null or repeated id.
+    documents are cleaned too, as are rows with a null or repeated id. A row with a null id is never
+    an original, and rows that share an id are not earlier than each other.
     """
     key = row_key(id_col, text_col)
     split = F.split(text_col, "\n")
@@ -38,18 +45,22 @@ def remove_boilerplate(
         .select("id", "text_hash", "site", F.posexplode_outer("lines").alias("number", "line"))
         .withColumn("line", F.btrim("line", F.lit(_BLANKS)))
         .where(F.col("line") != "")
-        .withColumn("line", F.xxhash64("line")),
+        .withColumns({"size": F.octet_length("line"), "line": F.xxhash64("line")}),
         "lines",
     )
-    boilerplate = widespread_lines(lines, min_sites, sketch_bits)
+    boilerplate = widespread_lines(lines, min_sites, sketch_bits, [F.min("id").alias("first_id")])
+    if_first = F.when(F.col("id") == F.col("first_id"), F.struct("number", "size"))
     doomed = (
-        lines.join(boilerplate, "line", "semi")
+        lines.join(boilerplate, "line")
         .groupBy("id", "text_hash")
-        .agg(F.collect_set("number").alias("numbers"))
+        .agg(F.collect_set("number").alias("numbers"), F.collect_set(if_first).alias("firsts"))
     )
 
     def cleaned(found: Column) -> dict[str, Column]:
-        numbers = found["numbers"]
+        numbers, firsts = found["numbers"], found["firsts"]
+        own_bytes = F.aggregate(firsts["size"], F.lit(0).cast("long"), lambda total, n: total + n)
+        is_original = (own_bytes >= min_original_bytes) & (2 * own_bytes > F.octet_length(text_col))
+        numbers = F.when(is_original, F.array_except(numbers, firsts["number"])).otherwise(numbers)
         rest = F.array_join(_without(split, numbers), "\n")
         return {
             text_col: F.when(numbers.isNull(), F.col(text_col)).otherwise(rest),
@@ -59,25 +70,26 @@ def remove_boilerplate(
     return with_findings(documents, key, doomed, cleaned)
 
 
-def widespread_lines(lines: DataFrame, min_sites: int, sketch_bits: int = 10) -> DataFrame:
+def widespread_lines(
+    lines: DataFrame, min_sites: int, sketch_bits: int = 10, also: Sequence[Column] = ()
+) -> DataFrame:
     """Find each `line` that has `min_sites` distinct values of `site` or more.
 
     HyperLogLog sketches of `2 ** sketch_bits` registers are built in each task and merged, so a
     line on a million sites costs no more than one sketch per task. Only the lines whose estimate
     is too near the threshold to be trusted are counted exactly.
 
-    Returns `line`, `sites` and `is_exact`.
+    Returns `line`, `sites`, `is_exact` and the further aggregates in `also`.
     """
     margin = max(1.5, _STANDARD_ERRORS * 1.04 / math.sqrt(2**sketch_bits) * min_sites)
     estimate = F.hll_sketch_estimate(F.hll_sketch_agg("site", sketch_bits)).alias("sites")
-    plausible = stage(
-        lines.groupBy("line").agg(estimate).where(F.col("sites") >= min_sites - margin), "spread"
-    )
+    spread = lines.groupBy("line").agg(estimate, *also)
+    plausible = stage(spread.where(F.col("sites") >= min_sites - margin), "spread")
     is_certain = F.col("sites") > min_sites + margin
     counted = (
         lines.join(plausible.where(~is_certain), "line", "semi")
         .groupBy("line")
-        .agg(F.count_distinct("site").alias("sites"), F.lit(True).alias("is_exact"))
+        .agg(F.count_distinct("site").alias("sites"), *also, F.lit(True).alias("is_exact"))
         .where(F.col("sites") >= min_sites)
     )
     certain = plausible.where(is_certain).withColumn("is_exact", F.lit(False))

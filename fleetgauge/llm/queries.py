@@ -49,7 +49,7 @@ def trained_toxicity(
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every document without the lines that ten sources or more have in common."""
+    """Cut the lines that ten sources have in common, but keep a reprinted article's original."""
     documents = load(spark, data_dir, "documents")
     return remove_boilerplate(documents).select("doc_id", "text", "n_removed_lines")
 
@@ -59,16 +59,24 @@ WITH lines AS (
     SELECT *, trim(line, ' ' || chr(9) || chr(11) || chr(12) || chr(13)) AS core
     FROM (
         SELECT doc_id, source, unnest(string_split(text, chr(10))) AS line,
-               generate_subscripts(string_split(text, chr(10)), 1) AS number
+               generate_subscripts(string_split(text, chr(10)), 1) AS number,
+               strlen(text) AS text_bytes
         FROM documents
     )
 ), boilerplate AS (
-    SELECT core, true AS goes FROM lines WHERE core <> ''
+    SELECT core, min(doc_id) AS first_id FROM lines WHERE core <> ''
     GROUP BY core HAVING count(DISTINCT source) >= 10
+), originals AS (
+    SELECT doc_id FROM lines JOIN boilerplate USING (core) WHERE doc_id = first_id
+    GROUP BY doc_id, text_bytes
+    HAVING sum(strlen(core)) >= 200 AND 2 * sum(strlen(core)) > text_bytes
+), judged AS (
+    SELECT *, first_id IS NULL OR (doc_id = first_id AND doc_id IN (FROM originals)) AS stays
+    FROM lines LEFT JOIN boilerplate USING (core)
 ), cleaned AS (
-    SELECT doc_id, count(goes) AS n_removed_lines,
-           coalesce(string_agg(line, chr(10) ORDER BY number) FILTER (goes IS NULL), '') AS text
-    FROM lines LEFT JOIN boilerplate USING (core) GROUP BY doc_id
+    SELECT doc_id, count(*) FILTER (NOT stays) AS n_removed_lines,
+           coalesce(string_agg(line, chr(10) ORDER BY number) FILTER (stays), '') AS text
+    FROM judged GROUP BY doc_id
 )
 SELECT doc_id, cleaned.text, coalesce(n_removed_lines, 0) AS n_removed_lines
 FROM documents LEFT JOIN cleaned USING (doc_id)

@@ -1,9 +1,11 @@
+import math
+
 import duckdb
 from pyspark.sql import functions as F
 
 from fleetgauge.llm import queries
 from fleetgauge.llm.line_dedup import remove_boilerplate, widespread_lines
-from tests.llm.corpora import DOCUMENTS, assert_clashes_survive, documents, with_clashes
+from tests.llm.corpora import DOCUMENTS, assert_clashes_survive, documents, prose, with_clashes
 from tests.support.compare import assert_same_rows
 
 
@@ -36,6 +38,32 @@ def test_spread_counts_sites_and_odd_rows_keep_their_place(spark):
     assert_clashes_survive(rows)
 
 
+def test_a_reprinted_article_stays_in_its_original_and_a_long_banner_nowhere(spark):
+    article, banner = "\n".join(prose(seed, 20) for seed in range(3)), prose(9, 60)
+    cases = [
+        ((None, article, "a"), "", 3),
+        ((1, f"menu\n{banner}\n{prose(10, 200)}", "a"), prose(10, 200), 2),
+        *[((2, f"menu\n{article}", "b"), article, 1)] * 2,
+        ((3, f"menu\n{article}\n{banner}", "c"), "", 5),
+        ((4, f"{article}\na comment\n{banner}", "b"), "a comment", 4),
+    ]
+    given = spark.createDataFrame([row for row, _, _ in cases], DOCUMENTS)
+    got = remove_boilerplate(given, min_sites=3).drop("source").collect()
+    expected = [(row[0], *rest) for row, *rest in cases]
+    assert sorted(map(tuple, got), key=str) == sorted(expected, key=str)
+    strict = remove_boilerplate(given, min_sites=3, min_original_bytes=math.inf)
+    assert {row.text for row in strict.where("doc_id = 2").collect()} == {""}
+
+
+def test_an_original_needs_enough_bytes_and_over_half_of_its_text(spark):
+    lines = ["é" * 100, "b" * 199, "c" * 300, "d" * 300]
+    firsts = [lines[0], lines[1], f"{lines[2]}\n{'x' * 298}", f"{lines[3]}\n{'y' * 299}"]
+    rows = [(number, text, "a") for number, text in enumerate(firsts)]
+    rows.append((9, "\n".join(lines), "b"))
+    got = remove_boilerplate(spark.createDataFrame(rows * 2, DOCUMENTS), min_sites=2).collect()
+    assert {row.doc_id: row.n_removed_lines for row in got} == {0: 0, 1: 1, 2: 0, 3: 1, 9: 4}
+
+
 def test_rough_sketches_leave_close_calls_to_exact_counts(spark):
     spreads = [1, 20, 480, 499, 500, 501, 520, 3000]
     lines = spark.createDataFrame([(n,) for n in spreads], "line long")
