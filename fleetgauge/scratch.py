@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +12,8 @@ from fleetgauge.sources.storage import resolve
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_made_in_block: ContextVar[list[str]] = ContextVar("scratch_folders")
+
 
 def _shared_folder(spark: SparkSession) -> str:
     """Return the shared folder, and make sure that `DataFrame.checkpoint` has one too."""
@@ -31,9 +34,25 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     filesystem, folder = resolve(spark, f"{_shared_folder(spark)}/{name}")
     filesystem.mkdirs(folder)
     filesystem.deleteOnExit(folder)
+    _made_in_block.get([]).append(folder.toString())
     return folder.toString()
 
 
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch folders that are made inside the block as soon as it ends."""
+    made = []
+    earlier = _made_in_block.set(made)
+    try:
+        yield
+    finally:
+        _made_in_block.reset(earlier)
+        for folder in made:
+            filesystem, location = resolve(spark, folder)
+            filesystem.delete(location, True)
+            filesystem.cancelDeleteOnExit(location)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute a result now and cut its lineage, safely against the loss of executors.
 
