@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetgauge.llm.arrays import run_offsets
-from fleetgauge.llm.frames import Columns, stage
+from fleetgauge.llm.frames import Columns, grouped, stage
 from fleetgauge.llm.texts import Texts
 from fleetgauge.session import task_count
 
@@ -68,7 +68,7 @@ class Blocks:
 
     def by(self, rows: DataFrame, receiver: str) -> GroupedData:
         """Group rows by their block or bucket."""
-        return rows.repartition(self.buckets, receiver).groupBy(receiver)
+        return grouped(rows, self.buckets, receiver)
 
     def shared_keys(self, keys_of: Callable[[Block], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
         """Tell each block which of its keys occur in several documents; `look_up` reads the answer.

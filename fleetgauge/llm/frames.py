@@ -6,18 +6,23 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetgauge.llm.arrays import run_offsets, slices
 from fleetgauge.llm.texts import Texts
-from fleetgauge.scratch import spill
+from fleetgauge.scratch import spill, temporary_scratch
 from fleetgauge.session import scoped_settings
+from fleetgauge.sources.storage import exists, subfolders
 
 # The text that a task works on at once. Its temporary arrays take some thirty times as much.
 BATCH_BYTES = 2 << 20
 
+# Spark keeps track of every pair of a sending and a receiving task, so a shuffle cannot have a task
+# for every few megabytes of a huge corpus. With this many, one gets under a gigabyte of 100 TB.
+MAX_TASKS = 1 << 17
+
 _FREE_SHUFFLES_WHEN_DONE = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 Columns = Mapping[str, np.ndarray | pa.Array]
@@ -52,6 +57,28 @@ def stage(rows: DataFrame, label: str) -> DataFrame:
         return spill(rows, label)
 
 
+def stored_once(spark: SparkSession, folder: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Read the result that an earlier run completed below `folder`, or compute and store it first.
+
+    Each attempt writes a new subfolder, and counts once Spark has marked it as a success. The steps
+    that `compute` stages on its way are freed as soon as the result is stored.
+    """
+    attempts = (f"{folder}/{name}" for name in subfolders(spark, folder))
+    result = next((path for path in attempts if exists(spark, f"{path}/_SUCCESS")), None)
+    if result is None:
+        result = f"{folder}/{uuid.uuid4().hex}"
+        with temporary_scratch(spark):
+            rows = compute()
+            with scoped_settings(spark, _FREE_SHUFFLES_WHEN_DONE):
+                rows.write.parquet(result)
+    return spark.read.parquet(result)
+
+
+def grouped(rows: DataFrame, tasks: int, *keys: str) -> GroupedData:
+    """Group rows in `tasks` tasks, or `MAX_TASKS` at most. A task holds one group at a time."""
+    return rows.repartition(min(tasks, MAX_TASKS), *keys).groupBy(*keys)
+
+
 def row_key(id_col: str, text_col: str) -> list[Column]:
     """Name a row by `id` and `text_hash`, which holds up where ids are null or repeated."""
     return [F.col(id_col).cast("long").alias("id"), F.xxhash64(text_col).alias("text_hash")]

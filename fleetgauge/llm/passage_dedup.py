@@ -34,7 +34,7 @@ from fleetgauge.llm.arrays import (
 )
 from fleetgauge.llm.blocks import BLOCK_BYTES, Block, Blocks, look_up
 from fleetgauge.llm.compact_windows import PassageRule, Stretches, WindowIndex, flags_per_passage
-from fleetgauge.llm.frames import Columns, stage, with_parts
+from fleetgauge.llm.frames import Columns, grouped, stage, with_parts
 from fleetgauge.llm.texts import Texts, Words, merge_spans_by_text, span_lists
 
 _STRETCH_PASSAGES = 2048
@@ -153,8 +153,7 @@ def _find_repeats(stretches: DataFrame, rule: PassageRule, shelf_shingles: int)
         def on_group(table: pa.Table) -> pa.Table:
             return pa.concat_tables([empty, *work(table)], promote_options="default")
 
-        grouped = rows.repartition(tasks, group).groupBy(group)
-        return stage(grouped.applyInArrow(on_group, _FINDINGS), "findings")
+        return stage(grouped(rows, tasks, group).applyInArrow(on_group, _FINDINGS), "findings")
 
     def still_open(findings: DataFrame) -> DataFrame:
         return per("block", findings, lambda rows: _still_open(rows, rule))
