@@ -8,6 +8,9 @@ is therefore that of brute force, although few pairs are ever computed in floati
 import heapq
 import math
 from collections.abc import Iterator
+from functools import partial
+from itertools import groupby, islice
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -16,13 +19,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.llm.arrays import ranges, run_offsets
-from fleetgauge.llm.frames import each_below, stage, whole_groups
+from fleetgauge.llm.frames import each_below, grouped, stage
 from fleetgauge.session import task_count
 
 _TILE_QUERIES, _TILE_CANDIDATES = 256, 2048
 _LARGEST_CODE = 127
 _RECOMPUTED_VALUES = 1 << 20
 _PAIRS = pa.schema({"query": pa.int64(), "id": pa.int64(), "score": pa.float64()})
+_RANKED = _PAIRS.insert(1, pa.field("rank", pa.int32()))
+_RANKED_PER_BATCH = 10_000
 
 
 def nearest_neighbours(
@@ -54,15 +59,7 @@ def nearest_neighbours(
     def dealt(side: DataFrame, own: str, own_count: int, other: str, other_count: int):
         numbered = side.withColumn(own, F.pmod(F.xxhash64("id"), own_count))
         repeated = numbered.withColumn(other, each_below(other_count))
-        keys = ("query_block", "block", "dimensions")
-        return repeated.repartition(max(blocks, query_blocks), *keys).groupBy(*keys)
-
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for found in whole_groups(batches, "query"):
-            best = heapq.nsmallest(k, zip(found["score"].to_pylist(), found["id"].to_pylist()))
-            scores, ids = map(list, zip(*best))
-            pairs = pa.record_batch([[found["query"][0].as_py()] * len(ids), ids, scores], _PAIRS)
-            yield pairs.add_column(1, "rank", pa.array(range(1, len(ids) + 1), pa.int32()))
+        return grouped(repeated, max(blocks, query_blocks), "query_block", "block", "dimensions")
 
     return (
         dealt(queries, "query_block", query_blocks, "block", blocks)
@@ -70,11 +67,27 @@ def nearest_neighbours(
         .applyInArrow(lambda a, b: _join_blocks(a, b, k), "query long, id long, score double")
         .repartition("query")
         .sortWithinPartitions("query")
-        .mapInArrow(merge, "query long, rank int, id long, score double")
+        .mapInArrow(partial(merge_best, k=k), "query long, rank int, id long, score double")
         .toDF("query_id", "rank", id_col, "score")
     )
 
 
+def merge_best(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
+    """Rank the `k` best of each query's pairs, which come sorted by query.
+
+    A query has pairs from every block, so they stream through a heap and are never held together.
+    """
+    columns = ([batch[name].to_pylist() for name in ("query", "score", "id")] for batch in batches)
+    pairs = (pair for batch in columns for pair in zip(*batch))
+    ranked = (
+        {"query": query, "rank": rank, "id": other, "score": score}
+        for _, found in groupby(pairs, itemgetter(0))
+        for rank, (query, score, other) in enumerate(heapq.nsmallest(k, found), 1)
+    )
+    while some := list(islice(ranked, _RANKED_PER_BATCH)):
+        yield pa.RecordBatch.from_pylist(some, _RANKED)
+
+
 class Quantised(NamedTuple):
     """Vectors with their int8 codes. A code times its scale is within `errors` of its vector."""
 

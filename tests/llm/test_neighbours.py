@@ -1,11 +1,13 @@
 import math
+import weakref
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from fleetgauge.llm import queries
-from fleetgauge.llm.neighbours import Quantised, distance_bounds, nearest_neighbours
+from fleetgauge.llm.neighbours import Quantised, distance_bounds, merge_best, nearest_neighbours
 from tests.llm.corpora import with_clashes
 
 VECTORS = "vec_id long, embedding array<double>"
@@ -67,3 +69,17 @@ def test_the_bounds_hold_and_are_tight(dimensions):
     assert coded.codes.dtype == np.int8
     assert (lower <= distances).all() and (distances <= upper).all()
     assert (upper - lower).mean() < 0.03 * distances.mean()
+
+
+def test_the_merge_does_not_hold_all_pairs_of_a_query():
+    def pairs_by_block():
+        sent = []
+        for block in range(100):
+            assert sum(batch() is not None for batch in sent) <= 2
+            batch = pa.record_batch({"query": [block // 99], "id": [-block], "score": [block % 9]})
+            sent.append(weakref.ref(batch))
+            yield batch
+
+    ranked = pa.Table.from_batches(merge_best(pairs_by_block(), k=2)).to_pylist()
+    expected = [(0, 1, -90, 0), (0, 2, -81, 0), (1, 1, -99, 0)]
+    assert [tuple(row.values()) for row in ranked] == expected
