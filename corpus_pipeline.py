@@ -4,17 +4,23 @@ Each stage takes `(spark, docs, sf_dir)`, where `docs` is all that the stage bef
 `sf_dir` is the folder of the input tables. All but the last give the columns of `docs` back.
 """
 
+import argparse
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge.llm import queries
 from fleetgauge.llm.bpe import load_bpe
-from fleetgauge.llm.frames import stage
+from fleetgauge.llm.frames import stored_once
 from fleetgauge.llm.line_dedup import remove_boilerplate
 from fleetgauge.llm.near_dedup import find_near_duplicates
-from fleetgauge.llm.packing import cut_pieces, pack
+from fleetgauge.llm.packing import assemble, cut_pieces, pack
 from fleetgauge.llm.suffix_dedup import remove_repeated_strings
 from fleetgauge.llm.toxicity import THRESHOLD, score_toxicity
+from fleetgauge.scratch import scratch_folder
+from fleetgauge.session import build_session
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -24,7 +30,10 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the lines that many sources share, and drop the documents that had nothing else."""
+    """Cut the lines that many sources share, and drop the documents that had nothing else.
+
+    Of an article that many sources reprint, the first document stays.
+    """
     cleaned = remove_boilerplate(_wrapped(docs))
     return _after_cuts(cleaned.withColumn("is_cut", F.col("n_removed_lines") > 0), docs)
 
@@ -55,18 +64,33 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
     """Apply all stages to `documents`, storing each result as Parquet in the shared folder.
 
     An empty table gives no piece. Rows with null or repeated ids go through as each operator
     describes, and extra columns of any name stay with their documents up to the last stage.
+
+    With a `work_dir` the results are stored there and outlast the application. Started again with
+    the same one, the pipeline resumes after the last finished stage, so other input needs another.
     """
+    work_dir = work_dir or scratch_folder(spark, "pipeline")
     docs = queries.load(spark, sf_dir, "documents")
     for name, step in STAGES:
-        docs = stage(step(spark, docs, sf_dir), name)
+        docs = stored_once(spark, f"{work_dir}/{name}", partial(step, spark, docs, sf_dir))
     return docs
 
 
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line, and write one row per training sequence."""
+    parser = argparse.ArgumentParser(description="Turn documents into packed training sequences.")
+    parser.add_argument("--data-dir", required=True, help="the folder of documents and labels")
+    parser.add_argument("--out", required=True, help="a new folder for the sequences")
+    parser.add_argument("--work-dir", help="keep each stage's result here, and resume from it")
+    options = parser.parse_args(arguments)
+    placed = run(build_session("corpus-pipeline"), options.data_dir, options.work_dir)
+    assemble(placed).write.parquet(options.out)
+
+
 def _wrapped(docs: DataFrame) -> DataFrame:
     """Put the other columns out of the way of those that the operators add."""
     return docs.select("doc_id", "text", "source", F.struct("*").dropFields("text").alias("row"))
@@ -82,3 +106,7 @@ def _after_cuts(cleaned: DataFrame, docs: DataFrame) -> DataFrame:
     left = cleaned.where(~F.col("is_cut") | F.col("text").rlike(r"\S"))
     n_chars = F.when(F.col("is_cut"), F.length("text")).otherwise(F.col("row.n_chars"))
     return _unwrapped(left.withColumn("row", F.col("row").withField("n_chars", n_chars)), docs)
+
+
+if __name__ == "__main__":
+    main()
