@@ -1,5 +1,6 @@
 import struct
 
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -61,6 +62,27 @@ def test_the_sample_corpus_loses_its_toxic_and_repeated_documents(
     assert len(kept) >= 0.7 * len(sample_texts)
 
 
+def test_a_stopped_run_resumes_and_keeps_one_copy_of_a_reprinted_article(
+    spark, tmp_path, monkeypatch, library_ids
+):
+    def fail(*_):
+        raise RuntimeError("stopped")
+
+    article, stages = "\n".join(prose(seed, 30) for seed in range(4)), corpus_pipeline.STAGES
+    write_tables(spark, tmp_path, [(site, article, f"site {site}") for site in range(12)])
+    options = [f"--data-dir={tmp_path}", f"--work-dir={tmp_path}/work", f"--out={tmp_path}/out"]
+    failing = [(name, fail) for name, _ in stages]
+    monkeypatch.setattr(corpus_pipeline, "build_session", lambda _: spark)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages[:2] + failing[2:])
+    with pytest.raises(RuntimeError, match="stopped"):
+        corpus_pipeline.main(options)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", failing[:2] + stages[2:])
+    corpus_pipeline.main(options)
+    (sequence,), ids = spark.read.parquet(f"{tmp_path}/out").collect(), [*library_ids(article), 1]
+    assert sequence.ids == struct.pack(f"<{len(ids)}I", *ids)
+
+
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
     write_tables(spark, tmp_path, [])
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
