@@ -56,9 +56,9 @@ def fit_toxicity(
         .dropna()
         .join(F.broadcast(chosen), "id")
         .withColumn("example", F.xxhash64("text"))
-        .repartition(documents.sparkSession.sparkContext.defaultParallelism, "example")
         .groupBy("example")
-        .agg(F.first("text").alias("text"), F.max("label").alias("label")),
+        .agg(F.first("text").alias("text"), F.max("label").alias("label"))
+        .repartition(documents.sparkSession.sparkContext.defaultParallelism),
         "examples",
     )
     model = ToxicityModel(insults=_learn_insults(examples, max_terms))
