@@ -9,8 +9,8 @@ from dataclasses import dataclass
 
 from fleetgauge.llm.transducers import Arc, Transducer
 
-TAGS = "word insult violence intent target negation report quote pause attack".split()
-WORD, INSULT, VIOLENCE, INTENT, TARGET, NEGATION, REPORT, QUOTE, PAUSE, ATTACK = TAGS
+TAGS = "word insult violence intent target negation speaker report quote pause attack".split()
+WORD, INSULT, VIOLENCE, INTENT, TARGET, NEGATION, SPEAKER, REPORT, QUOTE, PAUSE, ATTACK = TAGS
 
 # The words of each tag, in English, French, German and Spanish. Training adds further insults.
 VOCABULARY = {
@@ -40,6 +40,7 @@ VOCABULARY = {
         kein keine nicht nie
         nunca
     """,
+    SPEAKER: "i we  j je  ich wir  yo",
     REPORT: """
         called claimed quoted reported said says told tweeted wrote
         dit traité
@@ -51,7 +52,7 @@ VOCABULARY = {
 }
 
 # How many words the reach of a tag lasts.
-_TARGET_BEFORE, _TARGET_AFTER, _INTENT_REACH, _NEGATION_REACH = 5, 2, 3, 3
+_TARGET_BEFORE, _TARGET_AFTER, _INTENT_REACH, _NEGATION_REACH, _SPEAKER_REACH = 5, 2, 3, 3, 2
 
 
 @dataclass(frozen=True)
@@ -129,11 +130,16 @@ def _negations(weights: GrammarWeights) -> Transducer:
 
 
 def _reports(weights: GrammarWeights) -> Transducer:
-    """An attack in quotation marks, or after a verb of saying, is somebody else's."""
+    """An attack in quotation marks, or after a verb of saying, is somebody else's.
 
-    def step(state: tuple[bool, bool], tag: str) -> Iterable[Arc]:
-        quoted, said = state
+    It is the writer's own if the subject of that verb is "I" or "we".
+    """
+
+    def step(state: tuple[bool, bool, int], tag: str) -> Iterable[Arc]:
+        quoted, said, speaking = state
         weight = weights.reported if tag == ATTACK and (quoted or said) else 1.0
-        yield tag, weight, (quoted != (tag == QUOTE), said or tag == REPORT)
+        said = said or (tag == REPORT and not speaking)
+        speaking = {SPEAKER: _SPEAKER_REACH, WORD: max(speaking - 1, 0)}.get(tag, 0)
+        yield tag, weight, (quoted != (tag == QUOTE), said, speaking)
 
-    return Transducer.explore(TAGS, (False, False), step)
+    return Transducer.explore(TAGS, (False, False, 0), step)

@@ -24,6 +24,10 @@ LABELS = "doc_id long, toxic int"
         ("You aren’t stupid, but a loser", [1.2]),
         ("Not now. Idiot", [1.0]),
         ("She said you are an idiot", [0.3]),
+        ("I said you are an idiot", [2.0]),
+        ("We already told you that we will kill you", [4.0]),
+        ("I think she said you are an idiot", [0.3]),
+        ("I never said that you are an idiot", [0.3]),
         ('The word "moron" is rude, moron', [1.15]),
         ("Kill the old process", []),
         ("The hills kill you", [1.0]),
