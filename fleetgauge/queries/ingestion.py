@@ -23,7 +23,6 @@ from fleetgauge.sources.raw_zone import RawZone
 log = logging.getLogger(__name__)
 
 _OTHER_TIME_FORMATS = ("epoch_seconds", "epoch_millis", "epoch_nanos", "month_first", "day_first")
-_NON_BLANK_LINE = r"[^ \t\r\n][^\n]*+"
 
 
 def scan_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,9 +43,7 @@ SCAN_RAW_FILES_SQL = f"""
 
 def decode_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inflate and decode every raw file, and report damaged archives, invalid text and lines."""
-    decoded = ingest.decode_files(files_to_parse(spark, data_dir))
-    lines = F.regexp_count("text", F.lit(_NON_BLANK_LINE)).cast("long")
-    return decoded.withColumn("lines", lines).drop("text")
+    return ingest.decode_files(files_to_parse(spark, data_dir))
 
 
 def _parse_named(spark: SparkSession, data_dir: str, file_format: str) -> DataFrame:

@@ -81,14 +81,6 @@ def json_text(value: Any) -> str:
     return "".join(reversed(pieces))
 
 
-def inflate(archive: bytes) -> bytes | None:
-    """Inflate all members of a gzip archive. A damaged archive gives None, not its start."""
-    try:
-        return gzip.decompress(archive)
-    except _BAD_GZIP:
-        return None
-
-
 def plain_content(path: str, stored: Opener) -> Opener | None:
     """Give a file's inflated content. An archive is checked to its end first; None if damaged."""
     if not path.endswith(".gz"):
@@ -105,6 +97,21 @@ def plain_content(path: str, stored: Opener) -> Opener | None:
     return lambda: gzip.open(stored())
 
 
+def measure_text(plain: Opener) -> dict[str, int | bool]:
+    """Give a content's `plain_bytes`, whether it is `valid_utf8`, and its non-blank `lines`."""
+    decoder = codecs.getincrementaldecoder("utf-8")()
+    size, is_valid, lines, open_line = 0, True, 0, b""
+    with plain() as stream:
+        for chunk in chain(iter(partial(stream.read, _CHUNK), b""), [b""]):
+            try:
+                decoder.decode(chunk, final=not chunk)
+            except UnicodeDecodeError:
+                is_valid = False
+            *ended, open_line = (open_line[:1] + chunk.translate(None, b" \t\r")).split(b"\n")
+            size, lines = size + len(chunk), lines + sum(map(bool, ended))
+    return {"plain_bytes": size, "valid_utf8": is_valid, "lines": lines + bool(open_line)}
+
+
 def parse_file(path: str, stored: Opener, formats: Sequence[str]) -> Parsed:
     """Try `formats` in turn, and take the first that yields a record."""
     with stored() as stream:

@@ -7,7 +7,7 @@ pass to infer a schema. `operators.cleaning` gives the fields their types.
 import re
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
-from itertools import islice
+from itertools import islice, starmap
 from typing import Any
 
 import pyarrow as pa
@@ -16,7 +16,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from fleetgauge.schema import HOUR_KEYS
-from fleetgauge.sources.formats import FORMATS, Opener, inflate, json_text, parse_file
+from fleetgauge.sources.formats import (
+    FORMATS,
+    Opener,
+    json_text,
+    measure_text,
+    parse_file,
+    plain_content,
+)
 from fleetgauge.sources.raw_zone import opened_files
 
 # How each format is named by convention, before an optional `.gz`.
@@ -28,6 +35,15 @@ _NAME_PATTERNS = {
 }
 
 _FIELDS = pa.map_(pa.string(), pa.string())
+_DECODED = pa.schema(
+    {
+        "path": pa.string(),
+        "status": pa.string(),
+        "plain_bytes": pa.int64(),
+        "valid_utf8": pa.bool_(),
+        "lines": pa.int64(),
+    }
+)
 _REPLACEMENT = "\N{REPLACEMENT CHARACTER}"
 _LONE_SURROGATE = re.compile("[\ud800-\udfff]")
 
@@ -75,26 +91,23 @@ def records_as_json(files: DataFrame) -> DataFrame:
 
 
 def decode_files(files: DataFrame) -> DataFrame:
-    """Inflate and decode files without parsing them.
+    """Inflate and decode files as streams, without parsing them.
 
-    Gives `(path, status, plain_bytes, valid_utf8, text)`. In `text` invalid bytes are U+FFFD. A
+    Gives `(path, status, plain_bytes, valid_utf8, lines)`, where blank lines do not count. A
     damaged archive has the status `bad_gzip` and nulls otherwise.
     """
-    is_gzip = F.col("path").endswith(".gz")
-    inflated = F.arrow_udf(_inflate_all, "binary")(F.when(is_gzip, F.col("content")))
-    plain = files.withColumn("data", F.when(is_gzip, inflated).otherwise(F.col("content")))
-    text = F.col("data").cast("string")
-    return plain.select(
-        "path",
-        F.when(text.isNull(), "bad_gzip").otherwise("ok").alias("status"),
-        F.octet_length("data").cast("long").alias("plain_bytes"),
-        F.is_valid_utf8(text).alias("valid_utf8"),
-        F.make_valid_utf8(text).alias("text"),
-    )
+    return _readable(files).mapInArrow(_decode_batches, from_arrow_schema(_DECODED))
+
 
+def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def decoded(file: dict, stored: Opener) -> dict:
+        if plain := plain_content(file["path"], stored):
+            return dict(file, status="ok", **measure_text(plain))
+        return dict(file, status="bad_gzip")
 
-def _inflate_all(archives: pa.Array) -> pa.Array:
-    return pa.array([archive and inflate(archive) for archive in archives.to_pylist()], pa.binary())
+    rows = starmap(decoded, opened_files(batches))
+    while some := list(islice(rows, _CHUNK_RECORDS)):
+        yield pa.RecordBatch.from_pylist(some, _DECODED)
 
 
 def text_fields(record: dict[str, Any]) -> dict[str, str | None]:
@@ -123,9 +136,13 @@ def _parse(
         ]
     )
     parse_batches = partial(_parse_batches, formats, render, schema)
+    return _readable(files).mapInArrow(parse_batches, from_arrow_schema(schema))
+
+
+def _readable(files: DataFrame) -> DataFrame:
+    """Keep only what a task needs to name each file and to read it."""
     source = ["content"] if "content" in files.columns else ["root", "size_bytes"]
-    inputs = files.select("path", *HOUR_KEYS, *source)
-    return inputs.mapInArrow(parse_batches, from_arrow_schema(schema))
+    return files.select("path", *HOUR_KEYS, *source)
 
 
 def _parse_batches(

@@ -12,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from fleetgauge.sources import formats
-from fleetgauge.sources.formats import FORMATS, json_text, parse_file
+from fleetgauge.sources.formats import FORMATS, json_text, measure_text, parse_file, plain_content
 
 A, B, C = (b'{"id": "%s"}' % letter for letter in (b"A", b"B", b"C"))
 
@@ -105,6 +105,37 @@ def test_memory_does_not_grow_with_the_file(monkeypatch, start, between, end):
     assert peak < len(content) / 10
 
 
+@pytest.mark.parametrize("chunk", [1, 2, 3, 100])
+@pytest.mark.parametrize(
+    ("content", "is_valid", "lines"),
+    [
+        (b"", True, 0),
+        (b" \t\r\n\n ", True, 0),
+        ("a b \r\n \n\v\n日本 🙂".encode(), True, 3),
+        (b"a\xff\nb\n", False, 2),
+        ("a\n日".encode()[:-1], False, 2),
+    ],
+)
+def test_text_is_measured_alike_wherever_chunks_end(monkeypatch, chunk, content, is_valid, lines):
+    monkeypatch.setattr(formats, "_CHUNK", chunk)
+    expected = {"plain_bytes": len(content), "valid_utf8": is_valid, "lines": lines}
+    assert measure_text(partial(io.BytesIO, content)) == expected
+
+
+def test_an_archive_of_one_huge_line_is_measured_in_little_memory(monkeypatch):
+    monkeypatch.setattr(formats, "_CHUNK", 1 << 16)
+    size = 100 << 20
+    archive = partial(io.BytesIO, gzip.compress(b"x" * (size // 100)) * 100)
+    tracemalloc.start()
+    try:
+        measured = measure_text(plain_content("large.gz", archive))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert measured == {"plain_bytes": size, "valid_utf8": True, "lines": 1}
+    assert peak < size / 10
+
+
 def test_a_stated_format_is_the_only_one_tried():
     assert read("f", A, ["jsonl"]).records == [{"id": "A"}]
     assert read("f", A + B, ["jsonl"]).skipped == 1
