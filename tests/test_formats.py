@@ -136,6 +136,20 @@ def test_an_archive_of_one_huge_line_is_measured_in_little_memory(monkeypatch):
     assert peak < size / 10
 
 
+def test_a_small_array_is_parsed_in_one_go(monkeypatch):
+    calls, raw_decode = [], json.JSONDecoder.raw_decode
+
+    def counting_decode(decoder, text, idx=0):
+        calls.append(idx)
+        return raw_decode(decoder, text, idx)
+
+    monkeypatch.setattr(formats, "_CHUNK", 1 << 14)
+    monkeypatch.setattr(json.JSONDecoder, "raw_decode", counting_decode)
+    parsed = read("f", b"[" + b",".join([A] * 5_000) + b"]", FORMATS)
+    assert parsed == ("ok", "json_array", [{"id": "A"}] * 5_000, 0)
+    assert len(calls) == 1
+
+
 def test_a_stated_format_is_the_only_one_tried():
     assert read("f", A, ["jsonl"]).records == [{"id": "A"}]
     assert read("f", A + B, ["jsonl"]).skipped == 1
