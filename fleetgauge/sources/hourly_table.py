@@ -16,7 +16,9 @@ from fleetgauge.sources.storage import exists, partition_writer, read_parquet
 
 # An hour of up to this many rows is always written by one task, as one file.
 _MIN_SPLIT_ROWS = 250_000
-_MAX_ROWS_PER_FILE = 4_000_000
+
+# A task sorts the rows that it writes. It gets about this many, and less than twice as many.
+_TASK_ROWS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -73,30 +75,37 @@ class HourlyTable:
                 rows.drop(*HOUR_KEYS).limit(0).write.mode("overwrite").parquet(self.location(hour))
 
     def _arranged(self, rows: DataFrame, counts: Mapping[Hour, int]) -> DataFrame:
-        """Spread rows over tasks so that files are few, and no task gets a huge hour whole."""
+        """Spread rows over tasks so that files are few, and no task's share grows with the load."""
         total, cores = sum(counts.values()), self.spark.sparkContext.defaultParallelism
-        per_file = min(max(total // cores, _MIN_SPLIT_ROWS), _MAX_ROWS_PER_FILE)
+        per_file = min(max(total // cores, _MIN_SPLIT_ROWS), _TASK_ROWS)
         files = {hour: math.ceil(count / per_file) for hour, count in counts.items()}
-        tasks = task_count(self.spark, sum(files.values()), total / _MAX_ROWS_PER_FILE)
+        tasks = task_count(self.spark, sum(files.values()), total / _TASK_ROWS)
         order = [*HOUR_KEYS, *map(F.asc_nulls_last, self.order)]
-        if max(files.values()) == 1:
-            spread = rows.repartition(tasks, *HOUR_KEYS)
-        elif self.order:
+        splits_an_hour = max(files.values()) > 1
+        if splits_an_hour and self.order:
             spread = rows.repartitionByRange(tasks, *order)
+        elif splits_an_hour or total > _TASK_ROWS:
+            spread = _deal_out(rows, counts, files, tasks)
         else:
-            spread = _deal_out(rows, files, tasks)
+            spread = rows.repartition(tasks, *HOUR_KEYS)
         return spread.sortWithinPartitions(*order)
 
 
-def _deal_out(rows: DataFrame, files: Mapping[Hour, int], tasks: int) -> DataFrame:
-    """Salt each hour's rows over its number of files, and give the files to the tasks in turn.
+def _deal_out(
+    rows: DataFrame, counts: Mapping[Hour, int], files: Mapping[Hour, int], tasks: int
+) -> DataFrame:
+    """Salt each hour's rows over its number of files, and give the tasks equal shares of rows.
 
-    The salt includes the input partition, so that even copies of one row are spread.
+    The files are laid end to end, and each goes to the task in whose share its middle lies. The
+    salt includes the input partition, so that even copies of one row are spread.
     """
-    numbered = zip(files.items(), accumulate(files.values()))
-    spans = {hour: {"last": last, "count": count} for (hour, count), last in numbered}
+    spans = {
+        hour: {"start": start, "rows": count / files[hour], "count": files[hour]}
+        for (hour, count), start in zip(counts.items(), accumulate(counts.values(), initial=0))
+    }
     hashable = [field.name for field in rows.schema if not isinstance(field.dataType, MapType)]
     salt = F.pmod(F.hash(*hashable, F.spark_partition_id()), "files.count")
-    file_number = (F.col("files.last") - salt).cast("int")
-    salted = with_hourly(rows, "files", spans).withColumn("file_number", file_number)
-    return salted.repartitionById(tasks, "file_number").select(*rows.columns)
+    middle = F.col("files.start") + (salt + 0.5) * F.col("files.rows")
+    task = (middle * tasks / sum(counts.values())).cast("int")
+    salted = with_hourly(rows, "files", spans).withColumn("task_number", task)
+    return salted.repartitionById(tasks, "task_number").select(*rows.columns)

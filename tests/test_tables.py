@@ -1,5 +1,6 @@
 """Hourly tables, keyed tables and the catalog, on made-up rows."""
 
+from collections import Counter
 from dataclasses import replace
 from pathlib import Path
 
@@ -15,7 +16,7 @@ from fleetgauge.plans.curation import (
     store_tables,
 )
 from fleetgauge.plans.distinct_readings import DistinctReadings
-from fleetgauge.sources import keyed_table
+from fleetgauge.sources import hourly_table, keyed_table
 from fleetgauge.sources.catalog import Catalog
 from fleetgauge.sources.datasets import SCHEMAS
 from fleetgauge.sources.hourly_table import HourlyTable
@@ -50,6 +51,22 @@ def test_a_huge_hour_is_written_by_several_tasks(spark, tmp_path, order):
     assert (ids if order else sorted(ids)) == list(range(600_000))
 
 
+@pytest.mark.parametrize(
+    "sizes", [[900] * 24, [9_000, *[10, 990] * 11]], ids=["even hours", "uneven hours"]
+)
+def test_no_task_writes_twice_its_share_of_a_large_load(spark, tmp_path, monkeypatch, sizes):
+    monkeypatch.setattr(hourly_table, "_TASK_ROWS", 1_000)
+    given = [(n, DAY, f"{hour:02d}") for hour, size in enumerate(sizes) for n in range(size)]
+    rows = frame(spark, given, "id long, dt string, hour string")
+    table = HourlyTable(spark, str(tmp_path), rows.schema)
+    table.write(rows)
+    per_task = Counter()
+    for file in tmp_path.rglob("part-*"):
+        per_task[file.name.split("-")[1]] += pq.read_metadata(file).num_rows
+    assert max(per_task.values()) < 2_000
+    assert sorted(map(tuple, table.read().collect())) == sorted(given)
+
+
 def test_dropped_records_keep_their_original_text(spark, tmp_path):
     rows = [("junk", "d1", a, b, "3", None, DAY, "05") for a, b in [("1", "2"), (" 71F", None)]]
     quarantine = quarantine_table(spark, str(tmp_path))
