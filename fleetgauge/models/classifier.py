@@ -9,7 +9,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetgauge.models.features import DELTAS, NORMAL, READING_KEYS, count_verdicts, deviations
+from fleetgauge.models.features import DELTAS, NORMAL, deviations, with_verdicts
 from fleetgauge.operators.detection import sensor_score
 from fleetgauge.schema import DEVICE_HOUR, SENSORS
 from fleetgauge.session import cached
@@ -42,7 +42,7 @@ def train(described: DataFrame, reviews: DataFrame) -> PipelineModel:
     The floor on leaf size keeps the odd wrong verdict from getting a leaf of its own. With nothing
     to learn from, the model calls every reading normal.
     """
-    pairs = described.join(count_verdicts(reviews), list(READING_KEYS))
+    pairs = with_verdicts(described, reviews)
     with cached(pairs.select(_feature_vector(), "verdict", "weight")) as examples:
         if examples.count() == 0:
             constant = f"SELECT *, '{NORMAL}' AS predicted FROM __THIS__"
@@ -70,7 +70,7 @@ def evaluate(predictions: DataFrame, reviews: DataFrame) -> Evaluation:
     """Compare predictions with the verdicts of `reviews`, overall and for each verdict."""
     is_right = F.col("predicted") == F.col("verdict")
     verdicts = (
-        predictions.join(count_verdicts(reviews), list(READING_KEYS))
+        with_verdicts(predictions, reviews)
         .groupBy("verdict")
         .agg(F.sum("weight"), F.sum(F.when(is_right, F.col("weight")).otherwise(0)))
         .collect()

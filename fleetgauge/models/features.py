@@ -18,6 +18,10 @@ NORMAL = "normal"
 
 _READING = (*DEVICE_HOUR, "timestamp", *SENSORS)
 
+# The 64-bit words of the filter of reviewed readings. The more reviews there are, the more
+# other readings it lets through.
+_FILTER_WORDS = 1 << 19
+
 
 def deviations(readings: DataFrame) -> DataFrame:
     """Give finite readings their baselines, and their `DELTAS` from the medians."""
@@ -55,3 +59,19 @@ def count_verdicts(reviews: DataFrame, *more_keys: str) -> DataFrame:
     """
     keys = [*READING_KEYS, "verdict", *more_keys]
     return drop_null_keys(reviews, keys).groupBy(*keys).agg(F.count("*").alias("weight"))
+
+
+def with_verdicts(readings: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Pair readings with the `verdict` and `weight` that `count_verdicts` gives for them.
+
+    Few readings have a review, so a Bloom filter of bounded size drops most others before the join
+    can shuffle them. It never drops a reviewed one.
+    """
+    digest = f"xxhash64({', '.join(READING_KEYS)})"
+    word = F.pmod(F.expr(digest), _FILTER_WORDS)
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(({digest} >> {at}) & 63))" for at in (40, 48, 56)))
+    keys = reviews.select(*(F.col(key).cast(readings.schema[key].dataType) for key in READING_KEYS))
+    marks = keys.groupBy(word.alias("marked_word")).agg(F.bit_or(bits).alias("marked_bits"))
+    is_marked = (word == F.col("marked_word")) & (bits.bitwiseAND(F.col("marked_bits")) == bits)
+    likely = readings.join(F.broadcast(marks), is_marked, "semi")
+    return likely.join(count_verdicts(reviews), list(READING_KEYS))

@@ -4,8 +4,9 @@ import math
 
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.sql import functions as F
 
-from fleetgauge.models import classifier, covariance, fleet
+from fleetgauge.models import classifier, covariance, features, fleet
 from fleetgauge.models.clusters import cluster_anomalies, settle
 from fleetgauge.models.features import flagged_deviations
 from fleetgauge.models.threshold import tune_threshold
@@ -39,6 +40,25 @@ def test_settling_fills_empty_clusters(spark):
     assert settle(points, [[1, 0, 0], [900, 0, 0]], k=3) == [[0, 0, 0], [10, 0, 0], [50, 0, 0]]
 
 
+@pytest.mark.parametrize(("words", "most_joined"), [(1 << 19, 210), (1, 20_000)])
+def test_few_unreviewed_readings_reach_the_join(spark, monkeypatch, words, most_joined):
+    keys = F.lit("d1").alias("device_id"), F.timestamp_seconds("id").alias("timestamp")
+    once = spark.range(10_000).select("id", *keys)
+    reviews = once.where("id % 100 = 0").select(*keys, F.lit("hot").alias("verdict"))
+    joined, join = [], type(once).join
+
+    def counting_join(left, right, *condition):
+        if "verdict" in right.columns:
+            joined.append(left.count())
+        return join(left, right, *condition)
+
+    monkeypatch.setattr(features, "_FILTER_WORDS", words)
+    monkeypatch.setattr(type(once), "join", counting_join)
+    predictions = once.union(once).withColumn("predicted", F.lit("hot"))
+    assert classifier.evaluate(predictions, reviews.union(reviews)) == (400, 1, {"hot": 1})
+    assert 200 <= max(joined) <= most_joined
+
+
 @pytest.mark.parametrize(("verdicts", "predicted"), [([None], "normal"), (["hot", "hot"], "hot")])
 def test_a_classifier_with_little_to_learn_from(spark, tmp_path, verdicts, predicted):
     described = classifier.describe_readings(readings_frame(spark, series([-1e308, -1e308, 1e308])))
