@@ -3,7 +3,6 @@
 import math
 from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass
-from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,15 +10,18 @@ from pyspark.sql.types import MapType, StructType
 
 from fleetgauge.hours import Hour, count_by_hour, in_hours, with_hourly
 from fleetgauge.schema import HOUR_KEYS
-from fleetgauge.session import cached, task_count
+from fleetgauge.session import cached, scoped_settings, task_count
 from fleetgauge.sources.storage import exists, partition_writer, read_parquet
 
 # An hour of up to this many rows is always written by one task, as one file.
 _MIN_SPLIT_ROWS = 250_000
 
-# A task sorts the rows that it writes. It gets about this many, and less than twice as many.
+# A task writes up to about this many rows. Only copies of one row can make it many more.
 _TASK_ROWS = 1_000_000
 
+# With 0, a task sorts all that it writes. With 2, it starts to sort only on meeting a second hour.
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+
 
 @dataclass(frozen=True)
 class HourlyTable:
@@ -69,7 +71,9 @@ class HourlyTable:
         filled = {hour: count for hour, count in counts.items() if count}
         if filled:
             arranged = self._arranged(rows.where(in_hours(filled)), filled)
-            partition_writer(arranged, *HOUR_KEYS).parquet(self.path)
+            open_files = {_OPEN_FILES_SETTING: "0" if self.order else "2"}
+            with scoped_settings(rows.sparkSession, open_files):
+                partition_writer(arranged, *HOUR_KEYS).parquet(self.path)
         for hour in counts.keys() - filled.keys():
             if exists(self.spark, self.location(hour)):
                 rows.drop(*HOUR_KEYS).limit(0).write.mode("overwrite").parquet(self.location(hour))
@@ -85,27 +89,29 @@ class HourlyTable:
         if splits_an_hour and self.order:
             spread = rows.repartitionByRange(tasks, *order)
         elif splits_an_hour or total > _TASK_ROWS:
-            spread = _deal_out(rows, counts, files, tasks)
+            spread = _deal_out(rows, counts, files, min(total // tasks, _MIN_SPLIT_ROWS))
         else:
             spread = rows.repartition(tasks, *HOUR_KEYS)
-        return spread.sortWithinPartitions(*order)
+        return spread.sortWithinPartitions(*order) if self.order else spread
 
 
 def _deal_out(
-    rows: DataFrame, counts: Mapping[Hour, int], files: Mapping[Hour, int], tasks: int
+    rows: DataFrame, counts: Mapping[Hour, int], files: Mapping[Hour, int], shared_rows: int
 ) -> DataFrame:
-    """Salt each hour's rows over its number of files, and give the tasks equal shares of rows.
+    """Salt each hour's rows over its number of files, and give every file a task of its own.
 
-    The files are laid end to end, and each goes to the task in whose share its middle lies. The
-    salt includes the input partition, so that even copies of one row are spread.
+    Such a task need not sort by hour, however many rows the salt sends it. Only whole hours, whose
+    sizes are exact, share a task, up to `shared_rows` in all. The salt includes the input
+    partition, so that copies of one row from different partitions are spread.
     """
-    spans = {
-        hour: {"start": start, "rows": count / files[hour], "count": files[hour]}
-        for (hour, count), start in zip(counts.items(), accumulate(counts.values(), initial=0))
-    }
+    spans, tasks, room = {}, 0, 0
+    for hour in sorted(counts, key=counts.get):
+        if files[hour] > 1 or counts[hour] > room:
+            tasks, room = tasks + files[hour], shared_rows
+        spans[hour] = {"first": tasks - files[hour], "count": files[hour]}
+        room -= counts[hour]
     hashable = [field.name for field in rows.schema if not isinstance(field.dataType, MapType)]
     salt = F.pmod(F.hash(*hashable, F.spark_partition_id()), "files.count")
-    middle = F.col("files.start") + (salt + 0.5) * F.col("files.rows")
-    task = (middle * tasks / sum(counts.values())).cast("int")
+    task = (F.col("files.first") + salt).cast("int")
     salted = with_hourly(rows, "files", spans).withColumn("task_number", task)
     return salted.repartitionById(tasks, "task_number").select(*rows.columns)
