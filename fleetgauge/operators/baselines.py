@@ -69,7 +69,7 @@ def sorted_series(small: DataFrame, keys: Sequence[str], metrics: Sequence[str])
 
 
 def _attach_to_small(small: DataFrame, keys: Sequence[str], metrics: Sequence[str]) -> DataFrame:
-    carried = [name for name in small.columns if name not in keys]
+    carried = [name for name in small.columns if name not in (*keys, "group_hash")]
     series = F.array(*(F.sort_array(F.col("members")[metric]) for metric in metrics))
     statistics = [
         f"baselines[{position}].{statistic} AS `{metric}_{statistic}`"

@@ -7,11 +7,15 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-from fleetgauge.session import scoped_settings
+from fleetgauge.session import scoped_settings, task_count
 
 MAX_GROUP_ROWS_SETTING = "spark.fleetgauge.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 250_000
 
+# A task holds all the small groups that it gathers. Together they have about this many rows.
+_TASK_ROWS = 500_000
+_KNOWN_ROWS_SETTING = "spark.fleetgauge.knownRows"
+
 # Large groups are remembered by hash slot rather than by key. However many there are, the list
 # that is collected and broadcast has at most this many numbers.
 _SLOTS = 1 << 20
@@ -21,7 +25,10 @@ _NO_LIMIT = (1 << 63) - 1
 
 
 class SplitGroups(NamedTuple):
-    """The rows of groups that fit in one task, and the rest, if there is any."""
+    """The rows of groups that fit in one task, and the rest, if there is any.
+
+    The small side has the added column `group_hash`, by which it is dealt out to tasks.
+    """
 
     small: DataFrame
     large: DataFrame | None
@@ -32,10 +39,15 @@ def max_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
 
 
-def largest_group_known(spark: SparkSession, rows: int) -> AbstractContextManager:
-    """Spare `split_by_size` its count inside a block, if the largest group is known to fit."""
-    fits = rows <= max_group_rows(spark)
-    return scoped_settings(spark, {MAX_GROUP_ROWS_SETTING: str(_NO_LIMIT)} if fits else {})
+def largest_group_known(spark: SparkSession, rows: int, total: int) -> AbstractContextManager:
+    """Spare `split_by_size` its count inside a block, if the largest group is known to fit.
+
+    Args:
+        rows: The size of the largest group.
+        total: The size of all groups together.
+    """
+    known = {MAX_GROUP_ROWS_SETTING: str(_NO_LIMIT), _KNOWN_ROWS_SETTING: str(total)}
+    return scoped_settings(spark, known if rows <= max_group_rows(spark) else {})
 
 
 def split_by_size(
@@ -60,32 +72,48 @@ def split_by_size(
     if max_rows is None:
         max_rows = max_group_rows(spark)
     if max_rows == _NO_LIMIT:
-        return SplitGroups(rows, None)
-    crowded = (
+        known_rows = int(spark.conf.get(_KNOWN_ROWS_SETTING, "0"))
+        return SplitGroups(_deal_groups(rows, keys, known_rows), None)
+    slot = F.when(F.col("count") > max_rows, F.pmod("group_hash", _SLOTS))
+    sizes = (
         (rows if measure is None else measure)
         .groupBy(F.xxhash64(*keys).alias("group_hash"))
         .count()
-        .where(F.col("count") > max_rows)
-        .select(F.pmod("group_hash", _SLOTS).alias("crowded_slot"))
-        .distinct()
+        .groupBy(slot.alias("crowded_slot"))
+        .agg(F.sum("count").alias("rows"))
         .toArrow()
     )
+    crowded = sizes.drop_null()
+    small_rows = sum(sizes["rows"].to_pylist()) - sum(crowded["rows"].to_pylist())
     if crowded.num_rows == 0:
-        return SplitGroups(rows, None)
-    slots = F.broadcast(spark.createDataFrame(crowded))
+        return SplitGroups(_deal_groups(rows, keys, small_rows), None)
+    slots = F.broadcast(spark.createDataFrame(crowded.select(["crowded_slot"]).combine_chunks()))
     in_slot = F.pmod(F.xxhash64(*keys), _SLOTS) == F.col("crowded_slot")
-    return SplitGroups(rows.join(slots, in_slot, "anti"), rows.join(slots, in_slot, "semi"))
+    small = _deal_groups(rows.join(slots, in_slot, "anti"), keys, small_rows)
+    return SplitGroups(small, rows.join(slots, in_slot, "semi"))
+
+
+def _deal_groups(rows: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
+    """Shuffle whole groups to as many tasks as `count` rows fill.
+
+    Left to itself, Spark sizes tasks by compressed bytes and makes no more of them than the session
+    has shuffle partitions, so their rows would grow with the input.
+    """
+    hashed = rows.withColumn("group_hash", F.xxhash64(*keys))
+    if count <= _TASK_ROWS:
+        return hashed.repartition("group_hash")
+    tasks = task_count(rows.sparkSession, count, count / _TASK_ROWS)
+    return hashed.repartition(tasks, "group_hash")
 
 
 def group_small(rows: DataFrame, keys: Sequence[str]) -> GroupedData:
     """Group the small side of a split, for aggregates that collect their values.
 
-    Collecting shrinks nothing before a shuffle, so the rows are shuffled first. The hash leads
+    Collecting shrinks nothing before a shuffle, so the split has shuffled the rows. The hash leads
     the grouping columns because Spark sorts by a prefix of the first one, and dates all start
     alike.
     """
-    hashed = rows.withColumn("group_hash", F.xxhash64(*keys))
-    return hashed.repartition("group_hash").groupBy("group_hash", *keys)
+    return rows.groupBy("group_hash", *keys)
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:

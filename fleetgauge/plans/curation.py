@@ -36,7 +36,8 @@ def store_tables(readings: DataFrame, store: Store, threshold: float = DEFAULT_T
     sizes = groups.groupBy(*HOUR_KEYS).agg(F.sum("rows"), F.max("rows")).collect()
     counts = {Hour(dt, hour): rows for dt, hour, rows, _ in sizes}
     _replace_curated(readings, store, counts)
-    with largest_group_known(store.spark, max((largest for *_, largest in sizes), default=0)):
+    largest = max((rows for *_, rows in sizes), default=0)
+    with largest_group_known(store.spark, largest, sum(counts.values())):
         detect(readings, store, dict.fromkeys(counts, threshold))
 
 

@@ -6,10 +6,13 @@ from uuid import uuid4
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from fleetgauge.operators import skew
 from fleetgauge.plans import retention
-from fleetgauge.plans.curation import store_curated
+from fleetgauge.plans.curation import store_curated, store_tables
 from fleetgauge.sources import hourly_table
+from fleetgauge.sources.hourly_table import HourlyTable
 from fleetgauge.sources.storage import partition_writer
 from tests.support.compare import tuples_of
 from tests.support.samples import DAY, readings_frame, series
@@ -41,6 +44,16 @@ def written_by_task(table):
     return list(tasks.values())
 
 
+def fleet(devices):
+    """Four readings for each device, one of which is an anomaly."""
+    return [row for n in range(devices) for row in series([1, 2, 3, 99], device_id=f"d{n}")]
+
+
+def devices_by_task(rows):
+    placed = rows.select("device_id", F.spark_partition_id()).collect()
+    return list(Counter(task for _, task in set(placed)).values())
+
+
 def test_readings_and_their_summaries_are_stored_without_a_full_sort(spark, store, writes_sorted):
     old = [row for hour in "0123" for row in series([1, 5], dt="2025-08-19", hour=f"0{hour}")]
     store_curated(readings_frame(spark, old[::2] + series([7]) + old[1::2]), store)
@@ -62,3 +75,12 @@ def test_only_small_hours_share_a_task(spark, store, monkeypatch):
     assert max(shared) <= 250
     stored = store.curated.read()
     assert tuples_of(stored, "hour", "sensor_a") == tuples_of(given, "hour", "sensor_a")
+
+
+def test_a_larger_fleet_is_scored_by_more_tasks(spark, store, monkeypatch):
+    shares = []
+    monkeypatch.setattr(skew, "_TASK_ROWS", 40)
+    monkeypatch.setattr(HourlyTable, "write", lambda *call: shares.extend(devices_by_task(call[1])))
+    store_tables(readings_frame(spark, fleet(400)), store)
+    assert sum(shares) == 400
+    assert max(shares) <= 25
