@@ -15,7 +15,7 @@ from fleetgauge.sources import hourly_table
 from fleetgauge.sources.hourly_table import HourlyTable
 from fleetgauge.sources.storage import partition_writer
 from tests.support.compare import tuples_of
-from tests.support.samples import DAY, readings_frame, series
+from tests.support.samples import DAY, at, reading, readings_frame, series
 
 
 @pytest.fixture
@@ -84,3 +84,19 @@ def test_a_larger_fleet_is_scored_by_more_tasks(spark, store, monkeypatch):
     store_tables(readings_frame(spark, fleet(400)), store)
     assert sum(shares) == 400
     assert max(shares) <= 25
+
+
+def test_only_anomalies_are_sorted_and_keep_their_time_order(
+    spark, store, monkeypatch, writes_sorted
+):
+    monkeypatch.setattr(hourly_table, "_TASK_ROWS", 40)
+    rows = []
+    for hour in (f"{number:02d}" for number in range(24)):
+        rows += series(range(9), hour=hour)
+        rows += [reading(999.0, timestamp=time, hour=hour) for time in (at(2), None, at(1))]
+    store_tables(readings_frame(spark, rows), store)
+    assert writes_sorted == [False, True]
+    stored = spark.read.parquet(store.anomalies.path)
+    places = stored.select("_metadata.row_index", F.unix_seconds("timestamp")).collect()
+    expected = enumerate([at(1).timestamp(), at(2).timestamp(), None])
+    assert Counter(map(tuple, places)) == dict.fromkeys(expected, 24)
