@@ -100,3 +100,16 @@ def test_only_anomalies_are_sorted_and_keep_their_time_order(
     places = stored.select("_metadata.row_index", F.unix_seconds("timestamp")).collect()
     expected = enumerate([at(1).timestamp(), at(2).timestamp(), None])
     assert Counter(map(tuple, places)) == dict.fromkeys(expected, 24)
+
+
+def test_the_copies_of_a_resent_reading_are_written_as_they_come(
+    spark, store, monkeypatch, writes_sorted
+):
+    monkeypatch.setattr(hourly_table, "_TASK_ROWS", 1_000)
+    rows = [reading()] * 5_000 + [reading(hour=f"{hour:02d}") for hour in range(24)]
+    settings = spark.conf.getAll
+    store_curated(readings_frame(spark, rows).coalesce(1), store)
+    assert writes_sorted == [False]
+    assert all(len(task) == 1 for task in written_by_task(store.curated) if "hour=05" in task)
+    assert Counter(tuples_of(store.curated.read(), "hour")) == Counter((r["hour"],) for r in rows)
+    assert spark.conf.getAll == settings
