@@ -9,6 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetgauge.operators import skew
+from fleetgauge.operators.baselines import series_baselines
+from fleetgauge.operators.detection import detect_anomalies
 from fleetgauge.plans import retention
 from fleetgauge.plans.curation import store_curated, store_tables
 from fleetgauge.sources import hourly_table
@@ -102,6 +104,18 @@ def test_only_anomalies_are_sorted_and_keep_their_time_order(
     assert Counter(map(tuple, places)) == dict.fromkeys(expected, 24)
 
 
+@pytest.mark.parametrize(("operator", "limit"), [(detect_anomalies, 5), (series_baselines, 6)])
+def test_small_groups_are_spread_with_or_without_a_large_one(
+    spark, monkeypatch, max_group_rows, operator, limit
+):
+    monkeypatch.setattr(skew, "_TASK_ROWS", 40)
+    rows = fleet(400) + series([1, 2, 3, 4, 5, 99], device_id="hot")
+    with max_group_rows(limit):
+        shares = devices_by_task(operator(readings_frame(spark, rows)))
+    assert sum(shares) == 401
+    assert max(shares) <= 25
+
+
 def test_the_copies_of_a_resent_reading_are_written_as_they_come(
     spark, store, monkeypatch, writes_sorted
 ):
