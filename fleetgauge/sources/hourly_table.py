@@ -1,22 +1,23 @@
 """Parquet tables that are partitioned by `dt` and `hour`, and written an hour at a time."""
 
 import math
-from collections.abc import Collection, Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StructType
 
 from fleetgauge.hours import Hour, count_by_hour, in_hours, with_hourly
 from fleetgauge.schema import HOUR_KEYS
+from fleetgauge.scratch import checkpoint
 from fleetgauge.session import cached, scoped_settings, task_count
 from fleetgauge.sources.storage import exists, partition_writer, read_parquet
 
 # An hour of up to this many rows is always written by one task, as one file.
 _MIN_SPLIT_ROWS = 250_000
 
-# A task writes up to about this many rows. Only copies of one row can make it many more.
+# A task writes up to about this many rows. Only one that does not sort may get many more.
 _TASK_ROWS = 1_000_000
 
 # With 0, a task sorts all that it writes. With 2, it starts to sort only on meeting a second hour.
@@ -87,7 +88,7 @@ class HourlyTable:
         order = [*HOUR_KEYS, *map(F.asc_nulls_last, self.order)]
         splits_an_hour = max(files.values()) > 1
         if splits_an_hour and self.order:
-            spread = rows.repartitionByRange(tasks, *order)
+            spread = _deal_in_order(rows, tasks, order)
         elif splits_an_hour or total > _TASK_ROWS:
             spread = _deal_out(rows, counts, files, min(total // tasks, _MIN_SPLIT_ROWS))
         else:
@@ -95,6 +96,15 @@ class HourlyTable:
         return spread.sortWithinPartitions(*order) if self.order else spread
 
 
+def _deal_in_order(rows: DataFrame, tasks: int, order: Sequence[Column | str]) -> DataFrame:
+    """Give each task an even range of the order, even if that cuts through the copies of one row.
+
+    A number tells the copies apart. It is stored, so that a retried task deals them out alike.
+    """
+    numbered = checkpoint(rows.withColumn("tie_breaker", F.monotonically_increasing_id()))
+    return numbered.repartitionByRange(tasks, *order, "tie_breaker").select(*rows.columns)
+
+
 def _deal_out(
     rows: DataFrame, counts: Mapping[Hour, int], files: Mapping[Hour, int], shared_rows: int
 ) -> DataFrame:

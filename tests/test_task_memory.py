@@ -127,3 +127,14 @@ def test_the_copies_of_a_resent_reading_are_written_as_they_come(
     assert all(len(task) == 1 for task in written_by_task(store.curated) if "hour=05" in task)
     assert Counter(tuples_of(store.curated.read(), "hour")) == Counter((r["hour"],) for r in rows)
     assert spark.conf.getAll == settings
+
+
+def test_the_copies_of_a_flagged_reading_are_sorted_by_many_tasks(spark, store, monkeypatch):
+    monkeypatch.setattr(hourly_table, "_TASK_ROWS", 200)
+    times = [at(1), *[at(2)] * 1_000, at(3), *[None] * 1_000]
+    rows = [reading(999.0, timestamp=time) for time in reversed(times)] + [reading()] * 3_000
+    store_tables(readings_frame(spark, rows).coalesce(1), store)
+    assert max(task.total() for task in written_by_task(store.anomalies)) < 400
+    files = sorted(Path(store.anomalies.path).rglob("part-*"))
+    stored = [time for file in files for time in pq.read_table(file)["timestamp"].to_pylist()]
+    assert stored == times
