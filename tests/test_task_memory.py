@@ -13,7 +13,9 @@ from fleetgauge.operators.baselines import series_baselines
 from fleetgauge.operators.detection import detect_anomalies
 from fleetgauge.plans import retention
 from fleetgauge.plans.curation import store_curated, store_tables
+from fleetgauge.plans.report_script import run_reports
 from fleetgauge.sources import hourly_table
+from fleetgauge.sources.catalog import Catalog
 from fleetgauge.sources.hourly_table import HourlyTable
 from fleetgauge.sources.storage import partition_writer
 from tests.support.compare import tuples_of
@@ -138,3 +140,17 @@ def test_the_copies_of_a_flagged_reading_are_sorted_by_many_tasks(spark, store,
     files = sorted(Path(store.anomalies.path).rglob("part-*"))
     stored = [time for file in files for time in pq.read_table(file)["timestamp"].to_pylist()]
     assert stored == times
+
+
+def test_reports_count_every_copy_that_a_hot_device_spreads_over_tasks(
+    spark, store, monkeypatch, max_group_rows
+):
+    monkeypatch.setattr(hourly_table, "_TASK_ROWS", 200)
+    rows = [reading(999.0, sensor_b=0.0)] * 1_000 + [reading()] * 1_500
+    with max_group_rows(100):
+        store_tables(readings_frame(spark, rows).coalesce(1), store)
+    assert max(task.total() for task in written_by_task(store.anomalies)) < 400
+    out_root = f"{store.root}/reports"
+    run_reports(Catalog(store, f"resent_{uuid4().hex}"), DAY, "2025-08-19", out_root)
+    saved = spark.read.parquet(f"{out_root}/anomalies_by_metric")
+    assert tuples_of(saved, "metric", "anomaly_count") == [("sensor_a", 1_000), ("sensor_b", 1_000)]
