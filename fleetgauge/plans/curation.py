@@ -12,6 +12,7 @@ from fleetgauge.operators.skew import largest_group_known
 from fleetgauge.plans.hourly import detect
 from fleetgauge.schema import CURATED, DEVICE_HOUR, HOUR_KEYS, READINGS, SENSORS
 from fleetgauge.scratch import checkpoint
+from fleetgauge.session import scans_sized_for
 from fleetgauge.sources.hourly_table import HourlyTable
 from fleetgauge.sources.store import Store
 
@@ -37,7 +38,8 @@ def store_tables(readings: DataFrame, store: Store, threshold: float = DEFAULT_T
     counts = {Hour(dt, hour): rows for dt, hour, rows, _ in sizes}
     _replace_curated(readings, store, counts)
     largest = max((rows for *_, rows in sizes), default=0)
-    with largest_group_known(store.spark, largest, sum(counts.values())):
+    total = sum(counts.values())
+    with scans_sized_for(store.spark, total), largest_group_known(store.spark, largest, total):
         detect(readings, store, dict.fromkeys(counts, threshold))
 
 

@@ -26,6 +26,7 @@ from fleetgauge.operators.cleaning import (
 from fleetgauge.operators.detection import detect_anomalies
 from fleetgauge.schema import CURATED, DEVICE_HOUR
 from fleetgauge.scratch import staged
+from fleetgauge.session import scans_sized_for
 from fleetgauge.sources.catalog import Catalog
 from fleetgauge.sources.ingest import read_records
 from fleetgauge.sources.outbox import Outbox
@@ -121,7 +122,8 @@ def process_files(
     curated = {outcome.hour: outcome for outcome in curate(files, store, time_formats)}
     valid = {hour: thresholds[hour] for hour, found in curated.items() if not found.missing_fields}
     on_stored("curated")
-    flagged = detect(store.curated.read(valid), store, valid)
+    with scans_sized_for(store.spark, sum(curated[hour].curated_rows for hour in valid)):
+        flagged = detect(store.curated.read(valid), store, valid)
     if catalog:
         catalog.add_partitions(valid)
     on_stored("anomalies")

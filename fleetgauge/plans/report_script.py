@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fleetgauge.operators import reports
 from fleetgauge.schema import ANOMALY_TABLE, CURATED_TABLE
+from fleetgauge.session import scans_sized_for
 from fleetgauge.sources.catalog import Catalog
 
 # Most reports end in a few small stages, so several run side by side to keep the cluster busy.
@@ -56,6 +57,7 @@ def run_reports(catalog: Catalog, day: str, earlier_day: str, out_root: str) ->
     catalog.repair_partitions()
     tables = catalog.table(CURATED_TABLE), catalog.table(ANOMALY_TABLE)
     results = all_reports(*tables, day, earlier_day)
+    day_rows = reports.on_day(catalog.table(CURATED_TABLE), day).count()
 
     def save(name: str) -> int:
         written = Observation()
@@ -63,7 +65,7 @@ def run_reports(catalog: Catalog, day: str, earlier_day: str, out_root: str) ->
         counted.write.mode("overwrite").parquet(f"{out_root}/{name}")
         return written.get["rows"]
 
-    with ThreadPoolExecutor(CONCURRENT_REPORTS) as pool:
+    with scans_sized_for(spark, day_rows), ThreadPoolExecutor(CONCURRENT_REPORTS) as pool:
         saving = [pool.submit(inheritable_thread_target(spark)(save), name) for name in results]
     saved = {
         "report": list(results),

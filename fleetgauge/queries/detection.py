@@ -21,6 +21,7 @@ from fleetgauge.queries.sql_fragments import (
     values_sql,
 )
 from fleetgauge.schema import DEVICE_HOUR, HOUR_KEYS, LOCATION_HOUR
+from fleetgauge.session import scans_sized_for
 from fleetgauge.sources.outbox import log_alert
 from fleetgauge.sources.store import Store
 
@@ -90,8 +91,10 @@ TOP_DEVICES_PER_HOUR_SQL = f"""
 
 def _store_with_alerts(spark: SparkSession, data_dir: str) -> Store:
     source, store = readings(spark, data_dir), new_store(spark)
-    thresholds = dict.fromkeys(count_by_hour(source), DEFAULT_THRESHOLD)
-    hourly.detect(source, store, thresholds)
+    counts = count_by_hour(source)
+    thresholds = dict.fromkeys(counts, DEFAULT_THRESHOLD)
+    with scans_sized_for(spark, sum(counts.values())):
+        hourly.detect(source, store, thresholds)
     hourly.alert(store, thresholds, store.outbox())
     return store
 

@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,6 +20,10 @@ RECOMMENDED_SETTINGS = {
 # Otherwise a cached shuffle keeps all its partitions, however little is in them.
 _FIT_CACHE_TO_DATA = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
+# Where the rows of a file scan have been counted, a task reads up to about this many of them.
+_SCAN_ROWS = 1_000_000
+_SCAN_TASKS_SETTING = "spark.sql.files.minPartitionNum"
+
 
 def build_session(
     app_name: str = "fleetgauge", settings: Mapping[str, str] | None = None
@@ -54,6 +58,18 @@ def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterato
                 spark.conf.set(name, value)
 
 
+def scans_sized_for(spark: SparkSession, rows: int) -> AbstractContextManager:
+    """Split the file scans that run inside a block into at least as many tasks as `rows` fill.
+
+    Spark splits by compressed bytes, so a task may read many millions of rows. It holds all of them
+    if they feed a shuffle to over 200 tasks, and all their keys if it groups them. A Parquet row
+    group is still read by one task.
+    """
+    usual = spark.conf.get(_SCAN_TASKS_SETTING, None) or spark.sparkContext.defaultParallelism
+    tasks = math.ceil(rows / _SCAN_ROWS)
+    return scoped_settings(spark, {_SCAN_TASKS_SETTING: str(tasks)} if tasks > int(usual) else {})
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache `rows` inside the block. The lineage stays, so a lost executor costs only time."""

@@ -11,7 +11,7 @@ from pyspark.sql.types import MapType, StructType
 from fleetgauge.hours import Hour, count_by_hour, in_hours, with_hourly
 from fleetgauge.schema import HOUR_KEYS
 from fleetgauge.scratch import checkpoint
-from fleetgauge.session import cached, scoped_settings, task_count
+from fleetgauge.session import cached, scans_sized_for, scoped_settings, task_count
 from fleetgauge.sources.storage import exists, partition_writer, read_parquet
 
 # An hour of up to this many rows is always written by one task, as one file.
@@ -73,7 +73,10 @@ class HourlyTable:
         if filled:
             arranged = self._arranged(rows.where(in_hours(filled)), filled)
             open_files = {_OPEN_FILES_SETTING: "0" if self.order else "2"}
-            with scoped_settings(rows.sparkSession, open_files):
+            with (
+                scans_sized_for(rows.sparkSession, sum(filled.values())),
+                scoped_settings(rows.sparkSession, open_files),
+            ):
                 partition_writer(arranged, *HOUR_KEYS).parquet(self.path)
         for hour in counts.keys() - filled.keys():
             if exists(self.spark, self.location(hour)):

@@ -8,7 +8,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from fleetgauge.operators import skew
+from fleetgauge import session
+from fleetgauge.operators import reports, skew
 from fleetgauge.operators.baselines import series_baselines
 from fleetgauge.operators.detection import detect_anomalies
 from fleetgauge.plans import retention
@@ -58,6 +59,11 @@ def devices_by_task(rows):
     return list(Counter(task for _, task in set(placed)).values())
 
 
+def stamped_by_task(rows):
+    """Give all rows that one task reads the same time, and every task another."""
+    return rows.withColumn("timestamp", F.timestamp_seconds(F.spark_partition_id()))
+
+
 def test_readings_and_their_summaries_are_stored_without_a_full_sort(spark, store, writes_sorted):
     old = [row for hour in "0123" for row in series([1, 5], dt="2025-08-19", hour=f"0{hour}")]
     store_curated(readings_frame(spark, old[::2] + series([7]) + old[1::2]), store)
@@ -154,3 +160,32 @@ def test_reports_count_every_copy_that_a_hot_device_spreads_over_tasks(
     run_reports(Catalog(store, f"resent_{uuid4().hex}"), DAY, "2025-08-19", out_root)
     saved = spark.read.parquet(f"{out_root}/anomalies_by_metric")
     assert tuples_of(saved, "metric", "anomaly_count") == [("sensor_a", 1_000), ("sensor_b", 1_000)]
+
+
+def test_a_larger_load_is_scanned_by_more_tasks(spark, store, tmp_path, monkeypatch):
+    monkeypatch.setattr(session, "_SCAN_ROWS", 100)
+    devices, path = 125 * spark.sparkContext.defaultParallelism, str(tmp_path / "load.parquet")
+    rows = readings_frame(spark, fleet(devices)).toArrow()
+    pq.write_table(rows, path, row_group_size=40, write_statistics=False)
+    with session.scoped_settings(spark, {"spark.sql.files.openCostInBytes": "1"}):
+        settings = spark.conf.getAll
+        store_tables(stamped_by_task(spark.read.parquet(path)), store)
+        assert spark.conf.getAll == settings
+    written = Counter(tuples_of(store.curated.read(), "timestamp"))
+    flagged = Counter(tuples_of(store.anomalies.read(), "timestamp"))
+    assert (written.total(), flagged.total()) == (4 * devices, devices)
+    assert max(written.values()) <= 240
+    assert max(flagged.values()) <= 60
+
+
+def test_a_busier_day_is_reported_on_by_more_tasks(spark, store, monkeypatch):
+    rows = [row for hour in range(24) for row in series(range(10), hour=f"{hour:02d}")]
+    store_tables(readings_frame(spark, rows), store)
+    chart = reports.sensor_timeseries
+    monkeypatch.setattr(session, "_SCAN_ROWS", 10)
+    monkeypatch.setattr(
+        reports, "sensor_timeseries", lambda curated, day: chart(stamped_by_task(curated), day)
+    )
+    catalog = Catalog(store, f"busy_{uuid4().hex}")
+    saved = run_reports(catalog, DAY, "2025-08-19", f"{store.root}/reports")
+    assert dict(tuples_of(saved, "report", "row_count"))["sensor_timeseries"] == 24
