@@ -1,10 +1,16 @@
 """A table that holds each reading once, although resends of it land in later folders."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections import Counter
+from collections.abc import Mapping, Sequence
+from itertools import accumulate
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.clock import hour_partition, hour_text
 from fleetgauge.schema import READING_FIELDS
+from fleetgauge.session import scoped_settings, tasks_filled, tasks_sized_to_hold, tasks_to_hold
 from fleetgauge.sources.keyed_table import KeyedTable
 from fleetgauge.sources.storage import partition_writer, read_parquet
 
@@ -14,6 +20,9 @@ _READING = """
 """
 _ARRIVAL = "struct<dt: string, hour: string, copies: bigint>"
 
+# Rows go straight to the file of their day. A task sorts them only if it meets more days than this.
+_OPEN_DAYS = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
+
 
 class DistinctReadings:
     """Merges loads of whole days of curated rows, in any order and any number of times.
@@ -34,21 +43,28 @@ class DistinctReadings:
 
     def load(self, curated: DataFrame) -> None:
         """Insert the new readings among `curated`, and update the known ones."""
-        taken_on = hour_partition("timestamp")["dt"]
+        taken_on = _taken_on()
         in_years = taken_on.between(f"{self._years[0]}-01-01", f"{self._years[-1]}-12-31")
-        dated = curated.where(in_years)
-        self._table.rewrite(
-            dated.withColumn("taken_on", taken_on),
-            lambda stored: _add_arrivals(stored, dated).withColumn("taken_on", taken_on),
-        )
+        spark, dated = self._table.spark, curated.where(in_years)
+        per_day = Counter(dict(curated.groupBy(F.when(in_years, taken_on)).count().collect()))
+        undated_rows = per_day.pop(None, 0)
+        per_day.update(self._stored_rows(list(per_day)))
+        with tasks_sized_to_hold(spark, per_day.total()), scoped_settings(spark, _OPEN_DAYS):
+            self._table.rewrite(
+                spark.createDataFrame(pa.table({"taken_on": pa.array(list(per_day), pa.string())})),
+                lambda stored: _add_arrivals(stored, dated, per_day),
+            )
         undated = _arrivals(curated.where(in_years.isNull() | ~in_years))
-        partition_writer(undated, "dt").parquet(self._undated)
+        with tasks_sized_to_hold(spark, undated_rows), scoped_settings(spark, _OPEN_DAYS):
+            partition_writer(undated, "dt").parquet(self._undated)
 
     def read(self) -> DataFrame:
         """Give each reading with the `dt` and `hour` of its first arrival, and its `copies`."""
-        schema = f"{_READING}, arrival {_ARRIVAL}, dt string"
-        undated = read_parquet(self._table.spark, self._undated, schema).groupBy(*READING_FIELDS)
-        merged = undated.agg(F.collect_list("arrival").alias("arrivals"))
+        spark, schema = self._table.spark, f"{_READING}, arrival {_ARRIVAL}, dt string"
+        undated = read_parquet(spark, self._undated, schema)
+        hashed = undated.withColumn("hash", F.hash(*READING_FIELDS))
+        dealt = hashed.repartition(tasks_to_hold(spark, undated.count()), "hash")
+        merged = _gather_arrivals(dealt, ["hash", *READING_FIELDS], "arrivals").drop("hash", "dt")
         return self._table.read().drop("taken_on").unionByName(merged).selectExpr(
             *READING_FIELDS,
             "array_min(arrivals).dt AS dt",
@@ -56,6 +72,17 @@ class DistinctReadings:
             "aggregate(arrivals.copies, 0L, (total, copies) -> total + copies) AS copies",
         )
 
+    def _stored_rows(self, days: list[str]) -> dict[str, int]:
+        """Count the readings of each of `days`. An interrupted load has to be finished first."""
+        with tasks_sized_to_hold(self._table.spark, rows=0):
+            self._table.recover()
+        stored = self._table.read().where(F.col("taken_on").isin(days))
+        return dict(stored.groupBy("taken_on").count().collect())
+
+
+def _taken_on() -> Column:
+    return hour_partition("timestamp")["dt"]
+
 
 def _arrivals(curated: DataFrame) -> DataFrame:
     first_hour = hour_text(F.min(F.col("hour").cast("int"))).alias("hour")
@@ -63,16 +90,37 @@ def _arrivals(curated: DataFrame) -> DataFrame:
     return curated.groupBy(*READING_FIELDS, "dt").agg(arrival)
 
 
-def _add_arrivals(stored: DataFrame, curated: DataFrame) -> DataFrame:
+def _add_arrivals(stored: DataFrame, curated: DataFrame, per_day: Mapping[str, int]) -> DataFrame:
     """Copies are counted first, so the second step meets a reading at most once per day."""
-    both = (
-        stored.unionByName(_arrivals(curated), allowMissingColumns=True)
-        .repartition(*READING_FIELDS)
-        .groupBy(*READING_FIELDS)
-        .agg(
-            F.flatten(F.collect_list("arrivals")).alias("known"),
-            F.collect_list("arrival").alias("fresh"),
-        )
-    )
-    other_days = F.filter("known", lambda arrival: ~F.array_contains("fresh.dt", arrival["dt"]))
-    return both.select(*READING_FIELDS, F.concat(other_days, "fresh").alias("arrivals"))
+    fresh = _arrivals(curated).withColumn("taken_on", _taken_on())
+    rows = _deal_by_day(stored.unionByName(fresh, allowMissingColumns=True), per_day)
+    both = _gather_arrivals(rows, [*READING_FIELDS, "task"], "fresh")
+    known = F.coalesce("arrivals", F.array())
+    other_days = F.filter(known, lambda arrival: ~F.array_contains("fresh.dt", arrival["dt"]))
+    arrivals = F.concat(other_days, "fresh").alias("arrivals")
+    return both.select(*READING_FIELDS, arrivals, _taken_on().alias("taken_on"))
+
+
+def _deal_by_day(rows: DataFrame, per_day: Mapping[str, int]) -> DataFrame:
+    """Send each reading to a `task` of its own day, so that a task writes one file, not one a day.
+
+    A day has as many tasks as its rows fill. What is broadcast has one row per day.
+    """
+    tasks = [tasks_filled(count) for count in per_day.values()]
+    firsts = [0, *accumulate(tasks[:-1])]
+    spans = pa.table({"taken_on": list(per_day), "first_task": firsts, "tasks": tasks})
+    placed = rows.join(F.broadcast(rows.sparkSession.createDataFrame(spans)), "taken_on", "left")
+    task = F.col("first_task") + F.pmod(F.xxhash64(*READING_FIELDS), "tasks")
+    return placed.withColumn("task", task.cast("int")).repartitionById(sum(tasks), "task")
+
+
+def _gather_arrivals(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """Keep one row of each reading, and list the `arrival` of all its rows in the column `name`.
+
+    If a row has no `arrival`, that is the one kept. A window sorts the rows once. An aggregate that
+    collects lists would sort them twice, and each time hold the reading twice, as key and as value.
+    """
+    in_order = Window.partitionBy(*keys).orderBy(F.asc_nulls_first("arrival"))
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    added = {name: F.collect_list("arrival").over(whole), "place": F.row_number().over(in_order)}
+    return rows.withColumns(added).where("place = 1").drop("arrival", "place")

@@ -24,6 +24,17 @@ _FIT_CACHE_TO_DATA = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning
 _SCAN_ROWS = 1_000_000
 _SCAN_TASKS_SETTING = "spark.sql.files.minPartitionNum"
 
+# A task that holds all its rows gets about this many. Where Spark goes by compressed bytes, it gets
+# at most this many of those, which take ten times the room or more once they are unpacked.
+_HELD_ROWS = 250_000
+_HELD_BYTES = 8 << 20
+_TASK_BYTES_SETTINGS = (
+    "spark.sql.files.maxPartitionBytes",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes",
+)
+_SHUFFLE_TASKS_SETTING = "spark.sql.shuffle.partitions"
+_ADAPTIVE_TASKS_SETTING = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+
 
 def build_session(
     app_name: str = "fleetgauge", settings: Mapping[str, str] | None = None
@@ -70,6 +81,33 @@ def scans_sized_for(spark: SparkSession, rows: int) -> AbstractContextManager:
     return scoped_settings(spark, {_SCAN_TASKS_SETTING: str(tasks)} if tasks > int(usual) else {})
 
 
+def tasks_filled(rows: int) -> int:
+    """Give the fewest tasks that have room to group or sort `rows`."""
+    return math.ceil(rows / _HELD_ROWS)
+
+
+def tasks_to_hold(spark: SparkSession, rows: int) -> int:
+    """Choose the tasks for `rows` that are grouped or sorted, so that each has room for its own."""
+    return task_count(spark, rows, tasks_filled(rows))
+
+
+def tasks_sized_to_hold(spark: SparkSession, rows: int) -> AbstractContextManager:
+    """Size the scans and shuffles inside a block for tasks that group or sort all that they get.
+
+    Shuffles have as many partitions as `rows` fill, and Spark still merges those that turn out
+    small. A session that asks for smaller tasks keeps them. A Parquet row group is not split.
+    """
+    in_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    settings = {}
+    for name in _TASK_BYTES_SETTINGS:
+        usual = spark.conf.get(name, None) or str(_HELD_BYTES)
+        settings[name] = str(min(in_bytes(usual), _HELD_BYTES))
+    usual = spark.conf.get(_ADAPTIVE_TASKS_SETTING, None) or spark.conf.get(_SHUFFLE_TASKS_SETTING)
+    for name in _SHUFFLE_TASKS_SETTING, _ADAPTIVE_TASKS_SETTING:
+        settings[name] = str(max(int(usual), tasks_to_hold(spark, rows)))
+    return scoped_settings(spark, settings)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache `rows` inside the block. The lineage stays, so a lost executor costs only time."""
