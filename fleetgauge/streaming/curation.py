stream_to_curated: cache only the payloads that are quarantined

Symptom: Each micro-batch kept a full copy of its raw records in the cache, which is scanned once for the curated table and once for the quarantine.
Evidence: On 600,000 records the batches cached 129 MB, although only the 27,554 quarantined records need their key and payload.
Fix: Clear the key and payload of complete records before the batch is cached.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 706 -> 648 s, shuffle 0.71 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 3.64 -> 1.77 GB, longest task 22 -> 19 s, peak JVM execution memory of a task 84 -> 84 MB; at 6 GB of input CPU 2138 -> 2429 s, shuffle 4.45 -> 4.45 GB, spill 0.00 -> 0.00 GB, read 23.47 -> 11.70 GB, longest task 51 -> 54 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 670 -> 730 s, shuffle 0.72 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 3.64 -> 1.77 GB, longest task 19 -> 23 s, peak JVM execution memory of a task 84 -> 84 MB.

@@ -36,7 +36,10 @@ class StreamCuration(StreamJob):
     name = "curation"
 
     def stages(self, records: DataFrame) -> Iterator[Stage]:
-        yield {"curate": decode_records(records).writeStream.foreachBatch(self._curate)}
+        # A batch is cached and scanned for both tables, but only the quarantine needs these.
+        raw = {name: F.when(~is_complete(), F.col(name)) for name in ("partition_key", "payload")}
+        decoded = decode_records(records).withColumns(raw)
+        yield {"curate": decoded.writeStream.foreachBatch(self._curate)}
 
     def curated(self) -> DataFrame:
         """Read the curated rows, each with its `sequence_number`."""
